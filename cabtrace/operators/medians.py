@@ -1,0 +1,22 @@
+"""Exact medians from a histogram.
+
+Counting each value first makes a group as large as its number of distinct values, which for
+durations in whole seconds stops growing long before the number of trips does.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_lower_median(
+    histogram: DataFrame, keys: Sequence[str], value: Column | str, count: str, name: str
+) -> DataFrame:
+    """Add each group's median of ``value``, the lower middle one for an even count."""
+    group = Window.partitionBy(*keys)
+    valued = histogram.withColumn("_value", F.col(value) if isinstance(value, str) else value)
+    at_or_below = F.sum(count).over(group.orderBy("_value"))
+    reaches_middle = valued.withColumn("_middle", at_or_below * 2 >= F.sum(count).over(group))
+    median = F.min(F.when(F.col("_middle"), F.col("_value"))).over(group)
+    return reaches_middle.withColumn(name, median).drop("_value", "_middle")
