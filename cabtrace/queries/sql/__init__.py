@@ -22,14 +22,21 @@ def statement(name: str) -> str:
 
 def with_shared(select: str) -> str:
     """A SELECT, preceded by the shared relations that it uses, directly or not."""
-    shared = {path.stem: path.read_text() for path in sorted((_FOLDER / "shared").glob("*.sql"))}
     used: dict[str, str] = {}
 
     def include(text: str) -> None:
         for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
-            if name in shared and name not in used:
-                include(shared[name])
-                used[name] = f"{name} AS MATERIALIZED (\n{shared[name]})"
+            if name not in used and (definition := _shared(name)):
+                include(definition)
+                used[name] = f"{name} AS MATERIALIZED (\n{definition})"
 
     include(select)
     return f"WITH {', '.join(used.values())}\nSELECT * FROM (\n{select})" if used else select
+
+
+def _shared(name: str) -> str | None:
+    """A shared relation; ``zones_of_x`` is the zone lookup applied to the positions in ``x``."""
+    if name.startswith("zones_of_"):
+        return _shared("zones_of").replace("{points}", name.removeprefix("zones_of_"))
+    path = _FOLDER / "shared" / f"{name}.sql"
+    return path.read_text() if path.exists() else None
