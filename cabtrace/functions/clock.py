@@ -17,15 +17,19 @@ SECOND_MS, MINUTE_MS, HOUR_MS, DAY_MS = 1_000, 60_000, 3_600_000, 86_400_000
 SECOND_US = 1_000_000
 FRIDAY = 6
 
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
 _DAYS_FROM_SUNDAY_TO_EPOCH = 4
 
 
 def epoch_second(wall_clock: ColumnOrName) -> Column:
     """A wall-clock time, cut down to a whole epoch second."""
-    # Counted from year 1 the interval is positive, so the cast cuts downwards before 1970 too.
-    elapsed = as_column(wall_clock) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return elapsed.cast("long") - _SECONDS_FROM_YEAR_ONE_TO_EPOCH
+    moment = as_column(wall_clock)
+    # For a wall-clock time `unix_timestamp` is one division, but it cuts upwards before 1970.
+    second = F.unix_timestamp(moment)
+    return F.when(second > 0, second).otherwise(
+        (moment - F.expr(_YEAR_ONE)).cast("long") - _SECONDS_FROM_YEAR_ONE_TO_EPOCH
+    )
 
 
 def wall_clock(second: ColumnOrName) -> Column:

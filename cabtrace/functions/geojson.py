@@ -1,20 +1,24 @@
 """GeoJSON text as typed columns.
 
 A multipolygon is an array of polygons, a polygon an array of rings (the outline, then its
-holes) and a ring an array of ``[lon, lat]`` positions in flat coordinates.
+holes) and a ring an array of ``[lon, lat]`` positions in flat coordinates. The larger expressions
+take many calls into the JVM to build, so they are built once per column name.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cabtrace.functions import strict_json as json
-from cabtrace.functions.numbers import ColumnOrName, as_column
+from cabtrace.functions.numbers import ColumnOrName
 
 # Shapes of this many square degrees or fewer are lines or points in all but name.
 MIN_SHAPE_AREA = 1e-10
 
 
-def collection_features(document: ColumnOrName) -> Column:
+@cache
+def collection_features(document: str) -> Column:
     """The text of each feature of a complete FeatureCollection; null for any other document."""
     return F.when(
         json.is_one_object(document),
@@ -25,7 +29,8 @@ def collection_features(document: ColumnOrName) -> Column:
     )
 
 
-def feature_fields(feature: ColumnOrName) -> Column:
+@cache
+def feature_fields(feature: str) -> Column:
     """A feature as a struct of ``locationid``, ``borough``, ``zone`` and ``geometry`` text."""
 
     def fields(parsed: Column) -> Column:
@@ -43,7 +48,8 @@ def feature_fields(feature: ColumnOrName) -> Column:
     return json.let(json.parse_object(feature, wanted), fields)
 
 
-def multipolygon(geometry: ColumnOrName) -> Column:
+@cache
+def multipolygon(geometry: str) -> Column:
     """A Polygon or MultiPolygon as a multipolygon; null for anything else or anything broken."""
     kind = F.when(json.is_one_object(geometry), json.parse_object(geometry, "type string")["type"])
     polygons = json.let(
@@ -84,7 +90,8 @@ def ring_edges(ring: Column) -> Column:
     return F.transform(ring, edge)
 
 
-def area(polygons: ColumnOrName) -> Column:
+@cache
+def area(polygons: str) -> Column:
     """Outlines minus holes in square degrees, whichever way the rings wind."""
 
     def polygon_area(rings: Column) -> Column:
@@ -92,7 +99,7 @@ def area(polygons: ColumnOrName) -> Column:
             F.transform(rings, lambda ring, n: _ring_area(ring) * F.when(n == 0, 1).otherwise(-1))
         )
 
-    return _total(F.transform(as_column(polygons), polygon_area))
+    return _total(F.transform(polygons, polygon_area))
 
 
 def _ring_area(ring: Column) -> Column:

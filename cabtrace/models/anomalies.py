@@ -4,11 +4,12 @@ Three questions are asked of each record, each against what is normal for compar
 
 - detour: is the distance usual for this route?
 - pace: is the duration usual for that distance at that time of day?
-- price: does the fare follow from distance and duration, or is it what this route usually costs?
+- price: does the fare follow from distance and duration, or is it this route's flat rate?
 
 Normal is a median and a spread, which the faults in the training data hardly move.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,29 +20,40 @@ from cabtrace.functions.clock import MINUTE
 from cabtrace.functions.numbers import finite, is_positive
 from cabtrace.models.features import time_slot, with_route_length, zone_places
 from cabtrace.operators.joins import broadcast_if_small
+from cabtrace.operators.quantiles import with_quantiles
 from cabtrace.operators.trips import ROUTE, has_plausible_duration, has_plausible_fare
+from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import overwrite, small_table
 
 # A score above this is far outside what normal trips reach.
 ALERT_SCORE = 6.0
 
-_MIN_PEERS = 30
-_NORMAL_QUARTILE_RANGE = 1.349
-_TARIFF_PASSES = 3
-
-# Spreads are taken to be at least this, in logarithms, so that a cent off a fixed price is no alarm.
-_MIN_SPREAD = 0.05
-
-# Added before taking logarithms, so that a zero is a large deviation and not an undefined one.
-_FLOOR_MILES, _FLOOR_SECONDS, _FLOOR_FARE = 0.1, 30, 0.5
-
 # For each measure, the groups of peers it is compared with, from the closest to all trips.
 _PEERS = {
     "detour": [ROUTE, ("length_band",), ()],
     "pace": [("miles_band", "slot"), ("miles_band",), ()],
     "price": [()],
-    "route_price": [ROUTE],
+    "fare": [ROUTE],
 }
+_MIN_PEERS = 30
+
+# What a measure is called when it is too low and when it is too high.
+_FAULTS = {
+    "detour": ("too_short", "detour"),
+    "pace": ("too_fast", "too_slow"),
+    "price": ("undercharged", "overcharged"),
+}
+
+# Measures are logarithms, counted in steps of half a percent. Spreads are at least five percent,
+# so that a few cents off a fixed price are no alarm.
+_STEP, _MIN_SPREAD = 0.005, 0.05
+_NORMAL_QUARTILE_RANGE = 1.349
+
+# Added before taking logarithms, so that a zero is a large deviation and not an undefined one.
+_FLOOR_MILES, _FLOOR_SECONDS, _FLOOR_FARE = 0.1, 30, 0.5
+
+# Each refit of the tariff keeps the trips whose fare is within this share of the last fit.
+_TARIFF_TOLERANCES = (0.3, 0.15)
 
 
 @dataclass(frozen=True)
@@ -62,27 +74,7 @@ class AnomalyModel:
         routes = sound.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
         places = overwrite(zone_places(zones, routes), f"{path}/places")
         tariff = overwrite(_fit_tariff(sound), f"{path}/tariff")
-        observations = F.array(
-            *(
-                F.struct(_peer_key(measure, keys).alias("peers"), F.col(measure).alias("value"))
-                for measure, groups in _PEERS.items()
-                for keys in groups
-            )
-        )
-        quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 200)
-        norms = (
-            _with_measures(sound, places, tariff)
-            .select(F.inline(observations))
-            .groupBy("peers")
-            .agg(F.count("value").alias("trips"), quartiles.alias("at"))
-            .where(F.col("trips") >= _MIN_PEERS)
-            .select(
-                "peers",
-                F.col("at")[1].alias("centre"),
-                F.greatest((F.col("at")[2] - F.col("at")[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_SPREAD)).alias("spread"),
-            )
-        )
-        return cls(places, tariff, overwrite(norms, f"{path}/norms"))
+        return cls(places, tariff, overwrite(_norms(_measured(sound, places, tariff)), f"{path}/norms"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AnomalyModel":
@@ -91,92 +83,135 @@ class AnomalyModel:
     def score(self, trips: DataFrame) -> DataFrame:
         """Each record's deviations in spreads, their combined ``score`` and the main ``reason``.
 
-        A refund is judged by the size of its fare. A deviation is null where its inputs are
-        missing; the record is then scored on the others.
+        A refund is scored by the size of its fare. A deviation is null where its inputs are
+        missing, and the record is then scored on the others.
         """
-        rows, norms = _with_measures(trips, self.places, self.tariff), broadcast_if_small(self.norms)
+        rows, norms = _measured(trips, self.places, self.tariff), broadcast_if_small(self.norms)
         for measure, groups in _PEERS.items():
-            rows = rows.withColumn(f"{measure}_z", F.lit(None).cast("double"))
-            for keys in groups:
+            for n, keys in enumerate(groups):
                 deviation = (F.col(measure) - F.col("centre")) / F.col("spread")
-                rows = (
-                    rows.join(norms, _peer_key(measure, keys) == F.col("peers"), "left")
-                    .withColumn(f"{measure}_z", F.coalesce(f"{measure}_z", deviation))
-                    .drop(*norms.columns)
-                )
-        # Only a fare that hardly varies on its route, such as a flat rate, can excuse the meter.
-        rows = rows.withColumn("price_z", F.when(F.abs("route_price_z") < 0.1, F.col("route_price_z")).otherwise(F.col("price_z")))
-        faults = {"detour": ("too_short", "detour"), "pace": ("too_fast", "too_slow"), "price": ("undercharged", "overcharged")}
-        deviations = [F.coalesce(f"{measure}_z", F.lit(0.0)) for measure in faults]
-        score = F.sqrt(sum(z * z for z in deviations))
-        worst = F.greatest(
-            *(
-                F.struct(F.abs(z).alias("size"), F.when(z < 0, below).otherwise(above).alias("name"))
-                for z, (below, above) in zip(deviations, faults.values())
-            )
+                compared = rows.join(norms, _peer_key(measure, keys) == F.col("peers"), "left")
+                name = f"{measure}_z"
+                rows = compared.withColumn(name, F.coalesce(name, deviation) if n else deviation)
+                if measure == "fare":
+                    rows = rows.withColumn("is_flat_rate", F.col("is_fixed") & (F.abs(name) < 0.5))
+                rows = rows.drop(*norms.columns)
+        rows = rows.withColumn("price_z", F.when(F.col("is_flat_rate"), 0.0).otherwise(F.col("price_z")))
+
+        deviations = [F.coalesce(f"{measure}_z", F.lit(0.0)) for measure in _FAULTS]
+        largest = F.greatest(*map(F.abs, deviations))
+        reasons = (
+            F.when(z == -largest, too_low).when(z == largest, too_high)
+            for z, (too_low, too_high) in zip(deviations, _FAULTS.values())
         )
+        score = F.sqrt(sum(z * z for z in deviations))
         return rows.select(
             "trip_id",
             score.alias("score"),
             (score > ALERT_SCORE).alias("is_anomaly"),
-            F.when(score > ALERT_SCORE, worst["name"]).alias("reason"),
-            *(f"{measure}_z" for measure in faults),
+            F.when(score > ALERT_SCORE, F.coalesce(*reasons)).alias("reason"),
+            *(f"{measure}_z" for measure in _FAULTS),
             "metered_fare",
         )
 
 
-def _with_measures(trips: DataFrame, places: DataFrame, tariff: DataFrame) -> DataFrame:
-    miles = F.log(F.abs(finite("trip_distance")) + _FLOOR_MILES)
-    duration = F.col("duration_seconds")
-    seconds = F.log(F.when(duration < 0, 0).otherwise(duration) + _FLOOR_SECONDS)
-    fare = F.log(F.abs(finite("fare_amount")) + _FLOOR_FARE)
+def _measured(trips: DataFrame, places: DataFrame, tariff: DataFrame) -> DataFrame:
+    _, miles, minutes = _meter_terms()
+    log_miles = F.log(miles + _FLOOR_MILES)
+    log_fare = F.log(F.abs(finite("fare_amount")) + _FLOOR_FARE)
     metered = _metered_fare(tariff.first())
-    placed = trips.withColumn("is_placed", F.isnotnull(ROUTE[0]) & F.isnotnull(ROUTE[1]))
-    return with_route_length(placed, places).withColumns(
+    has_route = F.isnotnull(ROUTE[0]) & F.isnotnull(ROUTE[1])
+    return with_route_length(trips, places).withColumns(
         {
             "slot": time_slot(),
             "length_band": F.floor(F.col("log_km") * 3),
-            "miles_band": F.floor(miles * 2),
+            "miles_band": F.floor(log_miles * 2),
             "metered_fare": metered,
-            "detour": F.when(F.col("is_placed"), miles - F.col("log_km")),
-            "pace": seconds - miles,
-            "price": fare - F.log(F.abs(metered) + _FLOOR_FARE),
-            "route_price": fare,
+            "detour": F.when(has_route, log_miles - F.col("log_km")),
+            "pace": F.log(minutes * MINUTE + _FLOOR_SECONDS) - log_miles,
+            "price": log_fare - F.log(F.abs(metered) + _FLOOR_FARE),
+            "fare": F.when(has_route, log_fare),
         }
     )
 
 
-def _peer_key(measure: str, keys: tuple[str, ...]) -> Column:
+def _norms(measured: DataFrame) -> DataFrame:
+    """Per group of peers: its ``centre``, its ``spread`` and whether most of it has one value."""
+    observations = ", ".join(
+        f"`{measure} {n}`, floor({measure} / {_STEP}D + 0.5D)"
+        for measure, groups in _PEERS.items()
+        for n in range(len(groups))
+    )
+    keys = {
+        f"{measure} {n}": _peer_key(measure, group)
+        for measure, groups in _PEERS.items()
+        for n, group in enumerate(groups)
+    }
+    histogram = (
+        measured.withColumns(keys)
+        .selectExpr(f"stack({len(keys)}, {observations}) AS (peers, step)")
+        .dropna()
+        .groupBy("peers", "step")
+        .count()
+    )
+    quartiles = {"low": 0.25, "middle": 0.5, "high": 0.75}
+    groups = with_quantiles(histogram, ["peers"], "step", quartiles).groupBy("peers", *quartiles)
+    spread = (F.col("high") - F.col("low")) * (_STEP / _NORMAL_QUARTILE_RANGE)
+    return (
+        groups.agg(F.sum("count").alias("trips"))
+        .where(F.col("trips") >= _MIN_PEERS)
+        .select(
+            "peers",
+            (F.col("middle") * _STEP).alias("centre"),
+            F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
+            (spread == 0).alias("is_fixed"),
+        )
+    )
+
+
+def _peer_key(measure: str, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(f"{measure} by {', '.join(keys)}"), *keys)
 
 
-def _terms() -> list[Column]:
+def _meter_terms() -> list[Column]:
+    """What a meter charges for: starting, miles and minutes."""
     duration = F.col("duration_seconds")
-    return [F.lit(1.0), F.abs(finite("trip_distance")), F.when(duration < 0, 0).otherwise(duration) / MINUTE]
+    minutes = F.when(duration < 0, 0).otherwise(duration) / MINUTE
+    return [F.lit(1.0), F.abs(finite("trip_distance")), minutes]
 
 
-def _metered_fare(rates) -> Column:
-    return sum(term * rate for term, rate in zip(_terms(), rates))
+def _metered_fare(rates: Sequence[float]) -> Column:
+    return sum(term * rate for term, rate in zip(_meter_terms(), rates))
 
 
 def _fit_tariff(trips: DataFrame) -> DataFrame:
     """Fare as a start charge plus rates per mile and minute, by least squares on relative errors.
 
-    The first pass takes the trips with an ordinary fare per mile and per minute. Later ones take
-    those close to the last fit, which sheds flat fares and overcharges.
+    The first fit takes the trips with an ordinary fare per mile and per minute. Later ones take
+    those close to the last fit, which sheds flat rates and overcharges.
     """
-    fare, terms = F.col("fare_amount"), _terms()
-    ratios = [fare / term for term in terms[1:]]
-    fences = trips.select(*(F.percentile_approx(ratio, [0.1, 0.9], 200) for ratio in ratios)).first()
+    fare = F.col("fare_amount")
+    names = ["start", "per_mile", "per_minute"]
+    # Each term as a share of the fare; a perfect tariff weighs these so that they add up to 1.
+    shares = materialize(
+        trips.select(*((term / fare).alias(name) for term, name in zip(_meter_terms(), names))), "tariff"
+    )
+    fences = shares.select(*(F.percentile_approx(name, [0.1, 0.9], 100) for name in names[1:])).first()
     if fences[0] is None:
         raise ValueError("there are no trips to learn from")
-    trusted = ratios[0].between(*fences[0]) & ratios[1].between(*fences[1])
-    for attempt in range(1, _TARIFF_PASSES + 1):
-        sums = [[F.sum(a * b / (fare * fare)) for b in (*terms, fare)] for a in terms]
-        moments = np.array(trips.where(trusted).select(*map(F.array, sums)).first(), dtype=float)
-        if not np.isnan(moments).any():
-            rates = np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=None)[0].tolist()
-        elif attempt == 1:
-            rates = [0.0, sum(fences[0]) / 2, 0.0]
-        trusted = F.abs(_metered_fare(rates) / fare - 1) < 0.3 / attempt
-    return small_table(trips.sparkSession, "start double, per_mile double, per_minute double", *([rate] for rate in rates))
+    terms = [*map(F.col, names), F.lit(1.0)]
+
+    def fit(trusted: Column, fallback: list[float]) -> list[float]:
+        sums = (F.array(*(F.sum(a * b) for b in terms)) for a in terms[:-1])
+        moments = np.array(shares.where(trusted).select(*sums).first(), dtype=float)
+        if np.isnan(moments).any():
+            return fallback
+        return np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=None)[0].tolist()
+
+    ordinary = terms[1].between(*fences[0]) & terms[2].between(*fences[1])
+    rates = fit(ordinary, [0.0, 2 / sum(fences[0]), 0.0])
+    for tolerance in _TARIFF_TOLERANCES:
+        explained = sum(term * rate for term, rate in zip(terms, rates))
+        rates = fit(F.abs(explained - 1) < tolerance, rates)
+    schema = ", ".join(f"{name} double" for name in names)
+    return small_table(trips.sparkSession, schema, *([rate] for rate in rates))

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.models.features import linear_pipeline, time_slot, with_route_length, zone_places
-from cabtrace.operators.joins import broadcast_if_small
+from cabtrace.operators.joins import broadcast_if_small, join_null_safe
 from cabtrace.operators.trips import ROUTE
 from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import overwrite
 
+_CELL = [*ROUTE, "slot"]
 _NUMBERS = ["log_km", "log_km_squared", "same_zone"]
 _CATEGORIES = ["slot", "hour", "pu_borough", "do_borough", *ROUTE]
 
@@ -75,11 +76,15 @@ class RouteModel:
         return self.explain(trips).select(*trips.columns, corrected_prediction().alias(name))
 
     def explain(self, trips: DataFrame) -> DataFrame:
-        """Add the features, the regression's ``prediction`` and the route's sums."""
-        featured = _with_features(trips.withColumn("slot", time_slot()), self.places)
-        scored = self.regression.transform(featured).select(*featured.columns, "prediction")
-        joined = scored.join(broadcast_if_small(self.routes), list(ROUTE), "left")
-        return joined.fillna(0, ["route_error", "route_trips"])
+        """Add ``log_km``, the regression's ``prediction`` and the sums of the route's errors.
+
+        The regression is applied once per route and time slot, and trips look the result up.
+        """
+        slotted = trips.withColumn("slot", time_slot())
+        cells = _with_features(slotted.select(*_CELL).distinct(), self.places)
+        scored = self.regression.transform(cells).select(*_CELL, "log_km", "prediction")
+        known = scored.join(self.routes, list(ROUTE), "left").fillna(0, ["route_error", "route_trips"])
+        return join_null_safe(slotted, broadcast_if_small(materialize(known, "cells")), _CELL, "inner")
 
 
 @dataclass(frozen=True)

@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions import clock
 from cabtrace.functions.numbers import cents, finite
-from cabtrace.operators.trips import MAX_PLAUSIBLE_AMOUNT, ROUTE, has_plausible_fare, has_plausible_tip
-from cabtrace.operators.zone_map import join_both_ends, zone_names
+from cabtrace.operators.joins import broadcast_if_small
+from cabtrace.operators.trips import MAX_PLAUSIBLE_AMOUNT, has_plausible_fare, has_plausible_tip
+from cabtrace.operators.zone_map import at_end, zone_names
+from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import overwrite
 
 CARD = 1
 
-_CATEGORIES = ["hour", "pu_borough", "do_borough", *ROUTE, "vendorid", "passenger_count", "ratecodeid"]
+_NUMBERS = ["log_fare", "capped_fare", "is_party"]
+_CATEGORIES = ["hour", "pu_borough", "pulocationid", "vendorid", "ratecodeid"]
 _HASHED_FEATURES = 2**16
 
-# A coefficient needs the information of about 4 * this many trips to be believed halfway.
+# Fares are put in steps of this size in logarithms, about a fifth.
+_FARE_STEP = 0.2
+
+# A coefficient needs about four times this many trips to be believed halfway.
 _RIDGE = 5.0
 
 
@@ -35,10 +41,11 @@ def is_generous() -> Column:
 
 @dataclass(frozen=True)
 class TipModel:
-    """A logistic regression on fare, hour, zones, vendor, party size and rate code.
+    """A logistic regression on fare, hour, pickup zone, vendor, party size and rate code.
 
-    Categories are hashed, so there is no vocabulary to learn and new values need no special case.
-    Trips need the columns of `operators.trips.with_measures`.
+    All inputs are discrete, so the optimizer iterates over counts of their combinations and not
+    over the trips. Categories are hashed, so new values need no special case. Trips need the
+    columns of `operators.trips.with_measures`.
     """
 
     boroughs: DataFrame
@@ -47,18 +54,26 @@ class TipModel:
     @classmethod
     def train(cls, trips: DataFrame, zones: DataFrame, path: str) -> "TipModel":
         """Learn from trips with a recorded tip, and save the model."""
-        total = trips.count()
+        boroughs = overwrite(zone_names(zones).drop("zone"), f"{path}/boroughs")
+        labelled = _with_features(trips, boroughs).withColumn("label", is_generous().cast("double"))
+        examples = materialize(labelled.groupBy("label", *_NUMBERS, *_CATEGORIES).count(), "tips")
+        total = examples.select(F.sum("count")).first()[0]
         if not total:
             raise ValueError("there are no trips to learn from")
-        boroughs = overwrite(zone_names(zones).drop("zone"), f"{path}/boroughs")
         hasher = FeatureHasher(
-            inputCols=["log_fare", "fare_steps", *_CATEGORIES],
+            inputCols=_NUMBERS + _CATEGORIES,
             categoricalCols=_CATEGORIES,
             numFeatures=_HASHED_FEATURES,
             outputCol="features",
         )
-        learner = LogisticRegression(regParam=_RIDGE / total, standardization=False, maxIter=40, tol=1e-5, family="binomial")
-        examples = _with_features(trips, boroughs).withColumn("label", is_generous().cast("double"))
+        learner = LogisticRegression(
+            family="binomial",
+            weightCol="count",
+            regParam=_RIDGE / total,
+            standardization=False,
+            maxIter=40,
+            tol=1e-5,
+        )
         classifier = Pipeline(stages=[hasher, learner]).fit(examples)
         classifier.write().overwrite().save(f"{path}/classifier")
         return cls(boroughs, classifier)
@@ -75,10 +90,13 @@ class TipModel:
 
 def _with_features(trips: DataFrame, boroughs: DataFrame) -> DataFrame:
     fare = F.least(F.abs(finite("fare_amount")), F.lit(MAX_PLAUSIBLE_AMOUNT))
-    return join_both_ends(trips, boroughs, "left").withColumns(
+    log_fare = F.floor(F.log1p(fare) / _FARE_STEP) * _FARE_STEP
+    placed = trips.join(at_end(broadcast_if_small(boroughs), "pu"), "pulocationid", "left")
+    return placed.withColumns(
         {
             "hour": clock.hour_of_day("pickup_second"),
-            "log_fare": F.log1p(fare),
-            "fare_steps": F.least(fare / 20, F.lit(4.0)),
+            "log_fare": log_fare,
+            "capped_fare": F.least(F.exp(log_fare) / 20, F.lit(4.0)),
+            "is_party": (F.col("passenger_count") > 1).cast("double"),
         }
     )

@@ -1,6 +1,6 @@
 """Pings to JSON messages, and messages back to typed events."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +10,23 @@ from pyspark.sql.types import IntegerType
 from cabtrace import schemas
 from cabtrace.functions import strict_json as json
 from cabtrace.functions.clock import HOUR, MINUTE, SECOND_US
-from cabtrace.functions.numbers import finite, is_finite
+from cabtrace.functions.numbers import finite
 from cabtrace.operators.expand import evaluate_once
 
 # Event times must be below this many epoch milliseconds, the start of the year 2100.
 EVENT_TIME_LIMIT_MS = 4_102_444_800_000
 
+_FIELDS = schemas.MESSAGE.names
 _INTEGERS = [field.name for field in schemas.MESSAGE if field.dataType == IntegerType()]
-_AMOUNTS = [name for name in schemas.MESSAGE.names if name not in (*_INTEGERS, "timestamp")]
-_TYPED_FIELDS = ", ".join(field.simpleString().replace(":", " ") for field in schemas.MESSAGE)
-_UNTYPED_FIELDS = ", ".join(f"{name} variant" for name in schemas.MESSAGE.names)
+_DOUBLES = [name for name in _FIELDS if name not in (*_INTEGERS, "timestamp")]
+
+# A message as producers write it: the eight fields in order, each null or a number that is short
+# enough to be certain to fit its type.
+_INTEGER = r"-?(?:0|[1-9][0-9]{0,8}+)"
+_NUMBER = r"-?(?:0|[1-9][0-9]{0,19}+)(?:\.[0-9]{1,40}+)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
+_USUAL_LAYOUT = r"\A\{%s\}\z" % ", ?".join(
+    f'"{name}": ?(?:{_INTEGER if name in _INTEGERS else _NUMBER}|null)' for name in _FIELDS
+)
 
 
 def event_micros(midnight: Column | int) -> Column:
@@ -39,17 +46,16 @@ def fractional_millis(micros: Column) -> Column:
 
 def encode(event_us: Column) -> Column:
     """A ping as a message timed at ``event_us``. JSON has no NaN, so non-finite values are null."""
-    fields = {name: finite(name) for name in _AMOUNTS} | {"timestamp": fractional_millis(event_us)}
-    message = F.struct(*(fields.get(name, F.col(name)).alias(name) for name in schemas.MESSAGE.names))
+    values = {name: finite(name) for name in _DOUBLES} | {"timestamp": fractional_millis(event_us)}
+    message = F.struct(*(values.get(name, F.col(name)).alias(name) for name in _FIELDS))
     return F.to_json(message, {"ignoreNullFields": "false"})
 
 
 def read_back(messages: DataFrame) -> DataFrame:
-    """Add the fields of messages that `encode` wrote, with their time as ``event_us``."""
-    parsed = evaluate_once(messages, _fields=F.from_json("value", schemas.MESSAGE))
-    event_us = F.floor(F.col("_fields.timestamp") * 1_000 + 0.5).alias("event_us")
-    fields = (event_us if name == "timestamp" else f"_fields.{name}" for name in schemas.MESSAGE.names)
-    return parsed.select(*messages.columns, *fields)
+    """Add the fields of published messages, with their time to the microsecond as ``event_us``."""
+    event_us = F.floor(F.col("timestamp") * 1_000 + 0.5).alias("event_us")
+    fields = (event_us if name == "timestamp" else name for name in _FIELDS)
+    return _parse(messages).select(*messages.columns, *fields)
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -61,35 +67,17 @@ def decode(records: DataFrame) -> DataFrame:
     - ``bad_time``: ``timestamp`` is not a number from 0 to below `EVENT_TIME_LIMIT_MS`.
     - ``bad_field``: another known field is neither absent, null nor a number of its type.
 
-    Unknown fields and impossible coordinates are no fault. Nearly all messages are flat and well
-    typed and take one typed parse; only the rest are examined field by field.
+    Unknown fields and impossible coordinates are no fault, and a repeated name takes its last value.
     """
-    parsed = evaluate_once(records, _typed=json.parse_object("value", _TYPED_FIELDS))
-    typed = F.col("_typed")
-    # When the first closing brace is the last character, nothing can trail the object.
-    is_plain = (
-        typed.isNotNull()
-        & typed[json.MISMATCH].isNull()
-        & F.col("value").endswith("}")
-        & (F.octet_length(F.substring_index("value", "}", 1)) == F.octet_length("value") - 1)
-    )
-    overflow = reduce(or_, (~is_finite(typed[name]) for name in _AMOUNTS))
-    plain = _verdict({name: typed[name] for name in schemas.MESSAGE.names}, overflow)
-    examined = F.when(
-        json.is_one_object("value"), json.let(json.parse_object("value", _UNTYPED_FIELDS), _examine)
-    )
-    judged = evaluate_once(parsed, _event=F.when(is_plain, plain).otherwise(examined))
-
-    event = F.col("_event")
-    in_range = (event["timestamp"] >= 0) & (event["timestamp"] < EVENT_TIME_LIMIT_MS)
+    time = F.col("timestamp")
+    in_range = (time >= 0) & (time < EVENT_TIME_LIMIT_MS)
     reason = (
-        F.when(event.isNull(), "malformed")
-        .when(~in_range.eqNullSafe(True), "bad_time")
-        .when(event["bad_field"], "bad_field")
+        F.when(F.col("_fault") == "malformed", "malformed")
+        .when(time.isNull() | ~in_range, "bad_time")
+        .otherwise(F.col("_fault"))
     )
-    fields = {name: event[name] for name in schemas.EVENT.names}
-    fields["timestamp"] = F.when(in_range, F.floor(event["timestamp"]))
-    return judged.withColumns({**fields, "reason": reason}).drop("_typed", "_event")
+    whole_millis = F.when(in_range, F.floor(time))
+    return _parse(records).withColumns({"timestamp": whole_millis, "reason": reason}).drop("_fault")
 
 
 def valid_events(records: DataFrame) -> DataFrame:
@@ -97,14 +85,43 @@ def valid_events(records: DataFrame) -> DataFrame:
     return decode(records).where(F.isnull("reason")).drop("value", "reason")
 
 
-def _examine(fields: Column) -> Column:
-    values = {
-        name: (json.as_int if name in _INTEGERS else json.as_double)(fields[name])
-        for name in schemas.MESSAGE.names
-    }
-    mistyped = (~json.is_absent(fields[name]) & values[name].isNull() for name in _INTEGERS + _AMOUNTS)
-    return _verdict(values, reduce(or_, mistyped, fields[json.MISMATCH].isNotNull()))
+def _parse(records: DataFrame) -> DataFrame:
+    """Add the columns of `schemas.MESSAGE` and a ``_fault`` other than a bad time.
 
-
-def _verdict(values: dict[str, Column], bad_field: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in values.items()), bad_field.alias("bad_field"))
+    Nearly every message has the usual layout, and once a pattern has confirmed that, cutting it at
+    its commas is several times quicker than a JSON parser. Only the rest are parsed.
+    """
+    text = F.substring_index("value", "}", 1)
+    both_ways = evaluate_once(
+        records.withColumn("_unusual", _parsed_if_unusual()),
+        _parsed=F.col("_unusual"),
+        _pairs=F.when(F.isnull("_unusual"), F.split(text, ",")),
+    )
+    fields = (
+        f"""CASE WHEN _parsed IS NOT NULL THEN _parsed.`{field.name}`
+                 WHEN NOT endswith(_pairs[{n}], 'null')
+                 THEN CAST(substring_index(_pairs[{n}], ':', -1) AS {field.dataType.simpleString()})
+            END AS `{field.name}`"""
+        for n, field in enumerate(schemas.MESSAGE)
+    )
+    return both_ways.select(*records.columns, *map(F.expr, fields), F.col("_parsed._fault"))
+
+
+@cache
+def _parsed_if_unusual() -> Column:
+    """Null for the usual layout, else a struct of the eight fields and ``_fault``."""
+
+    def typed(fields: Column) -> Column:
+        values = {
+            name: (json.as_int if name in _INTEGERS else json.as_double)(fields[name]).alias(name)
+            for name in _FIELDS
+        }
+        mistyped = (~json.is_absent(fields[n]) & values[n].isNull() for n in _INTEGERS + _DOUBLES)
+        fault = F.when(fields.isNull(), "malformed").when(
+            reduce(or_, mistyped, fields[json.MISMATCH].isNotNull()), "bad_field"
+        )
+        return F.struct(*values.values(), fault.alias("_fault"))
+
+    untyped = json.parse_object("value", ", ".join(f"{name} variant" for name in _FIELDS))
+    is_unusual = F.isnull("value") | ~F.col("value").rlike(_USUAL_LAYOUT)
+    return F.when(is_unusual, json.let(F.when(json.is_one_object("value"), untyped), typed))

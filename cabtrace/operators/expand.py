@@ -9,7 +9,7 @@ from cabtrace.functions.numbers import ColumnOrName, as_column, floor_div
 
 _BLOCK = 4_096
 _MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 8_000_000
+_MAX_ROWS_PER_TASK = 5_000_000
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -29,8 +29,9 @@ def tasks_for(rows: DataFrame, rows_out: Column) -> int:
     """
     total = rows.select(F.sum(rows_out)).first()[0] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(total / _MIN_ROWS_PER_TASK))
-    return max(1, busy_cores, math.ceil(total / _MAX_ROWS_PER_TASK))
+    # Whole waves, so that no core idles while a last few tasks finish.
+    waves = math.ceil(total / (cores * _MAX_ROWS_PER_TASK))
+    return max(1, min(waves * cores, math.ceil(total / _MIN_ROWS_PER_TASK)))
 
 
 def explode_range(

@@ -73,14 +73,14 @@ def merge_runs(
 def _merge(
     intervals: DataFrame, keys: Sequence[str], scope: Column, gap: int, measures: Mapping[str, str]
 ) -> DataFrame:
-    in_order = Window.partitionBy(*keys, "_scope").orderBy("first", "last")
+    in_order = Window.partitionBy("_scope", *keys).orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.when(F.col("first") - reached <= gap, 0).otherwise(1)
     return (
         intervals.withColumn("_scope", scope)
         .withColumn("_opens", opens_run)
         .withColumn("_run", F.sum("_opens").over(in_order))
-        .groupBy(*keys, "_scope", "_run")
+        .groupBy("_scope", *keys, "_run")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),

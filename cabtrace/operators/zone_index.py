@@ -12,7 +12,7 @@ from cabtrace.operators.zone_map import zone_shapes
 from cabtrace.sources.scratch import materialize
 
 # A grid cell is about this many average trapezoids wide and high.
-_CELL_SCALE = 2.0
+_CELL_SCALE = 1.5
 
 _WEST, _EAST = "least(left_bottom, left_top)", "greatest(right_bottom, right_top)"
 
@@ -48,18 +48,19 @@ class ZoneIndex:
         Every row comes back exactly once. Both are null over water and without a position. Where
         shapes overlap, the lowest zone id wins, then the lowest feature id.
         """
-        lon, lat = F.col("_point.lon"), F.col("_point.lat")
         cell = pack_cell(self._column(F.col("lon")), self._row(F.col("lat")))
-        holds = (F.col("cell") == F.col("_point.cell")) & trapezoids.contains(lon, lat)
-        precedence = F.struct("locationid", "feature_id", "piece")
+        holds = (F.col("cell") == F.col("_cell")) & trapezoids.contains(F.col("lon"), F.col("lat"))
+        found = {name: f"_{name}" for name in ("locationid", "feature_id", "piece")}
 
-        probes = points.withColumn("_point", F.struct("lon", "lat", cell.alias("cell")))
-        matches = probes.join(self._entries, holds, "left").select(
-            *probes.columns, precedence.alias("_match")
-        )
+        probes = points.withColumn("_cell", cell)
+        matches = probes.join(self._entries, holds, "left").withColumnsRenamed(found)
         # Dropping every match that another one precedes leaves one per row, with no grouping.
-        best = matches.join(self._entries, holds & (precedence < F.col("_match")), "left_anti")
-        return best.select(*points.columns, "_match.locationid", "_match.feature_id")
+        best = matches.select(*probes.columns, *found.values()).join(
+            self._entries, holds & (F.struct(*found) < F.struct(*found.values())), "left_anti"
+        )
+        return best.select(
+            *points.columns, *(F.col(found[name]).alias(name) for name in ("locationid", "feature_id"))
+        )
 
     def _column(self, lon: Column) -> Column:
         return F.floor(lon / self._width)

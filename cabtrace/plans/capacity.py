@@ -104,38 +104,34 @@ def poolable_trips(trips: DataFrame, zones: DataFrame, within_seconds: int = 300
         total = F.sum("trips").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
         return F.coalesce(total, F.lit(0))
 
-    def neighbour(shift) -> Column:
-        gap = F.abs(shift("pickup_second").over(in_order) - F.col("pickup_second"))
-        return F.when(gap.isNotNull(), _partner(gap, shift("first_id").over(in_order)))
-
+    second = F.col("pickup_second")
+    gaps = [F.abs(shift(second).over(in_order) - second) for shift in (F.lag, F.lead)]
+    ids = [shift("first_id").over(in_order) for shift in (F.lag, F.lead)]
+    nearest_id = F.least(*(F.when(gap == F.least(*gaps), other) for gap, other in zip(gaps, ids)))
     surroundings = (
         with_halo(seconds, "pickup_second", DAY, within_seconds, within_seconds)
-        .withColumn("partners", trips_up_to(within_seconds) - trips_up_to(-within_seconds - 1) - 1)
-        .withColumn("nearest", F.least(neighbour(F.lag), neighbour(F.lead)))
+        .withColumns(
+            {
+                "partners": trips_up_to(within_seconds) - trips_up_to(-within_seconds - 1) - 1,
+                "gap_seconds": F.when(F.col("trips") > 1, 0).otherwise(F.least(*gaps)),
+                "nearest_id": F.when(F.col("trips") == 1, nearest_id),
+            }
+        )
         .where("is_own AND partners > 0")
     )
-    # Within one second, every trip offers itself to the first and takes the first in return.
-    me, first, no_gap = F.col("trip_id"), F.col("first_id"), F.lit(0).cast("long")
-    offers = F.when(me == first, F.array(_offer(me, F.col("nearest")))).otherwise(
-        F.array(_offer(me, _partner(no_gap, first)), _offer(first, _partner(no_gap, me)))
-    )
+    # Where trips share a second, each takes the first of them and offers itself in return.
+    me, first = F.col("trip_id"), F.col("first_id")
+    takers = F.when(me == first, F.array(me)).otherwise(F.array(me, first))
+    offered = F.when(me == first, F.col("nearest_id")).when(F.col("taker") == me, first).otherwise(me)
     return (
         used.join(surroundings, [*ROUTE, "pickup_second"])
-        .select("partners", F.inline(offers))
-        .groupBy("trip_id", "partners")
-        .agg(F.min("partner").alias("partner"))
-        .select("trip_id", "partners", "partner.nearest_trip_id", "partner.gap_seconds")
+        .withColumn("taker", F.explode(takers))
+        .groupBy(F.col("taker").alias("trip_id"), "partners", "gap_seconds")
+        .agg(F.min(offered).alias("nearest_trip_id"))
+        .select("trip_id", "partners", "nearest_trip_id", "gap_seconds")
     )
 
 
-def _partner(gap: Column, trip_id: Column) -> Column:
-    return F.struct(gap.alias("gap_seconds"), trip_id.alias("nearest_trip_id"))
-
-
-def _offer(trip_id: Column, partner: Column) -> Column:
-    return F.struct(trip_id.alias("trip_id"), partner.alias("partner"))
-
-
 def minimum_fleet_size(trips: DataFrame, zones: DataFrame, max_wait: int = 1_800) -> DataFrame:
     """Per pickup date, the fewest vehicles that serve its trips, pooled and with vendors apart.
 
@@ -145,35 +141,43 @@ def minimum_fleet_size(trips: DataFrame, zones: DataFrame, max_wait: int = 1_800
     """
     moving = between_known_zones(with_measures(trips).where("duration_seconds > 0"), zones)
     rides = moving.select("vendorid", "pickup_second", "dropoff_second", *ROUTE).distinct()
-    ends = F.array(
-        F.struct(F.col("pulocationid").alias("zone"), F.col("pickup_second").alias("second")),
-        F.struct(F.col("dolocationid").alias("zone"), F.col("dropoff_second").alias("second")),
-    )
-    stand = ["day", "pooled", "vendor", "zone"]
+    frees = F.col("frees")
     per_second = (
-        rides.select("vendorid", floor_div("pickup_second", DAY).alias("day"), F.posexplode(ends).alias("frees", "end"))
-        .where(floor_div("end.second", DAY) == F.col("day"))
+        rides.withColumn("frees", F.explode(F.lit([False, True])))
+        .groupBy(
+            floor_div("pickup_second", DAY).alias("day"),
+            F.when(frees, F.col("dolocationid")).otherwise(F.col("pulocationid")).alias("zone"),
+            "vendorid",
+            F.when(frees, F.col("dropoff_second")).otherwise(F.col("pickup_second")).alias("second"),
+        )
+        .agg(F.count_if(~frees).alias("wanted"), F.count_if(frees).alias("freed"))
+        .where(floor_div("second", DAY) == F.col("day"))
+    )
+    # A day and zone now has at most one row per vendor and second, and serves both questions.
+    stand = ["day", "zone", "pooled", "vendor"]
+    both_ways = (
+        per_second.repartition("day", "zone")
         .withColumn("pooled", F.explode(F.lit([True, False])))
         .withColumn("vendor", F.when(~F.col("pooled"), F.col("vendorid")))
-        .groupBy("day", "pooled", "vendor", "end.zone", "end.second")
-        .agg(F.count_if(F.col("frees") == 0).alias("wanted"), F.sum("frees").alias("freed"))
     )
 
     def freed_up_to(offset: int) -> Column:
-        frame = Window.partitionBy(*stand).orderBy("second").rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("freed").over(frame), F.lit(0))
+        frame = Window.partitionBy(*stand).orderBy("second")
+        return F.sum("freed").over(frame.rangeBetween(Window.unboundedPreceding, offset))
 
-    # A stand has at most one request per second of its day, which bounds the list.
+    queued = both_ways.withColumns(
+        {"arrived": freed_up_to(0), "left": F.coalesce(freed_up_to(-max_wait - 1), F.lit(0))}
+    )
+    request = F.struct("second", "wanted", "arrived", "left")
     stands = (
-        per_second.withColumns({"arrived": freed_up_to(0), "left": freed_up_to(-max_wait - 1)})
-        .where("wanted > 0")
+        queued.where("wanted > 0")
         .groupBy(*stand)
         .agg(
             F.sum("wanted").alias("trips"),
-            F.sort_array(F.collect_list(F.struct("second", "wanted", "arrived", "left"))).alias("requests"),
+            F.collect_list(F.when(F.col("arrived") > F.col("left"), request)).alias("requests"),
         )
     )
-    vehicles = F.col("trips") - _handovers(F.col("requests"))
+    vehicles = F.col("trips") - _handovers(F.sort_array("requests"))
     return stands.groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("pickup_date")).agg(
         sum_where(F.col("pooled"), "trips").alias("trips"),
         sum_where(F.col("pooled"), vehicles).alias("vehicles"),

@@ -13,7 +13,7 @@ from cabtrace.functions.numbers import floor_div, floor_to, is_finite, is_positi
 from cabtrace.operators.joins import broadcast_if_small
 from cabtrace.operators.zone_index import ZoneIndex
 from cabtrace.operators.zone_map import zone_names
-from cabtrace.sources.tables import partitioned_writer, read_table
+from cabtrace.sources.tables import by_folder, overwrite
 
 _QUARTER_MS = 15 * MINUTE_MS
 _MAX_TILE_LATITUDE = 85.0
@@ -107,9 +107,8 @@ def tile_pyramid(positions: DataFrame, min_zoom: int = 10, max_zoom: int = 16) -
 
 def write_tile_pyramid(positions: DataFrame, path: str) -> DataFrame:
     """Write the `tile_pyramid` with one folder per zoom, and return it as stored."""
-    tiles = tile_pyramid(positions)
-    partitioned_writer(tiles, "zoom", order=("day_ms", "tile_x", "tile_y")).mode("overwrite").parquet(path)
-    return read_table(positions.sparkSession, path, tiles.schema)
+    tiles = by_folder(tile_pyramid(positions), "zoom", order=("day_ms", "tile_x", "tile_y"))
+    return overwrite(tiles, path, "zoom")
 
 
 def zone_leaderboard(positions: DataFrame, zones: DataFrame, top: int = 10) -> DataFrame:

@@ -19,7 +19,7 @@ from cabtrace.operators.pings import in_time_order, slice_hours, slice_minute
 from cabtrace.sources.files import Location
 from cabtrace.sources.messages import MessageFolder, Transport
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import empty_table
+from cabtrace.sources.tables import by_folder, empty_table, overwriting
 
 log = logging.getLogger(__name__)
 
@@ -62,16 +62,15 @@ def export_week(pings: DataFrame, sunday: date, folder: str) -> DataFrame:
     taken = pings.where(F.col("day_of_week").between(1, 7))
     midnight = (F.col("day_of_week") - 1).cast("long") * DAY + clock.midnight_second(sunday)
     second = floor_div("event_us", SECOND_US)
-    timed = (
-        taken.withColumn("event_us", events.event_micros(midnight))
-        .withColumns({"date": clock.date_of(second), "hour": clock.hour_of_day(second)})
-        .hint("rebalance", "date", "hour")
-        .sortWithinPartitions("date", "hour")
+    timed = taken.withColumn("event_us", events.event_micros(midnight)).withColumns(
+        {"date": clock.date_of(second), "hour": clock.hour_of_day(second)}
+    )
+    # Pings are shuffled before they are encoded, while they are a third of the size.
+    messages = by_folder(timed, "date", "hour").select(
+        "date", "hour", events.encode(F.col("event_us")).alias("value")
     )
     week = MessageFolder(f"{folder}/week={sunday}")
-    messages = timed.select("date", "hour", events.encode(F.col("event_us")).alias("value"))
-    writer = messages.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("date", "hour").text(week.path)
+    overwriting(messages, "date", "hour").text(week.path)
 
     decoded = events.valid_events(week.read(pings.sparkSession))
     hourly = decoded.groupBy(

@@ -7,7 +7,7 @@ from cabtrace.functions import clock
 from cabtrace.functions.clock import DAY, HOUR
 from cabtrace.functions.numbers import finite, floor_div, floor_to, sum_where
 from cabtrace.operators.joins import broadcast_if_small
-from cabtrace.operators.medians import with_lower_median
+from cabtrace.operators.quantiles import with_median
 from cabtrace.operators.trips import (
     MATCH,
     ROUTE,
@@ -35,7 +35,7 @@ def flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.count("*").alias("count"), F.sum(finite("total_profit")).alias("profit")
     )
     routes = (
-        with_lower_median(histogram, ROUTE, "duration_seconds", "count", "median_seconds")
+        with_median(histogram, ROUTE, "duration_seconds", "median_seconds")
         .groupBy(*ROUTE, "median_seconds")
         .agg(
             F.sum("count").alias("trips"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions.numbers import floor_div
-from cabtrace.operators.medians import with_lower_median
+from cabtrace.operators.quantiles import with_median
 from cabtrace.operators.trips import ROUTE, with_measures
 from cabtrace.operators.zone_map import between_known_zones
 from cabtrace.sources.scratch import materialize
@@ -92,7 +92,7 @@ def travel_times(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> Data
     moving = with_measures(trips).where("duration_seconds > 0 AND pulocationid != dolocationid")
     histogram = between_known_zones(moving, zones).groupBy(*ROUTE, "duration_seconds").count()
     links = materialize(
-        with_lower_median(histogram, ROUTE, "duration_seconds", "count", "direct_seconds")
+        with_median(histogram, ROUTE, "duration_seconds", "direct_seconds")
         .groupBy(*ROUTE, "direct_seconds")
         .agg(F.sum("count").alias("trips"))
         .where(F.col("trips") >= min_trips)

@@ -1,5 +1,7 @@
 """Rewriting, checking and sampling the ping store."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from cabtrace.functions.clock import SECOND_US
 from cabtrace.functions.draws import DEFAULT_SEED, draw_key, uniform
 from cabtrace.functions.geo import is_located, is_valid_position
 from cabtrace.functions.numbers import floor_div, is_finite, sum_where
+from cabtrace.operators.joins import broadcast_if_small
 from cabtrace.operators.ordered import top_per_group
 from cabtrace.sources.ping_store import LAYOUT, write_pings
+from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import overwrite, read_pings
 
 _REPEATED = "repeated_row"
@@ -110,20 +114,26 @@ def sample_by_hour(pings: DataFrame, size: int = 100, seed: int = DEFAULT_SEED)
     def wait(nth: Column) -> Column:
         return -F.log1p(-uniform("key", nth)) / (F.col("copies") - nth)
 
-    distinct = (
+    strata = materialize(pings.groupBy(*LAYOUT).agg(F.count("*").alias("stratum_rows")), "strata")
+    stratum_rows = F.col("stratum_rows")
+    # Only rows that finish early need sorting. So many are expected by this deadline that
+    # the chance of fewer than `size` is below 1e-40.
+    expected = 4 * size + 200
+    deadline = F.when(stratum_rows > expected, -F.log1p(-expected / stratum_rows)).otherwise(math.inf)
+    early = (
         pings.groupBy(*columns)
         .agg(F.count("*").alias("copies"))
+        .join(broadcast_if_small(strata), list(LAYOUT))
         .withColumn("key", draw_key(seed, *columns))
         .withColumn("first_finish", wait(F.lit(0).cast("long")))
+        .where(F.col("first_finish") <= deadline)
     )
     so_far = Window.partitionBy(*columns).orderBy("nth")
     finishers = (
-        top_per_group(distinct, LAYOUT, ["first_finish", "key"], size)
+        top_per_group(early, LAYOUT, ["first_finish", "key"], size)
         .withColumn("nth", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
         .withColumn("finish", F.sum(wait(F.col("nth"))).over(so_far))
-        .drop("rank")
     )
-    strata = pings.groupBy(*LAYOUT).agg(F.count("*").alias("stratum_rows"))
-    drawn = top_per_group(finishers, LAYOUT, ["finish", "key"], size).join(strata, list(LAYOUT))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return drawn.select(*columns, "stratum_rows", weight.alias("weight"))
+    weight = stratum_rows / F.least(stratum_rows, F.lit(size))
+    drawn = top_per_group(finishers, LAYOUT, ["finish", "key"], size)
+    return drawn.select(*columns, stratum_rows, weight.alias("weight"))

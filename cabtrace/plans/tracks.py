@@ -67,7 +67,7 @@ def unambiguous_seconds(pings: DataFrame) -> DataFrame:
 
 def with_next_second(seconds: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The seconds whose ride key also has the next one, with its values as ``next_{column}``."""
-    in_order = Window.partitionBy(*RIDE_KEY, "block").orderBy("at")
+    in_order = Window.partitionBy("block", *RIDE_KEY).orderBy("at")
     following = {f"next_{name}": F.lead(name).over(in_order) for name in ("at", *columns)}
     paired = with_halo(seconds, "at", HOUR, back=0, ahead=1).withColumns(following)
     return paired.where("is_own AND next_at = at + 1").drop("block", "is_own")

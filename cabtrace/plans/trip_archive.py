@@ -10,7 +10,7 @@ from cabtrace.operators.joins import broadcast_if_small, join_null_safe
 from cabtrace.operators.trips import PICKUP
 from cabtrace.sources.files import Location
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import partitioned_writer, read_table
+from cabtrace.sources.tables import by_folder, overwriting, read_table
 
 _ARCHIVED_TRIP = StructType([*schemas.TRIP, StructField("month", StringType())])
 
@@ -22,7 +22,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def create_archive(history: DataFrame, path: str) -> None:
     """Store trips as an archive, unless an earlier run has already finished doing so."""
     if not Location(history.sparkSession, path).is_complete():
-        partitioned_writer(history.withColumn("month", _month()), "month").mode("overwrite").parquet(path)
+        # Trips arrive roughly in order, so a task meets few months and no shuffle is called for.
+        overwriting(history.withColumn("month", _month()), "month").parquet(path)
 
 
 def merge_into_archive(trips: DataFrame, path: str) -> DataFrame:
@@ -52,7 +53,7 @@ def merge_into_archive(trips: DataFrame, path: str) -> DataFrame:
         .where("NOT archived")
     )
     inserts = materialize(missing.select(*_ARCHIVED_TRIP.names), "inserts")
-    partitioned_writer(inserts, "month").mode("append").parquet(path)
+    by_folder(inserts, "month").write.partitionBy("month").mode("append").parquet(path)
     return _report(read_archive(spark, path), incoming, inserts)
 
 

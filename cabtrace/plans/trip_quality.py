@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cabtrace import schemas
 from cabtrace.functions import clock
 from cabtrace.functions.numbers import is_finite
 from cabtrace.operators.joins import broadcast_if_small, join_null_safe
-from cabtrace.operators.medians import with_lower_median
+from cabtrace.operators.quantiles import with_median
 from cabtrace.operators.ordered import with_row_number
 from cabtrace.operators.trips import (
     DROPOFF,
@@ -22,13 +21,7 @@ from cabtrace.operators.trips import (
 )
 from cabtrace.operators.zone_map import join_both_ends
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import read_table
-
-_VERDICT = [
-    StructField("status", StringType()),
-    StructField("zone_matches", LongType()),
-    StructField("expected_pings", LongType()),
-]
+from cabtrace.sources.tables import overwrite, overwriting
 
 
 def check_trips(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
@@ -77,9 +70,8 @@ def validate_trips(trips: DataFrame, zones: DataFrame, month: date, folder: str)
     """
     table = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
     checked = check_trips(trips, zones, month).withColumn("table", table)
-    writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("table").parquet(folder)
-    return read_table(trips.sparkSession, folder, StructType([schemas.TRIP["trip_id"], *_VERDICT]))
+    stored = overwrite(checked, folder, "table")
+    return stored.select("trip_id", "status", "zone_matches", "expected_pings")
 
 
 def match_refunds(trips: DataFrame) -> DataFrame:
@@ -114,7 +106,7 @@ def remove_refunded(trips: DataFrame, path: str) -> DataFrame:
         F.explode(F.array("refund_trip_id", "charge_trip_id")).alias("trip_id")
     )
     remaining = trips.join(broadcast_if_small(cancelled), "trip_id", "left_anti")
-    remaining.write.mode("overwrite").parquet(path)
+    overwriting(remaining).parquet(path)
     return refunds
 
 
@@ -129,9 +121,9 @@ def duration_outliers(
     timed = with_measures(trips).where("duration_seconds > 0").dropna(subset=list(ROUTE))
     deviation = F.abs(F.col("duration_seconds") - F.col("median_seconds"))
     histogram = timed.groupBy(*ROUTE, "duration_seconds").count()
-    centred = with_lower_median(histogram, ROUTE, "duration_seconds", "count", "median_seconds")
+    centred = with_median(histogram, ROUTE, "duration_seconds", "median_seconds")
     routes = (
-        with_lower_median(centred, ROUTE, deviation, "count", "mad_seconds")
+        with_median(centred, ROUTE, deviation, "mad_seconds")
         .groupBy(*ROUTE, "median_seconds", "mad_seconds")
         .agg(F.sum("count").alias("route_trips"))
         .where(F.col("route_trips") >= min_trips)
@@ -148,19 +140,16 @@ def true_durations(trips: DataFrame, time_zone: str) -> DataFrame:
     A time in a skipped hour moves forward by the gap and one in a repeated hour takes the earlier
     instant. ``wall_seconds`` is the duration that ignoring the zone would give.
     """
-    zone, utc = F.lit(time_zone), F.lit("UTC")
-    in_utc = trips.dropna(subset=[PICKUP, DROPOFF]).withColumns(
-        {f"utc_{name}": F.convert_timezone(zone, utc, name) for name in (PICKUP, DROPOFF)}
-    )
-    pickup, dropoff = (clock.epoch_second(f"utc_{name}") for name in (PICKUP, DROPOFF))
-    pickup_skipped, dropoff_skipped = (
-        F.convert_timezone(utc, zone, f"utc_{name}") != F.col(name) for name in (PICKUP, DROPOFF)
-    )
-    return with_measures(in_utc).select(
+    timed = with_measures(trips).where(F.isnotnull("duration_seconds"))
+    clocks = [F.timestamp_seconds(name) for name in ("pickup_second", "dropoff_second")]
+    instants = [F.to_utc_timestamp(shown, time_zone) for shown in clocks]
+    skipped = [F.from_utc_timestamp(at, time_zone) != shown for at, shown in zip(instants, clocks)]
+    pickup, dropoff = map(F.unix_seconds, instants)
+    return timed.select(
         "trip_id",
         pickup.alias("pickup_epoch"),
         dropoff.alias("dropoff_epoch"),
         (dropoff - pickup).alias("duration_seconds"),
         F.col("duration_seconds").alias("wall_seconds"),
-        (pickup_skipped | dropoff_skipped).alias("in_skipped_hour"),
+        (skipped[0] | skipped[1]).alias("in_skipped_hour"),
     )

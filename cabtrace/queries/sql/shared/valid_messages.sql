@@ -1 +1 @@
-SELECT * FROM judged_messages WHERE reason IS NULL
+SELECT * FROM checked_messages WHERE reason IS NULL

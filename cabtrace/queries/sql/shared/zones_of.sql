@@ -7,8 +7,8 @@ WITH banded AS (
     WHERE e.locationid IS NOT NULL
 ), around AS (
     SELECT lat, lon, locationid, feature_id, polygon, ring
-    FROM (SELECT DISTINCT lat, lon FROM {points} WHERE lat BETWEEN -1000 AND 1000)
-    JOIN banded ON band = floor(lat * 2048)::BIGINT
+    FROM (SELECT DISTINCT lat, lon FROM {points})
+    JOIN banded ON band = TRY_CAST(floor(lat * 2048) AS BIGINT)
     WHERE lon BETWEEN west AND east
       AND (y0 <= lat) != (y1 <= lat)
       AND lon < x0 + (lat - y0) / (y1 - y0) * (x1 - x0)

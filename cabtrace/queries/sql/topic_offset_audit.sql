@@ -7,7 +7,7 @@ SELECT partition_id, count(*) AS records,
 FROM (
     SELECT *, message_offset - lag(message_offset) OVER offsets - 1 AS gap,
            sent_at < lag(sent_at) OVER offsets AS backwards
-    FROM judged_messages
+    FROM checked_messages
     WINDOW offsets AS (PARTITION BY partition_id ORDER BY message_offset)
 )
 GROUP BY 1

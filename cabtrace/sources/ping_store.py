@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 
 from cabtrace import schemas
 from cabtrace.session import session_settings
-from cabtrace.sources.tables import partitioned_writer
+from cabtrace.sources.tables import by_folder, overwriting
 
 LAYOUT = ("day_of_week", "hour")
 
-# Values of these columns hardly ever repeat, so a dictionary would be built only to be dropped.
-_PARQUET_OPTIONS = {
-    f"parquet.enable.dictionary#{name}": "false" for name in ("lat", "lon", "microsecond")
-}
+# Along a ride most columns are constant or count up. Delta encoding stores those in less space
+# and time than dictionaries, which would only be built to be dropped for the coordinates.
+_PARQUET_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 _TIMESTAMPS_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # With several files open at once, Spark does not sort a task's rows by folder before writing.
@@ -25,9 +24,9 @@ _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 def write_pings(pings: DataFrame, path: str) -> None:
     """Write pings in any order as a store, replacing whatever was at the path."""
-    writer = partitioned_writer(pings.select(*schemas.PING.names), *LAYOUT, order=("minute", "second"))
+    clustered = by_folder(pings.select(*schemas.PING.names), *LAYOUT, order=("minute", "second"))
     with session_settings(pings.sparkSession, _TIMESTAMPS_WITH_STATISTICS):
-        writer.options(**_PARQUET_OPTIONS).mode("overwrite").parquet(path)
+        overwriting(clustered, *LAYOUT).options(**_PARQUET_OPTIONS).parquet(path)
 
 
 def write_clustered_pings(
@@ -37,7 +36,8 @@ def write_clustered_pings(
 
     This replaces the whole store, or with ``keep_other_folders`` only the folders written to.
     """
-    writer = pings.write.options(**_PARQUET_OPTIONS).partitionBy(*folders).mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
+    writer = overwriting(pings, *folders).options(**_PARQUET_OPTIONS)
+    if keep_other_folders:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     with session_settings(pings.sparkSession, _TIMESTAMPS_WITH_STATISTICS | _WITHOUT_SORTING):
         writer.parquet(path)

@@ -60,16 +60,21 @@ def read_pings(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.PING)
 
 
-def overwrite(rows: DataFrame, path: str) -> DataFrame:
+def overwriting(rows: DataFrame, *folders: str) -> DataFrameWriter:
+    """A writer that replaces a whole table, whatever the session's overwrite mode."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*folders) if folders else writer
+
+
+def overwrite(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     """Replace a table and return its rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    overwriting(rows, *folders).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def partitioned_writer(rows: DataFrame, *folders: str, order: tuple[str, ...] = ()) -> DataFrameWriter:
-    """A writer with one folder per value of ``folders`` and few, well-sized files in each.
+def by_folder(rows: DataFrame, *folders: str, order: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows so that writing them by ``folders`` gives few, well-sized files.
 
     Rebalancing sends a folder's rows to one task but splits a large folder over many.
     """
-    ordered = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
-    return ordered.write.partitionBy(*folders).option("partitionOverwriteMode", "static")
+    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)

@@ -12,7 +12,7 @@ from cabtrace.operators.events import decode, valid_events
 from cabtrace.sources import serving_table
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
-from cabtrace.sources.tables import partitioned_writer, read_if_present
+from cabtrace.sources.tables import by_folder, overwriting, read_if_present
 from cabtrace.streaming.batches import Progress
 
 _DEAD_LETTER = StructType([*schemas.TOPIC_RECORD, StructField("reason", StringType())])
@@ -42,9 +42,9 @@ def quarantine_messages(
         decoded = decode(records).withColumn("value", F.when(~is_valid, F.col("value")))
         with staged(decoded, "decoded") as batch:
             rejected = batch.where(~is_valid).select(*_DEAD_LETTER.names)
-            rejected.write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}")
-            writer = serving_table.to_positions(batch.where(is_valid)).write.mode("overwrite")
-            writer.partitionBy(serving_table.DAY_FOLDER).parquet(f"{table}/batch={batch_id}")
+            overwriting(rejected).parquet(f"{dead_letters}/batch={batch_id}")
+            positions = serving_table.to_positions(batch.where(is_valid))
+            overwriting(positions, serving_table.DAY_FOLDER).parquet(f"{table}/batch={batch_id}")
 
     return progress.for_each_batch(source.stream(spark), route)
 
@@ -81,4 +81,5 @@ def read_distinct_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _append(events: DataFrame, table: str) -> None:
-    partitioned_writer(events, "hour_ms", order=("timestamp",)).mode("append").parquet(table)
+    arranged = by_folder(events, "hour_ms", order=["timestamp"])
+    arranged.write.partitionBy("hour_ms").mode("append").parquet(table)

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -154,3 +156,16 @@ def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     # Exact columns decide the order first, so that last digits cannot pair the wrong rows.
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in order])
+
+
+def physical_plan(result: DataFrame) -> str:
+    text = io.StringIO()
+    with redirect_stdout(text):
+        result.explain("extended")
+    return text.getvalue().partition("== Physical Plan ==")[2]
+
+
+def files_in(folder: Path | str) -> dict[str, int]:
+    """The data files under a folder with their modification times."""
+    found = (path for path in Path(folder).rglob("part-*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
