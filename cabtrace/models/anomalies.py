@@ -4,7 +4,7 @@ Three questions are asked of each record, each against what is normal for compar
 
 - detour: is the distance usual for this route?
 - pace: is the duration usual for that distance at that time of day?
-- price: does the fare follow from distance and duration, or is it this route's flat rate?
+- price: does the fare follow from distance and duration, or is it a known flat rate?
 
 Normal is a median and a spread, which the faults in the training data hardly move.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cabtrace.functions.clock import MINUTE
 from cabtrace.functions.numbers import finite, is_positive
 from cabtrace.models.features import time_slot, with_route_length, zone_places
+from cabtrace.operators.expand import evaluate_once
 from cabtrace.operators.joins import broadcast_if_small
 from cabtrace.operators.quantiles import with_quantiles
 from cabtrace.operators.trips import ROUTE, has_plausible_duration, has_plausible_fare
@@ -33,7 +34,7 @@ _PEERS = {
     "detour": [ROUTE, ("length_band",), ()],
     "pace": [("miles_band", "slot"), ("miles_band",), ()],
     "price": [()],
-    "fare": [ROUTE],
+    "fare": [ROUTE, ("ratecodeid",)],
 }
 _MIN_PEERS = 30
 
@@ -86,22 +87,13 @@ class AnomalyModel:
         A refund is scored by the size of its fare. A deviation is null where its inputs are
         missing, and the record is then scored on the others.
         """
-        rows, norms = _measured(trips, self.places, self.tariff), broadcast_if_small(self.norms)
-        for measure, groups in _PEERS.items():
-            for n, keys in enumerate(groups):
-                deviation = (F.col(measure) - F.col("centre")) / F.col("spread")
-                compared = rows.join(norms, _peer_key(measure, keys) == F.col("peers"), "left")
-                name = f"{measure}_z"
-                rows = compared.withColumn(name, F.coalesce(name, deviation) if n else deviation)
-                if measure == "fare":
-                    rows = rows.withColumn("is_flat_rate", F.col("is_fixed") & (F.abs(name) < 0.5))
-                rows = rows.drop(*norms.columns)
-        rows = rows.withColumn("price_z", F.when(F.col("is_flat_rate"), 0.0).otherwise(F.col("price_z")))
-
+        rows = _with_deviations(_measured(trips, self.places, self.tariff), self.norms)
         deviations = [F.coalesce(f"{measure}_z", F.lit(0.0)) for measure in _FAULTS]
-        largest = F.greatest(*map(F.abs, deviations))
+        # A wrong distance upsets pace and price, and a wrong duration the price, so the first
+        # deviation that is alarming by itself gives the reason; failing that, the largest does.
+        bar = F.least(F.greatest(*map(F.abs, deviations)), F.lit(ALERT_SCORE))
         reasons = (
-            F.when(z == -largest, too_low).when(z == largest, too_high)
+            F.when(z <= -bar, too_low).when(z >= bar, too_high)
             for z, (too_low, too_high) in zip(deviations, _FAULTS.values())
         )
         score = F.sqrt(sum(z * z for z in deviations))
@@ -115,6 +107,23 @@ class AnomalyModel:
         )
 
 
+def _with_deviations(measured: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add each measure's distance in spreads from the closest group of peers that has a norm."""
+    norms = broadcast_if_small(norms)
+    for name, key in _peer_keys().items():
+        norm = norms.toDF(*(f"{name}_{column}" for column in norms.columns))
+        measured = measured.join(norm, key == F.col(f"{name}_peers"), "left")
+
+    def deviations(measure: str) -> list[Column]:
+        names = (f"{measure}_{n}" for n in range(len(_PEERS[measure])))
+        return [(F.col(measure) - F.col(f"{name}_centre")) / F.col(f"{name}_spread") for name in names]
+
+    found = {f"{measure}_z": F.coalesce(*deviations(measure)) for measure in _FAULTS}
+    flat_rates = (F.col(f"fare_{n}_is_fixed") & (F.abs(z) < 0.5) for n, z in enumerate(deviations("fare")))
+    found["price_z"] = F.when(F.greatest(*flat_rates), 0.0).otherwise(found["price_z"])
+    return evaluate_once(measured, **found)
+
+
 def _measured(trips: DataFrame, places: DataFrame, tariff: DataFrame) -> DataFrame:
     _, miles, minutes = _meter_terms()
     log_miles = F.log(miles + _FLOOR_MILES)
@@ -130,23 +139,15 @@ def _measured(trips: DataFrame, places: DataFrame, tariff: DataFrame) -> DataFra
             "detour": F.when(has_route, log_miles - F.col("log_km")),
             "pace": F.log(minutes * MINUTE + _FLOOR_SECONDS) - log_miles,
             "price": log_fare - F.log(F.abs(metered) + _FLOOR_FARE),
-            "fare": F.when(has_route, log_fare),
+            "fare": log_fare,
         }
     )
 
 
 def _norms(measured: DataFrame) -> DataFrame:
     """Per group of peers: its ``centre``, its ``spread`` and whether most of it has one value."""
-    observations = ", ".join(
-        f"`{measure} {n}`, floor({measure} / {_STEP}D + 0.5D)"
-        for measure, groups in _PEERS.items()
-        for n in range(len(groups))
-    )
-    keys = {
-        f"{measure} {n}": _peer_key(measure, group)
-        for measure, groups in _PEERS.items()
-        for n, group in enumerate(groups)
-    }
+    keys = _peer_keys()
+    observations = ", ".join(f"{name}, floor({name.rpartition('_')[0]} / {_STEP}D + 0.5D)" for name in keys)
     histogram = (
         measured.withColumns(keys)
         .selectExpr(f"stack({len(keys)}, {observations}) AS (peers, step)")
@@ -169,8 +170,13 @@ def _norms(measured: DataFrame) -> DataFrame:
     )
 
 
-def _peer_key(measure: str, keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(f"{measure} by {', '.join(keys)}"), *keys)
+def _peer_keys() -> dict[str, Column]:
+    """For each measure's n-th kind of peers, named ``{measure}_{n}``, the key of a trip's group."""
+    return {
+        f"{measure}_{n}": F.xxhash64(F.lit(f"{measure} by {', '.join(columns)}"), *columns)
+        for measure, groups in _PEERS.items()
+        for n, columns in enumerate(groups)
+    }
 
 
 def _meter_terms() -> list[Column]:

@@ -43,9 +43,9 @@ def explode_range(
     array. With ``tasks``, the blocks are dealt out over that many tasks before they expand.
     """
     bounded = rows.withColumns({"_start": as_column(start), "_last": as_column(stop) - 1})
-    blocks = bounded.where("_start <= _last").withColumn(
-        "_block", F.explode(F.sequence("_start", "_last", F.lit(_BLOCK)))
-    )
+    # Empty ranges explode to nothing. A filter would be pushed down with a copy of both bounds.
+    starts = F.when(F.col("_start") <= F.col("_last"), F.sequence("_start", "_last", F.lit(_BLOCK)))
+    blocks = bounded.withColumn("_block", F.explode(starts))
     if tasks:
         blocks = blocks.repartition(tasks)
     values = F.sequence("_block", F.least(F.col("_block") + (_BLOCK - 1), "_last"))
@@ -58,10 +58,10 @@ def split_at(rows: DataFrame, start: ColumnOrName, stop: ColumnOrName, period: i
     Adds ``period_start`` and the part of the interval in that period, ``part_start`` to
     ``part_stop``. Empty intervals give no rows.
     """
-    start, stop = as_column(start), as_column(stop)
-    periods = explode_range(
-        rows.where(start < stop), floor_div(start, period), floor_div(stop - 1, period) + 1, "_nth"
-    )
+    bounded = rows.withColumns({"_from": as_column(start), "_to": as_column(stop)})
+    start, stop = F.col("_from"), F.col("_to")
+    first = F.when(start < stop, floor_div(start, period))
+    periods = explode_range(bounded, first, floor_div(stop - 1, period) + 1, "_nth")
     period_start = F.col("_nth") * period
     return periods.withColumns(
         {
@@ -69,4 +69,4 @@ def split_at(rows: DataFrame, start: ColumnOrName, stop: ColumnOrName, period: i
             "part_start": F.greatest(start, period_start),
             "part_stop": F.least(stop, period_start + period),
         }
-    ).drop("_nth")
+    ).drop("_from", "_to", "_nth")

@@ -6,29 +6,36 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 BROADCAST_LIMIT_SETTING = "spark.cabtrace.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _BYTES_PER_FIELD = 8
 
+# A key is hot if it has this share of a sample of this share of the rows.
+_HOT_SHARE, _SAMPLE_SHARE = 0.01, 0.02
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a table against the limit. That runs its plan, so materialize a costly one first."""
+    lengths = (
+        f" + coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
+        for field in lookup.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    row_bytes = f"{_BYTES_PER_FIELD * (len(lookup.columns) + 1)}L{''.join(lengths)}"
+    size = lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return size <= int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its measured size allows it.
 
     A larger table comes back unmarked and is joined by shuffle, where adaptive execution splits
-    skewed partitions. Measuring runs the table's plan, so materialize a costly one first.
+    skewed partitions. This suits tables that grow with the map and not with the data.
     """
-    row_bytes = F.lit(_BYTES_PER_FIELD * (len(lookup.columns) + 1))
-    for field in lookup.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, NumericType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    size = lookup.select(F.sum(row_bytes)).first()[0] or 0
-    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(lookup) if size <= int(limit) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -36,3 +43,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     equal = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """A null-safe shuffle join in which no task gets all the ``rows`` of a hot key.
+
+    Rows of hot keys are dealt out by a hash of ``spread_by``, and the few rows that ``other`` has
+    for those keys are copied to every task. The sample only chooses which keys are treated so;
+    the result is that of the plain join, for inner, left, semi and anti joins.
+    """
+    spark = rows.sparkSession
+    salts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    key = F.xxhash64(*keys)
+    sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    is_hot = key.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", salt), other.withColumn("_salt", copies)
+    return join_null_safe(*salted, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """A null-safe join with a table that grows with the data: broadcast if it fits, else salted."""
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how, spread_by)

@@ -16,6 +16,15 @@ from cabtrace.sources.scratch import materialize
 _MERGES = {"sum": F.sum, "max": F.max}
 
 
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows in order within and across partitions.
+
+    Unlike after ``orderBy``, a run of equal rows can span partitions, because the ranges also
+    tell rows apart by the input partition they came from.
+    """
+    return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
+
+
 def with_halo(rows: DataFrame, position: str, width: int, back: int, ahead: int) -> DataFrame:
     """Put rows into blocks of ``width`` positions, with copies for the blocks next door.
 

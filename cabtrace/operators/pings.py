@@ -1,7 +1,7 @@
 """From matched trips to pings, and slices of pings.
 
-A *leg* is the part of a trip from ``part_start`` to below ``part_stop``, within one clock
-minute. Legs are sixty times fewer than pings, so all shuffling and sorting is done on legs.
+A *leg* is the part of a trip within one clock minute. Legs are sixty times fewer than pings, so
+shuffling, sorting and all arithmetic that can be is done on legs.
 """
 
 from collections.abc import Collection
@@ -16,75 +16,76 @@ from cabtrace.functions.draws import uniform_integer
 from cabtrace.functions.geo import interpolate
 from cabtrace.functions.numbers import floor_div
 from cabtrace.operators.expand import explode_range, split_at
+from cabtrace.operators.ordered import in_ranges
 from cabtrace.operators.trips import MATCH, ping_count
+from cabtrace.operators.zone_map import ENDS
 
-_LEG_COLUMNS = (
-    *MATCH,
-    "draw_key",
-    "vendorid",
-    "pickup_second",
-    "duration_seconds",
-    "day_of_week",
-    "pu_lon",
-    "pu_lat",
-    "do_lon",
-    "do_lat",
-    "fare_amount",
-    "tip_amount",
-    "part_start",
-    "part_stop",
-)
-
-
-def all_legs(rides: DataFrame) -> DataFrame:
-    """Every leg of trips that have their end points."""
-    return split_at(rides, "pickup_second", _ping_stop(), MINUTE).select(*_LEG_COLUMNS)
+
+def by_minute(trips: DataFrame) -> DataFrame:
+    """One row per trip and clock minute in which it has pings, as `split_at` describes it."""
+    return split_at(trips, "pickup_second", _ping_stop(), MINUTE)
 
 
 def in_minute(trips: DataFrame, minute: MinuteOfWeek) -> DataFrame:
-    """One row per trip and leg in a minute of the week, without expanding the other minutes.
+    """The rows of `by_minute` for one minute of the week, without making the others.
 
-    The weekday is the pickup's, so a trip that lasts for days has a leg on each of them.
+    The weekday is the pickup's, so a trip that lasts for days has a row for each of them.
     """
     offset = minute.second_of_day
     first_day = floor_div(F.col("pickup_second") - offset - MINUTE, DAY) + 1
-    last_day = floor_div(_ping_stop() - 1 - offset, DAY)
-    on_weekday = trips.where((F.col("day_of_week") == minute.day_of_week) & (ping_count() > 0))
-    minute_start = F.col("_day") * DAY + offset
-    return (
-        explode_range(on_weekday, first_day, last_day + 1, "_day")
-        .withColumn("part_start", F.greatest("pickup_second", minute_start))
-        .withColumn("part_stop", F.least(_ping_stop(), minute_start + MINUTE))
-        .drop("_day")
+    last_day = F.when(F.isnotnull("duration_seconds"), floor_div(F.col("_stop") - 1 - offset, DAY))
+    on_weekday = trips.where(F.col("day_of_week") == minute.day_of_week).withColumn("_stop", _ping_stop())
+    start = F.col("_day") * DAY + offset
+    part = {
+        "period_start": start,
+        "part_start": F.greatest("pickup_second", start),
+        "part_stop": F.least("_stop", start + MINUTE),
+    }
+    return explode_range(on_weekday, first_day, last_day + 1, "_day").withColumns(part).drop("_day", "_stop")
+
+
+def to_legs(parts: DataFrame) -> DataFrame:
+    """Minutes of trips that have their end points, with all that their pings have in common.
+
+    The last ping of a trip is one second short of the drop-off point. A trip of no duration has
+    its one ping at the drop-off point, and one of negative duration at the pickup point.
+    """
+    start, duration = F.col("period_start"), F.col("duration_seconds")
+    return parts.select(
+        *MATCH,
+        "draw_key",
+        F.col("vendorid").alias("vendor_id"),
+        "day_of_week",
+        clock.hour_of_day(start).alias("hour"),
+        clock.minute_of_hour(start).alias("minute"),
+        start.alias("minute_start"),
+        (F.col("part_start") - start).cast("int").alias("first_second"),
+        (F.col("part_stop") - start - 1).cast("int").alias("last_second"),
+        (start - F.col("pickup_second")).alias("seq_at_minute_start"),
+        F.greatest(duration, F.lit(1)).cast("double").alias("span"),
+        (duration == 0).cast("double").alias("head_start"),
+        *(f"{end}_{axis}" for end in ENDS for axis in ("lon", "lat")),
+        "fare_amount",
+        "tip_amount",
+        "total_profit",
     )
 
 
 def expand_legs(legs: DataFrame) -> DataFrame:
     """One row per second of each leg: the columns of `schemas.TRACED_PING`, then ``fraction``.
 
-    A taxi moves at constant speed on the straight line between its end points. The last ping of
-    a trip is one second short of the drop-off point. A trip of no duration has its one ping at
-    the drop-off point, and one of negative duration at the pickup point.
+    A taxi moves at constant speed on the straight line between its end points.
     """
-    duration = F.col("duration_seconds")
-    fraction = (
-        F.when(duration > 0, F.col("seq") / duration).when(duration == 0, 1.0).otherwise(0.0)
-    )
     seconds = (
-        legs.withColumn("at", F.explode(F.sequence("part_start", F.col("part_stop") - 1)))
-        .withColumn("seq", F.col("at") - F.col("pickup_second"))
-        .withColumn("fraction", fraction)
+        legs.withColumn("second", F.explode(F.sequence("first_second", "last_second")))
+        .withColumn("seq", F.col("seq_at_minute_start") + F.col("second"))
+        .withColumn("fraction", F.col("seq") / F.col("span") + F.col("head_start"))
     )
     derived = {
-        "vendor_id": F.col("vendorid"),
-        "timestamp": F.timestamp_seconds("at"),
+        "timestamp": F.timestamp_seconds(F.col("minute_start") + F.col("second")),
         "lat": interpolate("pu_lat", "do_lat", "fraction"),
         "lon": interpolate("pu_lon", "do_lon", "fraction"),
-        "hour": clock.hour_of_day("at"),
-        "minute": clock.minute_of_hour("at"),
-        "second": clock.second_of_minute("at"),
         "microsecond": uniform_integer("draw_key", F.col("seq"), SECOND_US),
-        "total_profit": F.col("fare_amount") + F.col("tip_amount"),
     }
     return seconds.withColumns(derived).select(*schemas.TRACED_PING.names, "fraction")
 
@@ -101,8 +102,8 @@ def slice_minute(pings: DataFrame, minute: MinuteOfWeek) -> DataFrame:
 
 
 def in_time_order(pings: DataFrame) -> DataFrame:
-    """Pings by time of day. The microsecond lets a crowded second span several tasks."""
-    return pings.orderBy("hour", "minute", "second", "microsecond")
+    """Pings by time of day, within and across partitions."""
+    return in_ranges(pings, "hour", "minute", "second", "microsecond")
 
 
 def bucket_by_second(minute_pings: DataFrame, with_members: bool = False) -> DataFrame:

@@ -57,19 +57,6 @@ def contains(lon: Column, lat: Column) -> Column:
     return within_height & (lon >= _side("left", height)) & (lon < _side("right", height))
 
 
-def point_at(up: Column, across: Column) -> tuple[Column, Column]:
-    """The ``(lon, lat)`` that two uniform draws pick, uniform by area, in the row's trapezoid."""
-    below = F.greatest(F.col("right_bottom") - F.col("left_bottom"), F.lit(0.0))
-    above = F.greatest(F.col("right_top") - F.col("left_top"), F.lit(0.0))
-    # The width changes linearly, so the height with a share `up` of the area below it is the
-    # root of a quadratic. This form of the root also holds for equal widths.
-    width = F.sqrt(below * below + up * (above * above - below * below))
-    height = up * (below + above) / F.greatest(below + width, F.lit(1e-300))
-    left = _side("left", height)
-    lon = left + across * (_side("right", height) - left)
-    return lon, F.col("bottom") + height * (F.col("top") - F.col("bottom"))
-
-
 def _side(side: str, height: Column) -> Column:
     return F.col(f"{side}_bottom") + height * F.expr(f"{side}_top - {side}_bottom")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabtrace.functions.clock import MINUTE, MINUTE_MS, SECOND_MS
 from cabtrace.functions.geo import is_valid_position, metres_between
 from cabtrace.functions.numbers import floor_div, floor_to
-from cabtrace.operators.joins import broadcast_if_small
+from cabtrace.operators.joins import broadcast_if_small, join_salted
 from cabtrace.operators.ordered import top_per_group
 from cabtrace.operators.proximity import CUBE, cube_of, with_cubes_around
 from cabtrace.operators.zone_map import zone_centres
@@ -60,9 +60,10 @@ def taxi_crowding(positions: DataFrame, metres: float = 50.0) -> DataFrame:
         .select("second", "own_lat", "own_lon")
     )
     # A sighting always meets itself, so one that meets nothing else is isolated.
+    lookouts = with_cubes_around(alone, metres, search_side, "own_lat", "own_lon")
+    placed = sightings.withColumns(cube_of(search_side))
     isolated = (
-        with_cubes_around(alone, metres, search_side, "own_lat", "own_lon")
-        .join(sightings.withColumns(cube_of(search_side)), ["second", *CUBE])
+        join_salted(placed, lookouts, ["second", *CUBE], "inner", ["lat", "lon"])
         .where(metres_between("own_lat", "own_lon", "lat", "lon") <= metres)
         .groupBy("second", "own_lat", "own_lon")
         .count()

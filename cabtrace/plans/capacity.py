@@ -7,6 +7,7 @@ from cabtrace.functions import clock
 from cabtrace.functions.clock import DAY, HOUR, MINUTE
 from cabtrace.functions.numbers import floor_div, floor_to, is_positive, sum_where
 from cabtrace.operators.expand import split_at
+from cabtrace.operators.joins import join_salted
 from cabtrace.operators.ordered import with_halo
 from cabtrace.operators.sweep import levels
 from cabtrace.operators.trips import ROUTE, ping_count, with_measures
@@ -109,7 +110,7 @@ def poolable_trips(trips: DataFrame, zones: DataFrame, within_seconds: int = 300
     ids = [shift("first_id").over(in_order) for shift in (F.lag, F.lead)]
     nearest_id = F.least(*(F.when(gap == F.least(*gaps), other) for gap, other in zip(gaps, ids)))
     surroundings = (
-        with_halo(seconds, "pickup_second", DAY, within_seconds, within_seconds)
+        with_halo(seconds, "pickup_second", 4 * HOUR, within_seconds, within_seconds)
         .withColumns(
             {
                 "partners": trips_up_to(within_seconds) - trips_up_to(-within_seconds - 1) - 1,
@@ -124,7 +125,7 @@ def poolable_trips(trips: DataFrame, zones: DataFrame, within_seconds: int = 300
     takers = F.when(me == first, F.array(me)).otherwise(F.array(me, first))
     offered = F.when(me == first, F.col("nearest_id")).when(F.col("taker") == me, first).otherwise(me)
     return (
-        used.join(surroundings, [*ROUTE, "pickup_second"])
+        join_salted(used, surroundings, [*ROUTE, "pickup_second"], "inner", ["trip_id"])
         .withColumn("taker", F.explode(takers))
         .groupBy(F.col("taker").alias("trip_id"), "partners", "gap_seconds")
         .agg(F.min(offered).alias("nearest_trip_id"))

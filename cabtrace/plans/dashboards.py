@@ -107,8 +107,8 @@ def tile_pyramid(positions: DataFrame, min_zoom: int = 10, max_zoom: int = 16) -
 
 def write_tile_pyramid(positions: DataFrame, path: str) -> DataFrame:
     """Write the `tile_pyramid` with one folder per zoom, and return it as stored."""
-    tiles = by_folder(tile_pyramid(positions), "zoom", order=("day_ms", "tile_x", "tile_y"))
-    return overwrite(tiles, path, "zoom")
+    tiles = by_folder(tile_pyramid(positions), "zoom")
+    return overwrite(tiles.sortWithinPartitions("zoom", "day_ms", "tile_x", "tile_y"), path, "zoom")
 
 
 def zone_leaderboard(positions: DataFrame, zones: DataFrame, top: int = 10) -> DataFrame:

@@ -15,11 +15,12 @@ from cabtrace.functions.geo import is_located
 from cabtrace.functions.numbers import floor_div, floor_to, money_sum
 from cabtrace.operators import events
 from cabtrace.operators.joins import broadcast_if_small
+from cabtrace.operators.ordered import in_ranges
 from cabtrace.operators.pings import in_time_order, slice_hours, slice_minute
 from cabtrace.sources.files import Location
 from cabtrace.sources.messages import MessageFolder, Transport
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import by_folder, empty_table, overwriting
+from cabtrace.sources.tables import empty_table, overwrite, overwriting
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ def export_week(pings: DataFrame, sunday: date, folder: str) -> DataFrame:
         {"date": clock.date_of(second), "hour": clock.hour_of_day(second)}
     )
     # Pings are shuffled before they are encoded, while they are a third of the size.
-    messages = by_folder(timed, "date", "hour").select(
+    messages = in_ranges(timed, "date", "hour", "event_us").select(
         "date", "hour", events.encode(F.col("event_us")).alias("value")
     )
     week = MessageFolder(f"{folder}/week={sunday}")
@@ -101,7 +102,8 @@ class MinuteExports:
 
     A delivery holds the ``messages`` of some minutes and the list of those ``minutes``. It is
     written under a hidden name and then renamed, so both appear together or not at all. That
-    takes a file system that renames folders atomically, as HDFS does.
+    takes one writer at a time and a file system that renames folders atomically, as HDFS does.
+    Its name gives its first and last minute, so a launch opens only the deliveries around it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -110,45 +112,61 @@ class MinuteExports:
     @property
     def transport(self) -> MessageFolder:
         """The published messages, for a consumer."""
-        return MessageFolder(f"{self._root.path}/delivery-*/messages", "parquet")
+        return MessageFolder(f"{self._root.path}/delivery_*/messages", "parquet")
 
-    def completed_minutes(self) -> DataFrame:
-        return self._read("minutes", _MINUTES)
+    def completed_minutes(self, around: DataFrame | None = None) -> DataFrame:
+        return self._read("minutes", _MINUTES, around)
 
-    def messages(self) -> DataFrame:
-        return self._read("messages", _MINUTE_MESSAGES)
+    def messages(self, around: DataFrame | None = None) -> DataFrame:
+        """Each message with the ``minute_start`` it was published for."""
+        return self._read("messages", _MINUTE_MESSAGES, around)
 
     def publish(self, minutes: DataFrame, pings: DataFrame) -> None:
         """Publish those of the ``minute_start`` values that are not complete, in one pass."""
-        # The number is taken first, so that of two overlapping runs only one can publish.
-        delivery = self._root / f"delivery-{len(self._root.names()):09d}"
-        draft = self._root / f"_draft-{uuid.uuid4().hex}"
         wanted = minutes.select("minute_start").distinct()
-        pending = wanted.join(self.completed_minutes(), "minute_start", "left_anti")
-        pending.write.parquet((draft / "minutes").path)
-        pending = self._spark.read.schema(_MINUTES).parquet((draft / "minutes").path)
-        if pending.isEmpty():
+        draft = self._root / f"_draft_{uuid.uuid4().hex}"
+        missing = wanted.join(self.completed_minutes(around=wanted), "minute_start", "left_anti")
+        pending = overwrite(missing, (draft / "minutes").path)
+        first, last = _span(pending)
+        if first is None:
             draft.discard()
             return
-        start = F.unix_seconds("minute_start")
-        schedule = pending.select(
-            start.alias("start"),
-            clock.weekday(start).alias("day_of_week"),
-            clock.hour_of_day(start).alias("hour"),
-            clock.minute_of_hour(start).alias("minute"),
-        )
-        due = pings.join(broadcast_if_small(schedule), ["day_of_week", "hour", "minute"])
-        message = events.encode(events.event_micros(floor_to("start", DAY)))
-        due.select(F.timestamp_seconds("start").alias("minute_start"), message.alias("value")).write.parquet(
-            (draft / "messages").path
-        )
+        _minute_messages(pending, pings).write.parquet((draft / "messages").path)
+        delivery = self._root / f"delivery_{first}_{last}"
         draft.publish_as(delivery)
         log.info("Published %s", delivery.path)
 
-    def _read(self, part: str, schema: StructType) -> DataFrame:
-        if not self._root.names():
+    def _read(self, part: str, schema: StructType, around: DataFrame | None) -> DataFrame:
+        spans = {name: [int(second) for second in name.split("_")[1:]] for name in self._root.names()}
+        if spans and around is not None:
+            first, last = _span(around)
+            spans = {name: span for name, span in spans.items() if first is not None and _overlap(span, first, last)}
+        if not spans:
             return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(f"{self._root.path}/delivery-*/{part}")
+        return self._spark.read.schema(schema).parquet(*(f"{self._root.path}/{name}/{part}" for name in spans))
+
+
+def _span(minutes: DataFrame) -> tuple[int | None, int | None]:
+    start = F.unix_seconds("minute_start")
+    return tuple(minutes.select(F.min(start), F.max(start)).first())
+
+
+def _overlap(span: list[int], first: int, last: int) -> bool:
+    return span[0] <= last and first <= span[1]
+
+
+def _minute_messages(minutes: DataFrame, pings: DataFrame) -> DataFrame:
+    start = F.unix_seconds("minute_start")
+    slot = {
+        "day_of_week": clock.weekday(start),
+        "hour": clock.hour_of_day(start),
+        "minute": clock.minute_of_hour(start),
+    }
+    schedule = minutes.select(start.alias("start"), *(value.alias(name) for name, value in slot.items()))
+    message = events.encode(events.event_micros(floor_to("start", DAY)))
+    return pings.join(broadcast_if_small(schedule), list(slot)).select(
+        F.timestamp_seconds("start").alias("minute_start"), message.alias("value")
+    )
 
 
 def export_scheduled_minutes(runs: DataFrame, pings: DataFrame, folder: str) -> DataFrame:
@@ -160,7 +178,7 @@ def export_scheduled_minutes(runs: DataFrame, pings: DataFrame, folder: str) ->
     launched = launched_minutes(runs)
     exports.publish(launched, pings)
     published = (
-        events.read_back(exports.messages())
+        events.read_back(exports.messages(around=launched))
         .groupBy("minute_start")
         .agg(
             F.count("*").alias("messages"),

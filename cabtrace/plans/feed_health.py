@@ -16,7 +16,7 @@ from cabtrace.sources.versioned import VersionedTable
 DEFAULT_ALLOWANCES = (0, 5, 30, 60, 120, 300, 3_600)
 
 # A topic has few partitions, so each is worked on in blocks of this many offsets.
-_OFFSETS_PER_BLOCK = 2**17
+_OFFSETS_PER_BLOCK = 2**14
 
 _BLOCK = ("partition_id", "block")
 

@@ -4,8 +4,9 @@ Fare and tip stay the same along a ride, but many rides share them, so motion ha
 
 1. Within a small cell and a few minutes, positions that follow each other smoothly, second by
    second, form a *fragment*. This takes only sorting.
-2. A fragment's end is carried forward at its last speed and linked to the fragment that starts
-   where it arrives, first over a few seconds and then across lost minutes.
+2. A fragment's end is carried forward at its last velocity and linked to the fragment that starts
+   where it arrives: first over a few seconds, then across lost minutes. Only ends with the same
+   money that come to the same place at the same time are ever compared.
 3. Chains of links are rides.
 """
 
@@ -19,6 +20,7 @@ from cabtrace.functions.draws import draw_key
 from cabtrace.functions.geo import METRES_PER_DEGREE, grid_cell, is_valid_position
 from cabtrace.functions.numbers import floor_div, floor_to
 from cabtrace.operators.components import connected_components
+from cabtrace.operators.expand import explode_range, tasks_for
 from cabtrace.operators.proximity import CUBE, cube_of, with_cubes_around
 from cabtrace.sources.scratch import materialize
 
@@ -27,22 +29,27 @@ _MAX_METRES_A_SECOND = 60.0
 # From one second to the next, a taxi's step changes by no more than this many metres.
 _MAX_SWERVE_METRES = 4.0
 
-_CELLS_PER_DEGREE = 64
+_CELLS_PER_DEGREE = 128
 _BLOCK_SECONDS = 10 * MINUTE
 _AXES = ("lat", "lon")
+_STEPS = ("step_lat", "step_lon")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Look up to ``seconds`` ahead, comparing at multiples of ``tick``, within ``metres``."""
+    """Look ``seconds`` ahead, meeting at multiples of ``tick``, for a start within ``metres``.
+
+    ``preference`` ranks the candidates by their ``gap`` in time and their ``swerve``.
+    """
 
     seconds: int
     tick: int
     metres: float
+    preference: tuple[str, ...]
 
 
-_NEXT_SECONDS = _Search(seconds=4, tick=1, metres=_MAX_METRES_A_SECOND)
-_LOST_MINUTES = _Search(seconds=15 * MINUTE, tick=15, metres=250.0)
+_NEXT_SECONDS = _Search(4, 1, _MAX_METRES_A_SECOND, ("gap", "swerve"))
+_LOST_MINUTES = _Search(15 * MINUTE, 15, 250.0, ("swerve", "gap"))
 
 
 def link_positions(positions: DataFrame) -> DataFrame:
@@ -51,9 +58,14 @@ def link_positions(positions: DataFrame) -> DataFrame:
     It is null for a row without a valid position and for one that links to nothing, such as a
     misdated or misplaced one.
     """
-    keyed = positions.withColumns(
-        {"money": draw_key(0, "fare_amount", "tip_amount"), "at": floor_div("timestamp", SECOND_MS)}
-    ).withColumn("sighting", draw_key(0, "money", "at", *_AXES))
+    keyed = (
+        positions.groupBy(*positions.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("money", draw_key(0, "fare_amount", "tip_amount"))
+        .withColumn("at", floor_div("timestamp", SECOND_MS))
+        .withColumn("sighting", draw_key(0, "money", "at", *_AXES))
+    )
+    keyed = materialize(keyed, "distinct-positions")
     sightings = keyed.where(is_valid_position()).select("sighting", "money", "at", *_AXES).distinct()
     members = materialize(_with_fragments(sightings), "fragment-members")
     fragments = materialize(_summarise(members), "fragments")
@@ -61,88 +73,109 @@ def link_positions(positions: DataFrame) -> DataFrame:
     near = materialize(_best_links(fragments, fragments, _NEXT_SECONDS), "near-links")
     far = _best_links(*_loose_ends(fragments, near), _LOST_MINUTES)
     links = materialize(near.unionByName(far), "links")
-    roots = connected_components(links).withColumnRenamed("node", "fragment")
-    linked = links.select(F.explode(F.array("a", "b")).alias("fragment"))
+
+    linked = links.select(F.explode(F.array("a", "b")).alias("node"))
     riding = linked.union(fragments.where("head_at < tail_at").select("fragment")).distinct()
-    rides = riding.join(roots, "fragment", "left").select("fragment", F.coalesce("root", "fragment").alias("ride_id"))
+    rides = riding.join(connected_components(links), "node", "left").select(
+        F.col("node").alias("fragment"), F.coalesce("root", "node").alias("ride_id")
+    )
     labels = members.select("sighting", "fragment").join(rides, "fragment")
-    return keyed.join(labels, "sighting", "left").select(*positions.columns, "ride_id")
+    # Copies were counted so that they make no hot key, and only now become rows again.
+    labelled = keyed.join(labels, "sighting", "left").select(*positions.columns, "ride_id", "copies")
+    tasks = tasks_for(positions, F.lit(1))
+    return explode_range(labelled, F.lit(0), "copies", "copy", tasks).drop("copies", "copy")
 
 
 def _with_fragments(sightings: DataFrame) -> DataFrame:
-    """Add ``fragment``, and the step into each sighting as ``step_lat`` and ``step_lon``.
+    """Add ``fragment``, and the step into each sighting from the one before it in that fragment.
 
     Where taxis with the same money share a cell, each second's positions are dealt to lanes in
     order. When two swap lanes the steps jump, which ends both fragments.
     """
     patch = ["money", "cell_x", "cell_y", "block"]
-    placed = sightings.select("*", *grid_cell(_CELLS_PER_DEGREE), floor_div("at", _BLOCK_SECONDS).alias("block"))
-    lanes = placed.repartition(*patch).withColumn("lane", F.row_number().over(Window.partitionBy(*patch, "at").orderBy(*_AXES)))
+    block = floor_div("at", _BLOCK_SECONDS).alias("block")
+    placed = sightings.select("*", *grid_cell(_CELLS_PER_DEGREE), block).repartition(*patch)
+    lanes = placed.withColumn("lane", F.row_number().over(Window.partitionBy(*patch, "at").orderBy(*_AXES)))
+
     lane = Window.partitionBy(*patch, "lane").orderBy("at")
     follows = F.lag("at").over(lane) == F.col("at") - 1
-    steps = lanes.withColumns({f"step_{axis}": F.when(follows, F.col(axis) - F.lag(axis).over(lane)) for axis in _AXES})
+    stepped = lanes.withColumns(
+        {step: F.when(follows, F.col(axis) - F.lag(axis).over(lane)) for step, axis in zip(_STEPS, _AXES)}
+    )
 
-    def agrees(shift) -> Column:
-        change = (F.col(f"step_{axis}") - shift(f"step_{axis}").over(lane) for axis in _AXES)
-        return _length(*change) <= _MAX_SWERVE_METRES
+    def agrees_with(neighbour) -> Column:
+        change = (F.col(step) - neighbour(step).over(lane) for step in _STEPS)
+        return _metres(*change) <= _MAX_SWERVE_METRES
 
-    is_smooth = (_length(F.col("step_lat"), F.col("step_lon")) <= _MAX_METRES_A_SECOND) & (agrees(F.lag) | agrees(F.lead))
-    marked = steps.withColumn("continues", F.coalesce(is_smooth, F.lit(False)))
+    is_possible = _metres(*map(F.col, _STEPS)) <= _MAX_METRES_A_SECOND
+    continues = F.coalesce(is_possible & (agrees_with(F.lag) | agrees_with(F.lead)), F.lit(False))
     opener = F.last(F.when(~F.col("continues"), F.col("sighting")), ignorenulls=True)
-    return marked.select(
+    return stepped.withColumn("continues", continues).select(
         *sightings.columns,
         opener.over(lane.rowsBetween(Window.unboundedPreceding, 0)).alias("fragment"),
-        *(F.when(F.col("continues"), F.col(f"step_{axis}")).alias(f"step_{axis}") for axis in _AXES),
+        *(F.when(F.col("continues"), F.col(step)).alias(step) for step in _STEPS),
     )
 
 
 def _summarise(members: DataFrame) -> DataFrame:
     """Each fragment's ``head`` and ``tail``: time, place and velocity in degrees a second."""
-    stepped = F.when(F.isnotnull("step_lat"), F.col("at"))
+    stepped_at = F.when(F.isnotnull(_STEPS[0]), F.col("at"))
     measures = []
     for end, pick, pick_by in (("head", F.min, F.min_by), ("tail", F.max, F.max_by)):
         measures.append(pick("at").alias(f"{end}_at"))
-        for axis in _AXES:
-            measures.append(pick_by(axis, "at").alias(f"{end}_{axis}"))
-            measures.append(pick_by(f"step_{axis}", stepped).alias(f"{end}_step_{axis}"))
+        measures += [pick_by(axis, "at").alias(f"{end}_{axis}") for axis in _AXES]
+        measures += [pick_by(step, stepped_at).alias(f"{end}_{step}") for step in _STEPS]
     return members.groupBy("money", "fragment").agg(*measures)
 
 
 def _best_links(earlier: DataFrame, later: DataFrame, search: _Search) -> DataFrame:
-    """Links from fragment ``a`` to fragment ``b`` where each is the other's best match."""
-    tails, heads = _end(earlier, "tail", "a"), _end(later, "head", "b")
-    ticks = F.sequence(
-        floor_to(F.col("tail_at") + 1, search.tick), floor_to(F.col("tail_at") + search.seconds, search.tick), F.lit(search.tick)
+    """Links from fragment ``a`` to fragment ``b``, with the step they imply, where each of the two
+    is the other's best candidate."""
+    gap = F.col("head_at") - F.col("tail_at")
+    steps = {step: (F.col(f"head_{axis}") - F.col(f"tail_{axis}")) / gap for step, axis in zip(_STEPS, _AXES)}
+    swerves = (
+        _metres(*(F.col(step) - F.col(f"{end}_{step}") for step in _STEPS), lat="head_lat")
+        for end in ("tail", "head")
     )
-    ahead = _carried(tails.withColumn("tick", F.explode(ticks)), "tail").where(is_valid_position())
-    back = _carried(heads.withColumn("tick", floor_to("head_at", search.tick)), "head").where(is_valid_position())
-    side = 4 * search.metres
-    meetings = ahead.withColumns(cube_of(side)).drop(*_AXES).join(
-        with_cubes_around(back, search.metres, side).drop(*_AXES), ["money", "tick", *CUBE]
+    # Two lone sightings have no velocity to keep, so they must be a second apart and close.
+    swerve = F.coalesce(F.greatest(*swerves), F.when(gap == 1, _MAX_SWERVE_METRES))
+    speed = _metres(*map(F.col, _STEPS), lat="head_lat")
+    candidates = (
+        _meetings(earlier, later, search)
+        .where(gap > 0)
+        .withColumns(steps)
+        .where((speed <= _MAX_METRES_A_SECOND) & (swerve <= F.least(search.metres / gap, F.lit(2 * _MAX_SWERVE_METRES))))
+        .select("a", "b", *_STEPS, gap.alias("gap"), F.round(swerve, 1).alias("swerve"), speed.alias("speed"))
     )
+    order = [*search.preference, "speed", "a", "b"]
+    ranks = {f"{end}_rank": F.row_number().over(Window.partitionBy(end).orderBy(*order)) for end in "ab"}
+    return candidates.withColumns(ranks).where("a_rank = 1 AND b_rank = 1").select("a", "b", *_STEPS)
 
-    gap = F.col("head_at") - F.col("tail_at")
-    needed = {axis: (F.col(f"head_{axis}") - F.col(f"tail_{axis}")) / gap for axis in _AXES}
 
-    def swerve(end: str) -> Column:
-        return _length(*(needed[axis] - F.col(f"{end}_step_{axis}") for axis in _AXES), lat="head_lat")
+def _meetings(earlier: DataFrame, later: DataFrame, search: _Search) -> DataFrame:
+    """Tails carried forward and heads carried back that are near each other at some tick."""
+    first, last = (floor_to(F.col("tail_at") + ahead, search.tick) for ahead in (1, search.seconds))
+    ticks = F.explode(F.sequence(first, last, F.lit(search.tick)))
+    tails = _carried(earlier.withColumn("tick", ticks), "tail", "a")
+    heads = _carried(later.withColumn("tick", floor_to("head_at", search.tick)), "head", "b")
+    side = 4 * search.metres
+    around_heads = with_cubes_around(heads, search.metres, side).drop(*_AXES)
+    return tails.withColumns(cube_of(side)).drop(*_AXES).join(around_heads, ["money", "tick", *CUBE])
 
-    # The change of velocity that a link asks for; two lone sightings have only their speed to go by.
-    speed = _length(*needed.values(), lat="head_lat")
-    change = F.coalesce(F.greatest(swerve("tail"), swerve("head")), F.when(gap == 1, _MAX_SWERVE_METRES))
-    candidates = (
-        meetings.where(gap > 0)
-        .where((speed <= _MAX_METRES_A_SECOND) & (change * gap <= search.metres) & (change <= 2 * _MAX_SWERVE_METRES))
-        .select("a", "b", F.struct(F.round(change, 1), gap, speed).alias("cost"), *(step.alias(f"step_{axis}") for axis, step in needed.items()))
-    )
-    favourites = candidates.withColumns(
-        {f"{end}_rank": F.row_number().over(Window.partitionBy(end).orderBy("cost", "a", "b")) for end in "ab"}
+
+def _carried(fragments: DataFrame, end: str, name: str) -> DataFrame:
+    """One end of each fragment, with the ``lat`` and ``lon`` that its velocity gives at ``tick``."""
+    elapsed = F.col("tick") - F.col(f"{end}_at")
+    place = (
+        (F.col(f"{end}_{axis}") + F.coalesce(f"{end}_{step}", F.lit(0.0)) * elapsed).alias(axis)
+        for step, axis in zip(_STEPS, _AXES)
     )
-    return favourites.where("a_rank = 1 AND b_rank = 1").select("a", "b", "step_lat", "step_lon")
+    own = (column for column in fragments.columns if column.startswith(f"{end}_"))
+    return fragments.select("money", "tick", F.col("fragment").alias(name), *own, *place)
 
 
 def _loose_ends(fragments: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The fragments that nothing follows, and those that nothing precedes.
+    """The moving fragments that nothing follows, and those that nothing precedes.
 
     A lone sighting has no velocity of its own and takes that of the link on its other side.
     """
@@ -150,25 +183,12 @@ def _loose_ends(fragments: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     def loose(end: str, own: str, other: str) -> DataFrame:
         unlinked = fragments.join(links.select(F.col(own).alias("fragment")), "fragment", "left_anti")
         behind = unlinked.join(links.drop(own).withColumnRenamed(other, "fragment"), "fragment", "left")
-        steps = {f"{end}_step_{axis}": F.coalesce(f"{end}_step_{axis}", f"step_{axis}") for axis in _AXES}
-        return behind.withColumns(steps).where(F.isnotnull(f"{end}_step_lat"))
+        steps = {f"{end}_{step}": F.coalesce(f"{end}_{step}", step) for step in _STEPS}
+        return behind.withColumns(steps).dropna(subset=list(steps))
 
     return loose("tail", "a", "b"), loose("head", "b", "a")
 
 
-def _end(fragments: DataFrame, end: str, name: str) -> DataFrame:
-    columns = (column for column in fragments.columns if column.startswith(f"{end}_"))
-    return fragments.select("money", F.col("fragment").alias(name), *columns)
-
-
-def _carried(ends: DataFrame, end: str) -> DataFrame:
-    """Add ``lat`` and ``lon``: where an end would be at ``tick`` if it kept its velocity."""
-    elapsed = F.col("tick") - F.col(f"{end}_at")
-    return ends.withColumns(
-        {axis: F.col(f"{end}_{axis}") + F.coalesce(f"{end}_step_{axis}", F.lit(0.0)) * elapsed for axis in _AXES}
-    )
-
-
-def _length(north: Column, east: Column, lat: str = "lat") -> Column:
-    """The metres of a short step given in degrees."""
+def _metres(north: Column, east: Column, lat: str = "lat") -> Column:
+    """The length of a short step given in degrees."""
     return F.hypot(north, east * F.cos(F.radians(lat))) * METRES_PER_DEGREE

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabtrace import schemas
 from cabtrace.functions import clock
 from cabtrace.functions.numbers import is_finite
-from cabtrace.operators.joins import broadcast_if_small, join_null_safe
+from cabtrace.operators.joins import broadcast_if_small, look_up
 from cabtrace.operators.quantiles import with_median
 from cabtrace.operators.ordered import with_row_number
 from cabtrace.operators.trips import (
@@ -37,9 +37,9 @@ def check_trips(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    repeats = broadcast_if_small(materialize(repeats, "repeated-trips"))
+    marked = look_up(trips, materialize(repeats, "repeated-trips"), record, "left", ["trip_id"])
     features = zones.groupBy("locationid").agg(F.count("*").alias("features"))
-    known = join_both_ends(with_measures(join_null_safe(trips, repeats, record, "left")), features, "left")
+    known = join_both_ends(with_measures(marked), features, "left")
 
     duration = F.col("duration_seconds")
     status = (
@@ -88,7 +88,7 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     # Few rides have a refund. Their hashes weed out the other charges before anything is sorted.
     fingerprint = F.xxhash64(*ride).alias("fingerprint")
     refunded = materialize(priced.where("is_refund").select(fingerprint).distinct(), "refunded")
-    involved = priced.select("*", fingerprint).join(broadcast_if_small(refunded), "fingerprint", "left_semi")
+    involved = look_up(priced.select("*", fingerprint), refunded, ["fingerprint"], "left_semi", ["trip_id"])
     numbered = with_row_number(involved.drop("fingerprint"), [*ride, "is_refund"], "trip_id", "nth")
     pairs = numbered.groupBy(*ride, "nth").agg(
         F.max(F.when(F.col("is_refund"), F.col("trip_id"))).alias("refund_trip_id"),
@@ -128,7 +128,7 @@ def duration_outliers(
         .agg(F.sum("count").alias("route_trips"))
         .where(F.col("route_trips") >= min_trips)
     )
-    compared = timed.join(broadcast_if_small(materialize(routes, "route-norms")), list(ROUTE))
+    compared = look_up(timed, materialize(routes, "route-norms"), ROUTE, "inner", ["trip_id"])
     return compared.where(
         (deviation > min_seconds) & (deviation > F.col("mad_seconds") * deviations)
     ).select("trip_id", *ROUTE, "duration_seconds", "median_seconds", "mad_seconds", "route_trips")

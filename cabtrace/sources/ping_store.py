@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cabtrace import schemas
+from cabtrace.operators.ordered import in_ranges
 from cabtrace.session import session_settings
-from cabtrace.sources.tables import by_folder, overwriting
+from cabtrace.sources.tables import overwriting
 
 LAYOUT = ("day_of_week", "hour")
 
@@ -24,7 +25,7 @@ _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 def write_pings(pings: DataFrame, path: str) -> None:
     """Write pings in any order as a store, replacing whatever was at the path."""
-    clustered = by_folder(pings.select(*schemas.PING.names), *LAYOUT, order=("minute", "second"))
+    clustered = in_ranges(pings.select(*schemas.PING.names), *LAYOUT, "minute", "second")
     with session_settings(pings.sparkSession, _TIMESTAMPS_WITH_STATISTICS):
         overwriting(clustered, *LAYOUT).options(**_PARQUET_OPTIONS).parquet(path)
 

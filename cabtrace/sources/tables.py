@@ -72,9 +72,9 @@ def overwrite(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def by_folder(rows: DataFrame, *folders: str, order: Sequence[str] = ()) -> DataFrame:
+def by_folder(rows: DataFrame, *folders: str) -> DataFrame:
     """Arrange rows so that writing them by ``folders`` gives few, well-sized files.
 
     Rebalancing sends a folder's rows to one task but splits a large folder over many.
     """
-    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+    return rows.hint("rebalance", *folders)

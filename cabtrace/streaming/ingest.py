@@ -9,10 +9,11 @@ from cabtrace import schemas
 from cabtrace.functions.clock import HOUR_MS
 from cabtrace.functions.numbers import floor_to
 from cabtrace.operators.events import decode, valid_events
+from cabtrace.operators.ordered import in_ranges
 from cabtrace.sources import serving_table
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
-from cabtrace.sources.tables import by_folder, overwriting, read_if_present
+from cabtrace.sources.tables import overwriting, read_if_present
 from cabtrace.streaming.batches import Progress
 
 _DEAD_LETTER = StructType([*schemas.TOPIC_RECORD, StructField("reason", StringType())])
@@ -81,5 +82,4 @@ def read_distinct_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _append(events: DataFrame, table: str) -> None:
-    arranged = by_folder(events, "hour_ms", order=["timestamp"])
-    arranged.write.partitionBy("hour_ms").mode("append").parquet(table)
+    in_ranges(events, "hour_ms", "timestamp").write.partitionBy("hour_ms").mode("append").parquet(table)

@@ -176,7 +176,7 @@ def test_one_endless_trip_is_shared_by_all_tasks(spark, densifier):
 
 def test_points_are_drawn_per_trip_and_pings_are_never_shuffled(spark, densifier):
     plan = physical_plan(densifier.pings(frame(spark, [trip(1)], schemas.TRIP)))
-    per_ping = plan.partition("Generate explode(sequence(part_start")[0]
+    per_ping = plan.partition("Generate explode(sequence(first_second")[0]
     assert per_ping != plan and "Exchange" not in per_ping and "Join" not in per_ping
     assert plan.count("BroadcastHashJoin") == 4 and "Python" not in plan
 
@@ -270,4 +270,4 @@ def test_a_minute_straight_from_trips_equals_that_minute_of_a_store(spark, awkwa
     stored = slice_minute(densify.Densifier(data.zones).pings(data.history), minute)
     assert_same_rows(direct.drop("fraction"), stored.select(*direct.drop("fraction").columns))
     assert direct.select(F.count_distinct(F.to_date("timestamp"))).first()[0] > 2
-    assert "Exchange hashpartitioning" not in physical_plan(direct)
+    assert physical_plan(direct).count("Exchange hashpartitioning") == 1

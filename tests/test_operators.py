@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, frame, physical_plan, rows_of
 
 from cabtrace.operators.expand import explode_range, split_at
-from cabtrace.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
-from cabtrace.operators.ordered import merge_runs, with_halo, with_row_number
+from cabtrace.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_null_safe, look_up
+from cabtrace.operators.ordered import in_ranges, merge_runs, with_halo, with_row_number
 from cabtrace.operators.sweep import levels
 from cabtrace.session import session_settings
 
@@ -90,3 +90,35 @@ def test_broadcast_depends_on_measured_size(spark, length, is_broadcast):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert ("Broadcast" in physical_plan(spark.range(100).join(broadcast_if_small(lookup), "id"))) == is_broadcast
     assert spark.conf.get(BROADCAST_LIMIT_SETTING, None) is None
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """A third of the rows have a null key."""
+    return spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+
+
+def largest_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, skewed, how):
+    lookup = skewed.where("id % 2 = 0").groupBy("key").count()
+    settings = {
+        BROADCAST_LIMIT_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        joined = look_up(skewed, lookup, ["key"], how, ["id"])
+        assert_same_rows(joined, join_null_safe(skewed, lookup, ["key"], how))
+        assert largest_share(joined) < 0.3
+
+
+def test_equal_rows_can_span_ranges(spark, skewed):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ordered = in_ranges(skewed.select("key"), "key")
+        assert largest_share(ordered) < 0.2
+        assert ordered.collect() == skewed.select("key").orderBy("key").collect()
