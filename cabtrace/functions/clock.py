@@ -15,7 +15,6 @@ from cabtrace.functions.numbers import ColumnOrName, as_column, floor_div
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 SECOND_MS, MINUTE_MS, HOUR_MS, DAY_MS = 1_000, 60_000, 3_600_000, 86_400_000
 SECOND_US = 1_000_000
-FRIDAY = 6
 
 _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
@@ -58,11 +57,6 @@ def second_of_minute(second: ColumnOrName) -> Column:
     return F.pmod(second, F.lit(MINUTE)).cast("int")
 
 
-def hour_of_week(second: ColumnOrName) -> Column:
-    """Hours since Sunday midnight, 0 to 167."""
-    return (weekday(second) - 1) * 24 + hour_of_day(second)
-
-
 def date_of(second: ColumnOrName) -> Column:
     return F.date_from_unix_date(floor_div(second, DAY).cast("int"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions.clock import MINUTE
-from cabtrace.functions.numbers import finite, is_positive
+from cabtrace.functions.numbers import finite
 from cabtrace.models.features import time_slot, with_route_length, zone_places
 from cabtrace.operators.expand import evaluate_once
 from cabtrace.operators.joins import broadcast_if_small
@@ -53,6 +53,9 @@ _NORMAL_QUARTILE_RANGE = 1.349
 # Added before taking logarithms, so that a zero is a large deviation and not an undefined one.
 _FLOOR_MILES, _FLOOR_SECONDS, _FLOOR_FARE = 0.1, 30, 0.5
 
+# No meter shows more than this; a longer distance is scored as if it were this long.
+_MAX_MILES = 1_000.0
+
 # Each refit of the tariff keeps the trips whose fare is within this share of the last fit.
 _TARIFF_TOLERANCES = (0.3, 0.15)
 
@@ -71,7 +74,10 @@ class AnomalyModel:
     @classmethod
     def train(cls, trips: DataFrame, zones: DataFrame, path: str) -> "AnomalyModel":
         """Learn what is normal from the records that are not plainly broken, and save it."""
-        sound = trips.where(has_plausible_duration() & has_plausible_fare() & is_positive("trip_distance"))
+        miles, fare = F.col("trip_distance"), F.col("fare_amount")
+        has_distance = (miles > 0) & (miles < _MAX_MILES)
+        has_fare = has_plausible_fare() & (fare >= _FLOOR_FARE)
+        sound = trips.where(has_plausible_duration() & has_distance & has_fare)
         routes = sound.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
         places = overwrite(zone_places(zones, routes), f"{path}/places")
         tariff = overwrite(_fit_tariff(sound), f"{path}/tariff")
@@ -183,7 +189,8 @@ def _meter_terms() -> list[Column]:
     """What a meter charges for: starting, miles and minutes."""
     duration = F.col("duration_seconds")
     minutes = F.when(duration < 0, 0).otherwise(duration) / MINUTE
-    return [F.lit(1.0), F.abs(finite("trip_distance")), minutes]
+    miles = F.abs(finite("trip_distance"))
+    return [F.lit(1.0), F.when(miles > _MAX_MILES, _MAX_MILES).otherwise(miles), minutes]
 
 
 def _metered_fare(rates: Sequence[float]) -> Column:

@@ -28,34 +28,17 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, learn_from: date, week_s
     zone's hours are too sparse to trust, so its pattern leans on its borough's, that on the
     city's, and that on the product of the city's daily and hourly totals.
     """
-    start = clock.midnight_second(week_start)
-    in_range = (F.col(PICKUP) >= clock.start_of(learn_from)) & (F.col(PICKUP) < clock.start_of(week_start + timedelta(days=7)))
-    hourly = trips.where(in_range).groupBy(
-        F.col("pulocationid").alias("locationid"), floor_to(clock.epoch_second(PICKUP), HOUR).alias("second")
-    ).count()
-    weeks_back = F.ceil((start - F.col("second")) / _WEEK)
-    slots = hourly.groupBy("locationid", (F.pmod(F.col("second") - start, F.lit(_WEEK)) + start).alias("second")).agg(
-        sum_where(weeks_back > 0, F.col("count") * F.pow(0.5, weeks_back / _HALF_LIFE_WEEKS)).alias("seen"),
-        sum_where(weeks_back <= 0, "count").alias("actual"),
-        F.max(weeks_back).alias("weeks"),
-    )
-    every_hour = zone_names(zones).select(
-        "locationid", "borough", F.explode(F.sequence(F.lit(start), F.lit(start + _WEEK - HOUR), F.lit(HOUR))).alias("second")
-    )
-    grid = materialize(
-        every_hour.withColumn("second", F.col("second").cast("long")).join(slots, ["locationid", "second"], "left").fillna(0, ["seen", "actual", "weeks"]),
-        "demand-grid",
-    )
+    grid = materialize(_overlaid_weeks(trips, zones, learn_from, week_start), "demand-grid")
     overall, weeks = grid.select(F.sum("seen"), F.max("weeks")).first()
     # An archive that starts after `learn_from` has only the weeks that it has.
     days = min((week_start - learn_from).days, 7 * (weeks or 0))
-    exposure = sum(0.5 ** ((day // 7 + 1) / _HALF_LIFE_WEEKS) for day in range(days)) / 7
+    weeks_seen = sum(0.5 ** ((day // 7 + 1) / _HALF_LIFE_WEEKS) for day in range(days)) / 7
 
     def seen_by(*keys: Column | str) -> Column:
         return F.sum("seen").over(Window.partitionBy(*keys))
 
-    def blended(own: Column, total: Column, prior: Column, weight: float = _PRIOR_PICKUPS) -> Column:
-        return (own + prior * weight) / (total + weight)
+    def blended(own: Column, total: Column, prior: Column) -> Column:
+        return (own + prior * _PRIOR_PICKUPS) / (total + _PRIOR_PICKUPS)
 
     overall = F.lit(overall or 1.0)
     separable = seen_by(clock.weekday("second")) / overall * seen_by(clock.hour_of_day("second")) / overall
@@ -66,5 +49,27 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, learn_from: date, week_s
         "locationid",
         clock.wall_clock("second").alias("hour_start"),
         "actual",
-        (zone * seen_by("locationid") / (exposure or 1.0)).alias("forecast"),
+        (zone * seen_by("locationid") / (weeks_seen or 1.0)).alias("forecast"),
+    )
+
+
+def _overlaid_weeks(trips: DataFrame, zones: DataFrame, learn_from: date, week_start: date) -> DataFrame:
+    """For every zone and hour of the week: its ``actual`` pickups, those ``seen`` at that hour in
+    earlier weeks with the older ones counting less, and how many ``weeks`` back they go."""
+    start = clock.midnight_second(week_start)
+    pickup, second = F.col(PICKUP), F.col("second")
+    first, stop = clock.start_of(learn_from), clock.start_of(week_start + timedelta(days=7))
+    hour = floor_to(clock.epoch_second(pickup), HOUR).alias("second")
+    hourly = trips.where((pickup >= first) & (pickup < stop)).groupBy("pulocationid", hour).count()
+
+    weeks_back = F.ceil((start - second) / _WEEK)
+    weight = F.pow(0.5, weeks_back / _HALF_LIFE_WEEKS)
+    same_hour = (second + weeks_back * _WEEK).alias("second")
+    overlaid = hourly.groupBy(F.col("pulocationid").alias("locationid"), same_hour).agg(
+        sum_where(weeks_back > 0, F.col("count") * weight).alias("seen"),
+        sum_where(weeks_back <= 0, "count").alias("actual"),
+        F.max(weeks_back).alias("weeks"),
     )
+    hours = F.expr(f"sequence({start}L, {start + _WEEK - HOUR}L, {HOUR}L)")
+    every_hour = zone_names(zones).select("locationid", "borough", F.explode(hours).alias("second"))
+    return every_hour.join(overlaid, ["locationid", "second"], "left").fillna(0, ["seen", "actual", "weeks"])

@@ -34,29 +34,18 @@ class DestinationModel:
     def train(cls, trips: DataFrame, zones: DataFrame, path: str, size: int = 5) -> "DestinationModel":
         """Learn from trips between known zones, and save the model."""
         routes = materialize(trips.groupBy(*ROUTE).agg(F.count("*").cast("double").alias("score")), "routes")
-        square = F.concat_ws(" ", *(F.floor(F.col(axis) / _NEIGHBOURHOOD_DEGREES) for axis in ("lon", "lat")))
-        areas = materialize(
-            zone_names(zones)
-            .join(zone_centres(zones), "locationid", "left")
-            .select(F.col("locationid").alias("pulocationid"), "borough", square.alias("neighbourhood")),
-            "areas",
-        )
-        votes = routes
+        areas = _areas(zones)
+        unvisited = areas.select(F.col("pulocationid").alias("dolocationid"), F.lit(0.0).alias("score"))
+        citywide = routes.drop("pulocationid").unionByName(unvisited)
+        votes = routes.unionByName(citywide, allowMissingColumns=True)
         for area, weight in _PRIOR_TRIPS.items():
-            counts = routes.join(areas, "pulocationid").groupBy(area, "dolocationid").agg(F.sum("score").alias("trips"))
-            share = F.col("trips") / F.sum("trips").over(Window.partitionBy(area))
-            shares = counts.select(area, "dolocationid", (share * weight).alias("score"))
-            votes = votes.unionByName(areas.join(shares, area).select(*routes.columns))
+            votes = votes.unionByName(_area_votes(routes, areas, area, weight))
 
-        unvisited = areas.select(F.col("pulocationid").alias("dolocationid"), F.lit(0.0).alias("score"))
-        citywide = routes.drop("pulocationid").unionByName(unvisited).withColumn("pulocationid", F.lit(None).cast("int"))
-        scores = votes.unionByName(citywide).groupBy(*ROUTE).agg(F.round(F.sum("score"), 6).alias("score"))
-        lists = (
-            top_per_group(scores, ["pulocationid"], [F.desc("score"), "dolocationid"], size)
-            .groupBy("pulocationid")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "dolocationid")))["dolocationid"].alias("likeliest"))
-        )
-        return cls(overwrite(lists, path))
+        # Rounded, so that the order of summing cannot decide a tie.
+        scores = votes.groupBy(*ROUTE).agg(F.round(F.sum("score"), 6).alias("score"))
+        best = top_per_group(scores, ["pulocationid"], [F.desc("score"), "dolocationid"], size)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "dolocationid")))["dolocationid"]
+        return cls(overwrite(best.groupBy("pulocationid").agg(in_order.alias("likeliest")), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DestinationModel":
@@ -71,3 +60,20 @@ class DestinationModel:
         return trips.join(lists, "pulocationid", "left").select(
             *trips.columns, F.coalesce("candidates", favourites).alias("candidates")
         )
+
+
+def _areas(zones: DataFrame) -> DataFrame:
+    """The ``borough`` and ``neighbourhood`` of each pickup zone."""
+    square = F.concat_ws(" ", *(F.floor(F.col(axis) / _NEIGHBOURHOOD_DEGREES) for axis in ("lon", "lat")))
+    placed = zone_names(zones).join(zone_centres(zones), "locationid", "left")
+    areas = placed.select(F.col("locationid").alias("pulocationid"), "borough", square.alias("neighbourhood"))
+    return materialize(areas, "areas")
+
+
+def _area_votes(routes: DataFrame, areas: DataFrame, area: str, weight: float) -> DataFrame:
+    """For each pickup zone, ``weight`` shared out as the trips from its whole area are."""
+    from_area = routes.join(areas, "pulocationid").groupBy(area, "dolocationid")
+    counts = from_area.agg(F.sum("score").alias("trips"))
+    share = F.col("trips") / F.sum("trips").over(Window.partitionBy(area))
+    shares = counts.select(area, "dolocationid", (share * weight).alias("score"))
+    return areas.join(shares, area).select(*routes.columns)

@@ -7,11 +7,10 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.functions import clock, geojson
+from cabtrace.functions import clock
 from cabtrace.functions.geo import metres_between
 from cabtrace.operators.trips import PICKUP, ROUTE
-from cabtrace.operators.zone_map import at_end, join_both_ends, zone_names, zone_shapes
-from cabtrace.sources.scratch import materialize
+from cabtrace.operators.zone_map import at_end, join_both_ends, zone_boxes, zone_names
 
 _SATURDAY, _SUNDAY = 7, 1
 
@@ -37,21 +36,16 @@ def zone_places(zones: DataFrame, routes: DataFrame) -> DataFrame:
     Most trips are short, so a zone without a shape is put at the mean centre of the zones that it
     exchanges ``trips`` with in ``routes``.
     """
-    boxes = zone_shapes(zones).withColumns(geojson.bounding_box("multipolygon"))
-    west, south, east, north = F.min("min_lon"), F.min("min_lat"), F.max("max_lon"), F.max("max_lat")
-    drawn = materialize(
-        boxes.groupBy("locationid").agg(
-            ((west + east) / 2).alias("lon"),
-            ((south + north) / 2).alias("lat"),
-            (metres_between(south, west, north, east) / 1_000).alias("size_km"),
-        ),
-        "zone-boxes",
-    )
+    size_km = metres_between("south", "west", "north", "east") / 1_000
+    drawn = zone_boxes(zones).select("locationid", "lon", "lat", size_km.alias("size_km"))
     exchanges = routes.select(*ROUTE, "trips").union(routes.select(*reversed(ROUTE), "trips"))
     guessed = (
         exchanges.join(at_end(drawn, "do"), "dolocationid")
         .groupBy(F.col("pulocationid").alias("locationid"))
-        .agg(*((F.sum(F.col(f"do_{axis}") * F.col("trips")) / F.sum("trips")).alias(f"guess_{axis}") for axis in ("lon", "lat")))
+        .agg(
+            F.expr("sum(do_lon * trips) / sum(trips) AS guess_lon"),
+            F.expr("sum(do_lat * trips) / sum(trips) AS guess_lat"),
+        )
     )
     return (
         zone_names(zones)
@@ -85,7 +79,9 @@ def linear_pipeline(numbers: list[str], categories: list[str], learner: Estimato
     indexes, indicators = ([f"_{kind}_{name}" for name in categories] for kind in ("index", "is"))
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            StringIndexer(
+                inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"
+            ),
             OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
             VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
             learner,

@@ -7,9 +7,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabtrace.functions import clock
 from cabtrace.models.features import linear_pipeline, time_slot, with_route_length, zone_places
 from cabtrace.operators.joins import broadcast_if_small, join_null_safe
-from cabtrace.operators.trips import ROUTE
+from cabtrace.operators.trips import (
+    DROPOFF,
+    MAX_PLAUSIBLE_SECONDS,
+    PICKUP,
+    ROUTE,
+    has_plausible_duration,
+    with_measures,
+)
 from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import overwrite
 
@@ -73,7 +81,7 @@ class RouteModel:
 
     def predict(self, trips: DataFrame, name: str) -> DataFrame:
         """Add a finite, positive prediction, also for unknown zones and missing times."""
-        return self.explain(trips).select(*trips.columns, corrected_prediction().alias(name))
+        return self.explain(trips).select(*trips.columns, _corrected_prediction().alias(name))
 
     def explain(self, trips: DataFrame) -> DataFrame:
         """Add ``log_km``, the regression's ``prediction`` and the sums of the route's errors.
@@ -99,17 +107,25 @@ class QuoteModel:
     ranges: DataFrame
 
     @classmethod
-    def train(cls, trips: DataFrame, zones: DataFrame, target: str, path: str, coverage: float = 0.8) -> "QuoteModel":
+    def train(
+        cls, trips: DataFrame, zones: DataFrame, target: str, path: str, coverage: float = 0.8
+    ) -> "QuoteModel":
         model = RouteModel.train(trips, zones, target, path)
         actual = F.log(target)
         others = (F.col("route_error") - _clipped_error(actual)) / (F.col("route_trips") - 1 + _ROUTE_TRIPS)
         tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-        errors = model.explain(trips).select(_band().alias("band"), (actual - F.col("prediction") - others).alias("error"))
+        errors = model.explain(trips).select(
+            _band().alias("band"), (actual - F.col("prediction") - others).alias("error")
+        )
         ranges = (
             errors.rollup("band")
             .agg(F.count("*").alias("trips"), F.percentile_approx("error", tails, 1_000).alias("tails"))
             .where(F.isnull("band") | (F.col("trips") >= _MIN_BAND_TRIPS))
-            .select("band", F.least(F.col("tails")[0], F.lit(0.0)).alias("low"), F.greatest(F.col("tails")[1], F.lit(0.0)).alias("high"))
+            .select(
+                "band",
+                F.least(F.col("tails")[0], F.lit(0.0)).alias("low"),
+                F.greatest(F.col("tails")[1], F.lit(0.0)).alias("high"),
+            )
         )
         return cls(model, overwrite(ranges, f"{path}/ranges"))
 
@@ -122,7 +138,7 @@ class QuoteModel:
         overall = self.ranges.where(F.isnull("band")).first()
         banded = self.model.explain(trips).withColumn("band", _band())
         ranged = banded.join(broadcast_if_small(self.ranges), "band", "left")
-        predicted = corrected_prediction()
+        predicted = _corrected_prediction()
         bounds = (
             (predicted * F.exp(F.coalesce(side, F.lit(overall[side])))).alias(f"{side}_{name}")
             for side in ("low", "high")
@@ -130,7 +146,24 @@ class QuoteModel:
         return ranged.select(*trips.columns, predicted.alias(f"predicted_{name}"), *bounds)
 
 
-def corrected_prediction() -> Column:
+def repair_times(trips: DataFrame, durations: RouteModel) -> DataFrame:
+    """Give trips without a plausible duration a drop-off time from a model of durations.
+
+    Densified as they are, such trips give one ping, none, or days of them. ``is_repaired`` marks
+    the records that changed; those without a pickup time cannot be helped.
+    """
+    measured = with_measures(trips)
+    is_broken = F.isnotnull(PICKUP) & ~F.coalesce(has_plausible_duration(), F.lit(False))
+    seconds = F.least(F.ceil("estimate"), F.lit(MAX_PLAUSIBLE_SECONDS))
+    repaired = durations.predict(measured.where(is_broken), "estimate").withColumns(
+        {DROPOFF: clock.wall_clock(F.col("pickup_second") + seconds), "is_repaired": F.lit(True)}
+    )
+    sound = measured.where(~is_broken).withColumn("is_repaired", F.lit(False))
+    columns = [*trips.columns, "is_repaired"]
+    return sound.select(*columns).union(repaired.select(*columns))
+
+
+def _corrected_prediction() -> Column:
     return F.exp(F.col("prediction") + F.col("route_error") / (F.col("route_trips") + _ROUTE_TRIPS))
 
 

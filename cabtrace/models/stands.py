@@ -44,7 +44,9 @@ class ServiceArea:
         return np.array([self.km_per_lon, self.km_per_lat])
 
 
-def place_stands(pings: DataFrame, area: ServiceArea, stands: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+def place_stands(
+    pings: DataFrame, area: ServiceArea, stands: int = 20, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Stands numbered from west to east, each with its pings and their mean squared distance.
 
     There are fewer than asked for only if there are fewer distinct positions.

@@ -33,14 +33,21 @@ def zone_shapes(zones: DataFrame) -> DataFrame:
     return with_shapes(zones.where(F.isnotnull("locationid"))).where("has_shape")
 
 
-def zone_centres(zones: DataFrame) -> DataFrame:
-    """Per zone id, ``lon`` and ``lat`` of the middle of the box around all its shapes."""
-    boxes = zone_shapes(zones).withColumns(geojson.bounding_box("multipolygon"))
-    centres = boxes.groupBy("locationid").agg(
-        ((F.min("min_lon") + F.max("max_lon")) / 2).alias("lon"),
-        ((F.min("min_lat") + F.max("max_lat")) / 2).alias("lat"),
+def zone_boxes(zones: DataFrame) -> DataFrame:
+    """Per zone id, the box around all its shapes, and ``lon`` and ``lat`` of its middle."""
+    features = zone_shapes(zones).withColumns(geojson.bounding_box("multipolygon"))
+    boxes = features.groupBy("locationid").agg(
+        F.min("min_lon").alias("west"),
+        F.min("min_lat").alias("south"),
+        F.max("max_lon").alias("east"),
+        F.max("max_lat").alias("north"),
     )
-    return materialize(centres, "zone-centres")
+    centred = boxes.selectExpr("*", "(west + east) / 2 AS lon", "(south + north) / 2 AS lat")
+    return materialize(centred, "zone-boxes")
+
+
+def zone_centres(zones: DataFrame) -> DataFrame:
+    return zone_boxes(zones).select("locationid", "lon", "lat")
 
 
 def zone_names(zones: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ def ping_volume_by_minute(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     intervals = matched.select("day_of_week", F.inline(arcs)).where("start < stop").union(whole_week)
     weights = {name: F.col(name) for name in ("pings", "trips")}
-    stretches = split_at(levels(intervals, ["day_of_week"], "start", "stop", weights), "since", "until", MINUTE)
+    stretches = split_at(
+        levels(intervals, ["day_of_week"], "start", "stop", weights), "since", "until", MINUTE
+    )
     return stretches.groupBy(
         "day_of_week",
         clock.hour_of_day("period_start").alias("hour"),

@@ -88,5 +88,9 @@ def hotspot_regions(pings: DataFrame, factor: int = 2, cells_per_degree: int = 1
     )
     region_x, region_y = unpack_cell("root")
     return labelled.join(regions, ["hour", "root"]).select(
-        *counts.columns, region_x.alias("region_x"), region_y.alias("region_y"), "region_cells", "region_pings"
+        *counts.columns,
+        region_x.alias("region_x"),
+        region_y.alias("region_y"),
+        "region_cells",
+        "region_pings",
     )

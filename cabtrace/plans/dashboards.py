@@ -53,7 +53,9 @@ def live_heatmap(
         F.avg(F.when(is_positive("fare_amount"), F.col("fare_amount"))).alias("mean_fare"),
     )
     share = F.col("positions") / shown.select(F.count("*")).scalar()
-    return cells.select("cell_x", "cell_y", "positions", share.alias("share"), "seconds_occupied", "mean_fare")
+    return cells.select(
+        "cell_x", "cell_y", "positions", share.alias("share"), "seconds_occupied", "mean_fare"
+    )
 
 
 def fleet_timeseries(positions: DataFrame, first_day: date, days: int = 7, smoothing: int = 15) -> DataFrame:
@@ -126,7 +128,9 @@ def zone_leaderboard(positions: DataFrame, zones: DataFrame, top: int = 10) -> D
             "share": F.col("positions") / F.sum("positions").over(quarter),
         }
     )
-    just_before = Window.partitionBy("locationid").orderBy("quarter_ms").rangeBetween(-_QUARTER_MS, -_QUARTER_MS)
+    just_before = (
+        Window.partitionBy("locationid").orderBy("quarter_ms").rangeBetween(-_QUARTER_MS, -_QUARTER_MS)
+    )
     leaders = ranked.withColumn("previous_rank", F.max("rank").over(just_before)).where(F.col("rank") <= top)
     names = broadcast_if_small(zone_names(zones).drop("borough"))
     return leaders.join(names, "locationid").select(

@@ -21,7 +21,10 @@ _RANDOM_STARTS = 3
 
 
 def zone_communities(
-    trips: DataFrame, zones: DataFrame, seed: int = DEFAULT_SEED, max_links_in_memory: int = MAX_LINKS_IN_MEMORY
+    trips: DataFrame,
+    zones: DataFrame,
+    seed: int = DEFAULT_SEED,
+    max_links_in_memory: int = MAX_LINKS_IN_MEMORY,
 ) -> DataFrame:
     """Each zone's ``community``, named after its lowest zone, and the grouping's ``modularity``.
 
@@ -29,12 +32,18 @@ def zone_communities(
     """
     routes = route_counts(trips, zones).where(F.col(PAIR[0]) != F.col(PAIR[1]))
     both_ways = routes.union(routes.select(*reversed(PAIR), "trips")).toDF("locationid", "other", "weight")
-    edges = materialize(both_ways.groupBy("locationid", "other").agg(F.sum("weight").alias("weight")), "edges")
+    edges = materialize(
+        both_ways.groupBy("locationid", "other").agg(F.sum("weight").alias("weight")), "edges"
+    )
     boroughs = (
         edges.groupBy("locationid")
         .agg(F.sum("weight").alias("strength"))
         .join(zone_names(zones), "locationid")
-        .select("locationid", "strength", F.min("locationid").over(Window.partitionBy("borough")).alias("community"))
+        .select(
+            "locationid",
+            "strength",
+            F.min("locationid").over(Window.partitionBy("borough")).alias("community"),
+        )
     )
     search = _search_in_memory if edges.count() <= max_links_in_memory else _search_by_joins
     groups = search(edges, boroughs, seed)
@@ -110,7 +119,9 @@ def _search_by_joins(edges: DataFrame, boroughs: DataFrame, seed: int) -> DataFr
         attempt += 1
         drawn = moves.where(uniform(draw_key(seed, "locationid"), attempt) < share)
         chosen = drawn if movers * share >= 2 else moves.orderBy(F.desc("gain"), "locationid").limit(1)
-        moved = groups.join(chosen, "locationid", "left").withColumn("community", F.coalesce("target", "community"))
+        moved = groups.join(chosen, "locationid", "left").withColumn(
+            "community", F.coalesce("target", "community")
+        )
         trial = materialize(moved.select(*groups.columns), "groups")
         if (trial_score := _modularity(edges, trial)) > score:
             groups, score = trial, trial_score

@@ -137,13 +137,14 @@ class MinuteExports:
         log.info("Published %s", delivery.path)
 
     def _read(self, part: str, schema: StructType, around: DataFrame | None) -> DataFrame:
-        spans = {name: [int(second) for second in name.split("_")[1:]] for name in self._root.names()}
-        if spans and around is not None:
+        deliveries = self._root.names()
+        if deliveries and around is not None:
             first, last = _span(around)
-            spans = {name: span for name, span in spans.items() if first is not None and _overlap(span, first, last)}
-        if not spans:
+            deliveries = [name for name in deliveries if first is not None and _overlaps(name, first, last)]
+        if not deliveries:
             return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*(f"{self._root.path}/{name}/{part}" for name in spans))
+        paths = (f"{self._root.path}/{name}/{part}" for name in deliveries)
+        return self._spark.read.schema(schema).parquet(*paths)
 
 
 def _span(minutes: DataFrame) -> tuple[int | None, int | None]:
@@ -151,8 +152,9 @@ def _span(minutes: DataFrame) -> tuple[int | None, int | None]:
     return tuple(minutes.select(F.min(start), F.max(start)).first())
 
 
-def _overlap(span: list[int], first: int, last: int) -> bool:
-    return span[0] <= last and first <= span[1]
+def _overlaps(delivery: str, first: int, last: int) -> bool:
+    _, own_first, own_last = delivery.split("_")
+    return int(own_first) <= last and first <= int(own_last)
 
 
 def _minute_messages(minutes: DataFrame, pings: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabtrace import schemas
-from cabtrace.functions.clock import DAY_MS, MINUTE_MS
+from cabtrace.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS
 from cabtrace.functions.numbers import floor_div, floor_to
 from cabtrace.operators.events import decode, valid_events
 from cabtrace.sources import serving_table
@@ -30,7 +30,13 @@ def offset_audit(records: DataFrame) -> DataFrame:
     offset, sent = F.col("message_offset"), F.col("sent")
     compared = (
         decode(records)
-        .select("partition_id", _block(), offset, F.unix_micros("sent_at").alias("sent"), F.isnull("reason").alias("valid"))
+        .select(
+            "partition_id",
+            _block(),
+            offset,
+            F.unix_micros("sent_at").alias("sent"),
+            F.isnull("reason").alias("valid"),
+        )
         .withColumn("gap", offset - F.lag(offset).over(in_block) - 1)
         .withColumn("backwards", sent < F.lag(sent).over(in_block))
     )
@@ -74,30 +80,30 @@ def lateness_allowance_loss(records: DataFrame, allowances: Sequence[int] = DEFA
     """
     plausible = valid_events(records).where(F.timestamp_millis("timestamp") <= F.col("sent_at"))
     # Stored, because both passes below would otherwise decode the JSON.
-    times = materialize(plausible.select("partition_id", _block(), "message_offset", "timestamp"), "event-times")
-    earlier_blocks = Window.partitionBy("partition_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    times = materialize(
+        plausible.select("partition_id", _block(), "message_offset", "timestamp"), "event-times"
+    )
+    earlier_blocks = (
+        Window.partitionBy("partition_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = (
         times.groupBy(*_BLOCK)
         .agg(F.max("timestamp").alias("newest"))
         .select(*_BLOCK, F.max("newest").over(earlier_blocks).alias("carried"))
     )
     so_far = Window.partitionBy(*_BLOCK).orderBy("message_offset").rowsBetween(Window.unboundedPreceding, 0)
-    lateness = F.greatest("newest", "carried") - F.col("timestamp")
+    lateness = (F.greatest("newest", "carried") - F.col("timestamp")) / SECOND_MS
+    losses = (
+        F.struct(F.lit(limit).alias("allowance_seconds"), F.count_if(lateness > limit).alias("late"))
+        for limit in allowances
+    )
     counts = (
         times.withColumn("newest", F.max("timestamp").over(so_far))
         .join(carried, list(_BLOCK))
-        .select(
-            F.count("*").alias("messages"),
-            F.array(
-                *(
-                    F.struct(F.lit(s).alias("allowance_seconds"), F.count_if(lateness > s * 1_000).alias("too_late"))
-                    for s in allowances
-                )
-            ).alias("losses"),
-        )
+        .select(F.count("*").alias("messages"), F.array(*losses).alias("losses"))
     )
-    return counts.select("messages", F.inline("losses")).select(
-        "allowance_seconds", "messages", "too_late", F.try_divide("too_late", "messages").alias("lost_share")
+    return counts.select("messages", F.inline("losses")).selectExpr(
+        "allowance_seconds", "messages", "late AS too_late", "try_divide(late, messages) AS lost_share"
     )
 
 
@@ -113,8 +119,11 @@ def feed_gaps(positions: DataFrame) -> DataFrame:
     minutes = minutes.withColumn("day", floor_div("first", DAY_MS))
     days = minutes.groupBy("day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-    def silences(spans: DataFrame, window: Window) -> DataFrame:
-        return spans.select(F.lag("last").over(window.orderBy("first")).alias("last_seen_ms"), F.col("first").alias("resumed_ms"))
+    def silences(spans: DataFrame, window: WindowSpec) -> DataFrame:
+        return spans.select(
+            F.lag("last").over(window.orderBy("first")).alias("last_seen_ms"),
+            F.col("first").alias("resumed_ms"),
+        )
 
     gap = F.col("resumed_ms") - F.col("last_seen_ms")
     skipped = floor_div("resumed_ms", MINUTE_MS) - floor_div("last_seen_ms", MINUTE_MS) - 1

@@ -98,7 +98,7 @@ def through_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
     cores = trips.sparkSession.sparkContext.defaultParallelism
     stretches = materialize(zones_along(lines.repartition(cores, *ROUTE), ROUTE, zones), "stretches")
 
-    seconds = F.ceil(F.col("leave") * F.col("duration_seconds")) - F.ceil(F.col("enter") * F.col("duration_seconds"))
+    seconds = F.expr("ceil(leave * duration_seconds) - ceil(enter * duration_seconds)")
     visits = (
         alike.join(broadcast_if_small(stretches), list(ROUTE))
         .where(seconds > 0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.clock import MINUTE, SECOND_MS
 from cabtrace.functions.draws import draw_key
-from cabtrace.functions.geo import METRES_PER_DEGREE, grid_cell, is_valid_position
+from cabtrace.functions.geo import METRES_PER_DEGREE, grid_cell, is_valid_position, metres_between
 from cabtrace.functions.numbers import floor_div, floor_to
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.expand import explode_range, tasks_for
@@ -86,6 +86,28 @@ def link_positions(positions: DataFrame) -> DataFrame:
     return explode_range(labelled, F.lit(0), "copies", "copy", tasks).drop("copies", "copy")
 
 
+def summarise_rides(linked: DataFrame) -> DataFrame:
+    """One row per ride of `link_positions`, so that its money counts once and not once a second.
+
+    ``lost_seconds`` are those between its first and last position for which it has none.
+    """
+    seconds = linked.where(F.isnotnull("ride_id")).withColumn("at", floor_div("timestamp", SECOND_MS))
+    rides = seconds.groupBy("ride_id", "fare_amount", "tip_amount").agg(
+        F.min("timestamp").alias("start_ms"),
+        F.max("timestamp").alias("end_ms"),
+        *(F.min_by(axis, "at").alias(f"start_{axis}") for axis in _AXES),
+        *(F.max_by(axis, "at").alias(f"end_{axis}") for axis in _AXES),
+        F.count("*").alias("positions"),
+        (F.max("at") - F.min("at") + 1 - F.count_distinct("at")).alias("lost_seconds"),
+    )
+    return rides.withColumns(
+        {
+            "straight_metres": metres_between("start_lat", "start_lon", "end_lat", "end_lon"),
+            "total_profit": F.col("fare_amount") + F.col("tip_amount"),
+        }
+    )
+
+
 def _with_fragments(sightings: DataFrame) -> DataFrame:
     """Add ``fragment``, and the step into each sighting from the one before it in that fragment.
 
@@ -131,8 +153,8 @@ def _summarise(members: DataFrame) -> DataFrame:
 def _best_links(earlier: DataFrame, later: DataFrame, search: _Search) -> DataFrame:
     """Links from fragment ``a`` to fragment ``b``, with the step they imply, where each of the two
     is the other's best candidate."""
-    gap = F.col("head_at") - F.col("tail_at")
-    steps = {step: (F.col(f"head_{axis}") - F.col(f"tail_{axis}")) / gap for step, axis in zip(_STEPS, _AXES)}
+    gap = F.col("gap")
+    steps = {step: F.expr(f"try_divide(head_{axis} - tail_{axis}, gap)") for step, axis in zip(_STEPS, _AXES)}
     swerves = (
         _metres(*(F.col(step) - F.col(f"{end}_{step}") for step in _STEPS), lat="head_lat")
         for end in ("tail", "head")
@@ -142,10 +164,12 @@ def _best_links(earlier: DataFrame, later: DataFrame, search: _Search) -> DataFr
     speed = _metres(*map(F.col, _STEPS), lat="head_lat")
     candidates = (
         _meetings(earlier, later, search)
+        .withColumn("gap", F.col("head_at") - F.col("tail_at"))
         .where(gap > 0)
         .withColumns(steps)
-        .where((speed <= _MAX_METRES_A_SECOND) & (swerve <= F.least(search.metres / gap, F.lit(2 * _MAX_SWERVE_METRES))))
-        .select("a", "b", *_STEPS, gap.alias("gap"), F.round(swerve, 1).alias("swerve"), speed.alias("speed"))
+        .where(speed <= _MAX_METRES_A_SECOND)
+        .where((swerve <= 2 * _MAX_SWERVE_METRES) & (swerve * gap <= search.metres))
+        .select("a", "b", *_STEPS, gap, F.round(swerve, 1).alias("swerve"), speed.alias("speed"))
     )
     order = [*search.preference, "speed", "a", "b"]
     ranks = {f"{end}_rank": F.row_number().over(Window.partitionBy(end).orderBy(*order)) for end in "ab"}

@@ -23,7 +23,9 @@ MAX_LINKS_IN_MEMORY = 1_000_000
 def route_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The number of ``trips`` from each known zone to each known zone, where there are any."""
     counts = trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
-    return materialize(between_known_zones(counts, zones).select(*ROUTE, "trips").toDF(*PAIR, "trips"), "routes")
+    return materialize(
+        between_known_zones(counts, zones).select(*ROUTE, "trips").toDF(*PAIR, "trips"), "routes"
+    )
 
 
 def flow_rank(

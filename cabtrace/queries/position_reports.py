@@ -92,3 +92,8 @@ def taxi_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_positions_into_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served position with the ride that its motion links it to."""
     return linking.link_positions(DataFolder(spark, data_dir).positions)
+
+
+def summarise_linked_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides in the serving table, each with its ends, its lost seconds and its profit once."""
+    return linking.summarise_rides(link_positions_into_rides(spark, data_dir))

@@ -9,7 +9,7 @@ from cabtrace.models import demand, stands, tips
 from cabtrace.models.anomalies import AnomalyModel
 from cabtrace.models.destinations import DestinationModel
 from cabtrace.models.features import split_by_date
-from cabtrace.models.routes import QuoteModel, RouteModel
+from cabtrace.models.routes import QuoteModel, RouteModel, repair_times
 from cabtrace.operators.trips import has_plausible_duration, has_plausible_fare, with_measures
 from cabtrace.operators.zone_map import between_known_zones
 from cabtrace.queries.folder import TEST_FROM, DataFolder
@@ -30,6 +30,14 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly file with unusable drop-off times replaced by estimates from the whole archive."""
+    data = DataFolder(spark, data_dir)
+    sound = between_known_zones(with_measures(data.history).where(has_plausible_duration()), data.zones)
+    model = RouteModel.train(sound, data.zones, "duration_seconds", data.output("model"))
+    return repair_times(data.trips, model)
+
+
 def predict_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test trip's fare, quoted before the ride with a range that holds four times in five."""
     data = DataFolder(spark, data_dir)

@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY quarter_ms ORDER BY positions DESC, locationid)::INTEGER AS rank,
+    SELECT *,
+           row_number() OVER (PARTITION BY quarter_ms ORDER BY positions DESC, locationid)::INTEGER AS rank,
            positions / sum(positions) OVER (PARTITION BY quarter_ms) AS share
     FROM (
         SELECT floor("timestamp" / 900000)::BIGINT * 900000 AS quarter_ms, locationid, count(*) AS positions

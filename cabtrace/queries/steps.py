@@ -71,7 +71,9 @@ def sample_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def make_trip_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line of each trip as two points, null if either is missing."""
-    points = [F.struct(F.col(f"{end}_lon").alias("x"), F.col(f"{end}_lat").alias("y")) for end in ("pu", "do")]
+    points = [
+        F.struct(F.col(f"{end}_lon").alias("x"), F.col(f"{end}_lat").alias("y")) for end in ("pu", "do")
+    ]
     line = F.when(F.isnotnull("pu_lon") & F.isnotnull("do_lon"), F.array(*points))
     return sample_zone_points(spark, data_dir).select(*MATCH, line.alias("line"))
 

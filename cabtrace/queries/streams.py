@@ -80,6 +80,14 @@ def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(data, alerts)
 
 
+def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's final taxi count per minute, appended once late messages have had five minutes."""
+    data = DataFolder(spark, data_dir)
+    table, progress = data.output("closed-minutes"), Progress(data.output("progress"))
+    fleet.count_closed_minutes(spark, data.topic, table, progress).awaitTermination()
+    return fleet.read_closed_minutes(spark, table)
+
+
 def _drain(data: DataFolder, table: LiveTable) -> DataFrame:
     table.start(data.topic, Progress(data.output("progress"))).awaitTermination()
     return table.read()

@@ -63,6 +63,7 @@ class Location:
     def discard(self) -> None:
         """Remove something that the caller itself wrote earlier in this run."""
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def stream_path(self) -> str:
         """The path for a file stream, which takes a folder or a pattern but not a plain file."""

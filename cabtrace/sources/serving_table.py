@@ -24,5 +24,18 @@ def read_positions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def register_view(spark: SparkSession, path: str, name: str = VIEW_NAME) -> None:
-    """Make the table available to SQL while it fills; register again to see newer batches."""
-    read_positions(spark, path).createOrReplaceTempView(name)
+    """Make the table available to SQL. Each query sees the batches committed by then.
+
+    That takes a first row to learn the files' schema from: a view registered before there is one
+    stays empty until it is registered again.
+    """
+    snapshot = read_positions(spark, path)
+    if not snapshot.inputFiles():
+        snapshot.createOrReplaceTempView(name)
+        return
+    columns = ", ".join(map(_quoted, snapshot.columns))
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {_quoted(name)} AS SELECT {columns} FROM parquet.{_quoted(path)}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -1,11 +1,43 @@
 """Live figures about the fleet and the feed, per minute."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cabtrace.functions.clock import HOUR_MS, MINUTE, MINUTE_MS, SECOND_MS, SECOND_US
 from cabtrace.functions.numbers import floor_div, floor_to
-from cabtrace.streaming.batches import LiveTable
+from cabtrace.operators.events import valid_events
+from cabtrace.sources.messages import Transport
+from cabtrace.sources.tables import read_if_present
+from cabtrace.streaming.batches import LiveTable, Progress
+
+_CLOSED_MINUTE = "minute_start timestamp, vendor_id int, messages bigint, taxis double"
+
+
+def count_closed_minutes(
+    spark: SparkSession, source: Transport, table: str, progress: Progress, allowance_seconds: int = 300
+) -> StreamingQuery:
+    """Append each vendor's count for a minute once, when the feed is an allowance past its end.
+
+    This is for consumers that cannot take corrections, and unlike `FleetPerMinute` it leaves out
+    messages that come later still; `plans.feed_health.lateness_allowance_loss` says how many.
+    Only open minutes are held as state. Events dated after their own sending are ignored, since
+    one of them would close every minute at once.
+    """
+    events = valid_events(source.stream(spark)).withColumn("event_time", F.timestamp_millis("timestamp"))
+    counts = (
+        events.where(F.col("event_time") <= F.col("sent_at"))
+        .withWatermark("event_time", f"{allowance_seconds} seconds")
+        .groupBy(F.window("event_time", "1 minute"), "vendor_id")
+        .agg(F.count("*").alias("messages"), (F.count("*") / MINUTE).alias("taxis"))
+        .select(F.col("window.start").alias("minute_start"), "vendor_id", "messages", "taxis")
+    )
+    return progress.configure(counts.writeStream.format("parquet")).start(table)
+
+
+def read_closed_minutes(spark: SparkSession, table: str) -> DataFrame:
+    return read_if_present(spark, table, StructType.fromDDL(_CLOSED_MINUTE))
 
 
 class FleetPerMinute(LiveTable):

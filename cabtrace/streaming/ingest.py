@@ -54,7 +54,9 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     return read_if_present(spark, path, _DEAD_LETTER)
 
 
-def deduplicate_messages(spark: SparkSession, source: Transport, table: str, progress: Progress) -> StreamingQuery:
+def deduplicate_messages(
+    spark: SparkSession, source: Transport, table: str, progress: Progress
+) -> StreamingQuery:
     """Append each distinct event once, however long after the first a copy arrives.
 
     A copy has the event time of its original, so a batch is compared only with the hourly folders
@@ -62,7 +64,9 @@ def deduplicate_messages(spark: SparkSession, source: Transport, table: str, pro
     """
 
     def append_new(records: DataFrame, _batch_id: int) -> None:
-        events = valid_events(records).select(*schemas.EVENT.names, floor_to("timestamp", HOUR_MS).alias("hour_ms"))
+        events = valid_events(records).select(
+            *schemas.EVENT.names, floor_to("timestamp", HOUR_MS).alias("hour_ms")
+        )
         stored = read_if_present(records.sparkSession, table, _STORED_EVENT)
         if stored.isEmpty():
             _append(events.distinct(), table)

@@ -25,7 +25,9 @@ class SlidingHeatmap(LiveTable):
             .agg(F.count("*").alias("messages"), F.max("total_profit").alias("max_profit"))
         )
         earliest = F.col("minute_ms") - (self.WINDOW_MINUTES - 1) * MINUTE_MS
-        windows = minutes.withColumn("start_ms", F.explode(F.sequence(earliest, "minute_ms", F.lit(MINUTE_MS))))
+        windows = minutes.withColumn(
+            "start_ms", F.explode(F.sequence(earliest, "minute_ms", F.lit(MINUTE_MS)))
+        )
         return self.merge(
             windows.withColumns(
                 {"hour_ms": floor_to("start_ms", HOUR_MS), "window_start": F.timestamp_millis("start_ms")}

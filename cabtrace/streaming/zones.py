@@ -109,5 +109,7 @@ class SurgeAlerts(LiveTable):
         return (
             slots.join(self._usual, _SLOT, "left")
             .where((observed >= self.MIN_MESSAGES) & (observed * windows_per_hour >= usual * self.FACTOR))
-            .select(*counts.columns, baseline.alias("baseline"), F.try_divide(observed, baseline).alias("ratio"))
+            .select(
+                *counts.columns, baseline.alias("baseline"), F.try_divide(observed, baseline).alias("ratio")
+            )
         )

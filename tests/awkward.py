@@ -55,7 +55,14 @@ def zone_files() -> list[dict]:
     whole = collection(feature({"LocationID": 3, "zone": "Älvé", "borough": 7}), feature({"LocationID": 3}))
     contents = [
         collection(*(feature({"LocationID": value, "zone": f"z{value}"}) for value in ids)),
-        collection(feature({"locationid": 4}), feature(None, None), None, 5, feature([1]), feature({"LocationID": 1}, zones()[2]["geometry"])),
+        collection(
+            feature({"locationid": 4}),
+            feature(None, None),
+            None,
+            5,
+            feature([1]),
+            feature({"LocationID": 1}, zones()[2]["geometry"]),
+        ),
         whole,
         collection(feature({"LocationID": 3, "borough": "Late"}, zones()[10]["geometry"])),
         whole[:-1],
@@ -83,7 +90,9 @@ def trips(rng: random.Random, count: int) -> list[dict]:
     places = [None, 99, 0, 3, 4, 5, 6, *[1, 2] * 6]
     rows = []
     for _ in range(count):
-        pickup = rng.choice(starts) + timedelta(seconds=rng.choice([0, 0, 0.9, 1, 60, 300, 301, 600, 2_100, 2_101]))
+        pickup = rng.choice(starts) + timedelta(
+            seconds=rng.choice([0, 0, 0.9, 1, 60, 300, 301, 600, 2_100, 2_101])
+        )
         rows.append(
             trip(
                 0,
@@ -99,7 +108,9 @@ def trips(rng: random.Random, count: int) -> list[dict]:
             )
         )
     rows += [trip(0, length, starts[0]) for length in (21_600, 21_601, 86_399, 86_400, 175_000)]
-    rows += [{**row, "fare_amount": -row["fare_amount"]} for row in rng.sample(rows, 40) * 2 if row["fare_amount"]]
+    rows += [
+        {**row, "fare_amount": -row["fare_amount"]} for row in rng.sample(rows, 40) * 2 if row["fare_amount"]
+    ]
     rows += rng.sample(rows, 40) + [trip(0, 30), trip(0, 30, fare_amount=-10.0), trip(0, 30)] * 30
     ids = rng.sample(range(-(2**40), 2**40), len(rows))
     return [{**row, "trip_id": trip_id} for row, trip_id in zip(rows, ids)]
@@ -127,18 +138,23 @@ def sightings(rng: random.Random, first_seconds: list[int]) -> list[dict]:
 def pings(rng: random.Random) -> list[dict]:
     friday = EVENING_MS // 1_000 - 7 * 86_400
     rows = []
-    for row in sightings(rng, [friday + 150, friday + 150, friday - 30, friday + 7_170, friday - 86_400, -40]):
+    starts = [friday + 150, friday + 150, friday - 30, friday + 7_170, friday - 86_400, -40]
+    for row in sightings(rng, starts):
         at = datetime(1970, 1, 1) + timedelta(seconds=row["second"])
         clock = {"hour": at.hour, "minute": at.minute, "second": at.second, "day_of_week": 6}
         if rng.random() < 0.04:
-            clock |= rng.choice([{"hour": 25}, {"second": 60}, {"second": -1}, {"day_of_week": 0}, {"day_of_week": 7}])
+            clock |= rng.choice(
+                [{"hour": 25}, {"second": 60}, {"second": -1}, {"day_of_week": 0}, {"day_of_week": 7}]
+            )
         rows.append({**row, **clock, "timestamp": at, "microsecond": rng.choice([0, 17, 999_999, 1_000_000])})
     return rows + rng.sample(rows, 50) + [rows[0]] * 200
 
 
 def positions(rng: random.Random) -> list[dict]:
     evening = EVENING_MS // 1_000
-    starts = [evening - 20, evening - 20, evening + 270, evening + 880, evening - 86_400, evening - 5 * 86_400, -50]
+    starts = [
+        evening - 20, evening - 20, evening + 270, evening + 880, evening - 86_400, evening - 5 * 86_400, -50
+    ]
     rows = [
         {**row, "timestamp": row["second"] * 1_000 + rng.choice([0, 0, 500, 999])}
         for row in sightings(rng, starts)
@@ -169,12 +185,16 @@ UNUSUAL_MESSAGES = [
 def messages(rng: random.Random) -> list[dict]:
     evening = EVENING_MS // 1_000
     values = []
-    for row in sightings(rng, [evening - 40, evening + 20, evening + 20, evening + 3_560, evening + 7_150, 90_000]):
+    starts = [evening - 40, evening + 20, evening + 20, evening + 3_560, evening + 7_150, 90_000]
+    for row in sightings(rng, starts):
         row["timestamp"] = row.pop("second") * 1_000 + rng.choice([0, 0, 0.75, 999.999])
-        names = ["vendor_id", "timestamp", "lat", "lon", "day_of_week", "fare_amount", "tip_amount", "total_profit"]
+        names = [
+            "vendor_id", "timestamp", "lat", "lon", "day_of_week", "fare_amount", "tip_amount", "total_profit"
+        ]
         if rng.random() < 0.1:
             rng.shuffle(names)
-        values += [(row["timestamp"], json.dumps({name: row.get(name, 6) for name in names}))] * rng.choice([1, 1, 1, 2])
+        text = json.dumps({name: row.get(name, 6) for name in names})
+        values += [(row["timestamp"], text)] * rng.choice([1, 1, 1, 2])
     values.sort(key=lambda value: value[0] + rng.choice([0, 0, 0, 5_000, 61_000, 4_000_000]))
     for text in BROKEN_MESSAGES + UNUSUAL_MESSAGES * 2:
         values.insert(rng.randrange(len(values)), (EVENING_MS, text))
@@ -182,8 +202,12 @@ def messages(rng: random.Random) -> list[dict]:
     for event_ms, text in values:
         partition = rng.choice([0, 1, 1, 7])
         offsets[partition] += rng.choice([1] * 60 + [2, 5, 200_000])
-        sent = datetime(1970, 1, 1) + timedelta(milliseconds=int(event_ms) + rng.choice([-1, 0, 1_500, 1_500, 70_000]))
-        rows.append({"partition_id": partition, "message_offset": offsets[partition], "sent_at": sent, "value": text})
+        sent = datetime(1970, 1, 1) + timedelta(
+            milliseconds=int(event_ms) + rng.choice([-1, 0, 1_500, 1_500, 70_000])
+        )
+        rows.append(
+            {"partition_id": partition, "message_offset": offsets[partition], "sent_at": sent, "value": text}
+        )
     return rows
 
 

@@ -53,7 +53,9 @@ def rows_of(result: DataFrame, *order: str) -> list[dict]:
     return table.sort_by([(name, "ascending") for name in order]).to_pylist() if order else table.to_pylist()
 
 
-def trip(trip_id: int, seconds: float | None = 4, pickup: datetime | None = FRIDAY_EVENING, **changes) -> dict:
+def trip(
+    trip_id: int, seconds: float | None = 4, pickup: datetime | None = FRIDAY_EVENING, **changes
+) -> dict:
     dropoff = None if seconds is None or pickup is None else pickup + timedelta(seconds=seconds)
     return {
         "trip_id": trip_id,
@@ -80,7 +82,9 @@ def multipolygon(*polygons: list) -> str:
     return json.dumps({"type": "MultiPolygon", "coordinates": polygons})
 
 
-def zone(feature_id: int, locationid: int | None, geometry: str | None, borough: str | None = "North") -> dict:
+def zone(
+    feature_id: int, locationid: int | None, geometry: str | None, borough: str | None = "North"
+) -> dict:
     return {
         "feature_id": feature_id,
         "locationid": locationid,

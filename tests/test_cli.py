@@ -24,13 +24,17 @@ def test_each_stage_runs_on_the_output_of_the_one_before(spark, tmp_path, capsys
 
 def test_a_ready_made_query_can_be_written(spark, awkward_dir, tmp_path):
     cli.main(["run", "feed_gaps", awkward_dir, "--output", str(tmp_path / "gaps")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "gaps")), run_sql(awkward_dir, sql.statement("feed_gaps")))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "gaps")), run_sql(awkward_dir, sql.statement("feed_gaps"))
+    )
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = capsys.readouterr().out
-    assert all(f"{name:30} {query.__doc__}" in listed and query.__doc__ for name, query in all_queries().items())
+    assert all(
+        f"{name:30} {query.__doc__}" in listed and query.__doc__ for name, query in all_queries().items()
+    )
 
 
 @pytest.mark.parametrize(

@@ -191,7 +191,10 @@ def test_reading_a_minute_opens_one_folder(spark, store):
 
 def test_a_rerun_from_a_geojson_file_replaces_the_store(spark, inputs, tmp_path):
     features = [
-        {"properties": {"LocationID": z["locationid"], "zone": z["zone"]}, "geometry": json.loads(z["geometry"])}
+        {
+            "properties": {"LocationID": z["locationid"], "zone": z["zone"]},
+            "geometry": json.loads(z["geometry"]),
+        }
         for z in ZONES[:2]
     ]
     zones = tmp_path / "zones.geojson"
@@ -199,7 +202,8 @@ def test_a_rerun_from_a_geojson_file_replaces_the_store(spark, inputs, tmp_path)
     for pickup in (FRIDAY_EVENING, datetime(2025, 5, 5)):
         trips = write_table(tmp_path / f"{pickup:%d}.parquet", [trip(1, 3, pickup)], schemas.TRIP)
         stored = densify.densify_trips(spark, trips, str(zones), str(tmp_path / "store"))
-    assert [(row["day_of_week"], round(row["lat"] * 3)) for row in rows_of(stored, "seq")] == [(2, 0), (2, 4), (2, 8)]
+    monday = [(row["day_of_week"], round(row["lat"] * 3)) for row in rows_of(stored, "seq")]
+    assert monday == [(2, 0), (2, 4), (2, 8)]
 
 
 def test_a_cut_off_zone_file_is_an_error(spark, tmp_path):
@@ -216,7 +220,9 @@ def test_a_failure_is_logged_and_raised(spark, inputs, tmp_path, caplog):
 
 def test_daily_store_resumes_and_redoes_single_dates(spark, densifier, tmp_path, monkeypatch):
     days = [date(2025, 5, n) for n in (1, 2, 3)]
-    trips = frame(spark, [trip(day.day, 90, datetime(2025, 5, day.day, 23, 59)) for day in days], schemas.TRIP)
+    trips = frame(
+        spark, [trip(day.day, 90, datetime(2025, 5, day.day, 23, 59)) for day in days], schemas.TRIP
+    )
     store = densify.DailyPingStore(spark, str(tmp_path))
     write = densify.write_clustered_pings
 
@@ -259,7 +265,9 @@ def test_single_steps_agree_with_the_store(spark, awkward_dir):
     for step in (steps.project_pings, steps.extract_lat_lon, steps.ping_subsecond):
         made = step(spark, awkward_dir)
         assert_same_rows(made, stored.select(*made.columns))
-    on_lines = steps.interpolate_position(spark, awkward_dir).join(steps.make_trip_line(spark, awkward_dir), list(MATCH))
+    on_lines = steps.interpolate_position(spark, awkward_dir).join(
+        steps.make_trip_line(spark, awkward_dir), list(MATCH)
+    )
     along = [f"line[0].{axis} + fraction * (line[1].{axis} - line[0].{axis}) AS {axis}" for axis in "xy"]
     assert_same_rows(on_lines.select("point.x", "point.y"), on_lines.selectExpr(*along))
 

@@ -22,7 +22,8 @@ def test_fare_quantiles(spark, request, folder):
     exact = select(
         data_dir,
         """SELECT pulocationid, list(fare_amount) AS fares FROM trip_history
-           WHERE pulocationid IS NOT NULL AND isfinite(fare_amount) AND fare_amount > 0 GROUP BY 1 ORDER BY 1""",
+           WHERE pulocationid IS NOT NULL AND isfinite(fare_amount) AND fare_amount > 0
+           GROUP BY 1 ORDER BY 1""",
     )
     estimates = rows_of(trip_reports.approx_fare_quantiles(spark, data_dir), "pulocationid")
     for row, zone in zip(estimates, exact.to_pylist(), strict=True):
@@ -42,8 +43,12 @@ def test_cells_covered(spark, request, folder):
                   count(*) AS pings, count(DISTINCT (floor(lon * 8192), floor(lat * 8192))) AS cells
            FROM valid_pings GROUP BY ROLLUP (day_of_week, hour) ORDER BY ALL""",
     )
-    estimates = rows_of(position_reports.approx_cells_covered(spark, data_dir), "level", "day_of_week", "hour")
-    assert estimates == [row | {"cells": pytest.approx(row["cells"], rel=0.02, abs=1)} for row in exact.to_pylist()]
+    estimates = rows_of(
+        position_reports.approx_cells_covered(spark, data_dir), "level", "day_of_week", "hour"
+    )
+    assert estimates == [
+        row | {"cells": pytest.approx(row["cells"], rel=0.02, abs=1)} for row in exact.to_pylist()
+    ]
 
 
 def test_stored_summaries_merge_without_counting_a_cell_twice(spark, tmp_path):
@@ -77,10 +82,17 @@ def test_copies_of_a_row_are_as_likely_to_be_drawn_as_other_rows(spark):
         return {**clock, "vendor_id": vendor, "microsecond": microsecond}
 
     # Vendor 1 is one row 500 times, vendor 2 is 50 rows 10 times each, vendor 3 is 500 rows.
-    rows = [ping(hour, vendor, n % kinds) for hour in range(60) for n in range(500) for vendor, kinds in enumerate((1, 50, 500), 1)]
+    rows = [
+        ping(hour, vendor, n % kinds)
+        for hour in range(60)
+        for n in range(500)
+        for vendor, kinds in enumerate((1, 50, 500), 1)
+    ]
     pings = frame(spark, rows, schemas.PING)
     sample = rows_of(ping_upkeep.sample_by_hour(pings))
     assert list(Counter(row["vendor_id"] for row in sample).values()) == pytest.approx([2_000] * 3, abs=130)
     per_hour = Counter(row["hour"] for row in sample if row["vendor_id"] == 1)
     assert 3 < np.std(list(per_hour.values())) < 7
-    assert not ping_upkeep.sample_by_hour(pings, seed=1).exceptAll(ping_upkeep.sample_by_hour(pings)).isEmpty()
+    assert (
+        not ping_upkeep.sample_by_hour(pings, seed=1).exceptAll(ping_upkeep.sample_by_hour(pings)).isEmpty()
+    )

@@ -168,5 +168,8 @@ def test_archived_trips_start_and_end_inside_their_features(spark, sample_dir):
         for end in ("pu", "do"):
             here = points[points[f"{end}_feature_id"] == feature["feature_id"]]
             lon, lat = here[f"{end}_lon"].to_numpy(), here[f"{end}_lat"].to_numpy()
-            assert shape_contains(feature["geometry"], lon, lat).all() if feature["has_shape"] else np.isnan(lon).all()
+            if feature["has_shape"]:
+                assert shape_contains(feature["geometry"], lon, lat).all()
+            else:
+                assert np.isnan(lon).all()
     assert (points.pu_lon != points.do_lon).all()

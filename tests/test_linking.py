@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from support import assert_same_rows, frame, rows_of
 
 from cabtrace import schemas
-from cabtrace.plans.linking import link_positions
+from cabtrace.plans.linking import link_positions, summarise_rides
 from cabtrace.queries import position_reports
 from cabtrace.queries.folder import DataFolder
 
@@ -58,3 +59,14 @@ def test_every_row_comes_back_and_a_ride_is_in_one_place_at_a_time(spark, sample
     rides = result.toPandas().dropna(subset="ride_id").assign(second=lambda rows: rows.timestamp // 1_000)
     assert len(rides) > 0.97 * result.count() and len(rides) > 50 * rides.ride_id.nunique()
     assert rides.groupby(["ride_id", "second"]).lat.nunique().max() == 1
+
+
+def test_a_ride_is_summed_up_once(spark):
+    rows = [row | {"tip_amount": 2.0} for row in ride(random.Random(6), 1, 0, 300)]
+    served = rows[:100] + rows[160:] + rows[:5] + [rows[0] | {"lat": None}]
+    (summary,) = rows_of(summarise_rides(link_positions(frame(spark, served, schemas.POSITION))))
+    first, last = rows[0], rows[-1]
+    north, east = last["lat"] - first["lat"], (last["lon"] - first["lon"]) * math.cos(math.radians(40.65))
+    assert (summary["start_ms"], summary["end_ms"]) == (first["timestamp"], last["timestamp"])
+    assert (summary["positions"], summary["lost_seconds"], summary["total_profit"]) == (245, 60, 11.8)
+    assert summary["straight_metres"] == pytest.approx(math.hypot(north, east) * 111_195, rel=0.001)

@@ -3,7 +3,7 @@
 import json
 import math
 import sys
-from datetime import UTC, date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import awkward
@@ -34,7 +34,11 @@ def ping(**changes) -> dict:
 
 
 def published(folder: Path) -> list[dict]:
-    return [json.loads(line) for name in sorted(files_in(folder)) for line in (folder / name).read_text().splitlines()]
+    return [
+        json.loads(line)
+        for name in sorted(files_in(folder))
+        for line in (folder / name).read_text().splitlines()
+    ]
 
 
 def verdict(text: str | None) -> dict:
@@ -56,7 +60,9 @@ def verdict(text: str | None) -> dict:
     if not (is_number(known["timestamp"]) and 0 <= known["timestamp"] < events.EVENT_TIME_LIMIT_MS):
         return {"reason": "bad_time"}
     for name, value in known.items():
-        fits = type(value) is int and -(2**31) <= value < 2**31 if name in INTEGER_FIELDS else is_number(value)
+        fits = (
+            type(value) is int and -(2**31) <= value < 2**31 if name in INTEGER_FIELDS else is_number(value)
+        )
         if value is not None and not fits:
             return {"reason": "bad_field"}
     doubles = {name: float(value) for name, value in known.items() if name not in INTEGER_FIELDS and value}
@@ -96,7 +102,9 @@ def test_known_hard_messages(spark):
     assert_decodes_like_python(spark, awkward.BROKEN_MESSAGES + awkward.UNUSUAL_MESSAGES + tricky)
 
 
-_EDITS = st.tuples(st.integers(0, len(USUAL)), st.integers(0, 4), st.text('{}[]",:.-+e019 nulx\\', max_size=3))
+_EDITS = st.tuples(
+    st.integers(0, len(USUAL)), st.integers(0, 4), st.text('{}[]",:.-+e019 nulx\\', max_size=3)
+)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -108,7 +116,9 @@ def test_damaged_messages(spark, edits):
 def test_every_ping_survives_encoding(spark, awkward_dir):
     messages = steps.encode_events(spark, awkward_dir)
     assert all(list(json.loads(row.value)) == schemas.MESSAGE.names for row in messages.collect())
-    assert_same_rows(events.read_back(messages).drop("value"), select(awkward_dir, "SELECT * FROM moved_pings"))
+    assert_same_rows(
+        events.read_back(messages).drop("value"), select(awkward_dir, "SELECT * FROM moved_pings")
+    )
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
@@ -144,7 +154,7 @@ def test_publishing_appends_and_an_empty_minute_succeeds(spark, tmp_path):
 
 def test_one_instant_decides_minute_and_date():
     assert MinuteOfWeek.at(datetime(2025, 6, 2, 0, 0)) == MinuteOfWeek(2, 0, 0)
-    assert MinuteOfWeek.at(datetime(2025, 6, 1, 0, 30, tzinfo=timezone(timedelta(hours=1)))) == MinuteOfWeek(7, 23, 30)
+    assert MinuteOfWeek.at(datetime.fromisoformat("2025-06-01T00:30+01:00")) == MinuteOfWeek(7, 23, 30)
     with pytest.raises(ValueError):
         MinuteOfWeek(0, 0, 0)
 
@@ -174,7 +184,9 @@ def test_scheduled_minutes_go_out_once_despite_stops_and_retries(spark, tmp_path
 
 def test_a_rerun_replaces_only_its_own_week(spark, tmp_path):
     folder, first, second = str(tmp_path), date(2025, 6, 1), date(2025, 6, 8)
-    pings = frame(spark, [ping(), ping(day_of_week=7, hour=23, minute=59, second=59, microsecond=10**6)], schemas.PING)
+    pings = frame(
+        spark, [ping(), ping(day_of_week=7, hour=23, minute=59, second=59, microsecond=10**6)], schemas.PING
+    )
     for week in (first, second):
         export.export_week(pings, week, folder)
     report = rows_of(export.export_week(pings.where("hour = 23"), first, folder))

@@ -13,13 +13,14 @@ from cabtrace import schemas
 from cabtrace.models import demand, stands
 from cabtrace.models.anomalies import AnomalyModel
 from cabtrace.models.destinations import DestinationModel
-from cabtrace.models.routes import QuoteModel
+from cabtrace.models.routes import QuoteModel, RouteModel, repair_times
 from cabtrace.models.tips import TipModel
 from cabtrace.operators.trips import with_measures
 from cabtrace.queries import predictions
 from cabtrace.queries.folder import DataFolder
 
 TRAINING = "FROM known_history WHERE tpep_pickup_datetime < '2025-04-01'"
+TEST = "FROM known_history WHERE tpep_pickup_datetime >= '2025-04-01'"
 
 
 def scalar(data_dir: str, text: str):
@@ -47,21 +48,26 @@ def strangers(spark):
     """Trips with inputs that no model has seen."""
     unknown = {"pulocationid": 77, "dolocationid": -1, "vendorid": 99, "passenger_count": 2**40}
     missing = dict.fromkeys(["pulocationid", "dolocationid", "vendorid", "fare_amount"])
-    return with_measures(frame(spark, [trip(1), trip(2, **unknown), trip(3, pickup=None, **missing)], schemas.TRIP))
+    return with_measures(
+        frame(spark, [trip(1), trip(2, **unknown), trip(3, pickup=None, **missing)], schemas.TRIP)
+    )
 
 
 def test_durations_halve_the_error_of_the_median(spark, sample_dir):
     test = predictions.predict_trip_duration(spark, sample_dir).toPandas()
     median = scalar(sample_dir, f"SELECT median(d) {TRAINING} AND d BETWEEN 1 AND 21600")
-    later = "SELECT count(*) FROM known_history WHERE tpep_pickup_datetime >= '2025-04-01' AND d BETWEEN 1 AND 21600"
+    later = f"SELECT count(*) {TEST} AND d BETWEEN 1 AND 21600"
     assert test.trip_id.is_unique and len(test) == scalar(sample_dir, later)
-    assert (test.predicted_seconds - test.actual_seconds).abs().mean() < 0.45 * (median - test.actual_seconds).abs().mean()
+    error = (test.predicted_seconds - test.actual_seconds).abs().mean()
+    assert error < 0.45 * (median - test.actual_seconds).abs().mean()
 
 
 def test_fare_quotes_are_close_and_their_range_holds_four_times_in_five(spark, sample_dir):
     test = predictions.predict_fare(spark, sample_dir).toPandas()
     median = scalar(sample_dir, f"SELECT median(fare_amount) {TRAINING} AND fare_amount > 0")
-    assert (test.predicted_fare - test.actual_fare).abs().mean() < 0.3 * (median - test.actual_fare).abs().mean()
+    assert (
+        (test.predicted_fare - test.actual_fare).abs().mean() < 0.3 * (median - test.actual_fare).abs().mean()
+    )
     assert 0.76 < test.actual_fare.between(test.low_fare, test.high_fare).mean() < 0.84
     assert ((0 < test.low_fare) & test.predicted_fare.between(test.low_fare, test.high_fare)).all()
 
@@ -76,14 +82,18 @@ def test_tip_probabilities_rank_well_and_are_calibrated(spark, sample_dir):
 
 def test_destinations_beat_the_citys_favourites(spark, sample_dir):
     test = rows_of(predictions.predict_dropoff_zone(spark, sample_dir))
-    favourites = select(sample_dir, f"SELECT dolocationid {TRAINING} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 5")
+    favourites = select(
+        sample_dir, f"SELECT dolocationid {TRAINING} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 5"
+    )
     baseline = sum(row["actual_locationid"] in favourites[0].to_pylist() for row in test)
     assert all(len(set(row["candidates"])) == 5 for row in test)
     assert sum(row["actual_locationid"] in row["candidates"] for row in test) > 1.9 * baseline
 
 
 def test_demand_forecast_beats_repeating_last_week(spark, sample_dir):
-    week = predictions.forecast_zone_demand(spark, sample_dir).toPandas().set_index(["locationid", "hour_start"])
+    week = (
+        predictions.forecast_zone_demand(spark, sample_dir).toPandas().set_index(["locationid", "hour_start"])
+    )
     counts = """SELECT pulocationid AS locationid, date_trunc('hour', tpep_pickup_datetime) + INTERVAL {} DAY
                 AS hour_start, count(*) AS pickups FROM known_pickups GROUP BY 1, 2"""
     known = "(SELECT * FROM trip_history WHERE pulocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL)"
@@ -103,7 +113,10 @@ def test_demand_forecast_ignores_later_trips_and_missing_weeks(town):
     week = date(2025, 1, 13)
     forecast = demand.forecast_demand(trips, zones, date(2024, 10, 1), week)
     earlier = trips.where("tpep_pickup_datetime < TIMESTAMP_NTZ '2025-01-13'")
-    assert_same_rows(demand.forecast_demand(earlier, zones, date(2024, 10, 1), week).drop("actual"), forecast.drop("actual"))
+    assert_same_rows(
+        demand.forecast_demand(earlier, zones, date(2024, 10, 1), week).drop("actual"),
+        forecast.drop("actual"),
+    )
     assert forecast.select(F.sum("forecast")).first()[0] == pytest.approx(earlier.count())
 
 
@@ -111,9 +124,13 @@ def test_a_saved_quote_model_learns_a_flat_rate_and_quotes_for_strangers(spark,
     trips, zones = town
     trained = QuoteModel.train(trips, zones, "fare_amount", str(tmp_path))
     loaded = QuoteModel.load(spark, str(tmp_path))
-    asked = strangers.union(trips.where("pulocationid = 0 AND dolocationid = 5").withColumn("trip_id", F.lit(0)))
+    asked = strangers.union(
+        trips.where("pulocationid = 0 AND dolocationid = 5").withColumn("trip_id", F.lit(0))
+    )
     columns = ["trip_id", "low_fare", "predicted_fare", "high_fare"]
-    blind = asked.drop("fare_amount", "tip_amount", "trip_distance", "duration_seconds", "tpep_dropoff_datetime")
+    blind = asked.drop(
+        "fare_amount", "tip_amount", "trip_distance", "duration_seconds", "tpep_dropoff_datetime"
+    )
     quotes = loaded.quote(blind, "fare").select(*columns)
     assert_same_rows(quotes, trained.quote(asked, "fare").select(*columns))
     for trip_id, low, predicted, high in quotes.collect():
@@ -121,17 +138,33 @@ def test_a_saved_quote_model_learns_a_flat_rate_and_quotes_for_strangers(spark,
         assert trip_id or predicted == pytest.approx(52, rel=0.15)
 
 
+def test_only_unusable_drop_off_times_are_repaired(spark, town, tmp_path):
+    model = RouteModel.train(*town, "duration_seconds", str(tmp_path))
+    broken = [trip(n, seconds) for n, seconds in enumerate([None, -30, 0.5, 21_601])]
+    others = [trip(7, 21_600), trip(8, 1), trip(9, pickup=None)]
+    repaired = repair_times(frame(spark, broken + others, schemas.TRIP), model)
+    untouched = repaired.where("NOT is_repaired").drop("is_repaired")
+    assert_same_rows(untouched, frame(spark, others, schemas.TRIP))
+    seconds = [row.duration_seconds for row in with_measures(repaired.where("is_repaired")).collect()]
+    assert seconds == pytest.approx([384] * 4, rel=0.06)
+
+
 def test_a_saved_tip_model_scores_strangers_without_their_tip(spark, town, strangers, tmp_path):
     TipModel.train(*town, str(tmp_path))
-    scored = TipModel.load(spark, str(tmp_path)).predict(strangers.drop("tip_amount", "total_amount", "total_profit"))
+    scored = TipModel.load(spark, str(tmp_path)).predict(
+        strangers.drop("tip_amount", "total_amount", "total_profit")
+    )
     assert [0.3 < row.probability < 0.7 for row in scored.collect()] == [True] * 3
 
 
 @pytest.mark.parametrize("zone_count", [6, 3])
 def test_a_saved_destination_model_always_gives_a_full_list(spark, town, strangers, tmp_path, zone_count):
-    trips, zones = town[0].where("pulocationid = 1 AND dolocationid = 2"), town[1].where(f"locationid < {zone_count}")
+    trips = town[0].where("pulocationid = 1 AND dolocationid = 2")
+    zones = town[1].where(f"locationid < {zone_count}")
     DestinationModel.train(trips, zones, str(tmp_path))
-    lists = [row.candidates for row in DestinationModel.load(spark, str(tmp_path)).predict(strangers).collect()]
+    lists = [
+        row.candidates for row in DestinationModel.load(spark, str(tmp_path)).predict(strangers).collect()
+    ]
     assert lists == [[2, 0, 1, 3, 4][:zone_count]] * 3
 
 
@@ -156,7 +189,9 @@ def test_planted_faults_are_found_and_named(spark, town, strangers, tmp_path):
     model = AnomalyModel.load(spark, str(tmp_path))
     assert list(model.tariff.first()) == pytest.approx([3, 2, 0.5], abs=0.02)
     flagged = model.score(everything).where("is_anomaly").collect()
-    assert {row.reason: row.trip_id for row in flagged} == {name: row["trip_id"] for name, row in planted.items()}
+    assert {row.reason: row.trip_id for row in flagged} == {
+        name: row["trip_id"] for name, row in planted.items()
+    }
     assert len(flagged) == len(planted)
     assert model.score(strangers).where("score >= 0").count() == 3
 
@@ -176,7 +211,8 @@ def assert_stands_are_means(result, points: np.ndarray) -> float:
     scale = predictions.CITY.scale
     places = np.array([(row["lon"], row["lat"]) for row in rows])
     squares = (((points[:, None] - places[None]) * scale) ** 2).sum(axis=2)
-    assert places.tolist() == sorted(places.tolist()) and [row["stand"] for row in rows] == [*range(1, len(rows) + 1)]
+    assert places.tolist() == sorted(places.tolist())
+    assert [row["stand"] for row in rows] == [*range(1, len(rows) + 1)]
     for n, row in enumerate(rows):
         mine = squares.argmin(axis=1) == n
         assert (row["pings"], row["mean_square_km2"]) == (mine.sum(), pytest.approx(squares[mine, n].mean()))

@@ -125,7 +125,9 @@ def test_communities(spark, request, folder):
     boroughs = {row["locationid"]: row["borough"] for row in reversed(features)}
     result = trip_reports.zone_communities(spark, data_dir)
     assert_is_good_grouping(result, routes_of(data_dir), boroughs)
-    assert rows_of(result, "locationid") == rows_of(trip_reports.zone_communities(spark, data_dir), "locationid")
+    assert rows_of(result, "locationid") == rows_of(
+        trip_reports.zone_communities(spark, data_dir), "locationid"
+    )
 
 
 @pytest.mark.parametrize("in_memory", [100, 0])
@@ -187,5 +189,7 @@ def test_minimum_fleet(spark, request, folder):
 def test_a_vehicle_waits_from_no_time_to_exactly_half_an_hour(spark):
     starts = [0, 60, 1_920, 3_781]
     trips = [trip(n, 60, FRIDAY_EVENING + timedelta(seconds=n), dolocationid=1) for n in starts]
-    fleet = capacity.minimum_fleet_size(frame(spark, trips, schemas.TRIP), frame(spark, [zone(1, 1, None)], schemas.ZONE))
+    fleet = capacity.minimum_fleet_size(
+        frame(spark, trips, schemas.TRIP), frame(spark, [zone(1, 1, None)], schemas.ZONE)
+    )
     assert fleet.first().vehicles == 2

@@ -28,7 +28,10 @@ def ranges(spark):
 def points(spark):
     """Half of the rows have a null key."""
     rng = random.Random(0)
-    rows = [{"id": n * n - 999, "key": rng.choice([None, None, 1, 2]), "at": rng.randrange(-400, 400)} for n in range(900)]
+    rows = [
+        {"id": n * n - 999, "key": rng.choice([None, None, 1, 2]), "at": rng.randrange(-400, 400)}
+        for n in range(900)
+    ]
     return frame(spark, rows, "id bigint, key int, at bigint")
 
 
@@ -52,7 +55,9 @@ def test_a_halo_shows_each_row_all_of_its_surroundings(points):
         return F.count("*").over(Window.partitionBy(*partition).orderBy("at").rangeBetween(-7, 3))
 
     in_blocks = with_halo(points, "at", 5, back=7, ahead=3).withColumn("n", nearby("key", "block"))
-    assert_same_rows(in_blocks.where("is_own").select("id", "n"), points.select("id", nearby("key").alias("n")))
+    assert_same_rows(
+        in_blocks.where("is_own").select("id", "n"), points.select("id", nearby("key").alias("n"))
+    )
 
 
 def test_row_numbers_continue_across_blocks(spark, points):
@@ -87,8 +92,10 @@ def test_levels_count_the_open_intervals(points):
 @pytest.mark.parametrize("length, is_broadcast", [(10, True), (1_000, False)])
 def test_broadcast_depends_on_measured_size(spark, length, is_broadcast):
     lookup = spark.range(10).withColumn("name", F.repeat(F.lit("x"), length))
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert ("Broadcast" in physical_plan(spark.range(100).join(broadcast_if_small(lookup), "id"))) == is_broadcast
+    settings = {BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        plan = physical_plan(spark.range(100).join(broadcast_if_small(lookup), "id"))
+    assert ("Broadcast" in plan) == is_broadcast
     assert spark.conf.get(BROADCAST_LIMIT_SETTING, None) is None
 
 

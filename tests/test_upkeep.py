@@ -36,14 +36,18 @@ def test_unreadable_zone_files_are_reported(spark, data, tmp_path):
     loaded = zone_upkeep.load_zone_files(data.zone_files, str(tmp_path))
     assert loaded.schema["multipolygon"].dataType.simpleString() == "array<array<array<array<double>>>>"
     reasons = {row.file_id: row.reason for row in spark.read.parquet(str(tmp_path / "unreadable")).collect()}
-    assert reasons == {4: "not_json", 5: "not_json", 6: "not_json", 7: "not_a_feature_collection", 9: "empty", 10: "empty"}
+    assert reasons == {
+        4: "not_json", 5: "not_json", 6: "not_json", 7: "not_a_feature_collection", 9: "empty", 10: "empty"
+    }
 
 
 def test_zone_files_can_come_from_a_folder(spark, data, tmp_path):
     (tmp_path / "in").mkdir()
     for row in data.zone_files.where("content != ''").collect():
         (tmp_path / "in" / row.file_name).write_text(row.content)
-    from_folder = zone_upkeep.load_zone_files(read_zone_documents(spark, str(tmp_path / "in")), str(tmp_path / "a"))
+    from_folder = zone_upkeep.load_zone_files(
+        read_zone_documents(spark, str(tmp_path / "in")), str(tmp_path / "a")
+    )
     from_table = zone_upkeep.load_zone_files(data.zone_files, str(tmp_path / "b"))
     assert_same_rows(from_folder.drop("file_id"), from_table.drop("file_id"))
 
@@ -60,14 +64,18 @@ def test_the_merged_map_is_a_map_and_merging_again_changes_nothing(spark, data,
 
 def test_every_trip_is_whole_in_the_clean_table_or_in_quarantine(spark, data, tmp_path):
     verdicts = trip_quality.validate_trips(data.trips, data.zones, date(2025, 5, 17), str(tmp_path))
-    clean, quarantine = (read_trips(spark, str(tmp_path / f"table={name}")) for name in ("clean", "quarantine"))
+    clean, quarantine = (
+        read_trips(spark, str(tmp_path / f"table={name}")) for name in ("clean", "quarantine")
+    )
     assert_same_rows(clean.union(quarantine), data.trips)
     assert_same_rows(clean.select("trip_id"), verdicts.where("status = 'ok'").select("trip_id"))
     assert spark.read.parquet(str(tmp_path / "table=quarantine")).select("status").distinct().count() == 8
 
 
 def test_cancelled_pairs_are_the_only_trips_removed(spark, data, tmp_path):
-    pairs = trip_quality.remove_refunded(data.history, str(tmp_path)).dropna(subset="charge_trip_id").collect()
+    pairs = (
+        trip_quality.remove_refunded(data.history, str(tmp_path)).dropna(subset="charge_trip_id").collect()
+    )
     cancelled = [trip_id for pair in pairs for trip_id in (pair.refund_trip_id, pair.charge_trip_id)]
     assert len(set(cancelled)) == len(cancelled) > 0
     assert_same_rows(read_trips(spark, str(tmp_path)), data.history.where(~F.col("trip_id").isin(cancelled)))
@@ -105,8 +113,8 @@ def test_failing_pings_are_set_aside_with_their_checks(spark, data, tmp_path):
     ping_upkeep.validate_ping_store(data.pings, str(tmp_path))
     failing = spark.read.parquet(str(tmp_path))
     unplaced = failing.where(F.array_contains("failed_checks", "null_position"))
-    copies = unplaced.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*schemas.PING.names)
-    assert_same_rows(copies, data.pings.where("lat IS NULL OR lon IS NULL"))
+    copies = unplaced.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    assert_same_rows(copies.select(*schemas.PING.names), data.pings.where("lat IS NULL OR lon IS NULL"))
 
 
 def test_tiles_are_stored_by_zoom(data, tmp_path):
