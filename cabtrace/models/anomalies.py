@@ -9,6 +9,7 @@ Three questions are asked of each record, each against what is normal for compar
 Normal is a median and a spread, which the faults in the training data hardly move.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from cabtrace.operators.trips import ROUTE, has_plausible_duration, has_plausibl
 from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import overwrite, small_table
 
+log = logging.getLogger(__name__)
+
 # A score above this is far outside what normal trips reach.
 ALERT_SCORE = 6.0
 
@@ -210,8 +213,10 @@ def _fit_tariff(trips: DataFrame) -> DataFrame:
         trips.select(*((term / fare).alias(name) for term, name in zip(_meter_terms(), names))), "tariff"
     )
     fences = shares.select(*(F.percentile_approx(name, [0.1, 0.9], 100) for name in names[1:])).first()
+    schema = ", ".join(f"{name} double" for name in names)
     if fences[0] is None:
-        raise ValueError("there are no trips to learn from")
+        log.warning("There are no sound trips to learn from, so every record will score zero")
+        return small_table(trips.sparkSession, schema, [0.0], [0.0], [0.0])
     terms = [*map(F.col, names), F.lit(1.0)]
 
     def fit(trusted: Column, fallback: list[float]) -> list[float]:
@@ -226,5 +231,4 @@ def _fit_tariff(trips: DataFrame) -> DataFrame:
     for tolerance in _TARIFF_TOLERANCES:
         explained = sum(term * rate for term, rate in zip(terms, rates))
         rates = fit(F.abs(explained - 1) < tolerance, rates)
-    schema = ", ".join(f"{name} double" for name in names)
     return small_table(trips.sparkSession, schema, *([rate] for rate in rates))

@@ -1,5 +1,7 @@
 """Predicting a trip's duration or fare from what is known at pickup."""
 
+import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,7 +21,9 @@ from cabtrace.operators.trips import (
     with_measures,
 )
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import overwrite
+from cabtrace.sources.tables import overwrite, small_table
+
+log = logging.getLogger(__name__)
 
 _CELL = [*ROUTE, "slot"]
 _NUMBERS = ["log_km", "log_km_squared", "same_zone"]
@@ -35,6 +39,17 @@ _MAX_ERROR = 0.7
 _MIN_BAND_TRIPS = 200
 
 
+@dataclass(frozen=True)
+class Target:
+    """A column to predict, and a rough guess that counts as one trip and stands in if there are none."""
+
+    column: str
+    guess: float
+
+
+DURATION, FARE = Target("duration_seconds", 600.0), Target("fare_amount", 15.0)
+
+
 @dataclass(frozen=True)
 class RouteModel:
     """A ridge regression of a positive quantity's logarithm, plus a correction for each route.
@@ -52,17 +67,15 @@ class RouteModel:
     routes: DataFrame
 
     @classmethod
-    def train(cls, trips: DataFrame, zones: DataFrame, target: str, path: str) -> "RouteModel":
-        """Learn ``target`` from trips where it is above zero, and save the model."""
-        cells = materialize(
-            trips.groupBy(*ROUTE, time_slot().alias("slot")).agg(
-                F.count("*").alias("trips"), F.avg(F.log(target)).alias("label")
-            ),
-            "training-cells",
+    def train(cls, trips: DataFrame, zones: DataFrame, target: Target, path: str) -> "RouteModel":
+        """Learn from trips whose target is above zero, and save the model."""
+        seen = trips.groupBy(*ROUTE, time_slot().alias("slot")).agg(
+            F.count("*").alias("trips"), F.avg(F.log(target.column)).alias("label")
         )
+        guess = small_table(trips.sparkSession, "trips bigint, label double", [1], [math.log(target.guess)])
+        cells = materialize(seen.unionByName(guess, allowMissingColumns=True), "training-cells")
         total = cells.select(F.sum("trips")).first()[0]
-        if not total:
-            raise ValueError("there are no trips to learn from")
+        log.info("Learning %s from %d trips", target.column, total - 1)
         places = overwrite(zone_places(zones, cells), f"{path}/places")
         examples = _with_features(cells, places)
         learner = LinearRegression(weightCol="trips", regParam=_RIDGE_TRIPS / total, standardization=False)
@@ -72,7 +85,7 @@ class RouteModel:
             F.sum(_clipped_error(F.col("label")) * F.col("trips")).alias("route_error"),
             F.sum("trips").alias("route_trips"),
         )
-        return cls(places, regression, overwrite(routes, f"{path}/routes"))
+        return cls(places, regression, overwrite(routes.dropna(), f"{path}/routes"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RouteModel":
@@ -108,10 +121,10 @@ class QuoteModel:
 
     @classmethod
     def train(
-        cls, trips: DataFrame, zones: DataFrame, target: str, path: str, coverage: float = 0.8
+        cls, trips: DataFrame, zones: DataFrame, target: Target, path: str, coverage: float = 0.8
     ) -> "QuoteModel":
         model = RouteModel.train(trips, zones, target, path)
-        actual = F.log(target)
+        actual = F.log(target.column)
         others = (F.col("route_error") - _clipped_error(actual)) / (F.col("route_trips") - 1 + _ROUTE_TRIPS)
         tails = [(1 - coverage) / 2, (1 + coverage) / 2]
         errors = model.explain(trips).select(
@@ -135,7 +148,7 @@ class QuoteModel:
 
     def quote(self, trips: DataFrame, name: str) -> DataFrame:
         """Add ``predicted_{name}``, ``low_{name}`` and ``high_{name}``."""
-        overall = self.ranges.where(F.isnull("band")).first()
+        overall = self.ranges.where(F.isnull("band")).first() or {"low": -_MAX_ERROR, "high": _MAX_ERROR}
         banded = self.model.explain(trips).withColumn("band", _band())
         ranged = banded.join(broadcast_if_small(self.ranges), "band", "left")
         predicted = _corrected_prediction()

@@ -1,7 +1,6 @@
 """Stage two: pings to JSON messages, moved onto a chosen date."""
 
 import logging
-import uuid
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -20,7 +19,7 @@ from cabtrace.operators.pings import in_time_order, slice_hours, slice_minute
 from cabtrace.sources.files import Location
 from cabtrace.sources.messages import MessageFolder, Transport
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import empty_table, overwrite, overwriting
+from cabtrace.sources.tables import empty_table, overwrite, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +70,7 @@ def export_week(pings: DataFrame, sunday: date, folder: str) -> DataFrame:
         "date", "hour", events.encode(F.col("event_us")).alias("value")
     )
     week = MessageFolder(f"{folder}/week={sunday}")
-    overwriting(messages, "date", "hour").text(week.path)
+    replace_table(messages, week.path, "date", "hour", format="text")
 
     decoded = events.valid_events(week.read(pings.sparkSession))
     hourly = decoded.groupBy(
@@ -124,7 +123,7 @@ class MinuteExports:
     def publish(self, minutes: DataFrame, pings: DataFrame) -> None:
         """Publish those of the ``minute_start`` values that are not complete, in one pass."""
         wanted = minutes.select("minute_start").distinct()
-        draft = self._root / f"_draft_{uuid.uuid4().hex}"
+        draft = self._root.draft()
         missing = wanted.join(self.completed_minutes(around=wanted), "minute_start", "left_anti")
         pending = overwrite(missing, (draft / "minutes").path)
         first, last = _span(pending)

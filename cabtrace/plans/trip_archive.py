@@ -1,4 +1,4 @@
-"""The trip archive: Parquet with one folder per pickup month."""
+"""The trip archive: under ``trips``, Parquet with one folder per pickup month."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +10,23 @@ from cabtrace.operators.joins import broadcast_if_small, join_null_safe
 from cabtrace.operators.trips import PICKUP
 from cabtrace.sources.files import Location
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import by_folder, overwriting, read_table
+from cabtrace.sources.tables import by_folder, read_table
 
 _ARCHIVED_TRIP = StructType([*schemas.TRIP, StructField("month", StringType())])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, _ARCHIVED_TRIP)
+    return read_table(spark, f"{path}/trips", _ARCHIVED_TRIP)
 
 
 def create_archive(history: DataFrame, path: str) -> None:
-    """Store trips as an archive, unless an earlier run has already finished doing so."""
-    if not Location(history.sparkSession, path).is_complete():
+    """Store trips as an archive, unless there is one already. It appears whole or not at all."""
+    folder = Location(history.sparkSession, path)
+    if not (folder / "trips").exists():
+        draft = folder.draft()
         # Trips arrive roughly in order, so a task meets few months and no shuffle is called for.
-        overwriting(history.withColumn("month", _month()), "month").parquet(path)
+        history.withColumn("month", _month()).write.partitionBy("month").parquet(draft.path)
+        draft.publish_as(folder / "trips")
 
 
 def merge_into_archive(trips: DataFrame, path: str) -> DataFrame:
@@ -53,7 +56,7 @@ def merge_into_archive(trips: DataFrame, path: str) -> DataFrame:
         .where("NOT archived")
     )
     inserts = materialize(missing.select(*_ARCHIVED_TRIP.names), "inserts")
-    by_folder(inserts, "month").write.partitionBy("month").mode("append").parquet(path)
+    by_folder(inserts, "month").write.partitionBy("month").mode("append").parquet(f"{path}/trips")
     return _report(read_archive(spark, path), incoming, inserts)
 
 

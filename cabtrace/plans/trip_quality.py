@@ -21,7 +21,7 @@ from cabtrace.operators.trips import (
 )
 from cabtrace.operators.zone_map import join_both_ends
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import overwrite, overwriting
+from cabtrace.sources.tables import overwrite, replace_table
 
 
 def check_trips(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
@@ -106,7 +106,7 @@ def remove_refunded(trips: DataFrame, path: str) -> DataFrame:
         F.explode(F.array("refund_trip_id", "charge_trip_id")).alias("trip_id")
     )
     remaining = trips.join(broadcast_if_small(cancelled), "trip_id", "left_anti")
-    overwriting(remaining).parquet(path)
+    replace_table(remaining, path)
     return refunds
 
 

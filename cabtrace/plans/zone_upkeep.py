@@ -64,7 +64,9 @@ def merge_zone_updates(zones: DataFrame, files: DataFrame, folder: str) -> DataF
     nth = F.row_number().over(same_id.orderBy("feature_no"))
     feature_id = F.shiftleft(F.col("locationid").cast("long"), 32) + nth
     columns = ["locationid", "feature_no", "source_file_id", "borough", "zone", "action", "geometry"]
-    return overwrite(merged.select(feature_id.alias("feature_id"), *columns), f"{folder}/zones")
+    # Computed first, so that the result of the last merge can be the input of this one.
+    result = materialize(merged.select(feature_id.alias("feature_id"), *columns), "merged-zones")
+    return overwrite(result, f"{folder}/zones")
 
 
 def audit_zones(zones: DataFrame, trips: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from cabtrace.models import demand, stands, tips
 from cabtrace.models.anomalies import AnomalyModel
 from cabtrace.models.destinations import DestinationModel
 from cabtrace.models.features import split_by_date
-from cabtrace.models.routes import QuoteModel, RouteModel, repair_times
+from cabtrace.models.routes import DURATION, FARE, QuoteModel, RouteModel, repair_times
 from cabtrace.operators.trips import has_plausible_duration, has_plausible_fare, with_measures
 from cabtrace.operators.zone_map import between_known_zones
 from cabtrace.queries.folder import TEST_FROM, DataFolder
@@ -24,7 +24,7 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test trip's duration, estimated at pickup."""
     data = DataFolder(spark, data_dir)
     training, test = _split(data, has_plausible_duration())
-    model = RouteModel.train(training, data.zones, "duration_seconds", data.output("model"))
+    model = RouteModel.train(training, data.zones, DURATION, data.output("model"))
     return model.predict(test, "predicted_seconds").select(
         "trip_id", F.col("duration_seconds").alias("actual_seconds"), "predicted_seconds"
     )
@@ -34,7 +34,7 @@ def repair_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly file with unusable drop-off times replaced by estimates from the whole archive."""
     data = DataFolder(spark, data_dir)
     sound = between_known_zones(with_measures(data.history).where(has_plausible_duration()), data.zones)
-    model = RouteModel.train(sound, data.zones, "duration_seconds", data.output("model"))
+    model = RouteModel.train(sound, data.zones, DURATION, data.output("model"))
     return repair_times(data.trips, model)
 
 
@@ -42,7 +42,7 @@ def predict_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test trip's fare, quoted before the ride with a range that holds four times in five."""
     data = DataFolder(spark, data_dir)
     training, test = _split(data, has_plausible_fare())
-    model = QuoteModel.train(training, data.zones, "fare_amount", data.output("model"))
+    model = QuoteModel.train(training, data.zones, FARE, data.output("model"))
     actual = F.col("fare_amount").alias("actual_fare")
     return model.quote(test, "fare").select("trip_id", actual, "predicted_fare", "low_fare", "high_fare")
 

@@ -1,8 +1,9 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import re
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -27,6 +28,15 @@ class Location:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
+    def holds_input_of(self, rows: DataFrame) -> bool:
+        """Whether computing the rows reads this file, or a file under this folder."""
+        if not self.exists():
+            return False
+        # One string crosses over from the JVM much faster than a long list does.
+        files = self._spark._jvm.org.apache.hadoop.util.StringUtils.arrayToString(rows._jdf.inputFiles())
+        own = self._system.makeQualified(self._path).toUri().getRawPath()
+        return re.search(re.escape(own) + "(/|,|$)", files) is not None
+
     def names(self) -> list[str]:
         """The names in a folder, without those that Spark treats as hidden."""
         if not self.exists():
@@ -48,6 +58,10 @@ class Location:
         finally:
             stream.close()
 
+    def draft(self) -> "Location":
+        """A new name in this folder that readers ignore, to write under before `publish_as`."""
+        return self / f"_draft_{uuid.uuid4().hex}"
+
     def publish_as(self, target: "Location") -> None:
         """Rename to a name that must be free, which shows the content to readers in one step."""
         if target.exists() or not self._system.rename(self._path, target._path):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cabtrace import schemas
 from cabtrace.operators.ordered import in_ranges
 from cabtrace.session import session_settings
-from cabtrace.sources.tables import overwriting
+from cabtrace.sources.tables import replace_table
 
 LAYOUT = ("day_of_week", "hour")
 
@@ -27,7 +27,7 @@ def write_pings(pings: DataFrame, path: str) -> None:
     """Write pings in any order as a store, replacing whatever was at the path."""
     clustered = in_ranges(pings.select(*schemas.PING.names), *LAYOUT, "minute", "second")
     with session_settings(pings.sparkSession, _TIMESTAMPS_WITH_STATISTICS):
-        overwriting(clustered, *LAYOUT).options(**_PARQUET_OPTIONS).parquet(path)
+        replace_table(clustered, path, *LAYOUT, **_PARQUET_OPTIONS)
 
 
 def write_clustered_pings(
@@ -37,8 +37,6 @@ def write_clustered_pings(
 
     This replaces the whole store, or with ``keep_other_folders`` only the folders written to.
     """
-    writer = overwriting(pings, *folders).options(**_PARQUET_OPTIONS)
-    if keep_other_folders:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    mode = "dynamic" if keep_other_folders else "static"
     with session_settings(pings.sparkSession, _TIMESTAMPS_WITH_STATISTICS | _WITHOUT_SORTING):
-        writer.parquet(path)
+        replace_table(pings, path, *folders, partitionOverwriteMode=mode, **_PARQUET_OPTIONS)

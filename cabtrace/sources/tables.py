@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabtrace import schemas
@@ -60,15 +60,20 @@ def read_pings(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.PING)
 
 
-def overwriting(rows: DataFrame, *folders: str) -> DataFrameWriter:
-    """A writer that replaces a whole table, whatever the session's overwrite mode."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*folders) if folders else writer
+def replace_table(rows: DataFrame, path: str, *folders: str, **options: str) -> None:
+    """Write rows as Parquet in place of a whole table, whatever the session's overwrite mode.
+
+    Spark empties the path before it reads anything, so rows that come from there are refused.
+    """
+    if Location(rows.sparkSession, path).holds_input_of(rows):
+        raise ValueError(f"{path} cannot be replaced by rows that are read from it")
+    options = {"format": "parquet", "partitionOverwriteMode": "static", **options}
+    rows.write.save(path, mode="overwrite", partitionBy=list(folders) or None, **options)
 
 
 def overwrite(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     """Replace a table and return its rows as stored."""
-    overwriting(rows, *folders).parquet(path)
+    replace_table(rows, path, *folders)
     return read_table(rows.sparkSession, path, rows.schema)
 
 

@@ -15,11 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabtrace import schemas
 from cabtrace.operators.events import valid_events
+from cabtrace.sources.files import Location
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
 from cabtrace.sources.tables import empty_table
 from cabtrace.sources.versioned import VersionedTable
 
+_SAME_JOB = "the table and the progress folder must come from the same job"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -46,13 +49,17 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether a batch is a replay of the one that the table already holds."""
     version = table.version
     if batch_id not in (version, version + 1):
-        raise RuntimeError(
-            f"batch {batch_id} does not follow version {version} of the table; "
-            "the table and the progress folder must come from the same job"
-        )
+        raise RuntimeError(f"batch {batch_id} does not follow version {version} of the table; {_SAME_JOB}")
     return batch_id == version
 
 
+def batch_folder(spark: SparkSession, table: str, batch_id: int) -> str:
+    """The folder of an append-only table that a batch owns, and that its replay may replace."""
+    if Location(spark, f"{table}/batch={batch_id + 1}").exists():
+        raise RuntimeError(f"{table} already holds batches after {batch_id}; {_SAME_JOB}")
+    return f"{table}/batch={batch_id}"
+
+
 class LiveTable(ABC):
     """A durable table that a stream of messages keeps up to date.
 

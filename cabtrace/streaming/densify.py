@@ -8,7 +8,7 @@ from cabtrace.functions.draws import DEFAULT_SEED
 from cabtrace.plans.densify import Densifier
 from cabtrace.sources.ping_store import write_clustered_pings
 from cabtrace.sources.tables import stream_table
-from cabtrace.streaming.batches import Progress
+from cabtrace.streaming.batches import Progress, batch_folder
 
 
 def densify_arriving_trips(
@@ -28,6 +28,6 @@ def densify_arriving_trips(
     densifier = Densifier(zones, seed)
 
     def append(trips: DataFrame, batch_id: int) -> None:
-        write_clustered_pings(densifier.pings(trips), f"{store_path}/batch={batch_id}")
+        write_clustered_pings(densifier.pings(trips), batch_folder(spark, store_path, batch_id))
 
     return progress.for_each_batch(stream_table(spark, trips_path, schemas.TRIP, files_per_batch), append)

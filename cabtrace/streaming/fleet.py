@@ -8,12 +8,17 @@ from pyspark.sql.types import StructType
 from cabtrace.functions.clock import HOUR_MS, MINUTE, MINUTE_MS, SECOND_MS, SECOND_US
 from cabtrace.functions.numbers import floor_div, floor_to
 from cabtrace.operators.events import valid_events
+from cabtrace.session import session_settings
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.tables import read_if_present
 from cabtrace.streaming.batches import LiveTable, Progress
 
 _CLOSED_MINUTE = "minute_start timestamp, vendor_id int, messages bigint, taxis double"
 
+# The state is a row per open minute and vendor at any volume, and each partition of it costs
+# files in every batch.
+_STATE_PARTITIONS = 8
+
 
 def count_closed_minutes(
     spark: SparkSession, source: Transport, table: str, progress: Progress, allowance_seconds: int = 300
@@ -33,7 +38,8 @@ def count_closed_minutes(
         .agg(F.count("*").alias("messages"), (F.count("*") / MINUTE).alias("taxis"))
         .select(F.col("window.start").alias("minute_start"), "vendor_id", "messages", "taxis")
     )
-    return progress.configure(counts.writeStream.format("parquet")).start(table)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return progress.configure(counts.writeStream.format("parquet")).start(table)
 
 
 def read_closed_minutes(spark: SparkSession, table: str) -> DataFrame:

@@ -13,8 +13,8 @@ from cabtrace.operators.ordered import in_ranges
 from cabtrace.sources import serving_table
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
-from cabtrace.sources.tables import overwriting, read_if_present
-from cabtrace.streaming.batches import Progress
+from cabtrace.sources.tables import read_if_present, replace_table
+from cabtrace.streaming.batches import Progress, batch_folder
 
 _DEAD_LETTER = StructType([*schemas.TOPIC_RECORD, StructField("reason", StringType())])
 _STORED_EVENT = StructType([*schemas.EVENT, StructField("hour_ms", LongType())])
@@ -43,9 +43,9 @@ def quarantine_messages(
         decoded = decode(records).withColumn("value", F.when(~is_valid, F.col("value")))
         with staged(decoded, "decoded") as batch:
             rejected = batch.where(~is_valid).select(*_DEAD_LETTER.names)
-            overwriting(rejected).parquet(f"{dead_letters}/batch={batch_id}")
+            replace_table(rejected, batch_folder(spark, dead_letters, batch_id))
             positions = serving_table.to_positions(batch.where(is_valid))
-            overwriting(positions, serving_table.DAY_FOLDER).parquet(f"{table}/batch={batch_id}")
+            replace_table(positions, batch_folder(spark, table, batch_id), serving_table.DAY_FOLDER)
 
     return progress.for_each_batch(source.stream(spark), route)
 

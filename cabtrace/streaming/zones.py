@@ -10,7 +10,7 @@ from cabtrace.functions.numbers import floor_div, floor_to
 from cabtrace.operators.joins import broadcast_if_small
 from cabtrace.operators.zone_index import ZoneIndex
 from cabtrace.sources.files import Location
-from cabtrace.sources.tables import read_table
+from cabtrace.sources.tables import read_table, replace_table
 from cabtrace.sources.versioned import VersionedTable
 from cabtrace.streaming.batches import LiveTable, is_applied
 
@@ -68,7 +68,7 @@ class SurgeAlerts(LiveTable):
         usual = Location(spark, f"{path}/usual")
         if not usual.is_complete():
             counts = self._in_zones(pings.select("day_of_week", "hour", "lat", "lon")).groupBy(*_SLOT)
-            counts.agg(F.count("*").alias("pings")).write.mode("overwrite").parquet(usual.path)
+            replace_table(counts.agg(F.count("*").alias("pings")), usual.path)
         self._usual = broadcast_if_small(read_table(spark, usual.path, _USUAL))
 
     def summarise(self, events: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same_rows, box, frame, polygon, rows_of, select, trip, zone
+from support import assert_same_rows, box, frame, polygon, rows_of, select, trip, write_table, zone
 
 from cabtrace import schemas
 from cabtrace.models import demand, stands
 from cabtrace.models.anomalies import AnomalyModel
 from cabtrace.models.destinations import DestinationModel
-from cabtrace.models.routes import QuoteModel, RouteModel, repair_times
+from cabtrace.models.routes import DURATION, FARE, QuoteModel, RouteModel, repair_times
 from cabtrace.models.tips import TipModel
 from cabtrace.operators.trips import with_measures
 from cabtrace.queries import predictions
@@ -122,7 +122,7 @@ def test_demand_forecast_ignores_later_trips_and_missing_weeks(town):
 
 def test_a_saved_quote_model_learns_a_flat_rate_and_quotes_for_strangers(spark, town, strangers, tmp_path):
     trips, zones = town
-    trained = QuoteModel.train(trips, zones, "fare_amount", str(tmp_path))
+    trained = QuoteModel.train(trips, zones, FARE, str(tmp_path))
     loaded = QuoteModel.load(spark, str(tmp_path))
     asked = strangers.union(
         trips.where("pulocationid = 0 AND dolocationid = 5").withColumn("trip_id", F.lit(0))
@@ -139,7 +139,7 @@ def test_a_saved_quote_model_learns_a_flat_rate_and_quotes_for_strangers(spark,
 
 
 def test_only_unusable_drop_off_times_are_repaired(spark, town, tmp_path):
-    model = RouteModel.train(*town, "duration_seconds", str(tmp_path))
+    model = RouteModel.train(*town, DURATION, str(tmp_path))
     broken = [trip(n, seconds) for n, seconds in enumerate([None, -30, 0.5, 21_601])]
     others = [trip(7, 21_600), trip(8, 1), trip(9, pickup=None)]
     repaired = repair_times(frame(spark, broken + others, schemas.TRIP), model)
@@ -205,6 +205,19 @@ def test_every_record_gets_a_finite_score(spark, request, folder):
     assert folder == "awkward_dir" or 0 < scores.is_anomaly.mean() < 0.05
 
 
+@pytest.mark.parametrize("training_trips", [0, 1])
+def test_models_answer_with_next_to_nothing_to_learn_from(spark, tmp_path, training_trips):
+    days = [datetime(2025, 3, 1)] * training_trips + [datetime(2025, 4, 2)]
+    trips = [trip(n, 300, day, payment_type=1) for n, day in enumerate(days)]
+    write_table(tmp_path / "trip_history.parquet", trips, schemas.TRIP)
+    write_table(tmp_path / "zones.parquet", [zone(n, n, None, None) for n in (1, 2)], schemas.ZONE)
+    (fare,) = predictions.predict_fare(spark, str(tmp_path)).collect()
+    assert 1 < fare.low_fare <= fare.predicted_fare <= fare.high_fare < 50
+    (tip,) = predictions.predict_generous_tip(spark, str(tmp_path)).collect()
+    assert 0.3 < tip.probability < 0.8
+    assert {row.score for row in predictions.score_trip_anomalies(spark, str(tmp_path)).collect()} == {0.0}
+
+
 def assert_stands_are_means(result, points: np.ndarray) -> float:
     """Check stands against their pings, and return the share of the variance that is left."""
     rows = rows_of(result, "stand")

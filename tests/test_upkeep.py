@@ -58,8 +58,9 @@ def test_the_merged_map_is_a_map_and_merging_again_changes_nothing(spark, data,
     assert once.count() == once.select("feature_id").distinct().count()
     areas = rows_of(with_shapes(once).where("locationid IN (0, 1, 7)"), "locationid")
     assert [row["area"] for row in areas] == pytest.approx([2.56e-4, 2.41e-4, 1e-4])
-    zone_upkeep.merge_zone_updates(once, data.zone_files, str(tmp_path / "twice"))
-    assert_same_rows(read_zones(spark, str(tmp_path / "twice" / "zones")), once)
+    before = once.toArrow()
+    zone_upkeep.merge_zone_updates(once, data.zone_files, str(tmp_path / "once"))
+    assert_same_rows(read_zones(spark, str(tmp_path / "once" / "zones")), before)
 
 
 def test_every_trip_is_whole_in_the_clean_table_or_in_quarantine(spark, data, tmp_path):
@@ -92,13 +93,13 @@ def test_merging_appends_only_what_is_missing_also_after_a_stop(spark, data, awk
         report = rows_of(trip_archive.merge_into_archive(data.trips, archive))
     assert sum(row["inserted"] for row in report) == 0
     assert original.items() <= files_in(tmp_path).items()
-    assert {"month=unknown", "month=1969-12", "month=2025-05"} <= folders_in(tmp_path)
+    assert {"month=unknown", "month=1969-12", "month=2025-05"} <= folders_in(tmp_path / "trips")
     merged = """SELECT * FROM trip_history UNION ALL
                 SELECT * FROM trips WHERE trip_id IN (
                     SELECT arg_min(trip_id, (is_new, trip_id)) FROM (
                         SELECT *, false AS is_new FROM trip_history UNION ALL SELECT *, true FROM trips)
                     GROUP BY {} HAVING min(is_new))""".format(", ".join(schemas.METER_RECORD.names))
-    assert_same_rows(read_trips(spark, archive), select(awkward_dir, merged))
+    assert_same_rows(trip_archive.read_archive(spark, archive).drop("month"), select(awkward_dir, merged))
 
 
 def test_repartitioning_replaces_the_earlier_store(spark, data, tmp_path):
@@ -109,6 +110,16 @@ def test_repartitioning_replaces_the_earlier_store(spark, data, tmp_path):
     assert_same_rows(read_pings(spark, str(tmp_path)), data.pings.where("hour = 21"))
 
 
+def test_a_store_is_not_replaced_by_its_own_rows(spark, data, tmp_path):
+    path = str(tmp_path / "ping store")
+    ping_upkeep.partition_ping_store(data.pings, path)
+    with pytest.raises(ValueError, match="read from it"):
+        ping_upkeep.partition_ping_store(read_pings(spark, path), path)
+    for _ in range(2):
+        ping_upkeep.partition_ping_store(read_pings(spark, path), str(tmp_path / "ping"))
+    assert_same_rows(read_pings(spark, path), data.pings)
+
+
 def test_failing_pings_are_set_aside_with_their_checks(spark, data, tmp_path):
     ping_upkeep.validate_ping_store(data.pings, str(tmp_path))
     failing = spark.read.parquet(str(tmp_path))
