@@ -11,6 +11,9 @@ _BLOCK = 4_096
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 5_000_000
 
+# Beyond this, tasks grow instead: a shuffle's bookkeeping costs more than larger tasks do.
+_MAX_TASKS = 100_000
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
@@ -31,7 +34,7 @@ def tasks_for(rows: DataFrame, rows_out: Column) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # Whole waves, so that no core idles while a last few tasks finish.
     waves = math.ceil(total / (cores * _MAX_ROWS_PER_TASK))
-    return max(1, min(waves * cores, math.ceil(total / _MIN_ROWS_PER_TASK)))
+    return max(1, min(waves * cores, math.ceil(total / _MIN_ROWS_PER_TASK), _MAX_TASKS))
 
 
 def explode_range(

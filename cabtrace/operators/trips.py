@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace import schemas
 from cabtrace.functions.clock import HOUR, epoch_second, weekday
 from cabtrace.functions.draws import draw_key
 from cabtrace.operators.joins import broadcast_if_small
@@ -25,12 +24,6 @@ MAX_PLAUSIBLE_AMOUNT = 1_000.0
 _FEATURE_COLUMNS = ("locationid", "feature_id", "borough", "zone")
 
 
-def with_trip_ids(trips: DataFrame) -> DataFrame:
-    """Give records that come without a ``trip_id`` one: a hash of their twenty columns."""
-    fingerprint = draw_key(0, *schemas.METER_RECORD.names)
-    return trips.withColumn("trip_id", F.coalesce("trip_id", fingerprint))
-
-
 def with_measures(trips: DataFrame) -> DataFrame:
     """Add the columns that nearly every job derives; each is null if one of its inputs is.
 

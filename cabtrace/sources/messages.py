@@ -4,6 +4,7 @@ Both publish a DataFrame's ``value`` column from the executors, without keys, an
 back records of `schemas.TOPIC_RECORD` from the earliest one on.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,11 @@ class MessageFolder:
     files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages. No file appears unless every task succeeds."""
-        messages.select("value").write.mode("append").format(self.format).save(self.path)
+        """Append the messages. No file appears unless every task succeeds.
+
+        Each call has a subfolder of its own, so exports that overlap in time cannot disturb each other.
+        """
+        messages.select("value").write.format(self.format).save(f"{self.path}/{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return _as_records(self._configure(spark.read).load(self.path))

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from cabtrace import schemas
 from cabtrace.sources.files import Location
 
+# A generated trip id keeps this many bits for the row and the rest for the file.
+_ROW_NUMBER_BITS = 26
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Exactly the schema's columns in its order, also where some are folder names."""
@@ -36,14 +39,6 @@ def small_table(spark: SparkSession, schema: str, *columns: Sequence) -> DataFra
     return spark.createDataFrame(pa.table(list(columns), names=fields.names), fields)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table's present and future files as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).options(**file_stream_options(files_per_batch))
-    return reader.parquet(Location(spark, path).stream_path()).select(*schema.names)
-
-
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
     # By default a file stream ignores files dated a week before the newest one it has seen.
     options = {"maxFileAge": "36500d"}
@@ -53,7 +48,19 @@ def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.TRIP)
+    """Trip records. Where a file has no ``trip_id``, one is made from its path and the row's place."""
+    return _numbered(spark.read.schema(schemas.TRIP).parquet(path))
+
+
+def stream_trips(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The records of a folder's present and future trip files as a stream, oldest file first."""
+    reader = spark.readStream.schema(schemas.TRIP).options(**file_stream_options(files_per_batch))
+    return _numbered(reader.parquet(Location(spark, path).stream_path()))
+
+
+def _numbered(trips: DataFrame) -> DataFrame:
+    made_id = f"shiftleft(xxhash64(_metadata.file_path), {_ROW_NUMBER_BITS}) + _metadata.row_index"
+    return trips.selectExpr(f"coalesce(trip_id, {made_id}) AS trip_id", *schemas.METER_RECORD.names)
 
 
 def read_pings(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cabtrace import schemas
 from cabtrace.functions.draws import DEFAULT_SEED
 from cabtrace.plans.densify import Densifier
 from cabtrace.sources.ping_store import write_clustered_pings
-from cabtrace.sources.tables import stream_table
+from cabtrace.sources.tables import stream_trips
 from cabtrace.streaming.batches import Progress, batch_folder
 
 
@@ -30,4 +29,4 @@ def densify_arriving_trips(
     def append(trips: DataFrame, batch_id: int) -> None:
         write_clustered_pings(densifier.pings(trips), batch_folder(spark, store_path, batch_id))
 
-    return progress.for_each_batch(stream_table(spark, trips_path, schemas.TRIP, files_per_batch), append)
+    return progress.for_each_batch(stream_trips(spark, trips_path, files_per_batch), append)

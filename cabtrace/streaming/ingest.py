@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cabtrace import schemas
 from cabtrace.functions.clock import HOUR_MS
@@ -11,13 +11,13 @@ from cabtrace.functions.numbers import floor_to
 from cabtrace.operators.events import decode, valid_events
 from cabtrace.operators.ordered import in_ranges
 from cabtrace.sources import serving_table
+from cabtrace.sources.files import Location
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
 from cabtrace.sources.tables import read_if_present, replace_table
 from cabtrace.streaming.batches import Progress, batch_folder
 
 _DEAD_LETTER = StructType([*schemas.TOPIC_RECORD, StructField("reason", StringType())])
-_STORED_EVENT = StructType([*schemas.EVENT, StructField("hour_ms", LongType())])
 
 
 def ingest_events(spark: SparkSession, source: Transport, table: str, progress: Progress) -> StreamingQuery:
@@ -64,19 +64,13 @@ def deduplicate_messages(
     """
 
     def append_new(records: DataFrame, _batch_id: int) -> None:
-        events = valid_events(records).select(
-            *schemas.EVENT.names, floor_to("timestamp", HOUR_MS).alias("hour_ms")
-        )
-        stored = read_if_present(records.sparkSession, table, _STORED_EVENT)
-        if stored.isEmpty():
+        hour = floor_to("timestamp", HOUR_MS).alias("hour_ms")
+        events = valid_events(records).select(*schemas.EVENT.names, hour)
+        if folders := set(Location(spark, table).names()):
+            with staged(events, "events") as batch:
+                _append(batch.subtract(_stored_around(batch, table, folders)), table)
+        else:
             _append(events.distinct(), table)
-            return
-        with staged(events, "events") as batch:
-            spans = batch.groupBy("hour_ms").agg(F.min("timestamp"), F.max("timestamp")).collect()
-            if spans:
-                hours, firsts, lasts = zip(*spans)
-                nearby = F.col("hour_ms").isin(*hours) & F.col("timestamp").between(min(firsts), max(lasts))
-                _append(batch.distinct().subtract(stored.where(nearby)), table)
 
     return progress.for_each_batch(source.stream(spark), append_new)
 
@@ -85,5 +79,17 @@ def read_distinct_events(spark: SparkSession, path: str) -> DataFrame:
     return read_if_present(spark, path, schemas.EVENT)
 
 
+def _stored_around(batch: DataFrame, table: str, folders: set[str]) -> DataFrame:
+    """The stored events that could be in a batch. Only the folders of its hours are listed."""
+    spans = batch.groupBy("hour_ms").agg(F.min("timestamp"), F.max("timestamp")).collect()
+    spans = [span for span in spans if f"hour_ms={span.hour_ms}" in folders]
+    if not spans:
+        return batch.limit(0)
+    hours, firsts, lasts = zip(*spans)
+    reader = batch.sparkSession.read.schema(batch.schema).option("basePath", table)
+    stored = reader.parquet(*(f"{table}/hour_ms={hour}" for hour in hours))
+    return stored.where(F.col("timestamp").between(min(firsts), max(lasts)))
+
+
 def _append(events: DataFrame, table: str) -> None:
     in_ranges(events, "hour_ms", "timestamp").write.partitionBy("hour_ms").mode("append").parquet(table)

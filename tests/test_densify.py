@@ -6,10 +6,12 @@ from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from support import (
     FRIDAY_EVENING,
+    arrow_table,
     assert_same_rows,
     box,
     files_in,
@@ -31,7 +33,7 @@ from cabtrace.operators.trips import MATCH
 from cabtrace.plans import densify
 from cabtrace.queries import stages, steps
 from cabtrace.queries.folder import DataFolder
-from cabtrace.sources.tables import read_pings
+from cabtrace.sources.tables import read_pings, read_trips
 from cabtrace.sources.zone_files import read_zones
 
 # Zones so small that a trip from 1 to 2 runs from (0, 0) to (8, 4), to three decimals.
@@ -161,10 +163,13 @@ def test_the_seed_alone_decides_the_rows(spark, densifier):
     assert first.join(other, "lon", "left_semi").isEmpty()
 
 
-def test_records_without_ids_get_their_own_paths(spark, densifier):
-    trips = frame(spark, [trip(None, 1, fare_amount=fare) for fare in (1.0, 2.0, 2.0)], schemas.TRIP)
-    made = rows_of(densifier.pings(trips), "fare_amount")
-    assert made[0]["lon"] != made[1]["lon"] and made[1] == made[2]
+def test_files_without_ids_and_with_other_capitals_can_be_densified(spark, densifier, tmp_path):
+    records = arrow_table([trip(None, 1)] * 3, schemas.METER_RECORD).drop_columns("airport_fee")
+    for name in ("a.parquet", "b.parquet"):
+        pq.write_table(records.rename_columns([c.upper() for c in records.column_names]), tmp_path / name)
+    made = rows_of(densifier.pings(read_trips(spark, str(tmp_path))), "trip_id")
+    assert len({row["trip_id"] for row in made}) == len({row["lon"] for row in made}) == 6
+    assert made == rows_of(densifier.pings(read_trips(spark, str(tmp_path))), "trip_id")
 
 
 def test_one_endless_trip_is_shared_by_all_tasks(spark, densifier):

@@ -167,6 +167,7 @@ def test_a_writer_tidies_up_only_its_own_old_versions(spark, tmp_path):
         write(table, value)
         assert (reader.first().value, table.read().first().value) == (value - 1, value)
     assert len(files_in(tmp_path)) == 3 and inherited.items() <= files_in(tmp_path).items()
+    assert sorted(spark.read.parquet(path).first().value for path in table.outdated_folders()) == [0, 3]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
