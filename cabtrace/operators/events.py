@@ -88,8 +88,8 @@ def valid_events(records: DataFrame) -> DataFrame:
 def _parse(records: DataFrame) -> DataFrame:
     """Add the columns of `schemas.MESSAGE` and a ``_fault`` other than a bad time.
 
-    Nearly every message has the usual layout, and once a pattern has confirmed that, cutting it at
-    its commas is several times quicker than a JSON parser. Only the rest are parsed.
+    Nearly every message has the usual layout, and once a pattern has confirmed that, it can simply
+    be cut at its commas. Only the rest pay for the two parses that strict checking takes.
     """
     text = F.substring_index("value", "}", 1)
     both_ways = evaluate_once(

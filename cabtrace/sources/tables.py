@@ -48,8 +48,11 @@ def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Trip records. Where a file has no ``trip_id``, one is made from its path and the row's place."""
-    return _numbered(spark.read.schema(schemas.TRIP).parquet(path))
+    """Trip records. If they have no ``trip_id``, one is made from the file and the row's place in it."""
+    trips = spark.read.schema(schemas.TRIP).parquet(path)
+    # File metadata slows every scan down, so the first row decides whether it is needed.
+    first = trips.select("trip_id").first()
+    return _numbered(trips) if first and first.trip_id is None else trips.select(*schemas.TRIP.names)
 
 
 def stream_trips(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
