@@ -39,6 +39,11 @@ _PEERS = {
     "price": [()],
     "fare": [ROUTE, ("ratecodeid",)],
 }
+_KINDS = {
+    f"{measure}_{n}": (measure, columns)
+    for measure, groups in _PEERS.items()
+    for n, columns in enumerate(groups)
+}
 _MIN_PEERS = 30
 
 # What a measure is called when it is too low and when it is too high.
@@ -118,13 +123,20 @@ class AnomalyModel:
 
 def _with_deviations(measured: DataFrame, norms: DataFrame) -> DataFrame:
     """Add each measure's distance in spreads from the closest group of peers that has a norm."""
-    norms = broadcast_if_small(norms)
-    for name, key in _peer_keys().items():
-        norm = norms.toDF(*(f"{name}_{column}" for column in norms.columns))
-        measured = measured.join(norm, key == F.col(f"{name}_peers"), "left")
+    lookup = broadcast_if_small(norms)
+    for name, (_, columns) in _KINDS.items():
+        prefixed = {field: f"{name}_{field}" for field in norms.columns}
+        if columns:
+            is_peer = _peer_key(name) == F.col(f"{name}_peers")
+            measured = measured.join(lookup.withColumnsRenamed(prefixed), is_peer, "left")
+        else:
+            # All trips share this norm, so it is a constant and needs no join.
+            norm = norms.where(F.col("peers") == _peer_key(name)).first()
+            for field in ("centre", "spread"):
+                measured = measured.withColumn(prefixed[field], F.lit(norm and norm[field]).cast("double"))
 
     def deviations(measure: str) -> list[Column]:
-        names = (f"{measure}_{n}" for n in range(len(_PEERS[measure])))
+        names = (name for name, (of, _) in _KINDS.items() if of == measure)
         return [(F.col(measure) - F.col(f"{name}_centre")) / F.col(f"{name}_spread") for name in names]
 
     found = {f"{measure}_z": F.coalesce(*deviations(measure)) for measure in _FAULTS}
@@ -155,8 +167,8 @@ def _measured(trips: DataFrame, places: DataFrame, tariff: DataFrame) -> DataFra
 
 def _norms(measured: DataFrame) -> DataFrame:
     """Per group of peers: its ``centre``, its ``spread`` and whether most of it has one value."""
-    keys = _peer_keys()
-    observations = ", ".join(f"{name}, floor({name.rpartition('_')[0]} / {_STEP}D + 0.5D)" for name in keys)
+    keys = {name: _peer_key(name) for name in _KINDS}
+    observations = ", ".join(f"{name}, floor({of} / {_STEP}D + 0.5D)" for name, (of, _) in _KINDS.items())
     histogram = (
         measured.withColumns(keys)
         .selectExpr(f"stack({len(keys)}, {observations}) AS (peers, step)")
@@ -179,13 +191,10 @@ def _norms(measured: DataFrame) -> DataFrame:
     )
 
 
-def _peer_keys() -> dict[str, Column]:
-    """For each measure's n-th kind of peers, named ``{measure}_{n}``, the key of a trip's group."""
-    return {
-        f"{measure}_{n}": F.xxhash64(F.lit(f"{measure} by {', '.join(columns)}"), *columns)
-        for measure, groups in _PEERS.items()
-        for n, columns in enumerate(groups)
-    }
+def _peer_key(kind: str) -> Column:
+    """The key of a trip's group among the peers of one of the `_KINDS`."""
+    measure, columns = _KINDS[kind]
+    return F.xxhash64(F.lit(f"{measure} by {', '.join(columns)}"), *columns)
 
 
 def _meter_terms() -> list[Column]:

@@ -40,8 +40,9 @@ def messages_on(pings: DataFrame, day: date) -> DataFrame:
 def export_minute(pings: DataFrame, instant: datetime, transport: Transport) -> None:
     """Publish the minute of the week that ``instant`` lies in, on its date, second by second.
 
-    One instant decides both, so a run across midnight cannot stamp the wrong day. Publishing a
-    minute twice doubles it; `MinuteExports` is for schedules that retry.
+    One instant decides both, so a run across midnight cannot stamp the wrong day. Each task sends
+    a range of the minute in order: files sort by name, while on a topic the ranges interleave.
+    Publishing a minute twice doubles it; `MinuteExports` is for schedules that retry.
     """
     minute = in_time_order(slice_minute(pings, MinuteOfWeek.at(instant)))
     transport.publish(messages_on(minute, clock.in_utc(instant).date()))

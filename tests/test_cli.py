@@ -1,5 +1,7 @@
 """The stages, run one at a time from the command line."""
 
+from datetime import datetime
+
 import pytest
 from support import assert_same_rows, box, polygon, run_sql, trip, write_table, zone
 
@@ -22,6 +24,28 @@ def test_each_stage_runs_on_the_output_of_the_one_before(spark, tmp_path, capsys
     assert "|110|1767387600|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_other_jobs_have_commands_too(spark, tmp_path, capsys):
+    trips = write_table(tmp_path / "trips" / "may.parquet", [trip(1, 90)], schemas.TRIP)
+    zones = write_table(tmp_path / "zones.parquet", [zone(n, n, None) for n in (1, 2)], schemas.ZONE)
+    launch = {"launched_at": datetime(2025, 6, 6, 21, 1, 5)}
+    runs = write_table(tmp_path / "runs.parquet", [launch, launch], schemas.EXPORT_RUN)
+    out = str(tmp_path / "out")
+
+    def rows(folder: str) -> int:
+        return spark.read.parquet(f"{out}/{folder}").count()
+
+    cli.main(["densify-daily", trips, zones, f"{out}/daily", "--redo", "2025-05-02"])
+    cli.main(["densify-stream", str(tmp_path / "trips"), zones, f"{out}/streamed", f"{out}/read"])
+    assert rows("daily/pings") == rows("streamed") == 90
+    cli.main(["export-schedule", runs, f"{out}/streamed", f"{out}/minutes"])
+    assert rows("minutes/*/messages") == 30
+    cli.main(["export-week", f"{out}/daily/pings", "2025-06-01", f"{out}/week"])
+    cli.main(["ingest", f"{out}/week", f"{out}/table", f"{out}/progress", "--dead-letters", f"{out}/dead"])
+    assert (rows("table"), rows("dead")) == (90, 0)
+    cli.main(["all-stages", trips, zones, f"{out}/all", "2025-06-06", "21"])
+    assert rows("all/positions") == 90 and "1749243600" in capsys.readouterr().out
+
+
 def test_a_ready_made_query_can_be_written(spark, awkward_dir, tmp_path):
     cli.main(["run", "feed_gaps", awkward_dir, "--output", str(tmp_path / "gaps")])
     assert_same_rows(

@@ -7,7 +7,18 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same_rows, box, frame, polygon, rows_of, select, trip, write_table, zone
+from support import (
+    assert_same_rows,
+    box,
+    frame,
+    physical_plan,
+    polygon,
+    rows_of,
+    select,
+    trip,
+    write_table,
+    zone,
+)
 
 from cabtrace import schemas
 from cabtrace.models import demand, stands
@@ -194,6 +205,7 @@ def test_planted_faults_are_found_and_named(spark, town, strangers, tmp_path):
     }
     assert len(flagged) == len(planted)
     assert model.score(strangers).where("score >= 0").count() == 3
+    assert "NestedLoopJoin" not in physical_plan(model.score(strangers))
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
