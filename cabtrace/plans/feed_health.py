@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrace import schemas
@@ -18,6 +18,9 @@ DEFAULT_ALLOWANCES = (0, 5, 30, 60, 120, 300, 3_600)
 # A topic has few partitions, so each is worked on in blocks of this many offsets.
 _OFFSETS_PER_BLOCK = 2**14
 
+# The minute of any 64-bit millisecond lies within this power of two either side of zero.
+_MINUTE_BITS = 48
+
 _BLOCK = ("partition_id", "block")
 
 
@@ -111,27 +114,24 @@ def feed_gaps(positions: DataFrame) -> DataFrame:
     """Silences of more than a minute between events, with the whole minutes that they cover.
 
     No such silence fits inside a clock minute, so each minute's first and last event suffice.
-    Minutes are compared within their day, and only one row per day is compared across days.
+    Those need no global sort either. Halve the timeline again and again: any two neighbouring
+    minutes are parted by exactly one halving, as the last of one half and the first of the other.
     """
     minutes = positions.groupBy(floor_div("timestamp", MINUTE_MS).alias("minute")).agg(
         F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
     )
-    minutes = minutes.withColumn("day", floor_div("first", DAY_MS))
-    days = minutes.groupBy("day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-    def silences(spans: DataFrame, window: WindowSpec) -> DataFrame:
-        return spans.select(
-            F.lag("last").over(window.orderBy("first")).alias("last_seen_ms"),
-            F.col("first").alias("resumed_ms"),
-        )
-
+    halves = minutes.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_MINUTE_BITS)))).withColumn(
+        "half", F.expr(f"shiftright(minute + {2**_MINUTE_BITS}L, level)")
+    )
+    is_earlier = F.col("half") % 2 == 0
+    neighbours = halves.groupBy("level", F.shiftright("half", 1)).agg(
+        F.max(F.when(is_earlier, F.col("last"))).alias("last_seen_ms"),
+        F.min(F.when(~is_earlier, F.col("first"))).alias("resumed_ms"),
+    )
     gap = F.col("resumed_ms") - F.col("last_seen_ms")
     skipped = floor_div("resumed_ms", MINUTE_MS) - floor_div("last_seen_ms", MINUTE_MS) - 1
-    return (
-        silences(minutes, Window.partitionBy("day"))
-        .union(silences(days, Window.partitionBy()))
-        .where(gap > MINUTE_MS)
-        .withColumns({"gap_ms": gap, "missing_minutes": skipped})
+    return neighbours.where(gap > MINUTE_MS).select(
+        "last_seen_ms", "resumed_ms", gap.alias("gap_ms"), skipped.alias("missing_minutes")
     )
 
 
