@@ -8,12 +8,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabtrace.session import session_settings
 from cabtrace.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,19 +42,34 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows now and return them as a table, whose true size the optimizer then knows."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    # Nothing reads the shuffles of this write again, so they need not wait for garbage collection.
+    with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        Location(table.sparkSession, _folders.pop(table)).discard()
+
+
+def advance(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """One pass of a loop: materialize ``rows`` and release the ``table`` that they succeed."""
+    successor = materialize(rows, label)
+    release(table)
+    return successor
 
 
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, for long-running jobs: the table is removed when the block ends."""
-    folder = scratch_folder(rows.sparkSession, label)
+    """Like `materialize`, but the table is removed when the block ends."""
+    table = materialize(rows, label)
     try:
-        yield _write_and_read(rows, folder)
+        yield table
     finally:
-        Location(rows.sparkSession, folder).discard()
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+        release(table)
