@@ -2,14 +2,17 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs a number of passes logarithmic in a component's size, not proportional to its diameter.
+The links of a hub are salted, so that no task gets them all.
 """
 
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.sources.scratch import materialize
+from cabtrace.operators.joins import join_salted
+from cabtrace.sources.scratch import advance, materialize
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -20,16 +23,17 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
     links = edges.where("a != b").select(
         *keys, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    links = materialize(links, "components")
+    links = materialize(links.distinct(), "components")
+    steps = cycle([_small_star, _large_star])
     while not _is_star_forest(links, keys):
-        links = materialize(_small_star(_large_star(links, keys), keys), "components")
+        links = advance(links, next(steps)(links, keys).distinct(), "components")
     return links
 
 
 def _large_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand every node's higher neighbours on to its lowest neighbour."""
     lowest = links.groupBy(*keys, F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    handed_on = links.join(lowest, [*keys, "root"], "left")
+    handed_on = join_salted(links, lowest, [*keys, "root"], "left", ["node"])
     return handed_on.select(*keys, "node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -37,8 +41,8 @@ def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy(*keys, "node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    relinked = links.join(lowest, [*keys, "node"])
-    return relinked.select(*keys, moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    relinked = join_salted(links, lowest, [*keys, "node"], "inner", ["root"])
+    return relinked.select(*keys, moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _is_star_forest(links: DataFrame, keys: Sequence[str]) -> bool:

@@ -13,6 +13,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _BYTES_PER_FIELD = 8
 
+# A broadcast hash table takes several times the room of its rows, so a small driver lowers the limit.
+_HEAP_PER_BROADCAST_BYTE = 48
+
 # A key is hot if it has this share of a sample of this share of the rows.
 _HOT_SHARE, _SAMPLE_SHARE = 0.01, 0.02
 
@@ -26,7 +29,10 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     )
     row_bytes = f"{_BYTES_PER_FIELD * (len(lookup.columns) + 1)}L{''.join(lengths)}"
     size = lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return size <= int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    spark = lookup.sparkSession
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    default = min(DEFAULT_BROADCAST_LIMIT, heap // _HEAP_PER_BROADCAST_BYTE)
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
