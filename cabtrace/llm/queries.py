@@ -5,10 +5,21 @@ Tokenizer files are taken from the folder that the environment variable ``TOKENI
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrace.llm import bpe, packing, repetition, token_store, url_filter
+from cabtrace.llm import (
+    bpe,
+    embedding_dedup,
+    line_dedup,
+    near_dedup,
+    packing,
+    repetition,
+    substring_dedup,
+    token_store,
+    toxicity,
+    url_filter,
+)
 from cabtrace.llm.batches import bound_transfers
 from cabtrace.llm.tokenizing import TextEncoder
 from cabtrace.sources.scratch import scratch_folder
@@ -44,6 +55,16 @@ def word_encoder() -> TextEncoder:
     return TextEncoder(tokenizer_path(WORD_TOKENIZER_FILE), by_word=True)
 
 
+def is_held_out() -> Column:
+    """A quarter of the ids, whose labels are kept from training so that they can measure it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    labels = table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.train_toxicity(table(spark, data_dir, "documents"), labels)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its byte-level BPE ids, and the digest of their decoding."""
     ranks = bpe.read_ranks(tokenizer_path(BYTE_RANKS_FILE))
@@ -54,12 +75,33 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the runs of lines that stand earlier in the corpus."""
+    return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity by a model that saw none of the held-out labels."""
+    scored = toxicity.score_toxicity(table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates and whether it is the one that is kept."""
+    return near_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, whether rules or its host's place in the link graph allow or block it."""
     rules = small_table(spark, "host string, path string, verdict string", *zip(*URL_RULES))
     return url_filter.filter_urls(table(spark, data_dir, "pages"), rules, BLOCKED_HOST_WORDS)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its number of near duplicates, their group and whether it is the one that is kept."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it repeats and whether it is kept."""
     judged = repetition.judge_repetition(table(spark, data_dir, "documents"))
@@ -74,6 +116,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_best_fit(packing.measure_documents(docs, word_encoder(), END_ID))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the long passages that stand earlier in the corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs).withColumn("has_repeat", F.size("removed_spans") > 0)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the place, number and checksum of its ids, as read back from a token store."""
     path = scratch_folder(spark, "tokens")
