@@ -79,7 +79,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query a serving table, which the statement knows as gpsdata."""
-    serving_table.register_view(spark, args.table)
+    serving_table.ServingTable(spark, args.table).register()
     spark.sql(args.statement).show(truncate=False)
 
 

@@ -1,22 +1,27 @@
 """Taxi stands by k-means over all pings.
 
-Passes over the pings are what costs, so the search starts on a density grid whose size is fixed
-by the service area. Exact passes over the pings then correct the stands until each sits at the
+Passes over the pings are what costs, so the search starts with weighted MLlib k-means on the
+counts of a density grid. Exact passes over the pings then correct the stands until each sits at the
 mean of its own pings, which normally takes one.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions.draws import DEFAULT_SEED
+from cabtrace.sources.scratch import staged
 from cabtrace.sources.tables import small_table
 
 _GRID = 384
-_RESTARTS = 6
-_MAX_GRID_STEPS = 200
+_GRID_TASKS = 4
+_RESTARTS = 3
+_MAX_GRID_STEPS = 60
 
 # A stand this close to the mean of its pings is settled.
 _SETTLED_KM = 0.05
@@ -45,15 +50,20 @@ class ServiceArea:
 
 
 def place_stands(
-    pings: DataFrame, area: ServiceArea, stands: int = 20, seed: int = DEFAULT_SEED
+    pings: DataFrame, area: ServiceArea, stands: int = 20, seed: int = DEFAULT_SEED, max_passes: int = 100
 ) -> DataFrame:
     """Stands numbered from west to east, each with its pings and their mean squared distance.
 
-    There are fewer than asked for only if there are fewer distinct positions.
+    There are fewer than asked for only if there are fewer distinct positions. It is an error if
+    the stands have not settled after ``max_passes`` over the pings.
     """
     points = pings.where(area.contains()).select("lon", "lat")
     places, clusters = _start_on_grid(points, area, stands, seed), []
-    while places:
+    for passes in count():
+        if not places:
+            break
+        if passes == max_passes:
+            raise RuntimeError(f"the stands did not settle in {max_passes} passes")
         clusters = _assign(points, area, sorted(set(places)))
         places = _improved(clusters, area, stands)
     return small_table(
@@ -109,32 +119,16 @@ def _start_on_grid(points: DataFrame, area: ServiceArea, stands: int, seed: int)
     corner = np.array([area.west, area.south])
     step = (np.array([area.east, area.north]) - corner) / _GRID
     x, y = (F.floor((F.col(name) - corner[n]) / step[n]).alias(name) for n, name in enumerate(("lon", "lat")))
-    cells = points.groupBy(x, y).count().toArrow().sort_by([("lon", "ascending"), ("lat", "ascending")])
-    if not len(cells):
-        return []
-    centres = (np.column_stack([cells["lon"], cells["lat"]]) + 0.5) * step * area.scale
-    weights, random = cells["count"].to_numpy(), np.random.default_rng(seed)
-    runs = (_k_means(centres, weights, min(stands, len(cells)), random) for _ in range(_RESTARTS))
-    _, best = min(runs, key=lambda run: run[0])
+    cell_km = step * area.scale
+    centre = F.array(*((F.col(name) + 0.5) * float(km) for name, km in zip(("lon", "lat"), cell_km)))
+    with staged(points.groupBy(x, y).count(), "density") as cells:
+        occupied = cells.count()
+        if min(stands, occupied) < 2:
+            return [tuple(row) for row in points.orderBy("lon", "lat").take(1)]
+        # MLlib draws per partition, so one seed needs one arrangement of the cells.
+        arranged = cells.repartition(_GRID_TASKS, "lon", "lat").sortWithinPartitions("lon", "lat")
+        weighted = arranged.select(array_to_vector(centre).alias("features"), "count")
+        search = KMeans(k=min(stands, occupied), weightCol="count", maxIter=_MAX_GRID_STEPS, tol=_SETTLED_KM / 5)
+        runs = [search.setSeed(seed + restart).fit(weighted) for restart in range(_RESTARTS)]
+    best = np.array(min(runs, key=lambda run: round(run.summary.trainingCost, 3)).clusterCenters())
     return list(map(tuple, (best / area.scale + corner).round(_DECIMALS).tolist()))
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Lloyd's steps from a k-means++ start; the weighted squared distance and the centres."""
-    chosen, squares = [], np.ones(len(points))
-    for _ in range(k):
-        odds = weights * squares
-        chosen.append(points[random.choice(len(points), p=odds / odds.sum())])
-        to_new = ((points - chosen[-1]) ** 2).sum(axis=1)
-        squares = np.minimum(squares, to_new) if len(chosen) > 1 else to_new
-    centres = np.array(chosen)
-    for _ in range(_MAX_GRID_STEPS):
-        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        mass = np.bincount(nearest, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * axis, k) for axis in points.T])
-        centres, earlier = np.where(mass > 0, sums / np.maximum(mass, 1), centres), centres
-        if np.abs(centres - earlier).max() < _SETTLED_KM / 10:
-            break
-    return (weights * ((points - centres[nearest]) ** 2).sum(axis=1)).sum(), centres

@@ -38,7 +38,12 @@ def with_halo(rows: DataFrame, position: str, width: int, back: int, ahead: int)
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by a unique ``order`` column; null keys are equal.
+    """Number each group's rows from 1 by a unique ``order`` column; null keys are equal."""
+    return with_running_total(rows, keys, order, F.lit(1), name)
+
+
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
+    """Add up ``value`` within each group, up to and including each row, by a unique ``order`` column.
 
     The blocks are ranges sampled from the data, so nothing is assumed about the column's values.
     """
@@ -49,12 +54,13 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, name: str)
     # Only a group that crosses a border has an offset, so there is at most one for each block.
     offsets = (
         blocks.groupBy(*keys, "_block")
-        .count()
-        .select(*keys, "_block", F.sum("count").over(earlier).alias("_offset"))
+        .agg(F.sum(value).alias("_total"))
+        .select(*keys, "_block", F.sum("_total").over(earlier).alias("_offset"))
         .where(F.isnotnull("_offset"))
     )
     offsets = broadcast_if_small(materialize(offsets, "block-offsets"))
-    in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order))
+    so_far = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = F.sum(value).over(so_far)
     return (
         join_null_safe(blocks, offsets, [*keys, "_block"], "left")
         .withColumn(name, in_block + F.coalesce("_offset", F.lit(0)))

@@ -54,10 +54,11 @@ def contains(lon: Column, lat: Column) -> Column:
     """Whether the row's trapezoid holds a point. Only its south and west sides belong to it."""
     within_height = (lat >= F.col("bottom")) & (lat < F.col("top"))
     height = (lat - F.col("bottom")) / (F.col("top") - F.col("bottom"))
-    return within_height & (lon >= _side("left", height)) & (lon < _side("right", height))
+    return within_height & (lon >= side_at("left", height)) & (lon < side_at("right", height))
 
 
-def _side(side: str, height: Column) -> Column:
+def side_at(side: str, height: Column) -> Column:
+    """The longitude of the ``left`` or ``right`` side at a share of the trapezoid's height."""
     return F.col(f"{side}_bottom") + height * F.expr(f"{side}_top - {side}_bottom")
 
 

@@ -52,7 +52,8 @@ def hot_spots(positions: DataFrame, one_in: int = 2_000, cells_per_degree: int =
     counts = valid.groupBy(floor_to("timestamp", HOUR_MS).alias("hour_ms"), *grid_cell(cells_per_degree)).agg(
         F.count("*").alias("positions")
     )
-    total = F.lit(valid.count()).cast("long")
+    counts = materialize(counts, "cell-hours")
+    total = F.lit(counts.select(F.sum("positions")).first()[0]).cast("long")
     return counts.withColumn("total", total).where(F.col("positions") * one_in >= F.col("total"))
 
 

@@ -13,6 +13,7 @@ from cabtrace.functions.numbers import floor_div, floor_to, is_finite, is_positi
 from cabtrace.operators.joins import broadcast_if_small
 from cabtrace.operators.zone_index import ZoneIndex
 from cabtrace.operators.zone_map import zone_names
+from cabtrace.sources.serving_table import between
 from cabtrace.sources.tables import by_folder, overwrite
 
 _QUARTER_MS = 15 * MINUTE_MS
@@ -37,22 +38,19 @@ class Viewport:
         return (lon >= self.west) & (lon < self.east) & (lat >= self.south) & (lat < self.north)
 
 
-def between(start_ms: int, stop_ms: int) -> Column:
-    return (F.col("timestamp") >= start_ms) & (F.col("timestamp") < stop_ms)
-
-
 def live_heatmap(
     positions: DataFrame, viewport: Viewport, now: datetime, minutes: int = 5, cells_per_degree: int = 1_024
 ) -> DataFrame:
     """Taxi density and mean fare per cell of a viewport, over the minutes before ``now``."""
     now_ms = clock.epoch_ms(now)
-    shown = positions.where(between(now_ms - minutes * MINUTE_MS, now_ms) & viewport.contains())
+    shown = between(positions, now_ms - minutes * MINUTE_MS, now_ms).where(viewport.contains())
     cells = shown.groupBy(*grid_cell(cells_per_degree)).agg(
         F.count("*").alias("positions"),
         F.count_distinct(floor_div("timestamp", SECOND_MS)).alias("seconds_occupied"),
         F.avg(F.when(is_positive("fare_amount"), F.col("fare_amount"))).alias("mean_fare"),
     )
-    share = F.col("positions") / shown.select(F.count("*")).scalar()
+    # The viewport bounds the number of cells, so one task can add them up.
+    share = F.col("positions") / F.sum("positions").over(Window.partitionBy())
     return cells.select(
         "cell_x", "cell_y", "positions", share.alias("share"), "seconds_occupied", "mean_fare"
     )
@@ -63,7 +61,7 @@ def fleet_timeseries(positions: DataFrame, first_day: date, days: int = 7, smoot
     start = clock.midnight_second(first_day) * SECOND_MS
     stop = start + days * DAY_MS
     counts = (
-        positions.where(between(start - DAY_MS, stop))
+        between(positions, start - DAY_MS, stop)
         .groupBy(floor_to("timestamp", MINUTE_MS).alias("counted_ms"))
         .count()
     )

@@ -1,156 +1,107 @@
 """Service districts: groups of zones that keep many of their trips inside.
 
 The measure is weighted modularity. Moving a zone with strength k from one group to another gains
-the difference of ``link - k * total / S`` between them, times 2 / S. Here ``link`` is its weight to
-the group, ``total`` the group's strength without the zone and S the strength of all zones.
+the difference of ``link - k * total`` between them, times 2. Here ``link`` is its weight to the group
+and ``total`` the group's strength without the zone, all as shares of the strength of all zones.
+
+The search is Louvain's, as joins: from the boroughs, single zones move and then whole groups, in turn.
 """
 
-import numpy as np
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrace.functions.draws import DEFAULT_SEED, draw_key, uniform
 from cabtrace.operators.zone_map import zone_names
-from cabtrace.plans.network import MAX_LINKS_IN_MEMORY, PAIR, route_counts
-from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import small_table
-
-# A move must raise modularity by more than this, which keeps rounding from moving zones forever.
-_MIN_GAIN = 1e-9
-_RANDOM_STARTS = 3
+from cabtrace.plans.network import PAIR, route_counts
+from cabtrace.sources.scratch import materialize, release
 
 
 def zone_communities(
-    trips: DataFrame,
-    zones: DataFrame,
-    seed: int = DEFAULT_SEED,
-    max_links_in_memory: int = MAX_LINKS_IN_MEMORY,
+    trips: DataFrame, zones: DataFrame, seed: int = DEFAULT_SEED, min_gain: float = 9e-5
 ) -> DataFrame:
     """Each zone's ``community``, named after its lowest zone, and the grouping's ``modularity``.
 
-    The grouping is at least as good as the boroughs, and no single zone gains by moving.
+    The grouping is at least as good as the boroughs, and no move of a single zone or of a whole group
+    raises its modularity by more than ``min_gain``.
     """
     routes = route_counts(trips, zones).where(F.col(PAIR[0]) != F.col(PAIR[1]))
-    both_ways = routes.union(routes.select(*reversed(PAIR), "trips")).toDF("locationid", "other", "weight")
-    edges = materialize(
-        both_ways.groupBy("locationid", "other").agg(F.sum("weight").alias("weight")), "edges"
-    )
-    boroughs = (
-        edges.groupBy("locationid")
-        .agg(F.sum("weight").alias("strength"))
-        .join(zone_names(zones), "locationid")
-        .select(
-            "locationid",
-            "strength",
-            F.min("locationid").over(Window.partitionBy("borough")).alias("community"),
-        )
-    )
-    search = _search_in_memory if edges.count() <= max_links_in_memory else _search_by_joins
-    groups = search(edges, boroughs, seed)
-    return groups.withColumn("community", F.min("locationid").over(Window.partitionBy("community")))
-
-
-def _search_in_memory(edges: DataFrame, boroughs: DataFrame, seed: int) -> DataFrame:
-    """The best Louvain grouping among the one from the boroughs and a few from single zones."""
-    nodes = boroughs.toArrow().sort_by("locationid")
-    links = edges.toArrow().sort_by([("locationid", "ascending"), ("other", "ascending")])
-    zone_ids = nodes["locationid"].to_numpy()
-    a, b = (np.searchsorted(zone_ids, links[name].to_numpy()) for name in ("locationid", "other"))
-    share = links["weight"].to_numpy() / max(1, links["weight"].to_numpy().sum())
-
-    def modularity(groups: np.ndarray) -> float:
-        return share[groups[a] == groups[b]].sum() - (np.bincount(groups[a], share) ** 2).sum()
-
-    random = np.random.default_rng(seed)
-    starts = [np.searchsorted(zone_ids, nodes["community"].to_numpy())]
-    starts += [np.arange(len(zone_ids)) for _ in range(_RANDOM_STARTS)]
-    best = max((_louvain(a, b, share, start, random) for start in starts), key=modularity)
-    return small_table(
-        edges.sparkSession,
-        "locationid int, strength bigint, community int, modularity double",
-        zone_ids,
-        nodes["strength"],
-        best,
-        np.full(len(best), modularity(best)),
+    edges = _summed(routes.union(routes.select(*reversed(PAIR), "trips")).toDF("node", "other", "weight"))
+    overall = edges.select(F.sum("weight")).first()[0] or 1
+    lowest = F.min("node").over(Window.partitionBy("community"))
+    boroughs = _strengths(edges).join(zone_names(zones).toDF("node", "community", "zone"), "node")
+    start = boroughs.select("node", "strength", lowest.alias("community"))
+
+    groups, score, _ = _settle(edges, start, overall, seed, min_gain)
+    while True:
+        ends = [groups.select("node", "community").toDF(end, f"{end}_group") for end in ("node", "other")]
+        between = edges.join(ends[0], "node").join(ends[1], "other").select("node_group", "other_group", "weight")
+        merged_edges = _summed(between.toDF(*edges.columns))
+        singles = _strengths(merged_edges).withColumn("community", F.col("node"))
+        merged, _, changed = _settle(merged_edges.where("node != other"), singles, overall, seed, min_gain)
+        if not changed:
+            release(edges, merged_edges, merged)
+            break
+        renamed = groups.join(merged.selectExpr("node AS community", "community AS joined"), "community")
+        earlier, start = groups, renamed.selectExpr("node", "strength", "joined AS community")
+        groups, score, _ = _settle(edges, start, overall, seed, min_gain)
+        release(earlier, merged_edges, merged)
+    return groups.select(
+        F.col("node").alias("locationid"), "strength", lowest.alias("community"), F.lit(score).alias("modularity")
     )
 
 
-def _louvain(
-    a: np.ndarray, b: np.ndarray, share: np.ndarray, groups: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Move single nodes, then whole groups, until neither helps."""
-    while True:
-        names, groups = np.unique(_move_nodes(a, b, share, groups, random), return_inverse=True)
-        merged = _move_nodes(groups[a], groups[b], share, np.arange(len(names)), random)
-        if len(np.unique(merged)) == len(names):
-            return groups
-        groups = merged[groups]
-
-
-def _move_nodes(
-    a: np.ndarray, b: np.ndarray, share: np.ndarray, groups: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Move nodes one at a time to the group that gains most, possibly an empty one."""
-    groups, count = groups.copy(), len(groups)
-    strength = np.bincount(a, share, count)
-    total = np.bincount(groups, strength, count)
-    by_node = np.flatnonzero(a != b)[np.argsort(a[a != b], kind="stable")]
-    edges_of = np.split(by_node, np.searchsorted(a[by_node], np.arange(1, count)))
-    settled = False
-    while not settled:
-        settled = True
-        for node in random.permutation(count):
-            own, edges = groups[node], edges_of[node]
-            total[own] -= strength[node]
-            worth = 2 * (np.bincount(groups[b[edges]], share[edges], count) - strength[node] * total)
-            if worth.max() > worth[own] + _MIN_GAIN:
-                groups[node], settled = worth.argmax(), False
-            total[groups[node]] += strength[node]
-    return groups
-
-
-def _search_by_joins(edges: DataFrame, boroughs: DataFrame, seed: int) -> DataFrame:
-    """For maps too large for memory: many zones move at once, and fewer if that did not help."""
-    overall = edges.select(F.sum("weight")).first()[0]
-    edges = edges.withColumn("weight", F.col("weight") / overall)
-    groups = materialize(boroughs, "groups")
-    score, share, attempt = _modularity(edges, groups), 0.5, 0
-    while movers := (moves := materialize(_best_moves(edges, groups, overall), "moves")).count():
-        attempt += 1
-        drawn = moves.where(uniform(draw_key(seed, "locationid"), attempt) < share)
-        chosen = drawn if movers * share >= 2 else moves.orderBy(F.desc("gain"), "locationid").limit(1)
-        moved = groups.join(chosen, "locationid", "left").withColumn(
-            "community", F.coalesce("target", "community")
-        )
-        trial = materialize(moved.select(*groups.columns), "groups")
-        if (trial_score := _modularity(edges, trial)) > score:
-            groups, score = trial, trial_score
-        else:
-            share /= 2
-    return groups.withColumn("modularity", F.lit(score))
+def _summed(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "edges")
 
 
-def _links_to_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per zone and ``target`` group, its own included: the ``link`` and the group's ``total``."""
-    targets = groups.select(F.col("locationid").alias("other"), F.col("community").alias("target"))
-    own = groups.select("locationid", F.col("community").alias("target"), F.lit(0.0).alias("weight"))
-    totals = groups.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("total"))
-    links = edges.join(targets, "other").drop("other").unionByName(own).groupBy("locationid", "target")
-    return links.agg(F.sum("weight").alias("link")).join(totals, "target").join(groups, "locationid")
+def _strengths(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.sum("weight").alias("strength"))
 
 
-def _modularity(edges: DataFrame, groups: DataFrame) -> float:
-    own = _links_to_groups(edges, groups).where("target = community")
-    expected = F.sum(F.col("strength").cast("double") * F.col("total")) / F.pow(F.sum("strength"), 2)
-    return own.select(F.sum("link") - expected).first()[0]
+def _settle(
+    edges: DataFrame, groups: DataFrame, overall: int, seed: int, min_gain: float
+) -> tuple[DataFrame, float, bool]:
+    """Move nodes until none gains. Returns the groups as a table, their score, and whether any moved.
 
+    All that would gain move at once. Where they get in each other's way, a random half is tried, and
+    so on down to the single best move, which always helps.
+    """
+    options, (score, movers, best) = _assess(edges, groups, overall, min_gain)
+    share, changed = 1.0, False
+    for attempt in count():
+        if not movers:
+            return options, score, changed
+        drawn = uniform(draw_key(seed, "node"), attempt) < (share if movers * share >= 2 else 0)
+        moves = (F.col("gain") > min_gain) & drawn | (F.col("node") == best)
+        moved = options.withColumn("community", F.when(moves, F.col("target")).otherwise(F.col("community")))
+        trial, outcome = _assess(edges, moved.select("node", "strength", "community"), overall, min_gain)
+        if outcome[0] > score + min_gain / 2:
+            release(options)
+            options, (score, movers, best), changed = trial, outcome, True
+        else:
+            release(trial)
+            share /= 2
+
+
+def _assess(edges: DataFrame, groups: DataFrame, overall: int, min_gain: float) -> tuple[DataFrame, tuple]:
+    """A table of each node's best ``target`` and ``gain``; the score, the number that gain, and the best."""
+    targets = groups.selectExpr("node AS other", "community AS target")
+    own = groups.selectExpr("node", "community AS target", "0L AS weight")
+    totals = groups.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("total"))
+    links = edges.join(targets, "other").drop("other").unionByName(own).repartition("node").groupBy("node", "target")
+    links = links.agg(F.sum("weight").alias("link")).join(totals, "target").join(groups, "node")
 
-def _best_moves(edges: DataFrame, groups: DataFrame, overall: int) -> DataFrame:
     is_own = F.col("target") == F.col("community")
-    others = F.col("total") - F.when(is_own, F.col("strength")).otherwise(0)
-    worth = 2 * (F.col("link") - (F.col("strength") / overall) * (others / overall))
-    options = _links_to_groups(edges, groups).groupBy("locationid")
-    return options.agg(
-        F.max_by("target", F.struct(worth, F.col("target"))).alias("target"),
+    link, strength, total = (F.col(name) / overall for name in ("link", "strength", "total"))
+    worth = 2 * (link - strength * (total - F.when(is_own, strength).otherwise(0)))
+    options = links.groupBy("node", "strength", "community").agg(
+        F.max(F.struct(worth, "target"))["target"].alias("target"),
         (F.max(worth) - F.max(F.when(is_own, worth))).alias("gain"),
-    ).where(F.col("gain") > _MIN_GAIN)
+        # A decimal adds up to the same score in any order.
+        F.max(F.when(is_own, link - strength * total)).cast("decimal(20, 18)").alias("part"),
+    )
+    options = materialize(options, "districts")
+    summary = F.coalesce(F.sum("part"), F.lit(0)).cast("double"), F.count_if(F.col("gain") > min_gain)
+    return options, tuple(options.select(*summary, F.max(F.struct("gain", "node"))["node"]).first())

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabtrace.functions.draws import DEFAULT_SEED
 from cabtrace.plans.densify import densify_trips
@@ -49,5 +50,16 @@ def trips_to_serving_table(
     export_hours(read_pings(spark, store), day, hours, messages)
     progress = Progress(f"{folder}/progress")
     ingest_events(spark, messages, f"{folder}/positions", progress).awaitTermination()
-    serving_table.register_view(spark, f"{folder}/positions")
+    serving_table.ServingTable(spark, f"{folder}/positions").register()
     return positions_per_second(spark)
+
+
+def serving_summary(spark: SparkSession, start_ms: int, stop_ms: int) -> DataFrame:
+    """The size, days and newest time of the registered serving table, and its rows in a time range."""
+    table = spark.table(serving_table.VIEW_NAME)
+    in_range = serving_table.between(table, start_ms, stop_ms).select(F.count("*")).scalar()
+    return table.select(
+        F.count("*").alias("positions"),
+        F.count_distinct(serving_table.DAY_FOLDER).alias("days"),
+        F.max("timestamp").alias("newest_ms"),
+    ).withColumn("range_positions", in_range)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -67,7 +67,8 @@ def export_week(pings: DataFrame, sunday: date, folder: str) -> DataFrame:
         {"date": clock.date_of(second), "hour": clock.hour_of_day(second)}
     )
     # Pings are shuffled before they are encoded, while they are a third of the size.
-    messages = in_ranges(timed, "date", "hour", "event_us").select(
+    sent = Observation()
+    messages = in_ranges(timed, "date", "hour", "event_us").observe(sent, F.count("*").alias("rows")).select(
         "date", "hour", events.encode(F.col("event_us")).alias("value")
     )
     week = MessageFolder(f"{folder}/week={sunday}")
@@ -84,7 +85,7 @@ def export_week(pings: DataFrame, sunday: date, folder: str) -> DataFrame:
         money_sum("total_profit").alias("profit_sum"),
     )
     report = materialize(hourly, "week-report")
-    found, expected = report.select(F.sum("messages")).first()[0] or 0, taken.count()
+    found, expected = report.select(F.sum("messages")).first()[0] or 0, sent.get["rows"]
     if found < expected:
         raise IncompleteExport(f"{found} of {expected} messages in {week.path} decode")
     return report

@@ -9,18 +9,14 @@ from cabtrace import schemas
 from cabtrace.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS
 from cabtrace.functions.numbers import floor_div, floor_to
 from cabtrace.operators.events import decode, valid_events
-from cabtrace.sources import serving_table
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.versioned import VersionedTable
+from cabtrace.sources.serving_table import DAY_FOLDER, ServingTable
 
 DEFAULT_ALLOWANCES = (0, 5, 30, 60, 120, 300, 3_600)
 
 # A topic has few partitions, so each is worked on in blocks of this many offsets.
 _OFFSETS_PER_BLOCK = 2**14
 
-# The minute of any 64-bit millisecond lies within this power of two either side of zero.
-_MINUTE_BITS = 48
-
 _BLOCK = ("partition_id", "block")
 
 
@@ -114,20 +110,18 @@ def feed_gaps(positions: DataFrame) -> DataFrame:
     """Silences of more than a minute between events, with the whole minutes that they cover.
 
     No such silence fits inside a clock minute, so each minute's first and last event suffice.
-    Those need no global sort either. Halve the timeline again and again: any two neighbouring
-    minutes are parted by exactly one halving, as the last of one half and the first of the other.
+    Minutes are compared inside each day, and then the days' ends with each other.
     """
-    minutes = positions.groupBy(floor_div("timestamp", MINUTE_MS).alias("minute")).agg(
+    minutes = positions.groupBy(floor_div("timestamp", MINUTE_MS)).agg(
         F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
     )
-    halves = minutes.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_MINUTE_BITS)))).withColumn(
-        "half", F.expr(f"shiftright(minute + {2**_MINUTE_BITS}L, level)")
-    )
-    is_earlier = F.col("half") % 2 == 0
-    neighbours = halves.groupBy("level", F.shiftright("half", 1)).agg(
-        F.max(F.when(is_earlier, F.col("last"))).alias("last_seen_ms"),
-        F.min(F.when(~is_earlier, F.col("first"))).alias("resumed_ms"),
+    minutes = minutes.withColumn("day", floor_div("first", DAY_MS))
+    days = minutes.groupBy("day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    within, across = (
+        spans.select(F.lag("last").over(window).alias("last_seen_ms"), F.col("first").alias("resumed_ms"))
+        for spans, window in ((minutes, Window.partitionBy("day").orderBy("first")), (days, Window.orderBy("day")))
     )
+    neighbours = within.union(across)
     gap = F.col("resumed_ms") - F.col("last_seen_ms")
     skipped = floor_div("resumed_ms", MINUTE_MS) - floor_div("last_seen_ms", MINUTE_MS) - 1
     return neighbours.where(gap > MINUTE_MS).select(
@@ -138,13 +132,11 @@ def feed_gaps(positions: DataFrame) -> DataFrame:
 def compact_serving_table(positions: DataFrame, path: str, cutoff_ms: int) -> DataFrame:
     """Rewrite positions by day and time, without doubles or rows before the cutoff; report by day.
 
-    The result is a `VersionedTable`, so readers keep the earlier one until the new one is whole.
+    The result is a `ServingTable`, whose readers keep the earlier rows until the new ones are whole.
     """
-    day = serving_table.DAY_FOLDER
-    is_expired = F.col("timestamp") < cutoff_ms
-    table = VersionedTable(positions.sparkSession, path, day)
-    kept = positions.select(*schemas.POSITION.names).where(~is_expired).distinct()
-    table.replace(serving_table.to_positions(kept), order=("timestamp",))
+    day, is_expired = DAY_FOLDER, F.col("timestamp") < cutoff_ms
+    table = ServingTable(positions.sparkSession, path)
+    table.replace(positions.select(*schemas.POSITION.names).where(~is_expired).distinct())
 
     before = positions.groupBy(floor_to("timestamp", DAY_MS).alias(day)).agg(
         F.count("*").alias("rows_before"), F.count_if(is_expired).alias("expired")

@@ -3,21 +3,18 @@
 However many trips there are, they are first reduced to at most one row per pair of zones.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.functions.numbers import floor_div
 from cabtrace.operators.quantiles import with_median
 from cabtrace.operators.trips import ROUTE, with_measures
 from cabtrace.operators.zone_map import between_known_zones
-from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import small_table
+from cabtrace.sources.scratch import advance, materialize, release
 
 PAIR = ["from_locationid", "to_locationid"]
 
-# Up to this many links, some 16 MB, an iteration is quicker in memory than as a Spark job.
-MAX_LINKS_IN_MEMORY = 1_000_000
+_STEPS_PER_WRITE = 8
+_WAITING = 0.25
 
 
 def route_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -28,68 +25,54 @@ def route_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def flow_rank(
-    trips: DataFrame,
-    zones: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_links_in_memory: int = MAX_LINKS_IN_MEMORY,
-) -> DataFrame:
+def flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank: the long-run share of a taxi's steps that end in each zone.
 
-    With probability ``damping`` the taxi follows one of its zone's trips. Otherwise, and from a
-    zone that no trip leaves, it jumps to any zone. Since every jump lands uniformly, the scores
-    are proportional to the expected visits of one walk from each zone that ends at its first
-    jump. Those are added up step by step until the walks still under way are negligible.
+    With probability ``damping`` the taxi follows one of its zone's trips. Otherwise, and from a zone
+    that no trip leaves, it jumps to any zone. Jumps pass through one extra node, so that a step is
+    just a join and a sum. Steps are repeated until several in a row change the scores by less than
+    ``tolerance`` in all.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be from 0 to below 1")
     routes = route_counts(trips, zones)
-    totals = (
-        routes.select("trips", F.posexplode(F.array(*PAIR)).alias("arriving", "locationid"))
-        .groupBy("locationid")
-        .agg(
-            F.sum(F.col("trips") * (1 - F.col("arriving"))).alias("departures"),
-            F.sum(F.col("trips") * F.col("arriving")).alias("arrivals"),
-        )
+    ends = routes.select("trips", F.posexplode(F.array(*PAIR)).alias("arriving", "locationid"))
+    totals = ends.groupBy("locationid").agg(
+        F.sum(F.col("trips") * (1 - F.col("arriving"))).alias("departures"),
+        F.sum(F.col("trips") * F.col("arriving")).alias("arrivals"),
     )
-    steps = routes.join(totals, F.col("from_locationid") == F.col("locationid")).select(
-        *PAIR, (F.col("trips") / F.col("departures") * damping).alias("chance")
+    totals = materialize(totals, "zone-totals")
+    zone, share = F.col("locationid").cast("long"), F.lit(1 / max(1, totals.count()))
+    anywhere = F.lit(2**32)
+    rides = routes.join(totals, F.col("from_locationid") == zone).select(
+        zone, "to_locationid", F.col("trips") / F.col("departures") * damping
     )
-    count_visits = _visits_in_memory if routes.count() <= max_links_in_memory else _visits_by_joins
-    visits = count_visits(steps, tolerance)
-    score = F.col("visits") / visits.select(F.sum("visits")).scalar()
-    return totals.join(visits, "locationid").select(*totals.columns, score.alias("score"))
-
-
-def _visits_in_memory(steps: DataFrame, tolerance: float) -> DataFrame:
-    links = steps.toArrow().sort_by([(name, "ascending") for name in PAIR])
-    zone_ids, ends = np.unique([links[name].to_numpy() for name in PAIR], return_inverse=True)
-    (source, target), chance = ends.reshape(2, -1), links["chance"].to_numpy()
-    walking = visits = np.ones(len(zone_ids))
-    while walking.sum() > tolerance * len(zone_ids):
-        walking = np.bincount(target, walking[source] * chance, len(zone_ids))
-        visits = visits + walking
-    return small_table(steps.sparkSession, "locationid int, visits double", zone_ids, visits)
-
-
-def _visits_by_joins(steps: DataFrame, tolerance: float) -> DataFrame:
-    steps = materialize(steps, "steps")
-    zone_ids = steps.select(F.explode(F.array(*PAIR)).alias("locationid")).distinct()
-    state = materialize(zone_ids.withColumns({"walking": F.lit(1.0), "visits": F.lit(1.0)}), "walks")
-    while (state.select(F.avg("walking")).first()[0] or 0) > tolerance:
-        moved = F.col("walking") * F.col("chance")
-        arrived = steps.join(state, F.col("from_locationid") == F.col("locationid")).select(
-            F.col("to_locationid").alias("locationid"), moved.alias("walking"), moved.alias("visits")
-        )
-        summed = arrived.unionByName(state.withColumn("walking", F.lit(0.0))).groupBy("locationid")
-        state = materialize(summed.agg(*(F.sum(name).alias(name) for name in ("walking", "visits"))), "walks")
-    return state.drop("walking")
+    jumps = totals.select(zone, anywhere, F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0))
+    # Part of what jumps waits a step, or a map of dead ends would swing back and forth.
+    landings = totals.select(anywhere, zone, share * (1 - _WAITING))
+    waiting = totals.limit(1).select(anywhere, anywhere, F.lit(_WAITING))
+    steps = materialize(rides.union(jumps).union(landings).union(waiting).toDF("node", "next", "chance"), "steps")
+
+    state, change = materialize(totals.select(zone.alias("node"), share.alias("score")), "ranks"), 1.0
+    while change > tolerance:
+        walked = state
+        for _ in range(_STEPS_PER_WRITE):
+            arrived = steps.join(walked, "node").groupBy(F.col("next").alias("node"))
+            walked = arrived.agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+        compared = walked.join(state.selectExpr("node", "score AS earlier"), "node", "left")
+        state = advance(state, compared, "ranks")
+        change = state.selectExpr("sum(abs(score - coalesce(earlier, 0)))").first()[0] or 0
+    release(routes, steps)
+    scores = state.where(F.col("node") != anywhere)
+    score = F.col("score") / scores.select(F.sum("score")).scalar()
+    return totals.join(scores, F.col("node") == zone).select(*totals.columns, score.alias("score"))
 
 
 def travel_times(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
     """The quickest chain of observed links between any two zones, with the fewest links on a tie.
 
-    A link needs ``min_trips`` trips and costs their median duration. Each pass joins the best
-    chains to each other, which doubles the length covered, so a few passes settle any map.
+    A link needs ``min_trips`` trips and costs their median duration. Each pass extends by one link
+    only the chains that the pass before improved.
     """
     moving = with_measures(trips).where("duration_seconds > 0 AND pulocationid != dolocationid")
     histogram = between_known_zones(moving, zones).groupBy(*ROUTE, "duration_seconds").count()
@@ -102,24 +85,21 @@ def travel_times(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> Data
         .toDF(*PAIR, "direct_seconds"),
         "links",
     )
-    # One long orders chains by seconds, then by links, and adds up along a chain.
-    links_limit = 2 * (links.count() + 1)
-    chains = links.select(*PAIR, (F.col("direct_seconds") * links_limit + 1).alias("cost"))
-    cores = trips.sparkSession.sparkContext.defaultParallelism
-    covered, longest = 1, 1
-    # If a longer chain could still win, so would its first `covered` links, and they would show.
-    while longest == covered:
-        first = chains.toDF("from_locationid", "via", "first").repartition(cores, "from_locationid")
-        joined = (
-            first.join(chains.toDF("via", "to_locationid", "second"), "via")
+    onward = links.toDF("via", "to_locationid", "direct_seconds")
+    chains, length = materialize(links.selectExpr(*PAIR, "direct_seconds AS seconds", "1 AS links"), "chains"), 1
+    # The chains that a pass improved are exactly those with the most links so far.
+    while not (improved := chains.where(F.col("links") == length)).isEmpty():
+        length += 1
+        extended = (
+            improved.withColumnRenamed("to_locationid", "via")
+            .join(onward, "via")
             .where("from_locationid != to_locationid")
-            .select(*PAIR, (F.col("first") + F.col("second")).alias("cost"))
+            .selectExpr(*PAIR, "seconds + direct_seconds AS offer")
         )
-        chains = materialize(joined.union(chains).groupBy(*PAIR).agg(F.min("cost").alias("cost")), "chains")
-        covered, longest = 2 * covered, chains.select(F.max(F.col("cost") % links_limit)).first()[0]
-    return chains.join(links, PAIR, "left").select(
-        *PAIR,
-        floor_div("cost", links_limit).alias("seconds"),
-        (F.col("cost") % links_limit).cast("int").alias("links"),
-        "direct_seconds",
-    )
+        best = extended.unionByName(chains, allowMissingColumns=True).groupBy(*PAIR)
+        best = best.agg(*(F.min(name).alias(name) for name in ("offer", "seconds", "links")))
+        hops = F.when(F.col("seconds") == F.least("offer", "seconds"), F.col("links")).otherwise(length)
+        chains = advance(
+            chains, best.select(*PAIR, F.least("offer", "seconds").alias("seconds"), hops.alias("links")), "chains"
+        )
+    return chains.join(links, PAIR, "left")

@@ -1,7 +1,5 @@
 """Rewriting, checking and sampling the ping store."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,24 +114,18 @@ def sample_by_hour(pings: DataFrame, size: int = 100, seed: int = DEFAULT_SEED)
 
     strata = materialize(pings.groupBy(*LAYOUT).agg(F.count("*").alias("stratum_rows")), "strata")
     stratum_rows = F.col("stratum_rows")
-    # Only rows that finish early need sorting. So many are expected by this deadline that
-    # the chance of fewer than `size` is below 1e-40.
-    expected = 4 * size + 200
-    deadline = F.when(stratum_rows > expected, -F.log1p(-expected / stratum_rows)).otherwise(math.inf)
-    early = (
-        pings.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .join(broadcast_if_small(strata), list(LAYOUT))
-        .withColumn("key", draw_key(seed, *columns))
-        .withColumn("first_finish", wait(F.lit(0).cast("long")))
-        .where(F.col("first_finish") <= deadline)
-    )
-    so_far = Window.partitionBy(*columns).orderBy("nth")
+    # Rows take part by a hash, so only the few that are drawn are ever shuffled whole.
+    keyed = pings.select(*columns, draw_key(seed, *columns).alias("key"))
+    groups = keyed.groupBy(*LAYOUT, "key").agg(F.count("*").alias("copies"))
+    so_far = Window.partitionBy(*LAYOUT, "key").orderBy("nth")
     finishers = (
-        top_per_group(early, LAYOUT, ["first_finish", "key"], size)
+        top_per_group(groups.withColumn("first", wait(F.lit(0).cast("long"))), LAYOUT, ["first", "key"], size)
         .withColumn("nth", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
         .withColumn("finish", F.sum(wait(F.col("nth"))).over(so_far))
     )
+    chosen = top_per_group(finishers, LAYOUT, ["finish", "key"], size).groupBy(*LAYOUT, "key").count()
+    chosen = broadcast_if_small(materialize(chosen.join(strata, list(LAYOUT)), "drawn"))
+    found = keyed.join(chosen, [*LAYOUT, "key"]).dropDuplicates([*LAYOUT, "key"])
+    drawn = found.withColumn("nth", F.explode(F.sequence(F.lit(1), "count")))
     weight = stratum_rows / F.least(stratum_rows, F.lit(size))
-    drawn = top_per_group(finishers, LAYOUT, ["finish", "key"], size)
     return drawn.select(*columns, stratum_rows, weight.alias("weight"))

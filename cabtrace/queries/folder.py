@@ -70,6 +70,11 @@ class DataFolder:
     def records(self) -> DataFrame:
         return self.topic.read(self._spark)
 
+    @property
+    def served_positions(self) -> DataFrame:
+        """The rows that a consumer made of the topic."""
+        return read_table(self._spark, self.path("served_positions"), schemas.POSITION)
+
     @property
     def positions(self) -> DataFrame:
         """The serving table."""

@@ -191,12 +191,15 @@ def append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, progress = data.output("positions"), Progress(data.output("progress"))
     for _ in range(2):
         ingest.ingest_events(spark, data.topic, table, progress).awaitTermination()
-    return serving_table.read_positions(spark, table)
+    return serving_table.ServingTable(spark, table).read().drop(serving_table.DAY_FOLDER)
 
 
 def serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Taxis and fares per second, asked of the serving table in SQL."""
-    serving_table.register_view(spark, DataFolder(spark, data_dir).path("gps_positions"))
+    """Taxis and fares per second, asked in SQL of a table that was registered before it was filled."""
+    data = DataFolder(spark, data_dir)
+    table = serving_table.ServingTable(spark, data.output("positions"))
+    table.register()
+    table.append(data.positions)
     return end_to_end.positions_per_second(spark)
 
 

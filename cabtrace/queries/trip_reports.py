@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrace.plans import capacity, districts, flows, network, revenue
+from cabtrace.plans import capacity, demand_grid, districts, empty_moves, flows, network, revenue
 from cabtrace.queries.folder import DataFolder
 
 
@@ -91,3 +91,15 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service districts that keep as many trips as possible inside themselves."""
     data = DataFolder(spark, data_dir)
     return districts.zone_communities(data.history, data.zones)
+
+
+def plan_empty_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the shortest way to send empty taxis from zones with too many to zones with too few."""
+    data = DataFolder(spark, data_dir)
+    return empty_moves.plan_empty_moves(data.history, data.zones)
+
+
+def zone_demand_on_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's pickups and drop-offs, spread from zones over the heat map's cells by area."""
+    data = DataFolder(spark, data_dir)
+    return demand_grid.demand_on_grid(data.history, data.zones)

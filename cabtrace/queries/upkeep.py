@@ -5,12 +5,23 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrace.functions.clock import epoch_ms
-from cabtrace.plans import feed_health, ping_upkeep, trip_archive, trip_quality, zone_upkeep
+from cabtrace.plans import (
+    drift,
+    feed_health,
+    ping_upkeep,
+    reconcile,
+    track_archive,
+    trip_archive,
+    trip_quality,
+    zone_upkeep,
+)
 from cabtrace.queries.folder import DataFolder
+from cabtrace.sources.serving_table import ServingTable
 
 FILE_MONTH = date(2025, 5, 1)
 CITY_TIME_ZONE = "America/Toronto"
 KEEP_POSITIONS_FROM = datetime(2025, 6, 3, tzinfo=UTC)
+TOPIC_COMPLETE_FROM = datetime(2025, 6, 6, 21, tzinfo=UTC)
 
 
 def load_zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +111,29 @@ def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     cutoff_ms = epoch_ms(KEEP_POSITIONS_FROM)
     return feed_health.compact_serving_table(data.positions, data.output("compacted"), cutoff_ms)
+
+
+def monthly_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field of the monthly file has moved from the archive."""
+    data = DataFolder(spark, data_dir)
+    return drift.file_drift(data.trips, data.history)
+
+
+def compress_ping_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the ping store as the points that redraw every track to within five metres."""
+    data = DataFolder(spark, data_dir)
+    return track_archive.archive_tracks(data.pings, data.output("track-archive"))
+
+
+def reconcile_topic_with_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, the messages that a consumer lost, doubled or altered."""
+    data = DataFolder(spark, data_dir)
+    return reconcile.reconcile(data.records, data.served_positions)
+
+
+def repair_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a copy of the served rows from the topic, and count the changes per day."""
+    data = DataFolder(spark, data_dir)
+    table = ServingTable(spark, data.output("repaired"))
+    table.append(data.served_positions)
+    return reconcile.repair(data.records, table, epoch_ms(TOPIC_COMPLETE_FROM))

@@ -24,6 +24,12 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
+    def folder_depth(self) -> int:
+        """How many names, a host's included, lead to this folder, or to the one that holds this file."""
+        path = self._system.makeQualified(self._path)
+        is_folder = self.exists() and not self.is_file()
+        return path.depth() + bool(path.toUri().getAuthority()) - (not is_folder)
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()

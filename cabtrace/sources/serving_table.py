@@ -1,41 +1,67 @@
-"""The serving table: one row per ingested message, in one Parquet folder per day of event time."""
+"""The serving table: one row per ingested message, stored by the UTC day of its event time."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cabtrace import schemas
 from cabtrace.functions.clock import DAY_MS
 from cabtrace.functions.numbers import floor_to
-from cabtrace.sources.tables import read_if_present
+from cabtrace.sources.versioned import DEFAULT_RETENTION_SECONDS, VersionedTable, quoted
 
 # The name under which dashboards query the table.
 VIEW_NAME = "gpsdata"
 
 DAY_FOLDER = "day_ms"
 
+_STORED = StructType([*schemas.POSITION, StructField(DAY_FOLDER, LongType())])
 
-def to_positions(events: DataFrame) -> DataFrame:
-    """The table's six columns, plus the start of the event's UTC day as its folder."""
-    return events.select(*schemas.POSITION.names, floor_to("timestamp", DAY_MS).alias(DAY_FOLDER))
 
+class ServingTable:
+    """The one way in and out for ingestion, compaction, repair and SQL. It is created if it is missing.
 
-def read_positions(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of every batch committed so far."""
-    return read_if_present(spark, path, schemas.POSITION)
+    Readers get the six columns and ``day_ms``, on which a filter skips whole days; see `between`.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, retention_seconds: float = DEFAULT_RETENTION_SECONDS) -> None:
+        self._spark = spark
+        self._table = VersionedTable(spark, path, DAY_FOLDER, retention_seconds)
+        self._table.create(_STORED)
 
-def register_view(spark: SparkSession, path: str, name: str = VIEW_NAME) -> None:
-    """Make the table available to SQL. Each query sees the batches committed by then.
+    @property
+    def batch(self) -> int:
+        """The last batch of a stream that the table holds, -1 before the first."""
+        return self._table.batch
 
-    That takes a first row to learn the files' schema from: a view registered before there is one
-    stays empty until it is registered again.
-    """
-    snapshot = read_positions(spark, path)
-    if not snapshot.inputFiles():
-        snapshot.createOrReplaceTempView(name)
-        return
-    columns = ", ".join(map(_quoted, snapshot.columns))
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {_quoted(name)} AS SELECT {columns} FROM parquet.{_quoted(path)}")
+    def read(self) -> DataFrame:
+        """The rows committed so far."""
+        return self._table.read()
+
+    def register(self, name: str = VIEW_NAME) -> None:
+        """Make the table available to SQL, even while it is empty. Each query sees what is committed then."""
+        self._spark.sql(f"CREATE OR REPLACE TEMP VIEW {quoted(name)} AS {self._table.as_select()}")
+
+    def append(self, events: DataFrame, batch: int | None = None) -> None:
+        self._table.append(to_positions(events), batch)
+
+    def replace(self, positions: DataFrame, days_ms: Collection[int] | None = None) -> None:
+        """Publish rows, ordered by time, in place of some days or of the whole table."""
+        self._table.replace(to_positions(positions), days_ms, order=("timestamp",))
+
+    def compact(self) -> None:
+        """Rewrite the small files of many batches as few, ordered ones. No row changes."""
+        self.replace(self.read())
+
+
+def to_positions(events: DataFrame) -> DataFrame:
+    """The table's six columns, plus the start of the event's UTC day as its folder."""
+    return events.select(*schemas.POSITION.names, floor_to("timestamp", DAY_MS).alias(DAY_FOLDER))
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def between(positions: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:
+    """The rows from one time to below another. Of a serving table, only those days are read."""
+    if DAY_FOLDER in positions.columns:
+        positions = positions.where((F.col(DAY_FOLDER) > start_ms - DAY_MS) & (F.col(DAY_FOLDER) < stop_ms))
+    return positions.where((F.col("timestamp") >= start_ms) & (F.col("timestamp") < stop_ms))

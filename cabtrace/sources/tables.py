@@ -48,21 +48,23 @@ def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Trip records. If they have no ``trip_id``, one is made from the file and the row's place in it."""
-    trips = spark.read.schema(schemas.TRIP).parquet(path)
-    # File metadata slows every scan down, so the first row decides whether it is needed.
-    first = trips.select("trip_id").first()
-    return _numbered(trips) if first and first.trip_id is None else trips.select(*schemas.TRIP.names)
+    """Trip records. One without a ``trip_id`` gets one from its file and its place in that file.
+
+    The file is named by its path within the table, so moving the table changes no id.
+    """
+    return _numbered(spark.read.schema(schemas.TRIP).parquet(path), Location(spark, path))
 
 
 def stream_trips(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The records of a folder's present and future trip files as a stream, oldest file first."""
     reader = spark.readStream.schema(schemas.TRIP).options(**file_stream_options(files_per_batch))
-    return _numbered(reader.parquet(Location(spark, path).stream_path()))
+    table = Location(spark, path)
+    return _numbered(reader.parquet(table.stream_path()), table)
 
 
-def _numbered(trips: DataFrame) -> DataFrame:
-    made_id = f"shiftleft(xxhash64(_metadata.file_path), {_ROW_NUMBER_BITS}) + _metadata.row_index"
+def _numbered(trips: DataFrame, table: Location) -> DataFrame:
+    file = f"regexp_replace(_metadata.file_path, '^[^/]*/+([^/]+/){{{table.folder_depth()}}}', '')"
+    made_id = f"shiftleft(xxhash64({file}), {_ROW_NUMBER_BITS}) + _metadata.row_index"
     return trips.selectExpr(f"coalesce(trip_id, {made_id}) AS trip_id", *schemas.METER_RECORD.names)
 
 

@@ -18,8 +18,9 @@ from cabtrace.operators.events import valid_events
 from cabtrace.sources.files import Location
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
+from cabtrace.sources.serving_table import ServingTable
 from cabtrace.sources.tables import empty_table
-from cabtrace.sources.versioned import VersionedTable
+from cabtrace.sources.versioned import DEFAULT_RETENTION_SECONDS, VersionedTable
 
 _SAME_JOB = "the table and the progress folder must come from the same job"
 
@@ -47,10 +48,18 @@ class Progress:
 
 def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether a batch is a replay of the one that the table already holds."""
-    version = table.version
-    if batch_id not in (version, version + 1):
-        raise RuntimeError(f"batch {batch_id} does not follow version {version} of the table; {_SAME_JOB}")
-    return batch_id == version
+    return _is_replay(table.version, batch_id)
+
+
+def is_appended(table: ServingTable, batch_id: int) -> bool:
+    """`is_applied` for the serving table, whose versions also come from compaction and repair."""
+    return _is_replay(table.batch, batch_id)
+
+
+def _is_replay(last: int, batch_id: int) -> bool:
+    if batch_id not in (last, last + 1):
+        raise RuntimeError(f"batch {batch_id} does not follow batch {last} of the table; {_SAME_JOB}")
+    return batch_id == last
 
 
 def batch_folder(spark: SparkSession, table: str, batch_id: int) -> str:
@@ -69,9 +78,9 @@ class LiveTable(ABC):
 
     partition = "hour_ms"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, retention_seconds: float = DEFAULT_RETENTION_SECONDS) -> None:
         self._spark = spark
-        self._table = VersionedTable(spark, path, self.partition)
+        self._table = VersionedTable(spark, path, self.partition, retention_seconds)
 
     @abstractmethod
     def summarise(self, events: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ class LiveTable(ABC):
         return [row[0] for row in summary.select(self.partition).distinct().collect()]
 
     def read(self) -> DataFrame:
-        """The result of every batch applied so far; safe to call while the job runs."""
+        """The result of every batch applied so far; it stays readable for the retention time."""
         return self.report(self._table.read() if self._table.version >= 0 else self._nothing())
 
     def _nothing(self) -> DataFrame:

@@ -10,12 +10,12 @@ from cabtrace.functions.clock import HOUR_MS
 from cabtrace.functions.numbers import floor_to
 from cabtrace.operators.events import decode, valid_events
 from cabtrace.operators.ordered import in_ranges
-from cabtrace.sources import serving_table
 from cabtrace.sources.files import Location
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
+from cabtrace.sources.serving_table import ServingTable
 from cabtrace.sources.tables import read_if_present, replace_table
-from cabtrace.streaming.batches import Progress, batch_folder
+from cabtrace.streaming.batches import Progress, batch_folder, is_appended
 
 _DEAD_LETTER = StructType([*schemas.TOPIC_RECORD, StructField("reason", StringType())])
 
@@ -23,11 +23,15 @@ _DEAD_LETTER = StructType([*schemas.TOPIC_RECORD, StructField("reason", StringTy
 def ingest_events(spark: SparkSession, source: Transport, table: str, progress: Progress) -> StreamingQuery:
     """Append every valid message to the serving table, exactly once and however late it is.
 
-    Invalid records are left out. The table's commit log hides batches that did not finish.
+    Invalid records are left out. The table exists from the start, and shows only whole batches.
     """
-    positions = serving_table.to_positions(valid_events(source.stream(spark)))
-    writer = positions.writeStream.format("parquet").partitionBy(serving_table.DAY_FOLDER)
-    return progress.configure(writer).start(table)
+    positions = ServingTable(spark, table)
+
+    def append(records: DataFrame, batch_id: int) -> None:
+        if not is_appended(positions, batch_id):
+            positions.append(valid_events(records), batch_id)
+
+    return progress.for_each_batch(source.stream(spark), append)
 
 
 def quarantine_messages(
@@ -35,17 +39,19 @@ def quarantine_messages(
 ) -> StreamingQuery:
     """Append valid messages to a serving table and all other records to a dead-letter table.
 
-    Each batch is decoded once and owns a folder in both tables, which a replay overwrites.
+    Each batch is decoded once and owns a folder of the dead letters, which a replay overwrites.
     """
+    positions = ServingTable(spark, table)
 
     def route(records: DataFrame, batch_id: int) -> None:
+        if is_appended(positions, batch_id):
+            return
         is_valid = F.isnull("reason")
         decoded = decode(records).withColumn("value", F.when(~is_valid, F.col("value")))
         with staged(decoded, "decoded") as batch:
             rejected = batch.where(~is_valid).select(*_DEAD_LETTER.names)
             replace_table(rejected, batch_folder(spark, dead_letters, batch_id))
-            positions = serving_table.to_positions(batch.where(is_valid))
-            replace_table(positions, batch_folder(spark, table, batch_id), serving_table.DAY_FOLDER)
+            positions.append(batch.where(is_valid), batch_id)
 
     return progress.for_each_batch(source.stream(spark), route)
 
