@@ -1,25 +1,18 @@
 """Running NumPy code over a DataFrame in Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-import cabtrace
 from cabtrace.llm.arrays import run_bounds, split_points
-from cabtrace.sources.files import Location
-from cabtrace.sources.scratch import scratch_folder
+from cabtrace.workers import supply_package
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -30,8 +23,6 @@ TRANSFER_BYTES = 2**23
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIXED_ROW_BYTES = 32
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def bound_transfers(spark: SparkSession) -> None:
     """Have the session send Python workers batches that suit rows as large as documents."""
@@ -58,7 +49,7 @@ def map_partitions(
             if len(typed[0]):
                 yield pa.RecordBatch.from_arrays(typed, schema=layout)
 
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 
@@ -138,18 +129,3 @@ def _as_arrow(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Arr
         return pa.array(values, kind)
     array = values if isinstance(values, pa.Array) else pa.array(values)
     return array if array.type == kind else array.cast(kind, safe=False)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that they need not have it installed."""
-    package = Path(cabtrace.__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    target = Location(spark, scratch_folder(spark, "code")) / "cabtrace-workers.zip"
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.path)
-    _supplied.add(spark.sparkContext)
