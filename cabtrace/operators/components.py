@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs a number of passes logarithmic in a component's size, not proportional to its diameter.
-The links of a hub are salted, so that no task gets them all.
+The links of a hub are never brought together: they are looked up by broadcast or salted.
 """
 
 from collections.abc import Sequence
@@ -11,37 +11,37 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.operators.joins import join_salted
-from cabtrace.sources.scratch import advance, materialize
+from cabtrace.operators.joins import look_up
+from cabtrace.sources.scratch import advance, in_few_tasks, materialize_keys, release
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """For edges ``a`` to ``b``: each ``node`` with ``root``, the lowest node of its component.
+    """For edges ``a`` to ``b``: a table of each ``node`` with ``root``, the lowest node of its component.
 
     Roots have no row of their own. Each value of ``keys`` is a separate graph.
     """
     links = edges.where("a != b").select(
         *keys, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    links = materialize(links.distinct(), "components")
+    links = materialize_keys(links.distinct(), "components")
     steps = cycle([_small_star, _large_star])
     while not _is_star_forest(links, keys):
-        links = advance(links, next(steps)(links, keys).distinct(), "components")
+        lowest = materialize_keys(links.groupBy(*keys, "node").agg(F.min("root").alias("lowest")), "lowest")
+        links = advance(links, next(steps)(links, lowest, keys).distinct(), "components")
+        release(lowest)
     return links
 
 
-def _large_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand every node's higher neighbours on to its lowest neighbour."""
-    lowest = links.groupBy(*keys, F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    handed_on = join_salted(links, lowest, [*keys, "root"], "left", ["node"])
+    handed_on = look_up(links, lowest.withColumnRenamed("node", "root"), [*keys, "root"], "left", ["node"])
     return handed_on.select(*keys, "node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy(*keys, "node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    relinked = join_salted(links, lowest, [*keys, "node"], "inner", ["root"])
+    relinked = look_up(links, lowest, [*keys, "node"], "inner", ["root"])
     return relinked.select(*keys, moved.alias("node"), F.col("lowest").alias("root"))
 
 
@@ -49,4 +49,4 @@ def _is_star_forest(links: DataFrame, keys: Sequence[str]) -> bool:
     """Whether each node points to one root and no root points on."""
     ends = links.select(*keys, F.posexplode(F.array("root", "node")).alias("points", "id"))
     roles = ends.groupBy(*keys, "id").agg(F.sum("points").alias("pointers"), F.count("*").alias("n"))
-    return roles.where("pointers > 0 AND n > 1").isEmpty()
+    return not in_few_tasks(roles.where("pointers > 0 AND n > 1")).count()

@@ -52,6 +52,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def materialize_keys(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` for a narrow table of ids, hashes and counts.
+
+    Shuffle partitions are sized for wide rows, and would leave such a table in a mass of tiny files.
+    """
+    return materialize(in_few_tasks(rows), label)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Have the last stage run in at most two waves of tasks, without another shuffle."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once nothing will read them again."""
     for table in tables:
@@ -59,8 +72,8 @@ def release(*tables: DataFrame) -> None:
 
 
 def advance(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
-    """One pass of a loop: materialize ``rows`` and release the ``table`` that they succeed."""
-    successor = materialize(rows, label)
+    """One pass of a loop: `materialize_keys`, then release the ``table`` that the rows succeed."""
+    successor = materialize_keys(rows, label)
     release(table)
     return successor
 
