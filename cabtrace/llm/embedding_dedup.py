@@ -21,7 +21,7 @@ from cabtrace.llm.batches import Columns, annotate, map_cells, quoted
 from cabtrace.llm.linking import meet_tiles, spanning_forest, tile_of
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.joins import look_up
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize, materialize_keys, release
 
 _DIGEST = ["digest_1", "digest_2"]
 # The nodes of one level share this many planes, so all projections are one matrix product.
@@ -81,12 +81,12 @@ def near_duplicate_vectors(
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = points.join(counts, "node", "left").join(roots, "node", "left").where("links > 0 OR copies > 1")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    linked = materialize(
+    linked = materialize_keys(
         linked.select(*_DIGEST, "first_id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links")),
         "linked",
     )
-    leaders = materialize(linked.groupBy("root").agg(F.min("first_id").alias("leader")), "leaders")
-    verdicts = materialize(look_up(linked, leaders, ["root"], "inner", _DIGEST), "verdicts")
+    leaders = materialize_keys(linked.groupBy("root").agg(F.min("first_id").alias("leader")), "leaders")
+    verdicts = materialize_keys(look_up(linked, leaders, ["root"], "inner", _DIGEST), "verdicts")
     release(points, found, roots, linked, leaders)
 
     component = F.coalesce("leader", "vec_id")
@@ -105,7 +105,7 @@ def _compare_leaves(points: DataFrame, threshold: float, forest: Forest) -> Data
     routed = materialize(routed, "routed")
     members = routed.withColumn("group", F.explode("leaves"))
     tiles = F.ceil(F.count("*") / forest.tile_size).alias("tiles")
-    crowded = materialize(members.groupBy("group").agg(tiles).where("tiles > 1"), "crowded")
+    crowded = materialize_keys(members.groupBy("group").agg(tiles).where("tiles > 1"), "crowded")
     members = look_up(members, crowded, ["group"], "left", ["node"]).fillna(1, ["tiles"])
     cells = meet_tiles(members, tile_of(F.col("tiles")), F.col("tiles")).drop("tiles", "tile", "other")
     found = map_cells(cells, partial(_compare_cells, threshold), "node bigint, links bigint, lowest bigint")

@@ -16,7 +16,7 @@ from cabtrace.llm.batches import Columns, map_slices
 from cabtrace.llm.spans import SPAN, cut_spans, identified, locate, with_content
 from cabtrace.llm.text import Texts, rolling_hashes
 from cabtrace.operators.joins import join_salted, look_up
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize, materialize_keys, release
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1, min_lines: int = 2) -> DataFrame:
@@ -39,7 +39,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1, min
         return *locate(ids, keys, texts, starts, ends), texts.hashes(starts, ends).view(np.int64)
 
     chunks = materialize(map_slices(identified(docs), fingerprint, f"{SPAN}, fingerprint bigint"), "chunks")
-    repeated = materialize(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated")
+    repeated = materialize_keys(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated")
     suspects = look_up(chunks, repeated, ["fingerprint"], "semi", ["doc_id", "start"])
     fetched = materialize(with_content(docs, suspects), "suspects")
     release(chunks, repeated)

@@ -17,7 +17,7 @@ from cabtrace.llm.arrays import bounds_of, owners, ranges, run_bounds
 from cabtrace.llm.batches import Columns, map_cells
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.joins import look_up
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize_keys, release
 
 # Tells, for two equally long lists of row numbers, which of the pairs are similar.
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -55,8 +55,8 @@ def link_groups(
     if large.isEmpty():
         return roots
     labelled = large.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    labelled = materialize(labelled.drop("root"), "labelled")
-    bridges = materialize(edges_in(_stray_cells(labelled)), "bridges")
+    labelled = materialize_keys(labelled.drop("root"), "labelled")
+    bridges = materialize_keys(edges_in(_stray_cells(labelled)), "bridges")
     release(labelled)
     if bridges.isEmpty():
         return roots
@@ -89,7 +89,7 @@ def _stray_cells(labelled: DataFrame) -> DataFrame:
     shares = labelled.groupBy("group", "label").count().groupBy("group")
     main = F.max(F.struct("count", "label"))
     mains = shares.agg(main["label"].alias("main"), (F.sum("count") - main["count"]).alias("strays"))
-    mains = materialize(mains.where("strays > 0"), "mains")
+    mains = materialize_keys(mains.where("strays > 0"), "mains")
     members = look_up(labelled, mains, ["group"], "inner", ["node"])
     is_stray, tiles = F.col("label") != F.col("main"), F.col("tiles")
     stray_tiles = F.ceil(tiles * F.col("strays") / F.col("size"))

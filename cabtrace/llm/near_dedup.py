@@ -12,7 +12,7 @@ from cabtrace.llm.similarity import SKETCHED, Similarity, describe_sets, with_fi
 from cabtrace.llm.spans import KEY, keyed
 from cabtrace.llm.text import text_shingles
 from cabtrace.operators.joins import broadcast_if_small
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize, materialize_keys, release
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -33,7 +33,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     without words all stay.
     """
     counts = _components(docs, similarity).where("doc_id IS NOT NULL AND n_shingles > 0").groupBy(*KEY, "kept").count()
-    surplus = materialize(counts.where("NOT kept OR count > 1").drop("count"), "surplus")
+    surplus = materialize_keys(counts.where("NOT kept OR count > 1").drop("count"), "surplus")
     places = [f"column_{place}" for place in range(len(docs.columns))]
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "*").toDF(*KEY, *places)
     staying = rows.join(broadcast_if_small(surplus), KEY, "anti")
@@ -56,6 +56,6 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     judged = with_first_similar(docs, sketched, similarity, set_sketch.may_reach).select(
         *KEY, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
-    result = materialize(judged, "near-duplicates")
+    result = materialize_keys(judged, "near-duplicates")
     release(sketched)
     return result

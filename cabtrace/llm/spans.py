@@ -16,7 +16,7 @@ from cabtrace.llm.arrays import bounds_of, owners, reduce_runs
 from cabtrace.llm.batches import Columns, annotate, map_slices
 from cabtrace.llm.text import Texts
 from cabtrace.operators.joins import broadcast_if_small
-from cabtrace.sources.scratch import materialize
+from cabtrace.sources.scratch import materialize_keys
 
 KEY = ["doc_id", "text_key"]
 SPAN = "doc_id bigint, text_key bigint, start int, end int"
@@ -40,7 +40,7 @@ def locate(ids: pa.Array, keys: pa.Array, texts: Texts, starts: np.ndarray, ends
 
 def with_lists(docs: DataFrame, items: DataFrame, item: str) -> DataFrame:
     """The `keyed` documents that have items, each with the distinct values of ``item`` as ``items``."""
-    lists = materialize(items.groupBy(*KEY).agg(F.collect_set(item).alias("items")), "lists")
+    lists = materialize_keys(items.groupBy(*KEY).agg(F.collect_set(item).alias("items")), "lists")
     return keyed(docs).join(broadcast_if_small(lists), KEY)
 
 
@@ -61,7 +61,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     lists = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(packed)))
-    cuts = materialize(map_slices(lists, _unite, "doc_id bigint, text_key bigint, cuts array<bigint>"), "cuts")
+    cuts = materialize_keys(map_slices(lists, _unite, "doc_id bigint, text_key bigint, cuts array<bigint>"), "cuts")
 
     # Positional names keep the caller's columns apart from those that are joined on.
     places = [f"column_{place}" for place in range(len(docs.columns))]

@@ -19,7 +19,7 @@ from cabtrace.llm.similarity import SKETCHED, Similarity, describe_sets, with_fi
 from cabtrace.llm.spans import KEY, SPAN, cut_spans, identified, locate, with_lists
 from cabtrace.llm.text import Texts, rolling_hashes, shingle_sets
 from cabtrace.operators.joins import look_up
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize, materialize_keys, release
 
 PARAGRAPH_SIMILARITY = Similarity(miss=1e-4)
 
@@ -43,7 +43,7 @@ def remove_repeated_passages(
         raise ValueError("min_words must be positive")
     paragraphs = later_paragraphs(docs, min_words, similarity)
     windows = _shared_windows(docs, min_words)
-    holders = materialize(_in_several_documents(windows, "window"), "holders")
+    holders = materialize_keys(_in_several_documents(windows, "window"), "holders")
     later = look_up(windows, holders, ["window"], "inner", ["doc_id", "start"]).where("doc_id > first_id")
     result = cut_spans(docs, paragraphs.union(later.select(*_SPAN_COLUMNS)))
     release(paragraphs, windows, holders)
@@ -66,7 +66,7 @@ def later_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity) ->
 
     signed = materialize(map_slices(identified(docs), sign, SKETCHED), "paragraphs")
     later = with_first_similar(docs, signed, similarity).where(F.struct("doc_id", "start") > F.col("first"))
-    spans = materialize(later.select(*_SPAN_COLUMNS), "later")
+    spans = materialize_keys(later.select(*_SPAN_COLUMNS), "later")
     release(signed)
     return spans
 
@@ -102,7 +102,7 @@ def _shared_windows(docs: DataFrame, width: int) -> DataFrame:
 
     schema = "doc_id bigint, text_key bigint, anchor bigint"
     anchors = materialize(map_slices(identified(docs), list_anchors, schema), "anchors")
-    shared = materialize(_in_several_documents(anchors, "anchor").select("anchor"), "shared")
+    shared = materialize_keys(_in_several_documents(anchors, "anchor").select("anchor"), "shared")
     suspects = with_lists(docs, look_up(anchors, shared, ["anchor"], "semi", ["doc_id"]), "anchor")
     release(anchors, shared)
     return materialize(map_slices(suspects, list_windows, f"{SPAN}, window bigint"), "windows")

@@ -23,7 +23,7 @@ from cabtrace.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_boun
 from cabtrace.llm.batches import SLICE_BYTES, Columns, annotate, quoted
 from cabtrace.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from cabtrace.llm.text import Texts
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize_keys, release
 from cabtrace.sources.tables import small_table
 
 # Lengths in bytes of a word's prefixes, and of its n-grams at every place, that are features.
@@ -152,7 +152,7 @@ def train_toxicity(
     texts = docs.select("doc_id", "text", F.xxhash64(F.lit(training.seed), "text").alias("draw"))
     sized = texts.where(F.octet_length("text") <= training.max_bytes).select("doc_id", "draw", F.octet_length("text").alias("size"))
     pool = sized.join(known.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id")
-    pool = materialize(pool.groupBy("draw", "size").agg(F.max("label").alias("label")), "labelled")
+    pool = materialize_keys(pool.groupBy("draw", "size").agg(F.max("label").alias("label")), "labelled")
     totals = dict(pool.groupBy("label").count().collect())
     drawn = {}
     for value in (0, 1):

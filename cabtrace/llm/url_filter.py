@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.llm.batches import quoted
 from cabtrace.operators.joins import look_up
-from cabtrace.sources.scratch import advance, materialize, release
+from cabtrace.sources.scratch import advance, materialize, materialize_keys, release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -78,7 +78,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
     links = pages.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
     links = links.withColumn("target", _lower(F.col("target"))).where("source != '' AND source != target")
-    return materialize(links.distinct(), "links")
+    return materialize_keys(links.distinct(), "links")
 
 
 def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
@@ -87,11 +87,11 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propag
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
     key = ["is_trust", "host"]
     steps = links.selectExpr("stack(2, true, source, target, false, target, source) AS (is_trust, host, next)")
-    shares = materialize(steps.groupBy(*key).agg((settings.damping / F.count("*")).alias("share")), "shares")
+    shares = materialize_keys(steps.groupBy(*key).agg((settings.damping / F.count("*")).alias("share")), "shares")
     starts = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, moving)")
-    state = materialize(starts.where("moving > 0").withColumn("score", F.col("moving")), "scores")
+    state = materialize_keys(starts.where("moving > 0").withColumn("score", F.col("moving")), "scores")
     while not (sent := state.join(shares, key)).where(F.col("moving") > settings.tolerance).isEmpty():
-        parts = materialize(sent.select(*key, (F.col("moving") * F.col("share")).alias("moving")), "parts")
+        parts = materialize_keys(sent.select(*key, (F.col("moving") * F.col("share")).alias("moving")), "parts")
         arrived = look_up(steps, parts, key, "inner", ["next"]).selectExpr(
             "is_trust", "next AS host", "moving", "moving AS score"
         )
@@ -119,7 +119,7 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         F.struct(F.length(name).alias("size"), "verdict", name.alias("rule"), "path").alias("option"),
     )
     fitting = look_up(hosts.withColumn("domain", domain), options, ["domain"], "inner", ["host"])
-    by_host = materialize(fitting.groupBy("host").agg(F.collect_set("option").alias("options")), "rules")
+    by_host = materialize_keys(fitting.groupBy("host").agg(F.collect_set("option").alias("options")), "rules")
     best = F.array_max(F.filter("options", lambda option: F.startswith("path", option["path"])))
     joined = look_up(urls, by_host, ["host"], "left", urls.columns).withColumn("best", best)
     return joined.select(*urls.columns, "best.rule", "best.verdict")

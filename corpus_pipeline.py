@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabtrace.llm import line_dedup, near_dedup, packing, queries, substring_dedup, toxicity
 from cabtrace.llm.batches import bound_transfers
 from cabtrace.llm.text import WORD
-from cabtrace.sources.scratch import advance, materialize
+from cabtrace.sources.scratch import materialize, release
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     (name, first), *others = STAGES
     docs = materialize(first(spark, queries.table(spark, sf_dir, "documents"), sf_dir), name)
     for name, stage in others:
-        docs = advance(docs, stage(spark, docs, sf_dir), name)
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        release(earlier)
     return docs
 
 
