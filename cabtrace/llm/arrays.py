@@ -72,11 +72,12 @@ def pack_rows(matrix: np.ndarray) -> pa.Array:
 
 def unpack(column: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a binary or string column, in which null is empty."""
-    binary = column.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = binary.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[binary.offset :][: len(binary) + 1]
+    filled = column.fill_null(pa.scalar(b"", column.type)) if column.null_count else column
+    _, offsets, data = filled.buffers()
+    is_large = column.type in (pa.large_binary(), pa.large_string())
+    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32)[filled.offset :][: len(filled) + 1]
     values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
-    return values, (bounds - bounds[0]) // values.itemsize
+    return values, (bounds - bounds[0]).astype(np.int64, copy=False) // values.itemsize
 
 
 def concatenate(table: pa.Array, picks: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

@@ -59,7 +59,7 @@ def map_slices(
     """Run a function of the columns on about ``size`` bytes at a time. A row is never cut."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (compute(*piece.columns) for batch in batches for piece in slices(batch, size))
+        return (compute(*piece.columns) for piece in resized(batches, size))
 
     return map_partitions(rows, run, schema)
 
@@ -110,8 +110,19 @@ def annotate(
     )
 
 
-def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    return (batch[first:end] for first, end in pairwise(split_points(_row_bytes(batch), size)))
+def resized(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes: small ones are joined and large ones cut evenly."""
+    waiting, total = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        total += _row_bytes(batch).sum()
+        if 4 * total >= 3 * size:
+            rows = pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            even = total // round(total / size) + 1
+            waiting, total = [], 0
+            yield from (rows[first:end] for first, end in pairwise(split_points(_row_bytes(rows), even)))
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:

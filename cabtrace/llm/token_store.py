@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtrace.llm.arrays import bounds_of, pack
-from cabtrace.llm.batches import TRANSFER_BYTES, Columns, map_partitions, slices
+from cabtrace.llm.batches import TRANSFER_BYTES, Columns, map_partitions, resized
 from cabtrace.llm.range_coder import CorruptBlock, decode_block, encode_block
 from cabtrace.llm.tokenizing import TextEncoder
 from cabtrace.operators.joins import broadcast_if_small
@@ -49,7 +49,7 @@ def write_tokens(
 
     def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         shard, offset = TaskContext.get().partitionId(), 0
-        for rows in (piece for batch in batches for piece in slices(batch, block_bytes)):
+        for rows in resized(batches, block_bytes):
             ids, bounds = shared.value.encode(rows["text"], end_id)
             yield [shard], [offset], [len(ids)], [rows["doc_id"]], [np.diff(bounds)], [encode_block(ids)]
             offset += len(ids)

@@ -1,7 +1,8 @@
 """Toxicity scores from a bidirectional GRU with attention over characters and words.
 
-A text is read in overlapping windows that cover all its words, and is as toxic as its worst window.
-Labels say only that some part of a document is toxic, so training too follows each one's worst window.
+A text is read in overlapping windows that cover all its words. Labels say only that some part of a
+document is toxic, so the network is trained on each one's worst window. A logistic head then weighs
+the worst window against how many are suspect, which tells abuse from a stray word in a long text.
 
 A word enters the network as learnt embeddings of itself and of its character n-grams, which carry over
 to new endings and disguised spellings. Beside them stands their *evidence*: how much likelier they are
@@ -35,6 +36,9 @@ _FEATURES = 4 + 2 * _EMBEDDING_SIZE + 1
 _WORD_EMBEDDING, _GRAM_EMBEDDING = slice(4, 4 + _EMBEDDING_SIZE), slice(4 + _EMBEDDING_SIZE, -1)
 _TABLES = ("words", "grams")
 _PRIOR_DOCUMENTS = 4
+# Labels are softened by this much, which keeps a network with few examples from certainty.
+_DOUBT = 0.02
+_HEAD_PENALTY = 0.1
 _WINDOWS_PER_PASS = 1024
 
 
@@ -49,7 +53,7 @@ class Training:
     window_words: int = 32
     stride_words: int = 24
     hidden: int = 16
-    steps: int = 300
+    steps: int = 200
     batch_per_label: int = 16
     learning_rate: float = 0.02
     embedding_pace: float = 0.03
@@ -104,13 +108,20 @@ class ToxicityModel:
     evidence: np.ndarray
     window_words: int
     stride_words: int
+    head: np.ndarray
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
+        return sigmoid(self.summaries(column, self.evidence) @ self.head)
+
+    def summaries(self, column: pa.Array, evidence: np.ndarray) -> np.ndarray:
+        """Per text: its worst window's logit, the mass and the share of suspect windows, and 1."""
         words = _Words.of(column)
         windows, bounds = self.windows(words)
-        logits = self.logits(self.vectors(words, self.evidence), windows)
-        return sigmoid(np.maximum.reduceat(logits, bounds[:-1]).astype(np.float64))
+        logits = self.logits(self.vectors(words, evidence), windows).astype(np.float64)
+        mass = np.add.reduceat(sigmoid(logits) ** 4, bounds[:-1])
+        worst, share = np.maximum.reduceat(logits, bounds[:-1]), mass / np.diff(bounds)
+        return np.column_stack([worst, np.log1p(mass), np.sqrt(share), np.ones(len(mass))])
 
     def vectors(self, words: _Words, evidence: np.ndarray) -> np.ndarray:
         """One column of features per distinct word, and a last one for padding."""
@@ -202,7 +213,8 @@ def fit(clean: pa.Array, toxic: pa.Array, toxic_share: float, training: Training
     folds = [[texts.take(np.arange(fold, len(texts), count)) for texts in (clean, toxic)] for fold in range(count)]
     counts = [np.stack([*map(_count_slots, fold)]) for fold in folds]
     overall, totals = sum(counts), np.array([len(clean), len(toxic)])
-    model = ToxicityModel(weights, _evidence(overall, totals), training.window_words, training.stride_words)
+    head = np.zeros(4)
+    model = ToxicityModel(weights, _evidence(overall, totals), training.window_words, training.stride_words, head)
     if totals.all():
         elsewhere = [_evidence(overall - own, totals - [*map(len, fold)]) for own, fold in zip(counts, folds)]
         optimiser = Adam(weights)
@@ -211,9 +223,12 @@ def fit(clean: pa.Array, toxic: pa.Array, toxic_share: float, training: Training
             gradients = _gradients(model, _Words.of(pa.concat_arrays(texts)), elsewhere[step % count])
             rate = training.learning_rate * min(1, 2 - 2 * step / training.steps)
             optimiser.step(gradients, {name: rate * training.embedding_pace if name in _TABLES else rate for name in gradients})
-    else:
-        weights["output"][:] = 0
-    weights["bias"] += np.log(toxic_share / (1 - toxic_share))
+        summaries = [
+            np.vstack([model.summaries(part, table) for fold, table in zip(folds, elsewhere) for part in _parts(fold[label])])
+            for label in (0, 1)
+        ]
+        head += _fit_head(*summaries)
+    head[-1] += np.log(toxic_share / (1 - toxic_share))
     return model
 
 
@@ -222,7 +237,7 @@ def _gradients(model: ToxicityModel, words: _Words, evidence: np.ndarray) -> Wei
     vectors, (windows, bounds) = model.vectors(words, evidence), model.windows(words)
     logits = model.logits(vectors, windows)
     worst = windows[:, [first + logits[first:end].argmax() for first, end in pairwise(bounds)]]
-    truth = np.repeat(np.float32([0, 1]), worst.shape[1] // 2)
+    truth = np.repeat(np.float32([_DOUBT, 1 - _DOUBT]), worst.shape[1] // 2)
     network = Pass(model.weights, vectors[:, worst].swapaxes(0, 1), training=True)
     found, by_inputs = network.gradients((sigmoid(network.logits) - truth) / len(truth))
 
@@ -236,10 +251,25 @@ def _gradients(model: ToxicityModel, words: _Words, evidence: np.ndarray) -> Wei
     return found
 
 
+def _fit_head(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by Newton's method, with both labels weighing the same."""
+    rows, truth = np.vstack([clean, toxic]), np.repeat([0, 1], [len(clean), len(toxic)])
+    importance, head = min(len(clean), len(toxic)) / np.bincount(truth)[truth], np.zeros(rows.shape[1])
+    for _ in range(25):
+        chance = sigmoid(rows @ head)
+        curvature = rows.T * (importance * chance * (1 - chance)) @ rows + _HEAD_PENALTY * np.eye(len(head))
+        head -= np.linalg.solve(curvature, rows.T @ (importance * (chance - truth)) + _HEAD_PENALTY * head)
+    return head
+
+
+def _parts(texts: pa.Array) -> list[pa.Array]:
+    return [texts[first:end] for first, end in pairwise(split_points(pc.binary_length(texts).to_numpy(), SLICE_BYTES))]
+
+
 def _count_slots(texts: pa.Array) -> np.ndarray:
     counts = np.zeros(_EVIDENCE_SLOTS, np.int32)
-    for first, end in pairwise(split_points(pc.binary_length(texts).to_numpy(), SLICE_BYTES)):
-        np.add.at(counts, _Words.of(texts[first:end]).slots_by_text(), np.int32(1))
+    for part in _parts(texts):
+        np.add.at(counts, _Words.of(part).slots_by_text(), np.int32(1))
     return counts
 
 
