@@ -38,17 +38,12 @@ def locate(ids: pa.Array, keys: pa.Array, texts: Texts, starts: np.ndarray, ends
     return ids.take(owner), keys.take(owner), starts - texts.bounds[owner], ends - texts.bounds[owner]
 
 
-def with_lists(docs: DataFrame, items: DataFrame, item: str) -> DataFrame:
-    """The `keyed` documents that have items, each with the distinct values of ``item`` as ``items``."""
-    lists = materialize_keys(items.groupBy(*KEY).agg(F.collect_set(item).alias("items")), "lists")
-    return keyed(docs).join(broadcast_if_small(lists), KEY)
-
-
 def with_content(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The spans, each with its bytes as ``content``."""
+    """The distinct spans, each with its bytes as ``content``."""
     details = [name for name in spans.columns if name not in KEY]
-    held = with_lists(docs, spans.select(*KEY, F.struct(*details).alias("span")), "span")
-    found = held.select(*KEY, F.col("text").cast("binary"), "items").select(*KEY, "text", F.inline("items"))
+    lists = materialize_keys(spans.groupBy(*KEY).agg(F.collect_set(F.struct(*details)).alias("spans")), "lists")
+    held = keyed(docs).join(broadcast_if_small(lists), KEY)
+    found = held.select(*KEY, F.col("text").cast("binary"), "spans").select(*KEY, "text", F.inline("spans"))
     content = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
     return found.select(*KEY, *details, content.alias("content"))
 

@@ -4,8 +4,10 @@ Each long paragraph gets a MinHash signature. Paragraphs that collide in a band
 Jaccard similarity and clustered into components, and only the first of each component stays.
 
 A passage that starts inside a paragraph, or runs over several short ones, leaves no two similar
-paragraphs. An exact check follows for those. The minimum hash of a window's phrases is the same
-wherever the window stands, so only windows whose minimum occurs in two documents are compared.
+paragraphs. An exact check follows for those, over every window of words. A window's *anchor* is the least
+hash of its phrases, so equal windows have equal anchors, and a run of windows with one anchor is a
+*block*. Only blocks are shuffled for the whole corpus. One that an earlier document has goes as a whole,
+and windows are compared one by one only where different blocks share an anchor.
 """
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from cabtrace.llm.arrays import GOLDEN, mix, owners, ranges, run_bounds
 from cabtrace.llm.batches import Columns, map_slices
 from cabtrace.llm.similarity import SKETCHED, Similarity, describe_sets, with_first_similar
-from cabtrace.llm.spans import KEY, SPAN, cut_spans, identified, locate, with_lists
+from cabtrace.llm.spans import KEY, SPAN, cut_spans, identified, locate, with_content
 from cabtrace.llm.text import Texts, rolling_hashes, shingle_sets
 from cabtrace.operators.joins import look_up
 from cabtrace.sources.scratch import materialize, materialize_keys, release
@@ -24,6 +26,7 @@ from cabtrace.sources.scratch import materialize, materialize_keys, release
 PARAGRAPH_SIMILARITY = Similarity(miss=1e-4)
 
 _SPAN_COLUMNS = [*KEY, "start", "end"]
+_PLACE = ["doc_id", "start"]
 
 
 def remove_repeated_passages(
@@ -42,11 +45,9 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     paragraphs = later_paragraphs(docs, min_words, similarity)
-    windows = _shared_windows(docs, min_words)
-    holders = materialize_keys(_in_several_documents(windows, "window"), "holders")
-    later = look_up(windows, holders, ["window"], "inner", ["doc_id", "start"]).where("doc_id > first_id")
-    result = cut_spans(docs, paragraphs.union(later.select(*_SPAN_COLUMNS)))
-    release(paragraphs, windows, holders)
+    passages = later_windows(docs, min_words)
+    result = cut_spans(docs, paragraphs.union(passages))
+    release(paragraphs, passages)
     return result
 
 
@@ -65,7 +66,7 @@ def later_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity) ->
         return *spans, *describe_sets(shingles, bounds, min_hashes(shingles, bounds, values))
 
     signed = materialize(map_slices(identified(docs), sign, SKETCHED), "paragraphs")
-    later = with_first_similar(docs, signed, similarity).where(F.struct("doc_id", "start") > F.col("first"))
+    later = with_first_similar(docs, signed, similarity).where(F.struct(*_PLACE) > F.col("first"))
     spans = materialize_keys(later.select(*_SPAN_COLUMNS), "later")
     release(signed)
     return spans
@@ -83,29 +84,44 @@ def min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarr
     return signatures.T
 
 
-def _shared_windows(docs: DataFrame, width: int) -> DataFrame:
-    """A table with the span and hash of each ``window`` of words that another document may have."""
+def later_windows(docs: DataFrame, width: int) -> DataFrame:
+    """Spans that cover exactly the windows of words that a document with a lower id has, as a table."""
 
-    def list_anchors(ids: pa.Array, keys: pa.Array, column: pa.Array) -> Columns:
-        owner, _, anchors = _windows(Texts(column, fold_case=True), width)
-        changes = run_bounds(anchors + owner.view(np.uint64))[:-1]
-        return ids.take(owner[changes]), keys.take(owner[changes]), anchors[changes].view(np.int64)
-
-    def list_windows(ids: pa.Array, keys: pa.Array, column: pa.Array, shared: pa.Array) -> Columns:
+    def list_blocks(ids: pa.Array, keys: pa.Array, column: pa.Array) -> Columns:
         texts = Texts(column, fold_case=True)
-        _, firsts, anchors = _windows(texts, width)
-        runs = run_bounds(anchors)
-        is_shared = np.isin(anchors[runs[:-1]].view(np.int64), shared.flatten().to_numpy())
-        firsts = firsts[np.repeat(is_shared, np.diff(runs))]
-        spans = locate(ids, keys, texts, texts.words.starts[firsts], texts.words.ends[firsts + width - 1])
-        return *spans, rolling_hashes(texts.word_hashes, firsts, width).view(np.int64)
-
-    schema = "doc_id bigint, text_key bigint, anchor bigint"
-    anchors = materialize(map_slices(identified(docs), list_anchors, schema), "anchors")
-    shared = materialize_keys(_in_several_documents(anchors, "anchor").select("anchor"), "shared")
-    suspects = with_lists(docs, look_up(anchors, shared, ["anchor"], "semi", ["doc_id"]), "anchor")
-    release(anchors, shared)
-    return materialize(map_slices(suspects, list_windows, f"{SPAN}, window bigint"), "windows")
+        owner, firsts, anchors = _windows(texts, width)
+        runs = run_bounds(anchors + owner.view(np.uint64))
+        first, words = firsts[runs[:-1]], np.diff(runs) + width - 1
+        spans = locate(ids, keys, texts, texts.words.starts[first], texts.words.ends[first + words - 1])
+        return *spans, anchors[runs[:-1]].view(np.int64), rolling_hashes(texts.word_hashes, first, words).view(np.int64)
+
+    def list_windows(ids: pa.Array, keys: pa.Array, offsets: pa.Array, content: pa.Array) -> Columns:
+        texts = Texts(content, fold_case=True)
+        bounds = texts.words.bounds
+        firsts = ranges(bounds[:-1], np.diff(bounds) - width + 1)
+        owner = owners(bounds)[firsts]
+        shift = offsets.to_numpy()[owner] - texts.bounds[owner]
+        starts, ends = texts.words.starts[firsts] + shift, texts.words.ends[firsts + width - 1] + shift
+        return ids.take(owner), keys.take(owner), starts, ends, rolling_hashes(texts.word_hashes, firsts, width).view(np.int64)
+
+    blocks = materialize(map_slices(identified(docs), list_blocks, f"{SPAN}, anchor bigint, block bigint"), "blocks")
+    shared = _in_several_documents(blocks, "anchor", "doc_id")
+    suspects = materialize_keys(look_up(blocks, shared.select("anchor"), ["anchor"], "semi", _PLACE), "suspects")
+    release(blocks, shared)
+
+    variants = materialize_keys(suspects.groupBy("anchor", "block").agg(F.min("doc_id").alias("first_id")), "variants")
+    judged = look_up(suspects, variants.drop("anchor"), ["block"], "inner", _PLACE)
+    contested = _in_several_documents(variants, "anchor", "first_id")
+    originals = look_up(judged.where("doc_id = first_id"), contested.select("anchor"), ["anchor"], "semi", _PLACE)
+    contents = with_content(docs, originals.select(*_SPAN_COLUMNS)).drop("end")
+    windows = materialize(map_slices(contents, list_windows, f"{SPAN}, window bigint"), "windows")
+
+    holders = _in_several_documents(windows, "window", "doc_id")
+    found = (judged, look_up(windows, holders, ["window"], "inner", _PLACE))
+    whole, partial = (rows.where("doc_id > first_id").select(*_SPAN_COLUMNS) for rows in found)
+    spans = materialize_keys(whole.union(partial), "later")
+    release(suspects, variants, contested, windows, holders)
+    return spans
 
 
 def _windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,6 +136,7 @@ def _windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return owners(bounds)[firsts], firsts, least[firsts]
 
 
-def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
-    holders = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    return holders.where("first_id < last_id").drop("last_id")
+def _in_several_documents(rows: DataFrame, key: str, doc_id: str) -> DataFrame:
+    """A table of the values of ``key`` that more than one document has, with the ``first_id`` of those."""
+    holders = rows.groupBy(key).agg(F.min(doc_id).alias("first_id"), F.max(doc_id).alias("last_id"))
+    return materialize_keys(holders.where("first_id < last_id").drop("last_id"), "shared")
