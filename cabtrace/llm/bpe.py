@@ -18,13 +18,15 @@ import regex
 from pyspark.sql import DataFrame
 
 from cabtrace.llm.arrays import bounds_of, concatenate, mix, owners, pack, run_bounds, unpack
-from cabtrace.llm.batches import TRANSFER_BYTES, annotate, quoted
+from cabtrace.llm.batches import annotate, quoted
 from cabtrace.llm.text import decoded
 
 # The split pattern of GPT-2 and of the vocabularies derived from it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = -1
+# A replay costs something for every rank, so it pays to share it among this much text.
+_REPLAY_BYTES = 2**24
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,23 +41,28 @@ def encode(
     pattern: str = SPLIT_PATTERN,
     text: str = "text",
     carry: Sequence[str] = ("doc_id",),
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Per row its ``carry`` columns and ``ids``: the text's tokens as little-endian 32-bit integers.
 
-    Each match of ``pattern`` is encoded on its own, and there are no special tokens. A null or empty
-    text has no ids. Rows are independent, so repeated rows and null ids are encoded like any other.
+    Each match of ``pattern``, which must have no capturing groups, is encoded on its own, and there are no
+    special tokens. A null or empty text has no ids. Rows are independent, so repeated rows and null ids
+    are encoded like any other. Results replace carried columns of the same name.
+    ``with_decoded`` adds what `decode` makes of the ids, in the same pass, to check a round trip.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         find = regex.compile(pattern).findall
-        pieces = [pa.array(find(value), pa.large_binary()) for value in decoded(texts)]
+        pieces = [pa.array(find(value), pa.binary()) for value in decoded(texts)]
         bounds = bounds_of([len(found) for found in pieces])
         distinct = pa.concat_arrays(pieces).dictionary_encode()
         del pieces
-        return [concatenate(shared.value.encode(distinct.dictionary), distinct.indices, bounds)]
+        ids = concatenate(shared.value.encode(distinct.dictionary), distinct.indices, bounds)
+        return [ids, _decode(shared.value.tokens, ids)] if with_decoded else [ids]
 
-    return annotate(docs, [quoted(text)], compute, "ids binary", carry, 2 * TRANSFER_BYTES)
+    schema = "ids binary, decoded binary" if with_decoded else "ids binary"
+    return annotate(docs, [quoted(text)], compute, schema, carry, _REPLAY_BYTES)
 
 
 def decode(
@@ -66,19 +73,21 @@ def decode(
     An id that the vocabulary lacks is an error.
     """
     shared = rows.sparkSession.sparkContext.broadcast(_token_table(ranks))
+    return annotate(
+        rows, [quoted(ids)], lambda packed: [_decode(shared.value, packed)], "decoded binary", carry
+    )
 
-    def compute(packed: pa.Array) -> list[pa.Array]:
-        tokens, (values, bounds) = shared.value, unpack(packed, "<u4")
-        if values.max(initial=0) >= len(tokens) or tokens.null_count and tokens.take(values).null_count:
-            raise ValueError("an id is not in the vocabulary")
-        return [concatenate(tokens, values, bounds)]
 
-    return annotate(rows, [quoted(ids)], compute, "decoded binary", carry)
+def _decode(tokens: pa.Array, packed: pa.Array) -> pa.Array:
+    values, bounds = unpack(packed, "<u4")
+    if values.max(initial=0) >= len(tokens) or tokens.null_count and tokens.take(values).null_count:
+        raise ValueError("an id is not in the vocabulary")
+    return concatenate(tokens, values, bounds)
 
 
 def _token_table(ranks: Mapping[bytes, int]) -> pa.Array:
     by_id = {rank: token for token, rank in ranks.items()}
-    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
 
 class Vocabulary:
@@ -87,7 +96,7 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._tokens = _token_table(ranks)
+        self.tokens = _token_table(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -97,7 +106,7 @@ class Vocabulary:
         ]
         left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
         # Tokens that are part of a token of lower rank. Making one can enable a more urgent merge.
-        self._preempting = np.zeros(len(self._tokens), bool)
+        self._preempting = np.zeros(len(self.tokens), bool)
         self._preempting[left[merged < left]] = self._preempting[right[merged < right]] = True
 
         self._keys = np.full(8 << len(merges).bit_length(), _NONE)
@@ -112,7 +121,7 @@ class Vocabulary:
         """The packed ids of each piece. A piece that is a token itself is that token."""
         data, bounds = unpack(pieces, np.uint8)
         tokens = self._byte_ids[data]
-        whole = pc.index_in(pieces, self._tokens).fill_null(_NONE).to_numpy()
+        whole = pc.index_in(pieces, self.tokens).fill_null(_NONE).to_numpy()
         is_token = whole != _NONE
         tokens[np.repeat(is_token, np.diff(bounds))] = _NONE
         tokens[bounds[:-1][is_token]] = whole[is_token]
@@ -131,13 +140,17 @@ class Vocabulary:
         index.file(joined, self._merge_of(tokens[joined], tokens[joined + 1]))
         while index.ranks:
             rank, places = index.take_lowest()
-            if self._preempting[rank]:
+            if not len(places):
+                continue
+            chosen = _without_overlaps(places, after)
+            if self._preempting[rank] and self._is_preempted(
+                rank, tokens, before[chosen], after[after[chosen]]
+            ):
                 leftmost = run_bounds(piece[places])[:-1]
                 later = np.delete(places, leftmost)
                 index.file(later, np.full(len(later), rank))
-                places = places[leftmost]
-            else:
-                places = _without_overlaps(places, after)
+                chosen = places[leftmost]
+            places = chosen
             absorbed = after[places]
             tokens[places], tokens[absorbed] = rank, _NONE
             index.rank_at[places] = index.rank_at[absorbed] = _NONE
@@ -147,6 +160,15 @@ class Vocabulary:
             touched = touched[touched != _NONE]
             index.file(touched, self._merge_of(tokens[touched], tokens[after[touched]]))
 
+    def _is_preempted(self, rank: int, tokens: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> bool:
+        """Whether a merge would make a pair of lower rank, whose turn then comes before its next place."""
+        lefts, rights = np.append(tokens[lefts[lefts != _NONE]], rank), tokens[rights[rights != _NONE]]
+        firsts, seconds = np.append(lefts, np.full(len(rights), rank)), np.append(
+            np.full(len(lefts), rank), rights
+        )
+        merged = self._merge_of(firsts, seconds)
+        return bool(((merged != _NONE) & (merged < rank)).any())
+
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return mix(keys.view(np.uint64)).view(np.int64) & (len(self._keys) - 1)
 

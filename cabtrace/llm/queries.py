@@ -40,6 +40,22 @@ URL_RULES = (
 # Words in a host's name that make it a blocked seed: advertising, adult, gambling, drug and spam sites.
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
 
+# What the rules decide for each page, in DuckDB's dialect. The tests compare `url_verdicts` with it.
+RULE_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages)
+SELECT page_id, u.host, u.path,
+       arg_max(r.host || r.path, length(r.host || r.path)) AS rule,
+       arg_max(r.verdict, length(r.host || r.path)) AS verdict
+FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+GROUP BY ALL
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, in a session that is ready for rows as large as documents."""
@@ -68,11 +84,12 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its byte-level BPE ids, and the digest of their decoding."""
     ranks = bpe.read_ranks(tokenizer_path(BYTE_RANKS_FILE))
-    encoded = bpe.encode(table(spark, data_dir, "documents"), ranks).withColumns(
-        {"n_tokens": F.expr("length(ids) DIV 4"), "ids_sha256": F.sha2("ids", 256)}
+    return bpe.encode(table(spark, data_dir, "documents"), ranks, with_decoded=True).select(
+        "doc_id",
+        F.expr("length(ids) DIV 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, ranks, carry=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +136,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text without the long passages that stand earlier in the corpus."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return substring_dedup.remove_repeated_passages(docs).withColumn("has_repeat", F.size("removed_spans") > 0)
+    return substring_dedup.remove_repeated_passages(docs).withColumn(
+        "has_repeat", F.size("removed_spans") > 0
+    )
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
