@@ -9,8 +9,9 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 
 from cabtrace import schemas
+from cabtrace.functions.clock import epoch_ms
 from cabtrace.functions.draws import DEFAULT_SEED
-from cabtrace.plans import densify, end_to_end, export
+from cabtrace.plans import densify, end_to_end, export, reconcile
 from cabtrace.queries import catalog
 from cabtrace.session import build_session
 from cabtrace.sources import serving_table
@@ -34,7 +35,7 @@ def transport(address: str) -> Transport:
 
 def _densify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a ping store with one position per second of every trip."""
-    pings = densify.densify_trips(spark, args.trips, args.zones, args.store, args.seed)
+    pings = densify.densify_trips(spark, args.trips, args.zones, args.store, args.seed, args.prepared_maps)
     log.info("Stored %d pings in %s", pings.count(), args.store)
 
 
@@ -83,6 +84,17 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.sql(args.statement).show(truncate=False)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a serving table as few files, ordered by time. No row changes."""
+    serving_table.ServingTable(spark, args.table).compact()
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put lost rows back into a serving table and take doubled ones out, and report per day."""
+    table = serving_table.ServingTable(spark, args.table)
+    reconcile.repair(args.messages.read(spark), table, epoch_ms(args.complete_from)).orderBy("day_ms").show()
+
+
 def _all_stages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Densify, publish some hours of one date, ingest them and count the taxis per second."""
     seconds = end_to_end.trips_to_serving_table(
@@ -127,12 +139,16 @@ _ARGUMENTS = {
     "--redo": {"type": date.fromisoformat, "nargs": "+", "default": [], "metavar": "DATE"},
     "--at": {"type": datetime.fromisoformat, "help": "an instant; UTC unless it names an offset"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running instead of stopping when drained"},
+    "complete_from": {
+        "type": datetime.fromisoformat, "help": "the instant from which no message has expired"
+    },
+    "--prepared-maps": {"metavar": "FOLDER", "help": "keep the prepared zone map here for the next run"},
     "--dead-letters": {"metavar": "FOLDER", "help": "keep unusable records here, with the reason"},
     "--output": {"metavar": "FOLDER", "help": "a folder that does not exist yet"},
 }
 
 _COMMANDS = {
-    "densify": (_densify, "trips zones store --seed"),
+    "densify": (_densify, "trips zones store --seed --prepared-maps"),
     "densify-daily": (_densify_daily, "trips zones store --redo --seed"),
     "densify-stream": (_densify_stream, "trips zones store progress --every --seed"),
     "export-minute": (_export_minute, "store messages --at"),
@@ -140,6 +156,8 @@ _COMMANDS = {
     "export-week": (_export_week, "store sunday folder"),
     "ingest": (_ingest, "messages table progress --every --dead-letters"),
     "sql": (_sql, "table statement"),
+    "compact": (_compact, "table"),
+    "repair": (_repair, "messages table complete_from"),
     "all-stages": (_all_stages, "trips zones folder date hours --seed"),
     "run": (_run, "query data_dir --output"),
 }

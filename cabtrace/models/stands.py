@@ -128,7 +128,9 @@ def _start_on_grid(points: DataFrame, area: ServiceArea, stands: int, seed: int)
         # MLlib draws per partition, so one seed needs one arrangement of the cells.
         arranged = cells.repartition(_GRID_TASKS, "lon", "lat").sortWithinPartitions("lon", "lat")
         weighted = arranged.select(array_to_vector(centre).alias("features"), "count")
-        search = KMeans(k=min(stands, occupied), weightCol="count", maxIter=_MAX_GRID_STEPS, tol=_SETTLED_KM / 5)
+        search = KMeans(
+            k=min(stands, occupied), weightCol="count", maxIter=_MAX_GRID_STEPS, tol=_SETTLED_KM / 5
+        )
         runs = [search.setSeed(seed + restart).fit(weighted) for restart in range(_RESTARTS)]
     best = np.array(min(runs, key=lambda run: round(run.summary.trainingCost, 3)).clusterCenters())
     return list(map(tuple, (best / area.scale + corner).round(_DECIMALS).tolist()))

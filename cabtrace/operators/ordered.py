@@ -42,7 +42,9 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, name: str)
     return with_running_total(rows, keys, order, F.lit(1), name)
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str
+) -> DataFrame:
     """Add up ``value`` within each group, up to and including each row, by a unique ``order`` column.
 
     The blocks are ranges sampled from the data, so nothing is assumed about the column's values.

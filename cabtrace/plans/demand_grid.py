@@ -21,8 +21,12 @@ _UPRIGHT = 1e-6
 def demand_on_grid(trips: DataFrame, zones: DataFrame, cells_per_degree: int = 1_024) -> DataFrame:
     """The ``pickups`` and ``dropoffs`` of each cell. An end whose zone has no shape adds nothing."""
     ends = trips.select(F.posexplode(F.array(*ROUTE)).alias("end", "locationid")).groupBy("locationid")
-    demand = ends.agg(F.count_if(F.col("end") == 0).alias("pickups"), F.count_if(F.col("end") == 1).alias("dropoffs"))
-    spread = cell_shares(zones, cells_per_degree).join(broadcast_if_small(materialize(demand, "demand")), "locationid")
+    demand = ends.agg(
+        F.count_if(F.col("end") == 0).alias("pickups"), F.count_if(F.col("end") == 1).alias("dropoffs")
+    )
+    spread = cell_shares(zones, cells_per_degree).join(
+        broadcast_if_small(materialize(demand, "demand")), "locationid"
+    )
     return spread.groupBy("cell_x", "cell_y").agg(
         *(F.sum(F.col(name) * F.col("share")).alias(name) for name in ("pickups", "dropoffs"))
     )
@@ -36,7 +40,9 @@ def cell_shares(zones: DataFrame, cells_per_degree: int) -> DataFrame:
     rows = explode_range(pieces, F.floor("bottom"), F.ceil("top"), "cell_y")
     levels = {"low": F.greatest("bottom", "cell_y"), "high": F.least("top", F.col("cell_y") + 1)}
     sides = {
-        f"{side}_{name}": trapezoids.side_at(side, (level - F.col("bottom")) / (F.col("top") - F.col("bottom")))
+        f"{side}_{name}": trapezoids.side_at(
+            side, (level - F.col("bottom")) / (F.col("top") - F.col("bottom"))
+        )
         for side in ("left", "right")
         for name, level in levels.items()
     }
@@ -48,7 +54,9 @@ def cell_shares(zones: DataFrame, cells_per_degree: int) -> DataFrame:
     )
     areas = materialize(areas.where("area > 0"), "cell-areas")
     totals = broadcast_if_small(areas.groupBy("locationid").agg(F.sum("area").alias("total")))
-    return areas.join(totals, "locationid").selectExpr("locationid", "cell_x", "cell_y", "area / total AS share")
+    return areas.join(totals, "locationid").selectExpr(
+        "locationid", "cell_x", "cell_y", "area / total AS share"
+    )
 
 
 def _mean_reach(side: str) -> Column:

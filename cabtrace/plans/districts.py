@@ -36,7 +36,9 @@ def zone_communities(
     groups, score, _ = _settle(edges, start, overall, seed, min_gain)
     while True:
         ends = [groups.select("node", "community").toDF(end, f"{end}_group") for end in ("node", "other")]
-        between = edges.join(ends[0], "node").join(ends[1], "other").select("node_group", "other_group", "weight")
+        between = edges.join(ends[0], "node").join(ends[1], "other").select(
+            "node_group", "other_group", "weight"
+        )
         merged_edges = _summed(between.toDF(*edges.columns))
         singles = _strengths(merged_edges).withColumn("community", F.col("node"))
         merged, _, changed = _settle(merged_edges.where("node != other"), singles, overall, seed, min_gain)
@@ -48,7 +50,9 @@ def zone_communities(
         groups, score, _ = _settle(edges, start, overall, seed, min_gain)
         release(earlier, merged_edges, merged)
     return groups.select(
-        F.col("node").alias("locationid"), "strength", lowest.alias("community"), F.lit(score).alias("modularity")
+        F.col("node").alias(
+            "locationid"
+        ), "strength", lowest.alias("community"), F.lit(score).alias("modularity")
     )
 
 
@@ -90,7 +94,9 @@ def _assess(edges: DataFrame, groups: DataFrame, overall: int, min_gain: float)
     targets = groups.selectExpr("node AS other", "community AS target")
     own = groups.selectExpr("node", "community AS target", "0L AS weight")
     totals = groups.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("total"))
-    links = edges.join(targets, "other").drop("other").unionByName(own).repartition("node").groupBy("node", "target")
+    links = edges.join(
+        targets, "other"
+    ).drop("other").unionByName(own).repartition("node").groupBy("node", "target")
     links = links.agg(F.sum("weight").alias("link")).join(totals, "target").join(groups, "node")
 
     is_own = F.col("target") == F.col("community")

@@ -48,7 +48,9 @@ def file_drift(trips: DataFrame, history: DataFrame, quantiles: int = 10) -> Dat
 
     Null and non-finite values form a bin of their own. As a rule, an index above 0.25 is a real shift.
     """
-    values = _values(trips).withColumn("is_new", F.lit(True)).union(_values(history).withColumn("is_new", F.lit(False)))
+    values = _values(trips).withColumn("is_new", F.lit(True)).union(
+        _values(history).withColumn("is_new", F.lit(False))
+    )
     counts = values.groupBy("feature", "number", "label").agg(
         F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old")
     )

@@ -29,9 +29,12 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
     centres = zone_centres(zones)
     timed = with_measures(trips).where(F.isnotnull("duration_seconds"))
     ends = join_both_ends(timed, centres.select("locationid"), "left_semi").selectExpr(
-        "stack(2, pickup_second, pulocationid, -1, dropoff_second, dolocationid, 1) AS (second, locationid, change)"
+        "stack(2, pickup_second, pulocationid, -1, dropoff_second, dolocationid, 1) "
+        "AS (second, locationid, change)"
+    )
+    balances = ends.groupBy(floor_to("second", HOUR).alias("hour"), "locationid").agg(
+        F.sum("change").alias("net")
     )
-    balances = ends.groupBy(floor_to("second", HOUR).alias("hour"), "locationid").agg(F.sum("change").alias("net"))
     located = balances.where("net != 0").join(broadcast_if_small(centres), "locationid")
     supply_package(trips.sparkSession)
     # An hour has few bytes but takes long to solve, so its tasks must not be merged by size.
@@ -42,7 +45,9 @@ def plan_empty_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def _plan_hour(balances: pa.Table) -> pa.Table:
     balances = balances.sort_by("locationid")
-    hour, zone, net, lat, lon = (balances[name].to_numpy() for name in ("hour", "locationid", "net", "lat", "lon"))
+    hour, zone, net, lat, lon = (
+        balances[name].to_numpy() for name in ("hour", "locationid", "net", "lat", "lon")
+    )
     senders, receivers = np.flatnonzero(net > 0), np.flatnonzero(net < 0)
     lat, lon = np.radians(lat), np.radians(lon)
     north, east = (np.sin((axis[senders, None] - axis[receivers]) / 2) ** 2 for axis in (lat, lon))
@@ -51,7 +56,13 @@ def _plan_hour(balances: pa.Table) -> pa.Table:
     taxis = cheapest_transport(net[senders], -net[receivers], metres)
     moved = rows, columns = np.nonzero(taxis)
     return pa.table(
-        [np.full(len(rows), hour[0]), zone[senders[rows]], zone[receivers[columns]], taxis[moved], metres[moved]],
+        [
+            np.full(len(rows), hour[0]),
+            zone[senders[rows]],
+            zone[receivers[columns]],
+            taxis[moved],
+            metres[moved],
+        ],
         names=["hour", "from_locationid", "to_locationid", "taxis", "metres"],
     )
 

@@ -119,7 +119,9 @@ def feed_gaps(positions: DataFrame) -> DataFrame:
     days = minutes.groupBy("day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     within, across = (
         spans.select(F.lag("last").over(window).alias("last_seen_ms"), F.col("first").alias("resumed_ms"))
-        for spans, window in ((minutes, Window.partitionBy("day").orderBy("first")), (days, Window.orderBy("day")))
+        for spans, window in (
+            (minutes, Window.partitionBy("day").orderBy("first")), (days, Window.orderBy("day"))
+        )
     )
     neighbours = within.union(across)
     gap = F.col("resumed_ms") - F.col("last_seen_ms")

@@ -149,7 +149,9 @@ def _in_patches(sightings: DataFrame, patch_rows: int) -> DataFrame:
     halvings = F.least(F.ceil(F.log2(F.col("count") / patch_rows)), F.lit(_MAX_REFINEMENTS))
     crowded = placed.groupBy("patch").count().where(F.col("count") > patch_rows)
     crowded = materialize(crowded.select("patch", F.pow(2.0, halvings).alias("parts")), "crowded-patches")
-    extents = (F.col("lat") * _CELLS_PER_DEGREE, F.col("lon") * _CELLS_PER_DEGREE, F.col("at") / _BLOCK_SECONDS)
+    extents = (
+        F.col("lat") * _CELLS_PER_DEGREE, F.col("lon") * _CELLS_PER_DEGREE, F.col("at") / _BLOCK_SECONDS
+    )
     finer = F.xxhash64("patch", *(F.floor(extent * F.col("parts")) for extent in extents))
     return look_up(placed, crowded, ["patch"], "left", ["sighting"]).withColumn("patch", finer).drop("parts")
 

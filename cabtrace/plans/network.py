@@ -25,7 +25,9 @@ def route_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def flow_rank(
+    trips: DataFrame, zones: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+) -> DataFrame:
     """Weighted PageRank: the long-run share of a taxi's steps that end in each zone.
 
     With probability ``damping`` the taxi follows one of its zone's trips. Otherwise, and from a zone
@@ -51,7 +53,9 @@ def flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85, toleran
     # Part of what jumps waits a step, or a map of dead ends would swing back and forth.
     landings = totals.select(anywhere, zone, share * (1 - _WAITING))
     waiting = totals.limit(1).select(anywhere, anywhere, F.lit(_WAITING))
-    steps = materialize(rides.union(jumps).union(landings).union(waiting).toDF("node", "next", "chance"), "steps")
+    steps = materialize(
+        rides.union(jumps).union(landings).union(waiting).toDF("node", "next", "chance"), "steps"
+    )
 
     state, change = materialize(totals.select(zone.alias("node"), share.alias("score")), "ranks"), 1.0
     while change > tolerance:
@@ -86,7 +90,9 @@ def travel_times(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> Data
         "links",
     )
     onward = links.toDF("via", "to_locationid", "direct_seconds")
-    chains, length = materialize(links.selectExpr(*PAIR, "direct_seconds AS seconds", "1 AS links"), "chains"), 1
+    chains, length = materialize(
+        links.selectExpr(*PAIR, "direct_seconds AS seconds", "1 AS links"), "chains"
+    ), 1
     # The chains that a pass improved are exactly those with the most links so far.
     while not (improved := chains.where(F.col("links") == length)).isEmpty():
         length += 1
@@ -100,6 +106,8 @@ def travel_times(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> Data
         best = best.agg(*(F.min(name).alias(name) for name in ("offer", "seconds", "links")))
         hops = F.when(F.col("seconds") == F.least("offer", "seconds"), F.col("links")).otherwise(length)
         chains = advance(
-            chains, best.select(*PAIR, F.least("offer", "seconds").alias("seconds"), hops.alias("links")), "chains"
+            chains, best.select(
+                *PAIR, F.least("offer", "seconds").alias("seconds"), hops.alias("links")
+            ), "chains"
         )
     return chains.join(links, PAIR, "left")

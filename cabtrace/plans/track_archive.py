@@ -42,8 +42,12 @@ def archive_tracks(pings: DataFrame, path: str, metres: float = 5.0) -> DataFram
     share their second with another belong to no track and are all kept.
     """
     second = floor_div(F.unix_micros("timestamp"), SECOND_US).alias("second")
-    points = materialize(pings.where(is_valid_position()).select(*GROUP, second, "lat", "lon").distinct(), "points")
-    seconds = points.groupBy(*GROUP, "second").agg(F.count("*").alias("n"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
+    points = materialize(
+        pings.where(is_valid_position()).select(*GROUP, second, "lat", "lon").distinct(), "points"
+    )
+    seconds = points.groupBy(*GROUP, "second").agg(
+        F.count("*").alias("n"), F.min("lat").alias("lat"), F.min("lon").alias("lon")
+    )
     seconds = materialize(seconds, "seconds")
     alone, crowded = seconds.where("n = 1").drop("n"), seconds.where("n > 1").select(*GROUP, "second")
     loose = look_up(points, crowded, [*GROUP, "second"], "left_semi", ["lat", "lon"])
@@ -98,7 +102,9 @@ def _tracks(points: DataFrame) -> DataFrame:
 def _thin(metres: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tracks = zip(batch["lats"], batch["lons"])
-        kept = [fewest_points(lats.values.to_numpy(), lons.values.to_numpy(), metres) for lats, lons in tracks]
+        kept = [
+            fewest_points(lats.values.to_numpy(), lons.values.to_numpy(), metres) for lats, lons in tracks
+        ]
         yield batch.append_column("kept", pa.array(kept, pa.list_(pa.int32())))
 
 
@@ -149,5 +155,6 @@ def _worst_offset(lats: np.ndarray, lons: np.ndarray) -> float:
     """The greatest great-circle distance of a point from its place on the line between the ends."""
     lat, lon = np.radians(lats), np.radians(lons)
     drawn_lat, drawn_lon = (np.linspace(axis[0], axis[-1], len(axis)) for axis in (lat, lon))
-    haversine = np.sin((lat - drawn_lat) / 2) ** 2 + np.cos(lat) * np.cos(drawn_lat) * np.sin((lon - drawn_lon) / 2) ** 2
+    north, east = np.sin((lat - drawn_lat) / 2) ** 2, np.sin((lon - drawn_lon) / 2) ** 2
+    haversine = north + np.cos(lat) * np.cos(drawn_lat) * east
     return 2 * np.degrees(np.arcsin(np.sqrt(min(haversine.max(), 1)))) * METRES_PER_DEGREE

@@ -25,7 +25,9 @@ class ServingTable:
     Readers get the six columns and ``day_ms``, on which a filter skips whole days; see `between`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, retention_seconds: float = DEFAULT_RETENTION_SECONDS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, retention_seconds: float = DEFAULT_RETENTION_SECONDS
+    ) -> None:
         self._spark = spark
         self._table = VersionedTable(spark, path, DAY_FOLDER, retention_seconds)
         self._table.create(_STORED)

@@ -78,7 +78,9 @@ class LiveTable(ABC):
 
     partition = "hour_ms"
 
-    def __init__(self, spark: SparkSession, path: str, retention_seconds: float = DEFAULT_RETENTION_SECONDS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, retention_seconds: float = DEFAULT_RETENTION_SECONDS
+    ) -> None:
         self._spark = spark
         self._table = VersionedTable(spark, path, self.partition, retention_seconds)
 

@@ -7,11 +7,14 @@ real data. The broken JSON is deliberate.
 import json
 import math
 import random
+from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
 from support import TABLES, box, multipolygon, polygon, trip, write_table, zone
 
+from cabtrace import schemas
+
 WEST, SOUTH = -44.06, 40.64
 EVENING_MS = 1_749_247_200_000
 
@@ -211,6 +214,21 @@ def messages(rng: random.Random) -> list[dict]:
     return rows
 
 
+def served_positions(rng: random.Random, records: list[dict]) -> list[dict]:
+    """What a faulty consumer makes of the plain messages: it loses some and doubles others."""
+    rows = []
+    for record in records:
+        with suppress(AttributeError, TypeError, ValueError, OverflowError, RecursionError):
+            fields = json.loads(record["value"])
+            row = {
+                name: None if fields.get(name) is None else float(fields[name])
+                for name in schemas.POSITION.names
+            }
+            if 0 <= row["timestamp"] < 2**42:
+                rows += [row | {"timestamp": int(row["timestamp"])}] * rng.choice([0, 1, 1, 1, 2])
+    return rows
+
+
 def export_runs() -> list[dict]:
     minute = datetime(2025, 6, 6, 22, 3)
     shifts = [0, 17, 59.999, 60, -60, 7 * 86_400, 86_400, -180, 7_030]
@@ -232,6 +250,7 @@ def write_folder(folder: Path) -> str:
         "gps_messages": messages(rng),
         "gps_positions": positions(rng),
     }
+    tables["served_positions"] = served_positions(rng, tables["gps_messages"]) + tables["gps_positions"][::9]
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", rows, TABLES[name])
     return str(folder)

@@ -26,6 +26,7 @@ TABLES = {
     "export_runs": schemas.EXPORT_RUN,
     "gps_messages": schemas.TOPIC_RECORD,
     "gps_positions": schemas.POSITION,
+    "served_positions": schemas.POSITION,
 }
 
 FRIDAY_EVENING = datetime(2025, 5, 2, 21)

@@ -20,8 +20,11 @@ def test_each_stage_runs_on_the_output_of_the_one_before(spark, tmp_path, capsys
     for instant in ("2026-01-02T21:00:59", "2026-01-02T16:01-05:00"):
         cli.main(["export-minute", store, messages, "--at", instant])
         cli.main(["ingest", messages, table, progress])
+    cli.main(["compact", table])
+    cli.main(["repair", messages, table, "2026-01-01T00:00"])
     cli.main(["sql", table, "SELECT count(*), min(timestamp) div 1000 FROM gpsdata"])
-    assert "|110|1767387600|" in capsys.readouterr().out.replace(" ", "")
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|110|0|0|110|" in printed and "|110|1767387600|" in printed
 
 
 def test_the_other_jobs_have_commands_too(spark, tmp_path, capsys):

@@ -33,7 +33,7 @@ from cabtrace.operators.trips import MATCH
 from cabtrace.plans import densify
 from cabtrace.queries import stages, steps
 from cabtrace.queries.folder import DataFolder
-from cabtrace.sources.tables import read_pings, read_trips
+from cabtrace.sources.tables import read_pings, read_trips, stream_trips
 from cabtrace.sources.zone_files import read_zones
 
 # Zones so small that a trip from 1 to 2 runs from (0, 0) to (8, 4), to three decimals.
@@ -172,6 +172,36 @@ def test_files_without_ids_and_with_other_capitals_can_be_densified(spark, densi
     assert made == rows_of(densifier.pings(read_trips(spark, str(tmp_path))), "trip_id")
 
 
+@pytest.mark.parametrize("numbered", ["a.parquet", "z.parquet"])
+def test_made_ids_are_the_same_in_a_mixed_moved_or_streamed_folder(spark, tmp_path, numbered):
+    def ids(table) -> list[int]:
+        return sorted(row.trip_id for row in table.select("trip_id").collect())
+
+    here, there = tmp_path / "trips", tmp_path / "somewhere else" / "copy"
+    for folder in (here, there):
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table([trip(7)], schemas.TRIP), folder / numbered)
+        pq.write_table(arrow_table([trip(None)] * 20, schemas.METER_RECORD), folder / "m.parquet")
+    made = ids(read_trips(spark, str(here)))
+    assert len(set(made)) == 21 and 7 in made and made == ids(read_trips(spark, str(there)))
+    assert set(made) - {7} == set(ids(read_trips(spark, str(there / "m.parquet"))))
+    sink = stream_trips(spark, str(here)).writeStream.format("memory").queryName("arrived")
+    sink.trigger(availableNow=True).start().awaitTermination()
+    assert ids(spark.table("arrived")) == made
+
+
+def test_a_prepared_map_is_reused_until_the_map_changes(spark, densifier, tmp_path):
+    trips, zones = frame(spark, [trip(1)], schemas.TRIP), frame(spark, ZONES, schemas.ZONE)
+    densify.Densifier(zones, prepared_maps=str(tmp_path))
+    stored = files_in(tmp_path)
+    assert_same_rows(
+        densify.Densifier(zones, prepared_maps=str(tmp_path)).pings(trips), densifier.pings(trips)
+    )
+    assert files_in(tmp_path) == stored
+    densify.Densifier(zones.where("locationid != 1"), prepared_maps=str(tmp_path))
+    assert len(list(tmp_path.glob("map=*"))) == 2
+
+
 def test_one_endless_trip_is_shared_by_all_tasks(spark, densifier):
     made = densifier.pings(frame(spark, [trip(1, 1_000_000)], schemas.TRIP))
     sizes = [row["count"] for row in made.groupBy(F.spark_partition_id()).count().collect()]

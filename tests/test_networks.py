@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from support import FRIDAY_EVENING, frame, rows_of, select, trip, zone
 
 from cabtrace import schemas
@@ -50,10 +51,9 @@ def test_flow_rank(spark, request, folder):
     assert_is_page_rank(trip_reports.zone_flow_rank(spark, data_dir), routes_of(data_dir))
 
 
-@pytest.mark.parametrize("in_memory", [100, 0])
-def test_flow_rank_with_a_dead_end_and_a_zone_nobody_visits(spark, in_memory):
+def test_flow_rank_with_a_dead_end_and_a_zone_nobody_visits(spark):
     routes = [(1, 2, 9), (1, 2, 9), (2, 1, 9), (2, 3, 9), (4, 4, 9), (4, 1, 9), (5, 3, 9)]
-    result = network.flow_rank(*trips_along(spark, routes), damping=0.2, max_links_in_memory=in_memory)
+    result = network.flow_rank(*trips_along(spark, routes), damping=0.2)
     assert_is_page_rank(result, Counter(route[:2] for route in routes), damping=0.2)
 
 
@@ -130,11 +130,10 @@ def test_communities(spark, request, folder):
     )
 
 
-@pytest.mark.parametrize("in_memory", [100, 0])
-def test_two_cliques_that_cut_across_boroughs_are_found(spark, in_memory):
+def test_two_cliques_that_cut_across_boroughs_are_found(spark):
     cliques = [(a, b, 9) for first in (0, 3) for a, b in product(range(first, first + 3), repeat=2)]
     routes = [*cliques, (2, 3, 9)]
-    result = districts.zone_communities(*trips_along(spark, routes), max_links_in_memory=in_memory)
+    result = districts.zone_communities(*trips_along(spark, routes))
     assert_is_good_grouping(result, Counter(route[:2] for route in routes), {n: n % 2 for n in range(6)})
     assert [row["community"] for row in rows_of(result, "locationid")] == [0, 0, 0, 3, 3, 3]
 
@@ -193,3 +192,13 @@ def test_a_vehicle_waits_from_no_time_to_exactly_half_an_hour(spark):
         frame(spark, trips, schemas.TRIP), frame(spark, [zone(1, 1, None)], schemas.ZONE)
     )
     assert fleet.first().vehicles == 2
+
+
+def test_districts_merge_where_no_single_zone_would_move(spark):
+    # Each borough is half of a clique, so only moving it as a whole gains.
+    pairs = [(0, 2), (1, 3), (4, 6), (5, 7)]
+    routes = [(a, b, 9) for a, b in pairs * 3] + [(a, b, 9) for a, b in [(0, 1), (2, 3), (4, 5), (6, 7)] * 2]
+    trips, zones = trips_along(spark, routes)
+    halves = zones.withColumn("borough", F.expr("CAST(locationid DIV 4 * 2 + locationid % 2 AS string)"))
+    found = rows_of(districts.zone_communities(trips, halves), "locationid")
+    assert [row["community"] for row in found] == [0, 0, 0, 0, 4, 4, 4, 4]

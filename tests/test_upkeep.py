@@ -1,5 +1,6 @@
 """What the maintenance jobs leave on disk."""
 
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from cabtrace.operators.zone_map import with_shapes
 from cabtrace.plans import dashboards, feed_health, ping_upkeep, trip_archive, trip_quality, zone_upkeep
 from cabtrace.queries.folder import DataFolder
 from cabtrace.session import session_settings
-from cabtrace.sources import scratch
+from cabtrace.sources import scratch, versioned
 from cabtrace.sources.files import Location
 from cabtrace.sources.tables import read_pings, read_trips
 from cabtrace.sources.versioned import VersionedTable
@@ -138,8 +139,8 @@ def test_compaction_is_ordered_repeatable_and_safe_to_stop(spark, data, tmp_path
     feed_health.compact_serving_table(data.positions, path, CUTOFF_MS)
     table = VersionedTable(spark, path, "day_ms")
     kept = data.positions.where(F.col("timestamp") >= CUTOFF_MS).distinct()
-    for name in files_in(tmp_path):
-        times = spark.read.parquet(str(tmp_path / name)).toArrow()["timestamp"].to_pylist()
+    for name in table.read().inputFiles():
+        times = spark.read.parquet(name).toArrow()["timestamp"].to_pylist()
         assert times == sorted(times) and f"day_ms={times[0] - times[0] % 86_400_000}/" in name
 
     def stop(*_):
@@ -155,19 +156,24 @@ def test_compaction_is_ordered_repeatable_and_safe_to_stop(spark, data, tmp_path
     assert_same_rows(table.read().drop("day_ms"), kept)
 
 
-def test_a_writer_tidies_up_only_its_own_old_versions(spark, tmp_path):
+def test_a_writer_tidies_up_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     def write(table: VersionedTable, value: int) -> None:
         table.replace(spark.range(1).selectExpr("'a' AS part", f"{value} AS value"), ["a"])
 
     write(VersionedTable(spark, str(tmp_path), "part"), 0)
     inherited = files_in(tmp_path)
-    table = VersionedTable(spark, str(tmp_path), "part")
+    table = VersionedTable(spark, str(tmp_path), "part", retention_seconds=100)
+    readers = []
     for value in range(1, 5):
-        reader = table.read()
+        readers.append(table.read())
         write(table, value)
-        assert (reader.first().value, table.read().first().value) == (value - 1, value)
+    assert [reader.first().value for reader in readers] == [0, 1, 2, 3]
+
+    later = time.monotonic() + 100
+    monkeypatch.setattr(versioned, "time", SimpleNamespace(monotonic=lambda: later))
+    write(table, 5)
     assert len(files_in(tmp_path)) == 3 and inherited.items() <= files_in(tmp_path).items()
-    assert sorted(spark.read.parquet(path).first().value for path in table.outdated_folders()) == [0, 3]
+    assert sorted(spark.read.parquet(path).first().value for path in table.outdated_folders()) == [0, 4]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
