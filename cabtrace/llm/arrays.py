@@ -72,15 +72,19 @@ def pack_rows(matrix: np.ndarray) -> pa.Array:
 
 def unpack(column: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a binary or string column, in which null is empty."""
-    filled = column.fill_null(pa.scalar(b"", column.type)) if column.null_count else column
-    _, offsets, data = filled.buffers()
-    is_large = column.type in (pa.large_binary(), pa.large_string())
-    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32)[filled.offset :][: len(filled) + 1]
-    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
-    return values, (bounds - bounds[0]).astype(np.int64, copy=False) // values.itemsize
+    data, offsets = _buffers(column.fill_null(pa.scalar(b"", column.type)) if column.null_count else column)
+    values = data[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - np.int64(offsets[0])) // values.itemsize
 
 
 def concatenate(table: pa.Array, picks: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """For each run of ``picks``, those entries of a binary ``table`` joined into one value."""
-    data, offsets = unpack(table.take(picks), np.uint8)
+    data, offsets = _buffers(table.take(picks))
     return pack(data, offsets[bounds])
+
+
+def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = column.buffers()
+    width = np.int64 if column.type in (pa.large_binary(), pa.large_string()) else np.int32
+    own_offsets = np.frombuffer(offsets, width, len(column) + 1, column.offset * width().itemsize)
+    return np.frombuffer(data or b"", np.uint8), own_offsets

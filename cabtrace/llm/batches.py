@@ -1,6 +1,9 @@
 """Running NumPy code over a DataFrame in Arrow batches of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +26,9 @@ TRANSFER_BYTES = 2**23
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIXED_ROW_BYTES = 32
 
+# The GNU C library's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, and the bytes up to which each keeps memory.
+_MALLOC_OPTIONS = {-1: 2**28, -3: 2**25}
+
 
 def bound_transfers(spark: SparkSession) -> None:
     """Have the session send Python workers batches that suit rows as large as documents."""
@@ -44,6 +50,7 @@ def map_partitions(
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
         for columns in compute(batch for batch in batches if batch.num_rows):
             typed = [_as_arrow(values, field.type) for values, field in zip(columns, layout, strict=True)]
             if len(typed[0]):
@@ -125,6 +132,19 @@ def resized(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(waiting)
 
 
+@cache
+def _reuse_freed_memory() -> None:
+    """Keep a worker's freed arrays for its next batch.
+
+    Each batch needs the same large arrays again. Handing them back to the system and faulting them in
+    anew can cost more than the work on them, above all in a virtual machine.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for option, size in _MALLOC_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, size)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
     sizes = np.full(batch.num_rows, _FIXED_ROW_BYTES)
     for column in batch.columns:

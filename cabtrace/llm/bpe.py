@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from cabtrace.llm.arrays import bounds_of, concatenate, mix, owners, pack, run_bounds, unpack
+from cabtrace.llm.arrays import bounds_of, concatenate, mix, pack, reduce_runs, run_bounds, unpack
 from cabtrace.llm.batches import annotate, quoted
 from cabtrace.llm.text import decoded
 
@@ -26,7 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NONE = -1
 # A replay costs something for every rank, so it pays to share it among this much text.
-_REPLAY_BYTES = 2**24
+_REPLAY_BYTES = 2**23
+_PAIRS_AT_ONCE = 2**17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -127,17 +128,18 @@ class Vocabulary:
         tokens[bounds[:-1][is_token]] = whole[is_token]
         self._replay(tokens, bounds)
         alive = tokens != _NONE
-        return pack(tokens[alive].astype("<u4"), bounds_of(alive)[bounds])
+        return pack(tokens[alive].astype("<i4", copy=False), bounds_of(reduce_runs(np.add, alive, bounds, np.int32)))
 
     def _replay(self, tokens: np.ndarray, bounds: np.ndarray) -> None:
         """Merge in place. A merged token stays at its first position and leaves gaps behind it."""
-        piece = owners(bounds).astype(np.int32)
-        joined = np.flatnonzero((piece[:-1] == piece[1:]) & (tokens[1:] != _NONE)).astype(np.int32)
         # The extra last entry absorbs writes to a neighbour that does not exist.
         after, before = np.full((2, len(tokens) + 1), _NONE, np.int32)
-        after[joined], before[joined + 1] = joined + 1, joined
-        index = _PairIndex(len(tokens))
-        index.file(joined, self._merge_of(tokens[joined], tokens[joined + 1]))
+        index, has_next = _PairIndex(len(tokens)), tokens != _NONE
+        has_next[bounds[1:] - 1] = False
+        for first in range(0, len(tokens), _PAIRS_AT_ONCE):
+            joined = first + np.flatnonzero(has_next[first : first + _PAIRS_AT_ONCE]).astype(np.int32)
+            after[joined], before[joined + 1] = joined + 1, joined
+            index.file(joined, self._merge_of(tokens[joined], tokens[joined + 1]))
         while index.ranks:
             rank, places = index.take_lowest()
             if not len(places):
@@ -146,7 +148,7 @@ class Vocabulary:
             if self._preempting[rank] and self._is_preempted(
                 rank, tokens, before[chosen], after[after[chosen]]
             ):
-                leftmost = run_bounds(piece[places])[:-1]
+                leftmost = run_bounds(bounds.searchsorted(places, "right"))[:-1]
                 later = np.delete(places, leftmost)
                 index.file(later, np.full(len(later), rank))
                 chosen = places[leftmost]
