@@ -82,7 +82,9 @@ def near_duplicate_vectors(
     linked = points.join(counts, "node", "left").join(roots, "node", "left").where("links > 0 OR copies > 1")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     linked = materialize_keys(
-        linked.select(*_DIGEST, "first_id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links")),
+        linked.select(
+            *_DIGEST, "first_id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links")
+        ),
         "linked",
     )
     leaders = materialize_keys(linked.groupBy("root").agg(F.min("first_id").alias("leader")), "leaders")
@@ -134,9 +136,13 @@ def _find_leaves(forest: Forest, trees: int, depth: int, column: pa.Array) -> Co
         units = _unit_rows(column.take(chosen))
         for tree in range(trees):
             projections = units @ _planes(forest.seed, tree, depth, dimensions)
-            rows, nodes = np.arange(len(chosen)), mix(np.full(len(chosen), dimensions << 32 | tree, np.uint64))
+            rows, nodes = np.arange(len(chosen)), mix(
+                np.full(len(chosen), dimensions << 32 | tree, np.uint64)
+            )
             for level in range(depth):
-                heights = projections[rows, level * _PLANES_PER_LEVEL + nodes.view(np.int64) % _PLANES_PER_LEVEL]
+                heights = projections[
+                    rows, level * _PLANES_PER_LEVEL + nodes.view(np.int64) % _PLANES_PER_LEVEL
+                ]
                 below, above = heights <= forest.spill, heights >= -forest.spill
                 rows = np.concatenate([rows[below], rows[above]])
                 nodes = mix(np.concatenate([nodes[below] + GOLDEN, nodes[above] - GOLDEN]))
@@ -166,7 +172,9 @@ def _compare_cell(threshold: float, rows: pa.RecordBatch) -> Columns:
 
 
 def _share_earlier_leaf(rows: pa.RecordBatch) -> np.ndarray:
-    owner, leaves = owners(bounds_of(rows["leaves"].value_lengths().to_numpy())), rows["leaves"].flatten().to_numpy()
+    owner, leaves = owners(
+        bounds_of(rows["leaves"].value_lengths().to_numpy())
+    ), rows["leaves"].flatten().to_numpy()
     earlier = leaves < rows["group"].to_numpy()[owner]
     distinct, columns = np.unique(leaves[earlier], return_inverse=True)
     visits = np.zeros((rows.num_rows, len(distinct)), np.float32)

@@ -39,15 +39,17 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1, min
         return *locate(ids, keys, texts, starts, ends), texts.hashes(starts, ends).view(np.int64)
 
     chunks = materialize(map_slices(identified(docs), fingerprint, f"{SPAN}, fingerprint bigint"), "chunks")
-    repeated = materialize_keys(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated")
+    repeated = materialize_keys(
+        chunks.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated"
+    )
     suspects = look_up(chunks, repeated, ["fingerprint"], "semi", ["doc_id", "start"])
     fetched = materialize(with_content(docs, suspects), "suspects")
     release(chunks, repeated)
 
     place, same_bytes = F.struct("doc_id", "start"), ["fingerprint", "content"]
     firsts = fetched.groupBy(*same_bytes).agg(F.min(place).alias("first"))
-    later = join_salted(fetched, firsts, same_bytes, "inner", ["doc_id", "start"]).where(place > F.col("first"))
-    result = cut_spans(docs, later)
+    compared = join_salted(fetched, firsts, same_bytes, "inner", ["doc_id", "start"])
+    result = cut_spans(docs, compared.where(place > F.col("first")))
     release(fetched)
     return result
 

@@ -97,7 +97,9 @@ def _stray_cells(labelled: DataFrame) -> DataFrame:
     return meet_tiles(members, tile, stray_tiles + F.when(is_stray, tiles).otherwise(0))
 
 
-def spanning_forest(cells: np.ndarray, sides: np.ndarray, labels: np.ndarray, similar: Comparison) -> np.ndarray:
+def spanning_forest(
+    cells: np.ndarray, sides: np.ndarray, labels: np.ndarray, similar: Comparison
+) -> np.ndarray:
     """For each row, the lowest label that similar rows and equal labels lead to within its cell.
 
     Rows are ordered by cell and side. Each round takes the next row of every cell and compares it with
@@ -112,7 +114,9 @@ def spanning_forest(cells: np.ndarray, sides: np.ndarray, labels: np.ndarray, si
 
     alive = probes <= last_probes
     while alive.any():
-        probes, last_probes, ends, two_sided = (values[alive] for values in (probes, last_probes, ends, two_sided))
+        probes, last_probes, ends, two_sided = (
+            values[alive] for values in (probes, last_probes, ends, two_sided)
+        )
         firsts = np.where(two_sided, last_probes, probes) + 1
         left, right = np.repeat(probes, ends - firsts), ranges(firsts, ends - firsts)
         apart = part[left] != part[right]

@@ -32,7 +32,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of kept rows with the same id and the same words in them, only one stays. Rows with a null id or
     without words all stay.
     """
-    counts = _components(docs, similarity).where("doc_id IS NOT NULL AND n_shingles > 0").groupBy(*KEY, "kept").count()
+    counts = _components(docs, similarity).where(
+        "doc_id IS NOT NULL AND n_shingles > 0"
+    ).groupBy(*KEY, "kept").count()
     surplus = materialize_keys(counts.where("NOT kept OR count > 1").drop("count"), "surplus")
     places = [f"column_{place}" for place in range(len(docs.columns))]
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "*").toDF(*KEY, *places)
@@ -52,10 +54,9 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return ids, keys, np.zeros(len(ids), np.int32), pc.binary_length(column).fill_null(0), *sets
 
     sketched = materialize(map_slices(keyed(docs), sketch, SKETCHED), "sketches")
-    component = F.col("first.doc_id")
-    judged = with_first_similar(docs, sketched, similarity, set_sketch.may_reach).select(
-        *KEY, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
-    result = materialize_keys(judged, "near-duplicates")
+    component = F.col("first.doc_id").alias("component_id")
+    kept = F.col("first.doc_id").eqNullSafe(F.col("doc_id")).alias("kept")
+    judged = with_first_similar(docs, sketched, similarity, set_sketch.may_reach)
+    result = materialize(judged.select(*KEY, "n_shingles", component, kept), "near-duplicates")
     release(sketched)
     return result

@@ -41,7 +41,9 @@ def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(left, right)
 
 
-def estimate(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+def estimate(
+    left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
     """The Jaccard similarity of greatest joint likelihood for each pair of sketches of non-empty sets."""
     candidates = _possible(left_sizes, right_sizes)
     best = _log_likelihood(left, right, left_sizes, right_sizes, candidates).argmax(axis=1)
@@ -55,7 +57,8 @@ def may_reach(
     estimates = estimate(left, right, left_sizes, right_sizes)
     rivals = np.column_stack([estimates, np.full(len(estimates), threshold)])
     best, at_threshold = _log_likelihood(left, right, left_sizes, right_sizes, rivals).T
-    return (estimates >= threshold) | (best - at_threshold <= _PLAUSIBLE_RATIO)
+    sizes_allow = _possible(left_sizes, right_sizes)[:, -1] >= threshold
+    return sizes_allow & ((estimates >= threshold) | (best - at_threshold <= _PLAUSIBLE_RATIO))
 
 
 def _possible(left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
@@ -63,7 +66,11 @@ def _possible(left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
 
 
 def _log_likelihood(
-    left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray, similarities: np.ndarray
+    left: np.ndarray,
+    right: np.ndarray,
+    left_sizes: np.ndarray,
+    right_sizes: np.ndarray,
+    similarities: np.ndarray,
 ) -> np.ndarray:
     """Of the counts of registers that are greater, less and equal, under each pair's similarities."""
     greater, less = (left > right).sum(axis=1)[:, None], (left < right).sum(axis=1)[:, None]

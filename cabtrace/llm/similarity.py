@@ -97,14 +97,20 @@ def with_first_similar(
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
     earliest = F.min(F.struct("doc_id", "start", "end", "text_key", "n_shingles", "sketch"))
     sets = linkable.groupBy("digest").agg(earliest.alias("set"), F.count("*").alias("copies"))
-    sets = materialize_keys(sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "set.*"), "sets")
+    sets = materialize_keys(
+        sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "set.*"), "sets"
+    )
 
     neighbourhoods = _neighbourhoods(sets, similarity, test)
     roots = _verified(docs, sets, neighbourhoods, similarity)
     grouped = sets.join(with_roots(roots), "node", "left").where("root IS NOT NULL OR copies > 1")
-    grouped = materialize_keys(grouped.select("digest", F.coalesce("root", "node").alias("root"), "doc_id", "start"), "grouped")
+    grouped = materialize_keys(
+        grouped.select("digest", F.coalesce("root", "node").alias("root"), "doc_id", "start"), "grouped"
+    )
     leaders = materialize_keys(grouped.groupBy("root").agg(F.min(place).alias("first")), "leaders")
-    firsts = materialize_keys(look_up(grouped, leaders, ["root"], "inner", ["digest"]).select("digest", "first"), "firsts")
+    firsts = materialize_keys(
+        look_up(grouped, leaders, ["root"], "inner", ["digest"]).select("digest", "first"), "firsts"
+    )
     release(sets, neighbourhoods, roots, grouped, leaders)
 
     joined = look_up(sketched.drop("sketch"), firsts, ["digest"], "left", ["doc_id", "start"])
@@ -118,27 +124,41 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity, test: SketchTest |
     keys = sets.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, width))
     keys = keys.select("node", bucket.alias("group"))
-    sizes = materialize_keys(keys.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    sizes = materialize_keys(
+        keys.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"), "buckets"
+    )
     members = look_up(keys, sizes, ["group"], "inner", ["node"])
-    members = materialize_keys(members.withColumn("tiles", F.ceil(F.col("size") / similarity.tile_sketches)), "members")
+    members = materialize_keys(
+        members.withColumn("tiles", F.ceil(F.col("size") / similarity.tile_sketches)), "members"
+    )
     compare = partial(_compare_sketches, similarity.percent, similarity.least_agreement, test)
     roots = link_groups(members, sets.select("node", "n_shingles", "sketch"), compare)
     release(sizes, members)
     return roots
 
 
-def _verified(docs: DataFrame, sets: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
-    spans = sets.join(with_roots(neighbourhoods), "node").select(*KEY, "start", "end", "node", F.col("root").alias("group"))
-    texts = materialize_keys(with_content(docs, spans).select("node", "group", "content").dropDuplicates(["node"]), "texts")
+def _verified(
+    docs: DataFrame, sets: DataFrame, neighbourhoods: DataFrame, similarity: Similarity
+) -> DataFrame:
+    spans = sets.join(with_roots(neighbourhoods), "node").select(
+        *KEY, "start", "end", "node", F.col("root").alias("group")
+    )
+    texts = materialize_keys(
+        with_content(docs, spans).select("node", "group", "content").dropDuplicates(["node"]), "texts"
+    )
     tiles = F.ceil(F.sum(F.length("content") + _TEXT_OVERHEAD) / similarity.tile_bytes)
-    sizes = materialize_keys(texts.groupBy("group").agg(F.count("*").alias("size"), tiles.alias("tiles")), "sizes")
+    sizes = materialize_keys(
+        texts.groupBy("group").agg(F.count("*").alias("size"), tiles.alias("tiles")), "sizes"
+    )
     members = look_up(texts.drop("content"), sizes, ["group"], "inner", ["node"])
     roots = link_groups(members, texts.drop("group"), partial(_compare_sets, similarity))
     release(texts, sizes)
     return roots
 
 
-def _compare_sketches(percent: int, least_agreement: int, test: SketchTest | None, rows: pa.RecordBatch) -> Comparison:
+def _compare_sketches(
+    percent: int, least_agreement: int, test: SketchTest | None, rows: pa.RecordBatch
+) -> Comparison:
     sketches = unpack(rows["sketch"], _VALUE)[0].reshape(rows.num_rows, -1)
     sizes = rows["n_shingles"].to_numpy()
 

@@ -41,7 +41,9 @@ def locate(ids: pa.Array, keys: pa.Array, texts: Texts, starts: np.ndarray, ends
 def with_content(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The distinct spans, each with its bytes as ``content``."""
     details = [name for name in spans.columns if name not in KEY]
-    lists = materialize_keys(spans.groupBy(*KEY).agg(F.collect_set(F.struct(*details)).alias("spans")), "lists")
+    lists = materialize_keys(
+        spans.groupBy(*KEY).agg(F.collect_set(F.struct(*details)).alias("spans")), "lists"
+    )
     held = keyed(docs).join(broadcast_if_small(lists), KEY)
     found = held.select(*KEY, F.col("text").cast("binary"), "spans").select(*KEY, "text", F.inline("spans"))
     content = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
@@ -56,7 +58,9 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     lists = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(packed)))
-    cuts = materialize_keys(map_slices(lists, _unite, "doc_id bigint, text_key bigint, cuts array<bigint>"), "cuts")
+    cuts = materialize_keys(
+        map_slices(lists, _unite, "doc_id bigint, text_key bigint, cuts array<bigint>"), "cuts"
+    )
 
     # Positional names keep the caller's columns apart from those that are joined on.
     places = [f"column_{place}" for place in range(len(docs.columns))]
@@ -92,13 +96,17 @@ def _cut(column: pa.Array, cuts: pa.Array) -> Columns:
         for raw, (first, end) in zip(affected.to_pylist(), pairwise(np.unique(bounds)))
     ]
     picks = np.where(changed, len(column) + np.cumsum(changed) - 1, np.arange(len(column)))
-    result = pa.concat_arrays([column.cast(pa.large_binary()), pa.array(remains, pa.large_binary())]).take(picks)
+    versions = pa.concat_arrays([column.cast(pa.large_binary()), pa.array(remains, pa.large_binary())])
 
     texts = Texts(affected)
     origins = np.repeat(texts.bounds[:-1], np.diff(bounds)[changed])
-    words = np.searchsorted(texts.words.starts, origins + ends) - np.searchsorted(texts.words.starts, origins + starts)
-    removed = pa.LargeListArray.from_arrays(bounds, pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
-    return result.view(pa.large_string()), removed, reduce_runs(np.add, words, bounds)
+    first_words, end_words = (texts.words.starts.searchsorted(origins + edges) for edges in (starts, ends))
+    removed = pa.LargeListArray.from_arrays(
+        bounds, pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    )
+    return versions.take(picks).view(pa.large_string()), removed, reduce_runs(
+        np.add, end_words - first_words, bounds
+    )
 
 
 def _without(text: bytes, starts: Sequence[int], ends: Sequence[int]) -> bytes:

@@ -74,7 +74,9 @@ def later_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity) ->
 
 def min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
     """For each non-empty set, the low 16 bits of its minimum under each of ``count`` permutations."""
-    factors, offsets = mix(np.arange(1, 2 * count + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32).reshape(2, -1)
+    factors, offsets = mix(
+        np.arange(1, 2 * count + 1, dtype=np.uint64) * GOLDEN
+    ).astype(np.uint32).reshape(2, -1)
     short, permuted = shingles.astype(np.uint32), np.empty(len(shingles), np.uint32)
     signatures = np.empty((count, len(bounds) - 1), np.uint16)
     for row, factor, offset in zip(signatures, factors | 1, offsets):
@@ -93,7 +95,8 @@ def later_windows(docs: DataFrame, width: int) -> DataFrame:
         runs = run_bounds(anchors + owner.view(np.uint64))
         first, words = firsts[runs[:-1]], np.diff(runs) + width - 1
         spans = locate(ids, keys, texts, texts.words.starts[first], texts.words.ends[first + words - 1])
-        return *spans, anchors[runs[:-1]].view(np.int64), rolling_hashes(texts.word_hashes, first, words).view(np.int64)
+        hashes = anchors[runs[:-1]], rolling_hashes(texts.word_hashes, first, words)
+        return *spans, *(values.view(np.int64) for values in hashes)
 
     def list_windows(ids: pa.Array, keys: pa.Array, offsets: pa.Array, content: pa.Array) -> Columns:
         texts = Texts(content, fold_case=True)
@@ -102,17 +105,26 @@ def later_windows(docs: DataFrame, width: int) -> DataFrame:
         owner = owners(bounds)[firsts]
         shift = offsets.to_numpy()[owner] - texts.bounds[owner]
         starts, ends = texts.words.starts[firsts] + shift, texts.words.ends[firsts + width - 1] + shift
-        return ids.take(owner), keys.take(owner), starts, ends, rolling_hashes(texts.word_hashes, firsts, width).view(np.int64)
+        hashes = rolling_hashes(texts.word_hashes, firsts, width).view(np.int64)
+        return ids.take(owner), keys.take(owner), starts, ends, hashes
 
-    blocks = materialize(map_slices(identified(docs), list_blocks, f"{SPAN}, anchor bigint, block bigint"), "blocks")
+    blocks = materialize(
+        map_slices(identified(docs), list_blocks, f"{SPAN}, anchor bigint, block bigint"), "blocks"
+    )
     shared = _in_several_documents(blocks, "anchor", "doc_id")
-    suspects = materialize_keys(look_up(blocks, shared.select("anchor"), ["anchor"], "semi", _PLACE), "suspects")
+    suspects = materialize_keys(
+        look_up(blocks, shared.select("anchor"), ["anchor"], "semi", _PLACE), "suspects"
+    )
     release(blocks, shared)
 
-    variants = materialize_keys(suspects.groupBy("anchor", "block").agg(F.min("doc_id").alias("first_id")), "variants")
+    variants = materialize_keys(
+        suspects.groupBy("anchor", "block").agg(F.min("doc_id").alias("first_id")), "variants"
+    )
     judged = look_up(suspects, variants.drop("anchor"), ["block"], "inner", _PLACE)
     contested = _in_several_documents(variants, "anchor", "first_id")
-    originals = look_up(judged.where("doc_id = first_id"), contested.select("anchor"), ["anchor"], "semi", _PLACE)
+    originals = look_up(
+        judged.where("doc_id = first_id"), contested.select("anchor"), ["anchor"], "semi", _PLACE
+    )
     contents = with_content(docs, originals.select(*_SPAN_COLUMNS)).drop("end")
     windows = materialize(map_slices(contents, list_windows, f"{SPAN}, window bigint"), "windows")
 

@@ -11,8 +11,8 @@ being trained on gets the evidence of the other folds, so the network learns how
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +134,9 @@ class ToxicityModel:
         own[2], own[3] = np.maximum.reduceat(grams, firsts), np.add.reduceat(grams, firsts) / sizes
         own[_WORD_EMBEDDING] = self.weights["words"][:, words.word_slots % _EMBEDDING_SLOTS]
         rows = words.gram_slots % _EMBEDDING_SLOTS
-        own[_GRAM_EMBEDDING] = [np.add.reduceat(table[rows], firsts) / sizes for table in self.weights["grams"]]
+        own[_GRAM_EMBEDDING] = [
+            np.add.reduceat(table[rows], firsts) / sizes for table in self.weights["grams"]
+        ]
         return vectors
 
     def windows(self, words: _Words) -> tuple[np.ndarray, np.ndarray]:
@@ -159,11 +161,12 @@ def train_toxicity(
     Other labels, null ids and null texts are ignored. Equal texts count once, and as toxic if any of
     their labels says so. Without examples of both labels, every text scores the smoothed toxic share.
     """
-    known = labels.where(quoted(label).cast("int").isin(0, 1)).select("doc_id", quoted(label).cast("int").alias("label"))
+    verdict, size = quoted(label).cast("int"), F.octet_length("text")
+    known = labels.where(verdict.isin(0, 1)).groupBy("doc_id").agg(F.max(verdict).alias("label"))
     texts = docs.select("doc_id", "text", F.xxhash64(F.lit(training.seed), "text").alias("draw"))
-    sized = texts.where(F.octet_length("text") <= training.max_bytes).select("doc_id", "draw", F.octet_length("text").alias("size"))
-    pool = sized.join(known.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id")
-    pool = materialize_keys(pool.groupBy("draw", "size").agg(F.max("label").alias("label")), "labelled")
+    sized = texts.where(size <= training.max_bytes).select("doc_id", "draw", size.alias("size"))
+    pool = sized.join(known, "doc_id").groupBy("draw", "size").agg(F.max("label").alias("label"))
+    pool = materialize_keys(pool, "labelled")
     totals = dict(pool.groupBy("label").count().collect())
     drawn = {}
     for value in (0, 1):
@@ -173,14 +176,19 @@ def train_toxicity(
     release(pool)
 
     wanted = F.broadcast(small_table(docs.sparkSession, "draw bigint", list(drawn)))
-    fetched = texts.join(wanted, "draw").groupBy("draw").agg(F.first("text").alias("text")).toArrow().sort_by("draw")
+    sample = texts.join(wanted, "draw").groupBy("draw").agg(F.first("text").alias("text"))
+    fetched = sample.toArrow().sort_by("draw")
     is_toxic = np.array([drawn[draw] for draw in fetched["draw"].to_pylist()], bool)
     examples = [fetched["text"].filter(chosen).combine_chunks() for chosen in (~is_toxic, is_toxic)]
     return fit(*examples, (totals.get(1, 0) + 0.1) / (sum(totals.values()) + 1), training)
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text", carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    model: ToxicityModel,
+    threshold: float = 0.3,
+    text: str = "text",
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Per row its ``carry`` columns, its ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` up.
 
@@ -204,32 +212,37 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     return scored.where("predicted = 0").select(*places).toDF(*docs.columns)
 
 
-def fit(clean: pa.Array, toxic: pa.Array, toxic_share: float, training: Training = Training()) -> ToxicityModel:
+def fit(
+    clean: pa.Array, toxic: pa.Array, toxic_share: float, training: Training = Training()
+) -> ToxicityModel:
     """Train on batches with as many toxic as clean texts, then shift the odds to the true share."""
     random = np.random.default_rng(training.seed)
     weights = initial_weights(_FEATURES, training.hidden, random)
     weights |= {name: np.zeros((_EMBEDDING_SIZE, _EMBEDDING_SLOTS), np.float32) for name in _TABLES}
     count = max(1, min(training.folds, len(clean), len(toxic)))
-    folds = [[texts.take(np.arange(fold, len(texts), count)) for texts in (clean, toxic)] for fold in range(count)]
+    folds = [[texts.take(np.arange(n, len(texts), count)) for texts in (clean, toxic)] for n in range(count)]
     counts = [np.stack([*map(_count_slots, fold)]) for fold in folds]
     overall, totals = sum(counts), np.array([len(clean), len(toxic)])
-    head = np.zeros(4)
-    model = ToxicityModel(weights, _evidence(overall, totals), training.window_words, training.stride_words, head)
-    if totals.all():
-        elsewhere = [_evidence(overall - own, totals - [*map(len, fold)]) for own, fold in zip(counts, folds)]
-        optimiser = Adam(weights)
-        for step in range(training.steps):
-            texts = [own.take(random.integers(len(own), size=training.batch_per_label)) for own in folds[step % count]]
-            gradients = _gradients(model, _Words.of(pa.concat_arrays(texts)), elsewhere[step % count])
-            rate = training.learning_rate * min(1, 2 - 2 * step / training.steps)
-            optimiser.step(gradients, {name: rate * training.embedding_pace if name in _TABLES else rate for name in gradients})
-        summaries = [
-            np.vstack([model.summaries(part, table) for fold, table in zip(folds, elsewhere) for part in _parts(fold[label])])
-            for label in (0, 1)
-        ]
-        head += _fit_head(*summaries)
-    head[-1] += np.log(toxic_share / (1 - toxic_share))
-    return model
+    prior = np.array([0, 0, 0, np.log(toxic_share / (1 - toxic_share))])
+    evidence = _evidence(overall, totals)
+    model = ToxicityModel(weights, evidence, training.window_words, training.stride_words, prior)
+    if not totals.all():
+        return model
+
+    elsewhere = [_evidence(overall - own, totals - [*map(len, fold)]) for own, fold in zip(counts, folds)]
+    paces = dict.fromkeys(weights, 1.0) | dict.fromkeys(_TABLES, training.embedding_pace)
+    optimiser = Adam(weights)
+    for step, fold, table in zip(range(training.steps), cycle(folds), cycle(elsewhere)):
+        batch = [texts.take(random.integers(len(texts), size=training.batch_per_label)) for texts in fold]
+        gradients = _gradients(model, _Words.of(pa.concat_arrays(batch)), table)
+        rate = training.learning_rate * min(1, 2 - 2 * step / training.steps)
+        optimiser.step(gradients, {name: rate * pace for name, pace in paces.items()})
+
+    def summaries(label: int) -> np.ndarray:
+        parts = ((part, table) for fold, table in zip(folds, elsewhere) for part in _parts(fold[label]))
+        return np.vstack([model.summaries(part, table) for part, table in parts])
+
+    return replace(model, head=prior + _fit_head(summaries(0), summaries(1)))
 
 
 def _gradients(model: ToxicityModel, words: _Words, evidence: np.ndarray) -> Weights:
@@ -263,7 +276,8 @@ def _fit_head(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def _parts(texts: pa.Array) -> list[pa.Array]:
-    return [texts[first:end] for first, end in pairwise(split_points(pc.binary_length(texts).to_numpy(), SLICE_BYTES))]
+    bounds = split_points(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return [texts[first:end] for first, end in pairwise(bounds)]
 
 
 def _count_slots(texts: pa.Array) -> np.ndarray:

@@ -86,17 +86,25 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propag
     if not 0 <= settings.damping < 1 or settings.tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
     key = ["is_trust", "host"]
-    steps = links.selectExpr("stack(2, true, source, target, false, target, source) AS (is_trust, host, next)")
-    shares = materialize_keys(steps.groupBy(*key).agg((settings.damping / F.count("*")).alias("share")), "shares")
+    steps = links.selectExpr(
+        "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
+    )
+    shares = materialize_keys(
+        steps.groupBy(*key).agg((settings.damping / F.count("*")).alias("share")), "shares"
+    )
     starts = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, moving)")
     state = materialize_keys(starts.where("moving > 0").withColumn("score", F.col("moving")), "scores")
     while not (sent := state.join(shares, key)).where(F.col("moving") > settings.tolerance).isEmpty():
-        parts = materialize_keys(sent.select(*key, (F.col("moving") * F.col("share")).alias("moving")), "parts")
+        parts = materialize_keys(
+            sent.select(*key, (F.col("moving") * F.col("share")).alias("moving")), "parts"
+        )
         arrived = look_up(steps, parts, key, "inner", ["next"]).selectExpr(
             "is_trust", "next AS host", "moving", "moving AS score"
         )
         summed = arrived.unionByName(state.withColumn("moving", F.lit(0.0))).groupBy(*key)
-        state = advance(state, summed.agg(*(F.sum(name).alias(name) for name in ("moving", "score"))), "scores")
+        state = advance(
+            state, summed.agg(*(F.sum(name).alias(name) for name in ("moving", "score"))), "scores"
+        )
         release(parts)
     release(shares)
     trust, distrust = (F.sum(F.when(F.col("is_trust") == side, F.col("score"))) for side in (True, False))
@@ -112,7 +120,9 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the deciding ``rule`` and its ``verdict``. Hosts are looked up once, not once per page."""
     labels = F.split("host", r"\.")
     domain = F.array_join(F.slice(labels, F.col("first"), F.size(labels)), ".")
-    hosts = urls.select("host").distinct().withColumn("first", F.explode(F.sequence(F.lit(1), F.size(labels))))
+    hosts = urls.select("host").distinct().withColumn(
+        "first", F.explode(F.sequence(F.lit(1), F.size(labels)))
+    )
     name = F.concat("host", "path")
     options = rules.select(
         F.col("host").alias("domain"),

@@ -64,7 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _what_remains(remove, docs: DataFrame) -> DataFrame:
     """Apply an operator that cuts text. Rows that it leaves alone stay as they are, even empty ones."""
     # Neutral names protect the caller's columns from those that the operator adds.
-    names = [name if name in ("doc_id", "text", "n_chars") else f"column_{n}" for n, name in enumerate(docs.columns)]
+    names = [
+        name if name in ("doc_id", "text", "n_chars") else f"column_{n}"
+        for n, name in enumerate(docs.columns)
+    ]
     was_cut = F.size("removed_spans") > 0
     kept = remove(docs.toDF(*names)).where(~was_cut | F.col("text").rlike(WORD))
     if "n_chars" in names:

@@ -17,7 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "\n\nblank lines\n\n",
-    "It's 12,345 o'clock — ÉTÉ e\u0301te\u0301 İ ǅ 東京 🙂\u00a0no\u2003break\x85\x1c\x00 <|endoftext|> <|ENDOFTEXT|>.",
+    "It's 12,345 o'clock — ÉTÉ e\u0301te\u0301 İ ǅ 東京 🙂"
+    "\u00a0no\u2003break\x85\x1c\x00 <|endoftext|> <|ENDOFTEXT|>.",
     "a" * 30_001,
     " " * 5_000 + "=" * 5_001 + "ha" * 4_000,
     "same line\n" * 300,

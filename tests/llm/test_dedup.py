@@ -7,11 +7,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from corpus import ODD_TEXTS, documents, edited, lowest_reachable, prose, shingles_of, similar_components, words_of
+from corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    lowest_reachable,
+    prose,
+    shingles_of,
+    similar_components,
+    words_of,
+)
 from pyspark.sql import functions as F
 from support import frame, rows_of
 
 from cabtrace.llm import queries, set_sketch
+from cabtrace.llm.arrays import mix
 from cabtrace.llm.embedding_dedup import Forest, near_duplicate_vectors
 from cabtrace.llm.line_dedup import chunk_lines, remove_repeated_lines
 from cabtrace.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -40,8 +50,9 @@ def assert_matches_all_pairs(result, texts):
 
 
 def sketch_of(*sets):
+    """Sketches of sets of integers, which are hashed first as shingles are."""
     bounds = np.cumsum([0, *map(len, sets)])
-    return set_sketch.sketch(np.concatenate(sets).astype(np.uint64), bounds, 1024)
+    return set_sketch.sketch(mix(np.concatenate(sets).astype(np.uint64)), bounds, 1024)
 
 
 def test_sketches_merge_into_the_sketch_of_the_union():
@@ -49,10 +60,14 @@ def test_sketches_merge_into_the_sketch_of_the_union():
     assert np.array_equal(set_sketch.merge(a, b), union) and not nothing.any()
 
 
-@pytest.mark.parametrize("left, right, shared", [(10, 10, 5), (700, 700, 600), (300, 3_000, 300), (900, 900, 0)])
+@pytest.mark.parametrize(
+    "left, right, shared", [(10, 10, 5), (700, 700, 600), (300, 3_000, 300), (900, 900, 0)]
+)
 def test_likelihood_estimates_the_similarity(left, right, shared):
     sketches = sketch_of(np.arange(left), np.arange(right) + left - shared)
-    pair, truth = (sketches[:1], sketches[1:], np.array([left]), np.array([right])), shared / (left + right - shared)
+    pair, truth = (
+        sketches[:1], sketches[1:], np.array([left]), np.array([right])
+    ), shared / (left + right - shared)
     assert set_sketch.estimate(*pair)[0] == pytest.approx(truth, abs=0.04)
     assert set_sketch.may_reach(*pair, 0.75)[0] == (truth >= 0.75)
 
@@ -95,7 +110,9 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [(row["doc_id"], row["text"]) for row in rows_of(kept, "doc_id")] == [(5, a), (7, b), *rows[5:], (None, a)]
+    assert [(row["doc_id"], row["text"]) for row in rows_of(kept, "doc_id")] == [
+        (5, a), (7, b), *rows[5:], (None, a)
+    ]
 
 
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_lines, remove_repeated_passages])
@@ -118,7 +135,9 @@ def test_chunks_tile_a_text_and_resist_shifts():
 def test_line_dedup_query_removes_exactly_the_later_chunks(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     seen, changed = set(), 0
-    for text, row in zip(texts, rows_of(queries.deduplicated_lines(spark, sample_dir), "doc_id"), strict=True):
+    for text, row in zip(
+        texts, rows_of(queries.deduplicated_lines(spark, sample_dir), "doc_id"), strict=True
+    ):
         removed = set()
         for start, chunk in chunks_of(text):
             first = text.encode()[:start].count(b"\n")
@@ -131,16 +150,25 @@ def test_line_dedup_query_removes_exactly_the_later_chunks(spark, sample_dir):
 
 
 def test_chunks_with_one_fingerprint_are_told_apart_by_their_bytes(spark):
-    # These 16-byte chunks were made up to collide: each one's hash terms are the other's, swapped.
+    # These chunks are made up to collide: each one's first two hash terms are the other's, swapped.
     from_golden = (8 * 0x9E3779B97F4A7C15) % 2**64
     first, second = int.from_bytes(b"a\nbcdefg", "little"), int.from_bytes(b"hijklmno", "little")
     other = ((second + from_golden) % 2**64, (first - from_golden) % 2**64)
-    raw = [b"".join(part.to_bytes(8, "little") for part in parts) + b"\nlast line" for parts in ((first, second), other)]
+    raw = [
+        b"".join(part.to_bytes(8, "little") for part in parts) + b"\nlast line"
+        for parts in ((first, second), other)
+    ]
     texts = Texts(pa.array(raw))
     assert len(set(texts.hashes(texts.bounds[:-1], texts.bounds[1:] - 1))) == 1
-    docs = frame(spark, [{"doc_id": n, "text": text} for n, text in enumerate([*raw, raw[1]])], "doc_id bigint, text binary")
+    docs = frame(
+        spark,
+        [{"doc_id": n, "text": text} for n, text in enumerate([*raw, raw[1]])],
+        "doc_id bigint, text binary",
+    )
     result = remove_repeated_lines(docs.withColumn("text", F.col("text").cast("string")), radius=5)
-    assert [row[0] for row in result.orderBy("doc_id").select(F.col("text").cast("binary")).collect()] == [*raw, b""]
+    assert [
+        row[0] for row in result.orderBy("doc_id").select(F.col("text").cast("binary")).collect()
+    ] == [*raw, b""]
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_lines, remove_repeated_passages])
@@ -152,7 +180,8 @@ def test_cutting_with_odd_rows(spark, remove):
     assert result.columns == [*docs.columns, "n_removed_words"]
     found = rows_of(result, "doc_id", "text")
     assert [row["text"] for row in found] == [block, block, "", "other text", *ODD_TEXTS, block]
-    assert found[2]["removed_spans"] == [{"start": 0, "end": len(block)}] and found[2]["n_removed_words"] == 90
+    assert found[2]["removed_spans"] == [{"start": 0, "end": len(block)}]
+    assert found[2]["n_removed_words"] == 90
     assert all(row[name] == name for row in found for name in CLASHING)
 
 
@@ -186,18 +215,24 @@ def test_passage_query_removes_exactly_the_later_paragraphs_and_windows(spark, s
             first += count
         words = words_of(text.encode().lower().decode())
         windows = [hash(tuple(words[place : place + 50])) for place in range(len(words) - 49)]
-        doomed[n].update(place + k for place, window in enumerate(windows) if window in seen for k in range(50))
+        doomed[n].update(
+            place + k for place, window in enumerate(windows) if window in seen for k in range(50)
+        )
         seen.update(windows)
     for (n, first, count), lowest in similar_components(paragraphs).items():
         doomed[n].update(range(first, first + count) if lowest != (n, first, count) else ())
     rows = rows_of(queries.deduplicated_passages(spark, sample_dir), "doc_id")
     for text, row, gone in zip(texts, rows, doomed, strict=True):
-        assert words_of(row["text"]) == [word for place, word in enumerate(words_of(text)) if place not in gone]
+        assert words_of(row["text"]) == [
+            word for place, word in enumerate(words_of(text)) if place not in gone
+        ]
         assert (row["n_removed_words"], row["has_repeat"]) == (len(gone), bool(gone))
 
 
 def vectors(spark, rows):
-    return frame(spark, [{"vec_id": n, "embedding": v} for n, v in rows], "vec_id bigint, embedding array<double>")
+    return frame(
+        spark, [{"vec_id": n, "embedding": v} for n, v in rows], "vec_id bigint, embedding array<double>"
+    )
 
 
 def cosine_links(matrix):
@@ -211,31 +246,54 @@ def test_vector_links_and_components_with_crowded_leaves(spark):
     matrix = centres + generator.normal(size=centres.shape) * generator.uniform(0.05, 0.5, (500, 1))
     matrix = generator.permutation(np.vstack([matrix, matrix[[0] * 30]]))
     forest = Forest(leaf_size=32, recall=1 - 1e-9, tile_size=40)
-    rows = rows_of(near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist())), forest=forest), "vec_id")
+    rows = rows_of(
+        near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist())), forest=forest), "vec_id"
+    )
     links = cosine_links(matrix)
     lowest = lowest_reachable(range(len(matrix)), np.argwhere(links).tolist())
-    assert [tuple(row.values()) for row in rows] == [(n, links[n].sum(), lowest[n], lowest[n] == n) for n in lowest]
+    assert [tuple(row.values()) for row in rows] == [
+        (n, links[n].sum(), lowest[n], lowest[n] == n) for n in lowest
+    ]
 
 
 def test_recall_of_pairs_just_above_the_threshold(spark):
     axes = np.linalg.qr(np.random.default_rng(1).normal(size=(2_000, 64, 2)))[0]
     matrix = np.vstack([axes[..., 0], axes @ [0.9001, math.sqrt(1 - 0.9001**2)]])
-    found = [row["n_links"] for row in rows_of(near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist()))), "vec_id")]
+    found = [
+        row["n_links"]
+        for row in rows_of(near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist()))), "vec_id")
+    ]
     truth = cosine_links(matrix).sum(axis=1)
     assert (found <= truth).all() and sum(found) >= 0.99 * truth.sum()
 
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0] * 3), (23, [-1.0, -1.0])]
-    table = vectors(spark, [*enumerate(unusable * 2), *usable, (None, [1.0, 1.0])]).withColumn("node", F.lit("x"))
+    usable = [
+        (20, [1e300, 1e300]),
+        (21, [1e-300, 1e-300]),
+        (21, [1e-300, 1e-300]),
+        (22, [1.0] * 3),
+        (23, [-1.0, -1.0]),
+    ]
+    table = vectors(
+        spark, [*enumerate(unusable * 2), *usable, (None, [1.0, 1.0])]
+    ).withColumn("node", F.lit("x"))
     found = [tuple(row.values()) for row in rows_of(near_duplicate_vectors(table), "vec_id")]
     linked = [(20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False)]
-    assert found == [*((n, 0, n, True) for n in range(12)), *linked, (22, 0, 22, True), (23, 0, 23, True), (None, 0, None, True)]
+    assert found == [
+        *((n, 0, n, True) for n in range(12)),
+        *linked,
+        (22, 0, 22, True),
+        (23, 0, 23, True),
+        (None, 0, None, True),
+    ]
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
 def test_embedding_query(spark, sample_dir):
-    matrix = np.array(pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
+    matrix = np.array(
+        pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
+    )
     rows = rows_of(queries.near_duplicate_embeddings(spark, sample_dir), "vec_id")
     assert [row["n_links"] for row in rows] == cosine_links(matrix).sum(axis=1).tolist()

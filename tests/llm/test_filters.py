@@ -22,7 +22,9 @@ RULE = "host string, path string, verdict string"
 def base_measures(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = Counter(zip(words, words[1:], words[2:]))
-    repeated = {n + k for n in range(len(words) - 2) if windows[tuple(words[n : n + 3])] > 1 for k in range(3)}
+    repeated = {
+        n + k for n in range(len(words) - 2) if windows[tuple(words[n : n + 3])] > 1 for k in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
@@ -59,13 +61,24 @@ def test_repetition_limits_and_odd_rows(spark):
     def repeating(length, others):
         return f"{prose(1, length)} {prose(2, others)} {prose(1, length)}"
 
-    texts = [repeating(15, 70), repeating(15, 69), repeating(200, 2_000), repeating(201, 2_000), repeating(9, 32)]
+    texts = [
+        repeating(15, 70), repeating(15, 69), repeating(200, 2_000), repeating(201, 2_000), repeating(9, 32)
+    ]
     texts += [*ODD_TEXTS, prose(3, 200_000, vocabulary=50)]
     docs = documents(spark, texts).withColumns({"kept": F.lit("x"), "n_words": F.lit("y")})
     rows = rows_of(repetition.judge_repetition(docs, carry=["doc_id", "kept", "n_words"]), "doc_id")
     assert measured(rows) == list(map(base_measures, texts))
-    found = [(row["n_maximal_repeats"], row["covered_words"], row["longest_repeat"], row["kept"]) for row in rows]
-    assert found[:6] == [(2, 30, 15, True), (2, 30, 15, False), (2, 400, 200, True), (2, 402, 201, False), (0, 0, 9, True), (0, 0, 0, False)]
+    found = [
+        (row["n_maximal_repeats"], row["covered_words"], row["longest_repeat"], row["kept"]) for row in rows
+    ]
+    assert found[:6] == [
+        (2, 30, 15, True),
+        (2, 30, 15, False),
+        (2, 400, 200, True),
+        (2, 402, 201, False),
+        (0, 0, 9, True),
+        (0, 0, 0, False),
+    ]
     assert repetition.judge_repetition(docs.limit(0)).count() == 0
 
 
@@ -73,7 +86,11 @@ def pages(spark, rows):
     """Pages from URLs, or from a URL and the hosts that it links to."""
     pairs = [row if isinstance(row, tuple) else (row, None) for row in rows]
     records = [
-        {"page_id": n, "url": url, "html": hosts and "".join(f"<A class=x HREF='https://{host}/'>" for host in hosts)}
+        {
+            "page_id": n,
+            "url": url,
+            "html": hosts and "".join(f"<A class=x HREF='https://{host}/'>" for host in hosts),
+        }
         for n, (url, hosts) in enumerate(pairs)
     ]
     return frame(spark, records, "page_id bigint, url string, html string")
@@ -136,8 +153,15 @@ def test_propagation_is_personalised_page_rank(spark):
     generator = np.random.default_rng(0)
     linked = (generator.random((30, 30)) < 0.15) & ~np.eye(30, dtype=bool)
     starts = generator.random((2, 30)) * (generator.random((2, 30)) < 0.2)
-    links = frame(spark, [{"source": f"{a:02}", "target": f"{b:02}"} for a, b in np.argwhere(linked)], "source string, target string")
-    seeds = [{"host": f"{n:02}", "trust": trust, "distrust": distrust} for n, (trust, distrust) in enumerate(starts.T)]
+    links = frame(
+        spark,
+        [{"source": f"{a:02}", "target": f"{b:02}"} for a, b in np.argwhere(linked)],
+        "source string, target string",
+    )
+    seeds = [
+        {"host": f"{n:02}", "trust": trust, "distrust": distrust}
+        for n, (trust, distrust) in enumerate(starts.T)
+    ]
     seeds = frame(spark, seeds, "host string, trust double, distrust double")
     rows = rows_of(url_filter.propagate(links, seeds, url_filter.Propagation(damping=0.4, tolerance=1e-4)))
     for name, edges, start in zip(("trust", "distrust"), (linked, linked.T), starts):
@@ -148,7 +172,9 @@ def test_propagation_is_personalised_page_rank(spark):
 
 def test_gradients_against_finite_differences():
     generator = np.random.default_rng(0)
-    weights = {name: values.astype(float) for name, values in recurrent.initial_weights(3, 2, generator).items()}
+    weights = {
+        name: values.astype(float) for name, values in recurrent.initial_weights(3, 2, generator).items()
+    }
     inputs, by_logit = generator.normal(size=(5, 3, 4)), generator.normal(size=4)
     by_weights, by_inputs = recurrent.Pass(weights, inputs, training=True).gradients(by_logit)
     for values, gradient in [(inputs, by_inputs), *((weights[name], by_weights[name]) for name in weights)]:
@@ -167,20 +193,37 @@ def insulting(text, seed, insult="grobnik"):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [prose(seed, 60, 500) if seed % 4 else insulting(prose(seed, 60, 500), seed) for seed in range(400)]
+    texts = [
+        prose(seed, 60, 500) if seed % 4 else insulting(prose(seed, 60, 500), seed) for seed in range(400)
+    ]
     labels = [{"doc_id": n, "toxic": int(n % 4 == 0)} for n in range(400)]
-    labels += [{"doc_id": 0, "toxic": 0}, {"doc_id": 1, "toxic": None}, {"doc_id": None, "toxic": 1}, {"doc_id": 400, "toxic": 1}]
-    return toxicity.train_toxicity(documents(spark, [*texts, None]), frame(spark, labels, "doc_id bigint, toxic int"))
+    labels += [
+        {"doc_id": 0, "toxic": 0},
+        {"doc_id": 1, "toxic": None},
+        {"doc_id": None, "toxic": 1},
+        {"doc_id": 400, "toxic": 1},
+    ]
+    return toxicity.train_toxicity(
+        documents(spark, [*texts, None]), frame(spark, labels, "doc_id bigint, toxic int")
+    )
 
 
 def test_one_insult_is_found_anywhere_in_a_long_text_and_with_a_new_ending(model):
     clean = prose(1_000, 20_000, 500)
-    texts = [clean, f"GROBNIK {clean}", f"{clean} grobnik", insulting(clean, 1), f"{prose(1_001, 40, 500)} grobnikery"]
+    texts = [
+        clean,
+        f"GROBNIK {clean}",
+        f"{clean} grobnik",
+        insulting(clean, 1),
+        f"{prose(1_001, 40, 500)} grobnikery",
+    ]
     assert (model.scores(pa.array(texts)) >= 0.3).tolist() == [False, True, True, True, True]
 
 
 def test_scores_of_odd_rows(spark, model):
-    docs = documents(spark, [*ODD_TEXTS, (None, "grobnik")]).withColumns({"score": F.lit("x"), "predicted": F.lit(1)})
+    docs = documents(spark, [*ODD_TEXTS, (None, "grobnik")]).withColumns(
+        {"score": F.lit("x"), "predicted": F.lit(1)}
+    )
     rows = rows_of(toxicity.score_toxicity(docs, model, carry=["doc_id", "score"]), "doc_id")
     assert all(0 <= row["score"] <= 1 for row in rows)
     assert [row["predicted"] for row in rows] == [0] * len(ODD_TEXTS) + [1]
@@ -189,14 +232,17 @@ def test_scores_of_odd_rows(spark, model):
 
 
 def test_without_labels_nothing_is_toxic(spark):
-    untrained = toxicity.train_toxicity(documents(spark, ["a text"]), frame(spark, [], "doc_id bigint, toxic int"))
+    untrained = toxicity.train_toxicity(
+        documents(spark, ["a text"]), frame(spark, [], "doc_id bigint, toxic int")
+    )
     assert untrained.scores(pa.array(["a text", None])) == pytest.approx([0.1, 0.1])
 
 
 def test_toxicity_query_on_held_out_labels(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir).toArrow()
     assert len(scores) == pq.read_metadata(f"{sample_dir}/documents.parquet").num_rows
-    labelled = scores.join(pq.read_table(f"{sample_dir}/labels.parquet"), "doc_id", join_type="inner").to_pandas()
+    labels = pq.read_table(f"{sample_dir}/labels.parquet")
+    labelled = scores.join(labels, "doc_id", join_type="inner").to_pandas()
     toxic, clean = (labelled[labelled.held_out & (labelled.toxic == label)] for label in (1, 0))
     assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.85
     assert toxic.predicted.mean() > 0.6 and clean.predicted.mean() < 0.04
