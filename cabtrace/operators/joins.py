@@ -13,7 +13,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _BYTES_PER_FIELD = 8
 
-# A broadcast hash table takes several times the room of its rows, so a small driver lowers the limit.
+# A broadcast hash table takes several times the room of its rows, so a small heap lowers the limit.
 _HEAP_PER_BROADCAST_BYTE = 48
 
 # A key is hot if it has this share of a sample of this share of the rows.

@@ -125,7 +125,7 @@ def sample_by_hour(pings: DataFrame, size: int = 100, seed: int = DEFAULT_SEED)
     )
     chosen = top_per_group(finishers, LAYOUT, ["finish", "key"], size).groupBy(*LAYOUT, "key").count()
     chosen = broadcast_if_small(materialize(chosen.join(strata, list(LAYOUT)), "drawn"))
-    found = keyed.join(chosen, [*LAYOUT, "key"]).dropDuplicates([*LAYOUT, "key"])
+    found = keyed.join(chosen, [*LAYOUT, "key"]).distinct()
     drawn = found.withColumn("nth", F.explode(F.sequence(F.lit(1), "count")))
     weight = stratum_rows / F.least(stratum_rows, F.lit(size))
     return drawn.select(*columns, stratum_rows, weight.alias("weight"))
