@@ -3,7 +3,7 @@
 import ctypes
 import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -50,11 +50,11 @@ def map_partitions(
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _reuse_freed_memory()
-        for columns in compute(batch for batch in batches if batch.num_rows):
-            typed = [_as_arrow(values, field.type) for values, field in zip(columns, layout, strict=True)]
-            if len(typed[0]):
-                yield pa.RecordBatch.from_arrays(typed, schema=layout)
+        with _reusing_memory():
+            for columns in compute(batch for batch in batches if batch.num_rows):
+                typed = [_as_arrow(values, field.type) for values, field in zip(columns, layout, strict=True)]
+                if len(typed[0]):
+                    yield pa.RecordBatch.from_arrays(typed, schema=layout)
 
     supply_package(rows.sparkSession)
     return rows.mapInArrow(run, fields)
@@ -132,17 +132,24 @@ def resized(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(waiting)
 
 
-@cache
-def _reuse_freed_memory() -> None:
-    """Keep a worker's freed arrays for its next batch.
+@contextmanager
+def _reusing_memory() -> Iterator[None]:
+    """Keep a task's freed arrays for its next batch, and hand them back when it ends.
 
-    Each batch needs the same large arrays again. Handing them back to the system and faulting them in
-    anew can cost more than the work on them, above all in a virtual machine.
+    Each batch needs the same large arrays again. Returning them to the system and faulting them in anew
+    can cost more than the work on them, above all in a virtual machine.
     """
-    if platform.libc_ver()[0] == "glibc":
-        for option, size in _MALLOC_OPTIONS.items():
-            ctypes.CDLL(None).mallopt(option, size)
-        pa.set_memory_pool(pa.system_memory_pool())
+    if platform.libc_ver()[0] != "glibc":
+        yield
+        return
+    library = ctypes.CDLL(None)
+    for option, size in _MALLOC_OPTIONS.items():
+        library.mallopt(option, size)
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        library.malloc_trim(0)
 
 
 def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
