@@ -45,7 +45,7 @@ _WINDOWS_PER_PASS = 1024
 @dataclass(frozen=True)
 class Training:
     """The sample holds, of each label, at most ``max_documents`` texts and ``max_bytes`` in all, drawn
-    by a hash of the text. It is the only data that reaches the driver. The rest shapes the network.
+    by a hash of the text. It is the only data that is collected. The rest shapes the network.
     """
 
     max_documents: int = 4000
@@ -201,7 +201,7 @@ def score_toxicity(
         scores = shared.value.scores(texts)
         return scores, scores >= threshold
 
-    return annotate(docs, [quoted(text)], compute, "score double, predicted int", carry, 2 * SLICE_BYTES)
+    return annotate(docs, [quoted(text)], compute, "score double, predicted int", carry)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
