@@ -67,8 +67,10 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < forest.recall < 1):
         raise ValueError("threshold and recall must be between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long"), quoted(vector).alias("vector"))
-    is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
-    usable = F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0)
+    # These functions are compiled, unlike lambdas. A search that meets a null component gives null.
+    lowest, highest = F.array_min("vector"), F.array_max("vector")
+    is_finite = ~F.array_contains("vector", math.nan) & (lowest > -math.inf) & (highest < math.inf)
+    usable = F.col("vec_id").isNotNull() & is_finite & ((lowest != 0) | (highest != 0))
     digests = {name: F.when(usable, F.xxhash64(F.lit(name), "vector")) for name in _DIGEST}
     rows = rows.withColumns(digests)
     points = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST).agg(
