@@ -21,7 +21,7 @@ from cabtrace.llm import (
     url_filter,
 )
 from cabtrace.llm.batches import bound_transfers
-from cabtrace.llm.tokenizing import TextEncoder
+from cabtrace.llm.tokenizing import WordEncoder
 from cabtrace.sources.scratch import scratch_folder
 from cabtrace.sources.tables import small_table
 
@@ -67,8 +67,8 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def word_encoder() -> TextEncoder:
-    return TextEncoder(tokenizer_path(WORD_TOKENIZER_FILE), by_word=True)
+def word_encoder() -> WordEncoder:
+    return WordEncoder(tokenizer_path(WORD_TOKENIZER_FILE))
 
 
 def is_held_out() -> Column:

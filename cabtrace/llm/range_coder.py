@@ -10,8 +10,10 @@ of 32-bit words in each lane; those words; and a CRC-32 of everything before it.
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 from cabtrace.llm.arrays import bounds_of
 
@@ -21,15 +23,13 @@ _MARK = b"CMR1"
 
 _MIN_LANE_IDS, _MAX_LANES = 256, 8192
 _WEIGHT_BITS = 10
-_ORDER_2_SLOTS = 2**17
+_ORDER_2_SLOTS, _CONTEXT_FACTOR = 2**17, 40_503
 _MAX_ALPHABET = 2**20
 _REFRESH_STEPS = 16
 
 # A context holds one predicted id and, in its three low bits, the confidence in it.
 _CONFIDENCES = 8
 _STATES = 2 * _CONFIDENCES**2
-# By confidence, after a miss and then after a hit.
-_CONFIDENCE_CHANGE = np.array([0, -1, -1, -1, -1, -1, -1, -1, 1, 1, 1, 1, 1, 1, 1, 0])
 
 _WORD = np.uint64(32)
 _WORD_LIMIT = np.uint64(2**32)
@@ -39,6 +39,30 @@ class CorruptBlock(ValueError):
     """A block's bytes do not match its checksums."""
 
 
+class _Guesses:
+    """For each context, the symbol that a running majority vote expects next."""
+
+    def __init__(self, contexts: int, lanes: int) -> None:
+        self._table = np.zeros(contexts, np.int32)
+        self.contexts = np.zeros(lanes, np.intp)
+
+    def look(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each lane's guess and the confidence in it."""
+        entries = self._table.take(self.contexts)
+        self._guesses, self._confidences = entries >> 3, entries.astype(np.int8) & 7
+        return self._guesses, self._confidences
+
+    def learn(self, seen: np.ndarray, next_contexts: np.ndarray) -> None:
+        """A hit raises the confidence. A miss lowers it, or replaces a guess that has none left.
+
+        Where lanes share a context, the last one's vote stands.
+        """
+        guesses = self._guesses + (self._confidences == 0) * (seen - self._guesses)
+        confidences = self._confidences + 2 * (self._guesses == seen).view(np.int8) - 1
+        self._table[self.contexts] = guesses << 3 | confidences.clip(0, _CONFIDENCES - 1)
+        self.contexts = next_contexts
+
+
 class _Model:
     """Mixes three predictions of the next id: from the last two ids, the last id, and no context.
 
@@ -49,9 +73,8 @@ class _Model:
     def __init__(self, alphabet: int, lanes: int) -> None:
         self.spread_bits = max(16, (alphabet - 1).bit_length() + 2)
         self.total_bits = np.uint64(self.spread_bits + _WEIGHT_BITS)
-        self._order_1, self._order_2 = np.zeros(alphabet, np.int64), np.zeros(_ORDER_2_SLOTS, np.int64)
-        self._context_1 = self._context_2 = np.zeros(lanes, np.int64)
-        self._symbol_counts = np.zeros(alphabet, np.int64)
+        self._order_1, self._order_2 = _Guesses(alphabet, lanes), _Guesses(_ORDER_2_SLOTS, lanes)
+        self._entry_counts = np.zeros(alphabet + 1, np.int64)
         self._choice_counts = np.tile([1, 1, 4], _STATES)
         self._pending: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
@@ -59,21 +82,22 @@ class _Model:
 
     def predict(self) -> None:
         """Find each lane's two predicted symbols and the first of its state's three choices."""
-        self._entry_1, self._entry_2 = self._order_1[self._context_1], self._order_2[self._context_2]
-        self.guess_1, self.guess_2 = self._entry_1 >> 3, self._entry_2 >> 3
-        self._confidence_1, self._confidence_2 = self._entry_1 & 7, self._entry_2 & 7
-        agree = self.guess_1 == self.guess_2
-        self.first_choice = 48 * self._confidence_2 + 6 * self._confidence_1 + 3 * agree
-
-    def interval(self, symbols: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of each symbol's share. ``orders`` is 0, 1 or 2 for order 2, 1 or 0."""
-        choices = self.first_choice + orders
+        self.guess_1, confidence_1 = self._order_1.look()
+        self.guess_2, confidence_2 = self._order_2.look()
+        state = 16 * confidence_2 + 2 * confidence_1 + (self.guess_1 == self.guess_2).view(np.int8)
+        self.first_choice = 3 * state.astype(np.int16)
+
+    def interval(
+        self, symbols: np.ndarray, past_2: np.ndarray, past_1: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each symbol's share, given whether it lies past the share of either guess."""
+        choices = (self.first_choice + past_2 + past_1).astype(np.intp)
         # Entry 0 is the whole spread, which a predicted symbol has to itself.
-        entries = (symbols + 1) * (orders >> 1)
-        weights = self.weights[choices]
-        self._pending.append((symbols, choices))
-        starts = self.choice_starts[choices] + weights * self._symbol_starts[entries]
-        return starts.view(np.uint64), (weights * self._symbol_sizes[entries]).view(np.uint64)
+        entries = ((symbols + 1) * past_1).astype(np.intp)
+        weights = self.weights.take(choices)
+        self._pending.append((entries, choices))
+        starts = self.choice_starts.take(choices) + weights * self._symbol_starts.take(entries)
+        return starts.view(np.uint64), (weights * self._symbol_sizes.take(entries)).view(np.uint64)
 
     def symbol_at(self, points: np.ndarray) -> np.ndarray:
         """The symbol that order 0 has at each point of its spread."""
@@ -83,15 +107,14 @@ class _Model:
         return self._symbol_table.take(points, mode="clip")
 
     def learn(self, symbols: np.ndarray) -> None:
-        self._order_1[self._context_1] = _voted(self._entry_1, self.guess_1, self._confidence_1, symbols)
-        self._order_2[self._context_2] = _voted(self._entry_2, self.guess_2, self._confidence_2, symbols)
-        self._context_2 = (self._context_1 * 40503 + symbols) & (_ORDER_2_SLOTS - 1)
-        self._context_1 = symbols
+        last = symbols.astype(np.intp)
+        self._order_2.learn(symbols, (self._order_1.contexts * _CONTEXT_FACTOR + last) & (_ORDER_2_SLOTS - 1))
+        self._order_1.learn(symbols, last)
         self._steps += 1
         if self._steps % _REFRESH_STEPS == 0 or self._steps in (1, 2, 4, 8):
-            seen, chosen = map(np.concatenate, zip(*self._pending))
-            self._symbol_counts += np.bincount(seen[chosen % 3 == 2], minlength=len(self._symbol_counts))
-            self._choice_counts += np.bincount(chosen, minlength=3 * _STATES) - self._choice_counts // 8
+            entries, choices = map(np.concatenate, zip(*self._pending))
+            self._entry_counts += np.bincount(entries, minlength=len(self._entry_counts))
+            self._choice_counts += np.bincount(choices, minlength=3 * _STATES) - self._choice_counts // 8
             self._pending = []
             self._refresh()
 
@@ -99,18 +122,12 @@ class _Model:
         weights = _apportion(self._choice_counts.reshape(_STATES, 3), 1 << _WEIGHT_BITS)
         self.weights = weights.ravel()
         self.choice_starts = (weights.cumsum(axis=1) - weights).ravel() << self.spread_bits
-        sizes = _apportion(2 * self._symbol_counts[None] + 1, 1 << self.spread_bits)[0]
+        sizes = _apportion(2 * self._entry_counts[None, 1:] + 1, 1 << self.spread_bits)[0]
         self._symbol_sizes = np.append(1 << self.spread_bits, sizes)
         self._symbol_starts = np.append(0, bounds_of(sizes)[:-1])
         self._symbol_table = None
 
 
-def _voted(entries: np.ndarray, guesses: np.ndarray, confidences: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """A hit raises the confidence. A miss lowers it, or replaces a guess that has none left."""
-    changed = entries + _CONFIDENCE_CHANGE[confidences + 8 * (guesses == seen)]
-    return changed + (confidences == 0) * ((seen - guesses) << 3)
-
-
 def _apportion(counts: np.ndarray, total: int) -> np.ndarray:
     """Positive integers nearly in proportion to each row of counts, that add up to ``total``."""
     running = counts.cumsum(axis=1)
@@ -120,13 +137,12 @@ def _apportion(counts: np.ndarray, total: int) -> np.ndarray:
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress unsigned 32-bit ids, of which at most 2 ** 20 are distinct."""
     ids = np.ascontiguousarray(ids, "<u4")
-    alphabet, symbols = _number_ids(ids)
+    alphabet = np.sort(pa.array(ids).unique().to_numpy())
     if len(alphabet) > _MAX_ALPHABET:
         raise ValueError(f"a block may have {_MAX_ALPHABET} distinct ids")
     lanes = min(_MAX_LANES, len(ids) // _MIN_LANE_IDS + 1)
-    grid = np.zeros((lanes, -(-len(ids) // lanes)), np.int32)
-    grid.ravel()[: len(ids)] = symbols
-    counts, words = _encode_lanes(np.ascontiguousarray(grid.T), max(1, len(alphabet)))
+    steps = -(-len(ids) // lanes)
+    counts, words = _encode_lanes(_rows(ids, alphabet, lanes, steps), lanes, steps, max(1, len(alphabet)))
     listed = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4").tobytes())
     header = _HEADER.pack(_MARK, len(ids), lanes, len(listed), zlib.crc32(ids))
     body = header + listed + counts.astype("<u4").tobytes() + words.astype("<u4").tobytes()
@@ -141,23 +157,29 @@ def decode_block(block: bytes) -> np.ndarray:
     _, size, lanes, listed, checksum = _HEADER.unpack_from(body)
     alphabet = np.frombuffer(zlib.decompress(body[_HEADER.size :][:listed]), "<u4").cumsum(dtype="<u4")
     counts, words = np.split(np.frombuffer(body[_HEADER.size + listed :], "<u4"), [lanes])
-    grid = _decode_lanes(counts, words.astype(np.uint64), -(-size // lanes), max(1, len(alphabet)))
-    ids = alphabet[grid.T.ravel()[:size]]
+    grid = np.empty((lanes, -(-size // lanes)), "<u4")
+    for column, symbols in zip(grid.T, _decode_lanes(counts, words, max(1, len(alphabet)))):
+        column[:] = alphabet.take(symbols)
+    ids = grid.ravel()[:size]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the decoded ids do not match their checksum")
     return ids
 
 
-def _number_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, and each id's place among them."""
-    if ids.max(initial=0) >= _MAX_ALPHABET:
-        return np.unique(ids, return_inverse=True)
-    present = np.bincount(ids) > 0
-    return np.flatnonzero(present), (present.cumsum(dtype=np.int32) - 1)[ids]
+def _rows(ids: np.ndarray, alphabet: np.ndarray, lanes: int, steps: int) -> Iterator[np.ndarray]:
+    """For each step, the place in the alphabet of every lane's id. The last id fills up the lanes."""
+    firsts, places = np.arange(lanes) * steps, None
+    if alphabet.max(initial=0) < _MAX_ALPHABET:
+        places = np.zeros(alphabet.max(initial=0) + 1, np.int32)
+        places[alphabet] = np.arange(len(alphabet))
+    for step in range(steps):
+        row = ids.take(firsts + step, mode="clip")
+        yield alphabet.searchsorted(row).astype(np.int32) if places is None else places.take(row)
 
 
-def _encode_lanes(grid: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
-    steps, lanes = grid.shape
+def _encode_lanes(
+    rows: Iterator[np.ndarray], lanes: int, steps: int, alphabet: int
+) -> tuple[np.ndarray, np.ndarray]:
     model = _Model(alphabet, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     # A lane writes at most one word a step, and two at its end.
@@ -170,11 +192,10 @@ def _encode_lanes(grid: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarr
         written[full], low[full], carry[full] = places + lanes, settled << _WORD, False
         width[full] <<= _WORD
 
-    for row in grid:
-        symbols = row.astype(np.int64)
+    for symbols in rows:
         model.predict()
-        orders = (symbols != model.guess_2) * (1 + (symbols != model.guess_1))
-        starts, sizes = model.interval(symbols, orders)
+        past_2 = symbols != model.guess_2
+        starts, sizes = model.interval(symbols, past_2, past_2 & (symbols != model.guess_1))
         width >>= model.total_bits
         starts *= width
         low += starts
@@ -187,30 +208,31 @@ def _encode_lanes(grid: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarr
 
     counts = written // lanes
     # An overflow belongs to the word before, and runs on through words that it fills.
-    places = np.flatnonzero(carries) - lanes
+    places = np.flatnonzero(carries[: counts.max()]) - lanes
     while len(places):
         words.ravel()[places] += np.uint32(1)
         places = places[words.ravel()[places] == 0] - lanes
     return counts, words[: counts.max()].T[np.arange(counts.max()) < counts[:, None]]
 
 
-def _decode_lanes(counts: np.ndarray, words: np.ndarray, steps: int, alphabet: int) -> np.ndarray:
+def _decode_lanes(counts: np.ndarray, words: np.ndarray, alphabet: int) -> Iterator[np.ndarray]:
+    """The symbols of one step after the other, for as long as the caller asks."""
     lanes = len(counts)
     model = _Model(alphabet, lanes)
     read = bounds_of(counts)[:-1] + 2
-    offset, width = words[read - 2] << _WORD | words[read - 1], np.full(lanes, 2**64 - 1, np.uint64)
-    grid = np.empty((steps, lanes), np.int32)
-    for row in grid:
+    offset = words[read - 2].astype(np.uint64) << _WORD | words[read - 1]
+    width = np.full(lanes, 2**64 - 1, np.uint64)
+    while True:
         model.predict()
         width >>= model.total_bits
         points = (offset // width).view(np.int64)
-        spread = model.first_choice + 2
-        beyond = points - model.choice_starts[spread]
-        past_2, past_1 = points >= model.choice_starts[spread - 1], beyond >= 0
-        unpredicted = model.symbol_at((beyond / model.weights[spread]).astype(np.int64))
+        spread = (model.first_choice + 2).astype(np.intp)
+        beyond = points - model.choice_starts.take(spread)
+        past_2, past_1 = points >= model.choice_starts.take(spread - 1), beyond >= 0
+        unpredicted = model.symbol_at((beyond / model.weights.take(spread)).astype(np.intp))
         symbols = model.guess_2 + past_2 * (model.guess_1 - model.guess_2)
         symbols += past_1 * (unpredicted - model.guess_1)
-        starts, sizes = model.interval(symbols, past_2.astype(np.int64) + past_1)
+        starts, sizes = model.interval(symbols, past_2, past_1)
         offset -= starts * width
         width *= sizes
         empty = np.flatnonzero(width < _WORD_LIMIT)
@@ -218,5 +240,4 @@ def _decode_lanes(counts: np.ndarray, words: np.ndarray, steps: int, alphabet: i
         offset[empty], read[empty] = offset[empty] << _WORD | words[places], places + 1
         width[empty] <<= _WORD
         model.learn(symbols)
-        row[:] = symbols
-    return grid
+        yield symbols

@@ -66,7 +66,8 @@ class Texts:
 
     def values(self, spans: Spans) -> pa.Array:
         """The bytes of each span."""
-        edges = np.append(np.column_stack([spans.starts, spans.ends]), len(self.data))
+        edges = np.full(2 * len(spans.starts) + 1, len(self.data))
+        edges[:-1:2], edges[1::2] = spans.starts, spans.ends
         return pack(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
 
     def read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -126,4 +127,5 @@ def text_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 def decoded(column: pa.Array) -> list[str]:
     """Python strings, with null as empty and U+FFFD for bytes that are not UTF-8."""
-    return [(raw or b"").decode(errors="replace") for raw in column.cast(pa.large_binary()).to_pylist()]
+    values = column.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [(raw or b"").decode(errors="replace") for raw in values]

@@ -1,71 +1,159 @@
 """Token ids from a file of the ``tokenizers`` library."""
 
 import json
+from collections.abc import Iterable
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from cabtrace.llm.arrays import bounds_of, concatenate, pack, unpack
-from cabtrace.llm.text import Texts, decoded
+from cabtrace.llm.arrays import bounds_of, concatenate, pack, split_points, unpack
+from cabtrace.llm.batches import SLICE_BYTES
+from cabtrace.llm.text import Spans, Texts, decoded
 
 _WORDS_PER_CALL = 512
-_REMEMBERED_WORDS = 2**20
-_REMEMBERED_BYTES = 2**25
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**20, 2**25
+_NOTHING = pa.array([], pa.large_binary())
+
+# What may follow the letters of a plain word.
+_MARKS = ".,"
+# In UTF-8, the small letters of Latin-1 are this byte and one from that range, except the division sign.
+_LATIN_LEAD, _LATIN_SMALL, _DIVISION = 0xC3, (0x9F, 0xBF), 0xB7
 
 
 class TextEncoder:
-    """Encodes whole texts, without padding, truncation or added special tokens.
+    """Encodes whole texts, without padding, truncation or added special tokens."""
+
+    def __init__(self, path: str) -> None:
+        self._definition = Path(path).read_text(encoding="utf-8")
+
+    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each closed by ``end_id``, and their bounds. Null is empty."""
+        found = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded(column))
+        return unpack(_packed([*ids, end_id] for ids in found), "<u4")
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
 
-    Set ``by_word`` if the tokenizer drops white space and no token spans it. Each distinct word then
-    goes to the library once and is remembered, which gives the same ids many times faster. Broadcast
-    the encoder, so that a worker keeps what it remembers from task to task.
+class WordEncoder(TextEncoder):
+    """The same ids many times faster, for a tokenizer of CLIP's kind: one that lower-cases, drops white
+    space, parts letters from punctuation, and runs byte-level BPE with an end-of-word suffix.
+
+    Each distinct word goes to the library once and is remembered. Broadcast the encoder, so that a worker
+    keeps its memory from task to task. A *plain* word, of Latin letters and perhaps one mark, is
+    remembered by its lower-cased letters, which need none of the library's steps before BPE.
     """
 
-    def __init__(self, path: str, by_word: bool = False) -> None:
-        self._definition = json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None}
-        self._definition = json.dumps(self._definition)
-        self._by_word = by_word
-        self._tokenizer: Tokenizer | None = None
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        if not json.loads(self._definition)["model"].get("end_of_word_suffix"):
+            raise ValueError(f"the tokenizer in {path} does not mark the ends of words")
+        self._words = self._word_ids = _NOTHING
+
+    @cached_property
+    def _bare_model(self) -> tuple[Tokenizer, np.ndarray]:
+        """The tokenizer's BPE alone, and which of its ids end a word."""
+        bare = Tokenizer(self._tokenizer.model)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        tokens = (bare.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size()))
+        suffix = bare.model.end_of_word_suffix
+        return bare, np.fromiter((token.endswith(suffix) for token in tokens), bool)
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each closed by ``end_id``, and their bounds. Null is empty."""
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        ids, bounds = unpack(self._encode_by_word(column) if self._by_word else self._encode(column), "<u4")
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        parts, part_bounds = [], []
+        for first, end in pairwise(
+            split_points(pc.binary_length(column).fill_null(0).to_numpy(), SLICE_BYTES)
+        ):
+            texts = Texts(column[first:end])
+            parts.append(texts.values(texts.words).dictionary_encode())
+            part_bounds.append(texts.words.bounds)
+        words = pa.concat_arrays([_NOTHING, *(part.dictionary for part in parts)]).dictionary_encode()
+        table = pa.concat_arrays([self._ids_of(words.dictionary), _packed([[end_id]])])
 
-    def _encode(self, column: pa.Array) -> pa.Array:
-        found = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded(column))
-        return pa.array([np.array(ids, "<u4").tobytes() for ids in found], pa.large_binary())
+        encoded, firsts = [_NOTHING], bounds_of([len(part.dictionary) for part in parts])
+        for part, bounds, first in zip(parts, part_bounds, firsts):
+            picks = np.insert(words.indices[first:].take(part.indices).to_numpy(), bounds[1:], len(table) - 1)
+            encoded.append(concatenate(table, picks, bounds + np.arange(len(bounds))))
+        return unpack(pa.concat_arrays(encoded), "<u4")
 
-    def _encode_by_word(self, column: pa.Array) -> pa.Array:
-        texts = Texts(column)
-        words = texts.values(texts.words).dictionary_encode()
-        ids = self._look_up(words.dictionary)
-        return concatenate(ids, words.indices, texts.words.bounds)
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word: those of its stem, then those of its mark."""
+        stems, marks = _stems_and_marks(words)
+        stems, endings = stems.dictionary_encode(), self._in_full(pa.array(["", *_MARKS]))
+        table = pa.concat_arrays([endings, self._look_up(stems.dictionary)])
+        pairs = np.column_stack([stems.indices.to_numpy() + len(endings), marks]).ravel()
+        return concatenate(table, pairs, np.arange(0, len(pairs) + 1, 2))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words."""
+        """The packed ids of distinct stems, from memory or else from the library."""
         places = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
         entries = np.full(len(words) + 1, -1)
         entries[places] = np.arange(len(places))
-        entries = entries[:-1]
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(places) + np.arange(len(unknown))
-        fresh = words.take(unknown)
-        parts = (fresh[first : first + _WORDS_PER_CALL] for first in range(0, len(fresh), _WORDS_PER_CALL))
-        known_words = pa.concat_arrays([self._words, fresh])
-        known_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, parts)])
-        ids = known_ids.take(entries)
-        # When memory is full, the words of this batch stay: the frequent ones are among them.
-        is_full = len(known_words) > _REMEMBERED_WORDS or known_ids.nbytes > _REMEMBERED_BYTES
-        self._words, self._word_ids = (words, ids) if is_full else (known_words, known_ids)
+        unknown = np.flatnonzero(entries[:-1] < 0)
+        texts = Texts(words.take(unknown))
+        is_plain = _only_small_letters(texts, texts.bounds[1:] - 1)
+
+        known_words, known_ids = [self._words], [self._word_ids]
+        for chosen, encode in ((unknown[is_plain], self._by_model), (unknown[~is_plain], self._in_full)):
+            entries[chosen] = sum(map(len, known_words)) + np.arange(len(chosen))
+            known_words.append(fresh := words.take(chosen))
+            known_ids += [
+                encode(fresh[n : n + _WORDS_PER_CALL]) for n in range(0, len(fresh), _WORDS_PER_CALL)
+            ]
+        self._words, self._word_ids = pa.concat_arrays(known_words), pa.concat_arrays(known_ids)
+        ids = self._word_ids.take(entries[:-1])
+        if len(
+            self._words
+        ) > _REMEMBERED_WORDS or self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            # The words of this batch stay: the frequent ones are among them.
+            self._words, self._word_ids = words, ids
         return ids
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        model, ends_word = self._bare_model
+        (found,) = model.encode_batch_fast([Texts(words).data.tobytes().decode()], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        return pack(ids, np.append(0, np.flatnonzero(ends_word[ids]) + 1))
+
+    def _in_full(self, words: pa.Array) -> pa.Array:
         found = self._tokenizer.encode(decoded(words), is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         return pack(np.array(found.ids, "<u4"), bounds_of(counts))
+
+
+def _packed(lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([np.array(ids, "<u4").tobytes() for ids in lists], pa.large_binary())
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A plain word's lower-cased letters and its mark, numbered from 1. Other words stay whole, with 0."""
+    folded = Texts(words, fold_case=True)
+    starts, ends = folded.bounds[:-1], folded.bounds[1:] - 1
+    marks = sum(number * (folded.data[ends - 1] == mark) for number, mark in enumerate(_MARKS.encode(), 1))
+    ends = ends - (marks > 0)
+    is_plain = _only_small_letters(folded, ends)
+    stems = pc.if_else(is_plain, folded.values(Spans(starts, ends, folded.bounds)), words)
+    return stems, marks * is_plain
+
+
+def _only_small_letters(texts: Texts, ends: np.ndarray) -> np.ndarray:
+    """Whether each text, up to its end, is one or more small Latin letters."""
+    data, (lowest, highest) = texts.data, _LATIN_SMALL
+    is_pair = (
+        data[:-1] == _LATIN_LEAD
+    ) & (data[1:] >= lowest) & (data[1:] <= highest) & (data[1:] != _DIVISION)
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_letter[:-1] |= is_pair
+    is_letter[1:] |= is_pair
+    others, starts = np.flatnonzero(~is_letter), texts.bounds[:-1]
+    return (others[np.searchsorted(others, starts)] == ends) & (ends > starts)

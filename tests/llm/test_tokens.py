@@ -20,7 +20,7 @@ from support import frame, rows_of
 from tokenizers import Tokenizer
 
 from cabtrace.llm import bpe, packing, queries, range_coder, token_store
-from cabtrace.llm.tokenizing import TextEncoder
+from cabtrace.llm.tokenizing import TextEncoder, WordEncoder
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -30,6 +30,17 @@ def ranks():
     return bpe.read_ranks(queries.tokenizer_path(queries.BYTE_RANKS_FILE))
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    """One encoder for many cases, so that it answers from memory as well."""
+    return queries.word_encoder()
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER_FILE))
+
+
 def library_bpe(ranks):
     return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -49,7 +60,9 @@ def sample_texts(sample_dir):
 
 def test_bpe_query_matches_the_library(spark, sample_dir, ranks):
     library = library_bpe(ranks)
-    for row, text in zip(rows_of(queries.bpe_round_trip(spark, sample_dir), "doc_id"), sample_texts(sample_dir), strict=True):
+    for row, text in zip(
+        rows_of(queries.bpe_round_trip(spark, sample_dir), "doc_id"), sample_texts(sample_dir), strict=True
+    ):
         ids = library.encode_ordinary(text)
         assert (row["n_tokens"], row["ids_sha256"]) == (len(ids), hashlib.sha256(packed(ids)).hexdigest())
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
@@ -86,9 +99,13 @@ def test_unknown_ids_do_not_decode(spark):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 7, 2**32 - 1]) | st.integers(0, 2**32 - 1), max_size=600), st.integers(1, 9))
+@given(
+    st.lists(st.sampled_from([0, 1, 7, 2**32 - 1]) | st.integers(0, 2**32 - 1), max_size=600),
+    st.integers(1, 9),
+)
 def test_blocks_round_trip(ids, repeats):
-    assert range_coder.decode_block(range_coder.encode_block(np.array(ids * repeats))).tolist() == ids * repeats
+    block = range_coder.encode_block(np.array(ids * repeats))
+    assert range_coder.decode_block(block).tolist() == ids * repeats
 
 
 def test_a_large_block_with_many_distinct_ids_round_trips():
@@ -117,41 +134,50 @@ def test_token_store_query_matches_the_library(spark, sample_dir):
     expected = library_ids(sample_texts(sample_dir))
     starts = accumulate(map(len, expected), initial=0)
     found = [tuple(row.values()) for row in rows_of(queries.stored_tokens(spark, sample_dir), "doc_id")]
-    assert found == [(n, start, len(ids), zlib.crc32(packed(ids))) for n, (ids, start) in enumerate(zip(expected, starts))]
+    assert found == [
+        (n, start, len(ids), zlib.crc32(packed(ids))) for n, (ids, start) in enumerate(zip(expected, starts))
+    ]
 
 
-@pytest.mark.parametrize("name, by_word", [(queries.WORD_TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
-def test_token_store_with_odd_rows_and_many_blocks(spark, tmp_path, name, by_word):
+@pytest.mark.parametrize(
+    "name, kind", [(queries.WORD_TOKENIZER_FILE, WordEncoder), ("byte_bpe_50k.json", TextEncoder)]
+)
+def test_token_store_with_odd_rows_and_many_blocks(spark, tmp_path, name, kind):
     texts = [*ODD_TEXTS, *(prose(seed, 60) for seed in range(40))]
     pairs = [(None, "no id"), *enumerate(texts), (99, "twice"), (99, "twice")]
-    encoder = TextEncoder(queries.tokenizer_path(name), by_word)
+    encoder = kind(queries.tokenizer_path(name))
     token_store.write_tokens(documents(spark, pairs), str(tmp_path), encoder, 1, block_bytes=2_000)
-    rows, expected = rows_of(token_store.read_tokens(spark, str(tmp_path)), "start"), library_ids([t for _, t in pairs], name)
-    assert [(row["doc_id"], row["ids"]) for row in rows] == [(pair[0], packed(ids)) for pair, ids in zip(pairs, expected)]
+    rows, expected = rows_of(token_store.read_tokens(spark, str(tmp_path)), "start"), library_ids(
+        [t for _, t in pairs], name
+    )
+    assert [(row["doc_id"], row["ids"]) for row in rows] == [
+        (pair[0], packed(ids)) for pair, ids in zip(pairs, expected)
+    ]
     assert [row["start"] for row in rows] == list(accumulate(map(len, expected[:-1]), initial=0))
     assert spark.read.parquet(f"{tmp_path}/blocks").count() > 5
 
 
-@settings(max_examples=100, deadline=None)
-@given(st.lists(st.text("aZé.,'s1 \n<|>\u0301\u2003J\u030cΣÄß", max_size=12), min_size=1, max_size=6))
-def test_encoding_by_word_changes_no_id(texts):
-    ids, bounds = _shared_encoder.encode(pa.array(texts, pa.string()), 1)
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("aZé.,'s1 \n<|>\u0301\u2003J\u030cΣÄßÿ÷", max_size=12), min_size=1, max_size=6))
+def test_encoding_by_word_changes_no_id(encoder, tokenizer, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()), 1)
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [
-        [*_shared_tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts
+        [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts
     ]
 
 
-_shared_encoder = queries.word_encoder()
-_shared_tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER_FILE))
-
-
 def test_an_empty_store(spark, tmp_path):
     token_store.write_tokens(documents(spark, []), str(tmp_path), queries.word_encoder(), 1)
     assert token_store.read_tokens(spark, str(tmp_path)).count() == 0
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 20), st.sampled_from([0, 1, 2, 4]), st.sampled_from([0, 0, 1, 2])), max_size=40))
+@given(
+    st.lists(
+        st.tuples(st.integers(1, 20), st.sampled_from([0, 1, 2, 4]), st.sampled_from([0, 0, 1, 2])),
+        max_size=40,
+    )
+)
 def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
     bins = defaultdict(list)
     placed = packing.best_fit(*([piece[n] for piece in pieces] for n in range(3)), 20)
@@ -172,7 +198,9 @@ def assert_is_packing(rows, capacity):
     for held in bins.values():
         held.sort(key=lambda row: row["bin_offset"])
         *offsets, total = accumulate((row["n_tokens"] for row in held), initial=0)
-        assert [(row["bin_offset"], row["bin_tokens"]) for row in held] == [(offset, total) for offset in offsets]
+        assert [(row["bin_offset"], row["bin_tokens"]) for row in held] == [
+            (offset, total) for offset in offsets
+        ]
         assert total <= capacity
         for name in ("source", "cluster_id"):
             labels = [row[name] for row in held if row[name] is not None]
@@ -191,10 +219,19 @@ def test_packing_query_places_every_token_tightly(spark, sample_dir):
 
 
 def test_packing_of_odd_rows_and_a_hot_source(spark):
-    odd = [(None, 5, None, None), (1, None, "a", 1), (2, 0, "a", 1), (3, -4, "a", 1), (4, 250, "a", 1), (5, 100, None, 1)]
+    odd = [
+        (None, 5, None, None),
+        (1, None, "a", 1),
+        (2, 0, "a", 1),
+        (3, -4, "a", 1),
+        (4, 250, "a", 1),
+        (5, 100, None, 1),
+    ]
     rows = [*odd, *[(6, 30, "hot", 2)] * 60, *((n, 1 + n % 70, f"s{n % 9}", None) for n in range(10, 130))]
     names = ("doc_id", "size", "source", "family")
-    docs = frame(spark, [dict(zip(names, row)) for row in rows], "doc_id bigint, size int, source string, family int")
+    docs = frame(
+        spark, [dict(zip(names, row)) for row in rows], "doc_id bigint, size int, source string, family int"
+    )
 
     def pack(table):
         clashing = table.withColumns({"piece": F.lit("x"), "cell": F.lit("y"), "n_tokens": F.lit(1)})
@@ -203,7 +240,9 @@ def test_packing_of_odd_rows_and_a_hot_source(spark):
 
     placed = pack(docs)
     assert_is_packing(placed, 100)
-    assert [row["n_tokens"] for row in placed[:7]] == [0, 0, 0, 100, 100, 50, 100] and len(placed) == len(rows) + 2
+    assert [
+        row["n_tokens"] for row in placed[:7]
+    ] == [0, 0, 0, 100, 100, 50, 100] and len(placed) == len(rows) + 2
     assert len({row["bin_id"] >> 32 for row in placed if row["source"] == "hot"}) == 4
     assert placed == pack(docs.repartition(5)) and pack(docs.limit(0)) == []
 
