@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from cabtrace.llm.arrays import bounds_of
+from cabtrace.llm.arrays import bounds_of, gather
 
 # Format mark, number of ids, number of lanes, bytes of the alphabet, CRC-32 of the plain ids.
 _HEADER = struct.Struct("<4sQIII")
@@ -48,7 +48,7 @@ class _Guesses:
 
     def look(self) -> tuple[np.ndarray, np.ndarray]:
         """Each lane's guess and the confidence in it."""
-        entries = self._table.take(self.contexts)
+        entries = gather(self._table, self.contexts)
         self._guesses, self._confidences = entries >> 3, entries.astype(np.int8) & 7
         return self._guesses, self._confidences
 
@@ -91,13 +91,13 @@ class _Model:
         self, symbols: np.ndarray, past_2: np.ndarray, past_1: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each symbol's share, given whether it lies past the share of either guess."""
-        choices = (self.first_choice + past_2 + past_1).astype(np.intp)
+        choices = (self.first_choice + (past_2.view(np.int8) + past_1.view(np.int8))).astype(np.intp)
         # Entry 0 is the whole spread, which a predicted symbol has to itself.
         entries = ((symbols + 1) * past_1).astype(np.intp)
-        weights = self.weights.take(choices)
+        weights = gather(self.weights, choices)
         self._pending.append((entries, choices))
-        starts = self.choice_starts.take(choices) + weights * self._symbol_starts.take(entries)
-        return starts.view(np.uint64), (weights * self._symbol_sizes.take(entries)).view(np.uint64)
+        starts = gather(self.choice_starts, choices) + weights * gather(self._symbol_starts, entries)
+        return starts.view(np.uint64), (weights * gather(self._symbol_sizes, entries)).view(np.uint64)
 
     def symbol_at(self, points: np.ndarray) -> np.ndarray:
         """The symbol that order 0 has at each point of its spread."""
@@ -142,7 +142,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         raise ValueError(f"a block may have {_MAX_ALPHABET} distinct ids")
     lanes = min(_MAX_LANES, len(ids) // _MIN_LANE_IDS + 1)
     steps = -(-len(ids) // lanes)
-    counts, words = _encode_lanes(_rows(ids, alphabet, lanes, steps), lanes, steps, max(1, len(alphabet)))
+    counts, words = _encode_lanes(_rows(ids, alphabet, lanes, steps), lanes, max(1, len(alphabet)))
     listed = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4").tobytes())
     header = _HEADER.pack(_MARK, len(ids), lanes, len(listed), zlib.crc32(ids))
     body = header + listed + counts.astype("<u4").tobytes() + words.astype("<u4").tobytes()
@@ -156,10 +156,11 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlock("the block does not match its checksum")
     _, size, lanes, listed, checksum = _HEADER.unpack_from(body)
     alphabet = np.frombuffer(zlib.decompress(body[_HEADER.size :][:listed]), "<u4").cumsum(dtype="<u4")
-    counts, words = np.split(np.frombuffer(body[_HEADER.size + listed :], "<u4"), [lanes])
+    # Copied, because the words need not be aligned where they lie.
+    counts, words = np.split(np.frombuffer(body[_HEADER.size + listed :], "<u4").copy(), [lanes])
     grid = np.empty((lanes, -(-size // lanes)), "<u4")
     for column, symbols in zip(grid.T, _decode_lanes(counts, words, max(1, len(alphabet)))):
-        column[:] = alphabet.take(symbols)
+        column[:] = gather(alphabet, symbols)
     ids = grid.ravel()[:size]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the decoded ids do not match their checksum")
@@ -174,23 +175,19 @@ def _rows(ids: np.ndarray, alphabet: np.ndarray, lanes: int, steps: int) -> Iter
         places[alphabet] = np.arange(len(alphabet))
     for step in range(steps):
         row = ids.take(firsts + step, mode="clip")
-        yield alphabet.searchsorted(row).astype(np.int32) if places is None else places.take(row)
+        yield alphabet.searchsorted(row).astype(np.int32) if places is None else gather(places, row)
 
 
-def _encode_lanes(
-    rows: Iterator[np.ndarray], lanes: int, steps: int, alphabet: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _encode_lanes(rows: Iterator[np.ndarray], lanes: int, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words in each lane, and the words of one lane after the other."""
     model = _Model(alphabet, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    # A lane writes at most one word a step, and two at its end.
-    words, carries = np.zeros((steps + 2, lanes), np.uint32), np.zeros((steps + 2, lanes), bool)
-    written, carry = np.arange(lanes), np.zeros(lanes, bool)
+    writers, settled = [], []
 
     def shift_out(full: np.ndarray) -> None:
-        places, settled = written[full], low[full]
-        words.ravel()[places], carries.ravel()[places] = settled >> _WORD, carry[full]
-        written[full], low[full], carry[full] = places + lanes, settled << _WORD, False
-        width[full] <<= _WORD
+        writers.append(full.astype(np.uint16))
+        settled.append(gather(low, full))
+        low[full], width[full] = settled[-1] << _WORD, gather(width, full) << _WORD
 
     for symbols in rows:
         model.predict()
@@ -199,20 +196,22 @@ def _encode_lanes(
         width >>= model.total_bits
         starts *= width
         low += starts
-        carry |= low < starts
         width *= sizes
         shift_out(np.flatnonzero(width < _WORD_LIMIT))
         model.learn(symbols)
     for _ in range(2):
         shift_out(np.arange(lanes))
 
-    counts = written // lanes
-    # An overflow belongs to the word before, and runs on through words that it fills.
-    places = np.flatnonzero(carries[: counts.max()]) - lanes
+    lane = np.concatenate(writers)
+    lows = gather(np.concatenate(settled), np.argsort(lane, kind="stable"))
+    words = (lows >> _WORD).astype(np.uint32)
+    # A low end that is below where the last shift left it has overflowed. The carry belongs to the word
+    # before, and runs on through words that it fills. A lane's last shift leaves zero, so none crosses lanes.
+    places = np.flatnonzero(lows[1:] < lows[:-1] << _WORD)
     while len(places):
-        words.ravel()[places] += np.uint32(1)
-        places = places[words.ravel()[places] == 0] - lanes
-    return counts, words[: counts.max()].T[np.arange(counts.max()) < counts[:, None]]
+        words[places] += np.uint32(1)
+        places = places[words[places] == 0] - 1
+    return np.bincount(lane), words
 
 
 def _decode_lanes(counts: np.ndarray, words: np.ndarray, alphabet: int) -> Iterator[np.ndarray]:
@@ -227,17 +226,17 @@ def _decode_lanes(counts: np.ndarray, words: np.ndarray, alphabet: int) -> Itera
         width >>= model.total_bits
         points = (offset // width).view(np.int64)
         spread = (model.first_choice + 2).astype(np.intp)
-        beyond = points - model.choice_starts.take(spread)
-        past_2, past_1 = points >= model.choice_starts.take(spread - 1), beyond >= 0
-        unpredicted = model.symbol_at((beyond / model.weights.take(spread)).astype(np.intp))
+        beyond = points - gather(model.choice_starts, spread)
+        past_2, past_1 = points >= gather(model.choice_starts, spread - 1), beyond >= 0
+        unpredicted = model.symbol_at((beyond / gather(model.weights, spread)).astype(np.intp))
         symbols = model.guess_2 + past_2 * (model.guess_1 - model.guess_2)
         symbols += past_1 * (unpredicted - model.guess_1)
         starts, sizes = model.interval(symbols, past_2, past_1)
         offset -= starts * width
         width *= sizes
         empty = np.flatnonzero(width < _WORD_LIMIT)
-        places = read[empty]
-        offset[empty], read[empty] = offset[empty] << _WORD | words[places], places + 1
-        width[empty] <<= _WORD
+        places = gather(read, empty)
+        offset[empty] = gather(offset, empty) << _WORD | gather(words, places)
+        read[empty], width[empty] = places + 1, gather(width, empty) << _WORD
         model.learn(symbols)
         yield symbols
