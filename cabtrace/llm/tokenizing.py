@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library."""
 
 import json
+import string
 from collections.abc import Iterable
 from functools import cached_property
 from itertools import pairwise
@@ -11,18 +12,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cabtrace.llm.arrays import bounds_of, concatenate, pack, split_points, unpack
+from cabtrace.llm.arrays import bounds_of, concatenate, pack, ranges, split_points, unpack
 from cabtrace.llm.batches import SLICE_BYTES
-from cabtrace.llm.text import Spans, Texts, decoded
+from cabtrace.llm.text import Texts, decoded
 
-_WORDS_PER_CALL = 512
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**20, 2**25
+_CALL_PIECES = 512
+_REMEMBERED_BYTES = 2**25
 _NOTHING = pa.array([], pa.large_binary())
 
-# What may follow the letters of a plain word.
-_MARKS = ".,"
-# In UTF-8, the small letters of Latin-1 are this byte and one from that range, except the division sign.
-_LATIN_LEAD, _LATIN_SMALL, _DIVISION = 0xC3, (0x9F, 0xBF), 0xB7
+# The kinds of bytes. The library alone knows what to make of a word with an unsure one.
+_UNSURE, _LETTER, _DIGIT, _MARK, _END = range(5)
+_KINDS = bytes(
+    _LETTER * (character in string.ascii_letters)
+    + _DIGIT * (character in string.digits)
+    # An apostrophe may begin a contraction, and a bar may be part of a special token.
+    + _MARK * (character in string.punctuation and character not in "'|")
+    + _END * (character == "\n")
+    for character in map(chr, range(256))
+)
+# In UTF-8, a letter of Latin-1 is the lead byte and a trailing one, except for the signs of multiplication
+# and division. As in ASCII, one bit makes a capital small.
+_LATIN_LEAD, _LATIN_SIGN, _SHARP_S, _CASE_BIT = 0xC3, 0xB7, 0x9F, 0x20
 
 
 class TextEncoder:
@@ -48,16 +58,17 @@ class WordEncoder(TextEncoder):
     """The same ids many times faster, for a tokenizer of CLIP's kind: one that lower-cases, drops white
     space, parts letters from punctuation, and runs byte-level BPE with an end-of-word suffix.
 
-    Each distinct word goes to the library once and is remembered. Broadcast the encoder, so that a worker
-    keeps its memory from task to task. A *plain* word, of Latin letters and perhaps one mark, is
-    remembered by its lower-cased letters, which need none of the library's steps before BPE.
+    A *plain* word, of Latin letters, digits and ASCII punctuation, is cut into the lower-cased pieces that
+    the library would hand to BPE. Any other word is one piece, and goes through all the library's steps.
+    Each distinct piece is encoded once and remembered. Broadcast the encoder, so that a worker keeps its
+    memory from task to task.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__(path)
         if not json.loads(self._definition)["model"].get("end_of_word_suffix"):
             raise ValueError(f"the tokenizer in {path} does not mark the ends of words")
-        self._words = self._word_ids = _NOTHING
+        self._known = self._known_ids = _NOTHING
 
     @cached_property
     def _bare_model(self) -> tuple[Tokenizer, np.ndarray]:
@@ -70,53 +81,42 @@ class WordEncoder(TextEncoder):
         return bare, np.fromiter((token.endswith(suffix) for token in tokens), bool)
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        parts, part_bounds = [], []
-        for first, end in pairwise(
-            split_points(pc.binary_length(column).fill_null(0).to_numpy(), SLICE_BYTES)
-        ):
+        parts, counts = [_NOTHING], []
+        sizes = pc.binary_length(column).fill_null(0).to_numpy()
+        for first, end in pairwise(split_points(sizes, SLICE_BYTES)):
             texts = Texts(column[first:end])
-            parts.append(texts.values(texts.words).dictionary_encode())
-            part_bounds.append(texts.words.bounds)
-        words = pa.concat_arrays([_NOTHING, *(part.dictionary for part in parts)]).dictionary_encode()
+            parts.append(texts.values(texts.words))
+            counts += np.diff(texts.words.bounds).tolist()
+        words, bounds = pa.concat_arrays(parts).dictionary_encode(), bounds_of(counts)
+        del parts
         table = pa.concat_arrays([self._ids_of(words.dictionary), _packed([[end_id]])])
-
-        encoded, firsts = [_NOTHING], bounds_of([len(part.dictionary) for part in parts])
-        for part, bounds, first in zip(parts, part_bounds, firsts):
-            picks = np.insert(words.indices[first:].take(part.indices).to_numpy(), bounds[1:], len(table) - 1)
-            encoded.append(concatenate(table, picks, bounds + np.arange(len(bounds))))
-        return unpack(pa.concat_arrays(encoded), "<u4")
+        picks = np.insert(words.indices.to_numpy(), bounds[1:], len(table) - 1)
+        return unpack(concatenate(table, picks, bounds + np.arange(len(bounds))), "<u4")
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word: those of its stem, then those of its mark."""
-        stems, marks = _stems_and_marks(words)
-        stems, endings = stems.dictionary_encode(), self._in_full(pa.array(["", *_MARKS]))
-        table = pa.concat_arrays([endings, self._look_up(stems.dictionary)])
-        pairs = np.column_stack([stems.indices.to_numpy() + len(endings), marks]).ravel()
-        return concatenate(table, pairs, np.arange(0, len(pairs) + 1, 2))
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct stems, from memory or else from the library."""
-        places = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        entries = np.full(len(words) + 1, -1)
+        """The packed ids of each word: those of its pieces in a row."""
+        pieces, bounds = _pieces(words)
+        distinct = pieces.dictionary_encode()
+        return concatenate(self._look_up(distinct.dictionary), distinct.indices, bounds)
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces, from memory or else from the library."""
+        places = pc.index_in(self._known, pieces).fill_null(len(pieces)).to_numpy()
+        entries = np.full(len(pieces) + 1, -1)
         entries[places] = np.arange(len(places))
         unknown = np.flatnonzero(entries[:-1] < 0)
-        texts = Texts(words.take(unknown))
-        is_plain = _only_small_letters(texts, texts.bounds[1:] - 1)
+        _, is_plain = _classify(Texts(pieces.take(unknown)))
 
-        known_words, known_ids = [self._words], [self._word_ids]
+        known, known_ids = [self._known], [self._known_ids]
         for chosen, encode in ((unknown[is_plain], self._by_model), (unknown[~is_plain], self._in_full)):
-            entries[chosen] = sum(map(len, known_words)) + np.arange(len(chosen))
-            known_words.append(fresh := words.take(chosen))
-            known_ids += [
-                encode(fresh[n : n + _WORDS_PER_CALL]) for n in range(0, len(fresh), _WORDS_PER_CALL)
-            ]
-        self._words, self._word_ids = pa.concat_arrays(known_words), pa.concat_arrays(known_ids)
-        ids = self._word_ids.take(entries[:-1])
-        if len(
-            self._words
-        ) > _REMEMBERED_WORDS or self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            # The words of this batch stay: the frequent ones are among them.
-            self._words, self._word_ids = words, ids
+            entries[chosen] = sum(map(len, known)) + np.arange(len(chosen))
+            known.append(fresh := pieces.take(chosen))
+            known_ids += [encode(fresh[n : n + _CALL_PIECES]) for n in range(0, len(fresh), _CALL_PIECES)]
+        self._known, self._known_ids = pa.concat_arrays(known), pa.concat_arrays(known_ids)
+        ids = self._known_ids.take(entries[:-1])
+        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # The pieces of this batch stay: the frequent ones are among them.
+            self._known, self._known_ids = pieces, ids
         return ids
 
     def _by_model(self, words: pa.Array) -> pa.Array:
@@ -135,25 +135,31 @@ def _packed(lists: Iterable[list[int]]) -> pa.Array:
     return pa.array([np.array(ids, "<u4").tobytes() for ids in lists], pa.large_binary())
 
 
-def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """A plain word's lower-cased letters and its mark, numbered from 1. Other words stay whole, with 0."""
-    folded = Texts(words, fold_case=True)
-    starts, ends = folded.bounds[:-1], folded.bounds[1:] - 1
-    marks = sum(number * (folded.data[ends - 1] == mark) for number, mark in enumerate(_MARKS.encode(), 1))
-    ends = ends - (marks > 0)
-    is_plain = _only_small_letters(folded, ends)
-    stems = pc.if_else(is_plain, folded.values(Spans(starts, ends, folded.bounds)), words)
-    return stems, marks * is_plain
-
-
-def _only_small_letters(texts: Texts, ends: np.ndarray) -> np.ndarray:
-    """Whether each text, up to its end, is one or more small Latin letters."""
-    data, (lowest, highest) = texts.data, _LATIN_SMALL
-    is_pair = (
-        data[:-1] == _LATIN_LEAD
-    ) & (data[1:] >= lowest) & (data[1:] <= highest) & (data[1:] != _DIVISION)
-    is_letter = (data >= ord("a")) & (data <= ord("z"))
-    is_letter[:-1] |= is_pair
-    is_letter[1:] |= is_pair
-    others, starts = np.flatnonzero(~is_letter), texts.bounds[:-1]
-    return (others[np.searchsorted(others, starts)] == ends) & (ends > starts)
+def _pieces(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all words, and the bounds of each word's.
+
+    Those of a plain word are its runs of letters, its runs of marks and its single digits.
+    """
+    texts = Texts(words)
+    kinds, is_plain = _classify(texts)
+    others = np.flatnonzero(~is_plain)
+    kinds[ranges(texts.bounds[others], np.diff(texts.bounds)[others] - 1)] = _UNSURE
+    is_capital = (kinds == _LETTER) & (texts.data < _SHARP_S)
+    texts.data |= is_capital.view(np.uint8) * np.uint8(_CASE_BIT)
+
+    edges = np.flatnonzero(np.append(True, kinds[1:] != kinds[:-1])[: len(kinds)] | (kinds == _DIGIT))
+    kept = np.flatnonzero(kinds[edges] != _END)
+    pieces = pack(texts.data, np.append(edges, len(kinds))).take(kept)
+    return pieces, np.searchsorted(edges[kept], texts.bounds)
+
+
+def _classify(words: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each byte, and whether each word is plain."""
+    kinds = np.frombuffer(bytearray(words.data).translate(_KINDS), np.uint8)
+    leads = np.flatnonzero(words.data == _LATIN_LEAD)
+    trailing = words.data[leads + 1]
+    leads = leads[(trailing >> 6 == 0b10) & (trailing | _CASE_BIT != _LATIN_SIGN)]
+    kinds[leads] = kinds[leads + 1] = _LETTER
+    is_plain = np.ones(len(words), bool)
+    is_plain[np.searchsorted(words.bounds, np.flatnonzero(kinds == _UNSURE), "right") - 1] = False
+    return kinds, is_plain

@@ -166,6 +166,14 @@ def test_encoding_by_word_changes_no_id(encoder, tokenizer, texts):
     ]
 
 
+def test_every_latin_character_beside_each_kind_of_neighbour(encoder, tokenizer):
+    characters = list(map(chr, range(0x250)))
+    texts = [" ".join(f"{near}{own}{near} {own}{own}{near}" for own in characters) for near in "aÉ7!'"]
+    ids, bounds = encoder.encode(pa.array(texts), 1)
+    for own, text in zip(np.split(ids, bounds[1:-1]), texts, strict=True):
+        assert own.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_an_empty_store(spark, tmp_path):
     token_store.write_tokens(documents(spark, []), str(tmp_path), queries.word_encoder(), 1)
     assert token_store.read_tokens(spark, str(tmp_path)).count() == 0
