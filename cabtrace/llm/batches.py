@@ -21,7 +21,6 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 # Working arrays for this much text stay within a core's cache.
 SLICE_BYTES = 2**20
-TRANSFER_BYTES = 2**23
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIXED_ROW_BYTES = 32
@@ -31,8 +30,11 @@ _MALLOC_OPTIONS = {-1: 2**28, -3: 2**25}
 
 
 def bound_transfers(spark: SparkSession) -> None:
-    """Have the session send Python workers batches that suit rows as large as documents."""
-    spark.conf.set(_TRANSFER_SETTING, str(TRANSFER_BYTES))
+    """Have the session send Python workers a slice at a time, however large the rows.
+
+    An executor holds several copies of each batch in transit, all of them outside its heap.
+    """
+    spark.conf.set(_TRANSFER_SETTING, str(SLICE_BYTES))
 
 
 def quoted(name: str) -> Column:
@@ -123,7 +125,7 @@ def resized(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     for batch in batches:
         waiting.append(batch)
         total += _row_bytes(batch).sum()
-        if 4 * total >= 3 * size:
+        if 16 * total >= 15 * size:
             rows = pa.concat_batches(waiting) if len(waiting) > 1 else batch
             even = total // round(total / size) + 1
             waiting, total = [], 0

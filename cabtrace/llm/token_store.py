@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtrace.llm.arrays import bounds_of, pack
-from cabtrace.llm.batches import TRANSFER_BYTES, Columns, map_partitions, resized
+from cabtrace.llm.batches import Columns, map_partitions, resized
 from cabtrace.llm.range_coder import CorruptBlock, decode_block, encode_block
 from cabtrace.llm.tokenizing import TextEncoder
 from cabtrace.operators.joins import broadcast_if_small
@@ -24,19 +24,20 @@ _BLOCKS = (
     "coded binary"
 )
 _SHARDS = "shard int, shard_start bigint"
+_BLOCK_BYTES = 2**23
 
 # The blocks are compressed already. Small row groups keep readers from holding many at once.
 _ENVELOPE = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(TRANSFER_BYTES),
+    "parquet.block.size": str(_BLOCK_BYTES),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "4",
 }
 
 
 def write_tokens(
-    docs: DataFrame, path: str, encoder: TextEncoder, end_id: int, block_bytes: int = TRANSFER_BYTES
+    docs: DataFrame, path: str, encoder: TextEncoder, end_id: int, block_bytes: int = _BLOCK_BYTES
 ) -> None:
     """Encode every text, close it with ``end_id`` and store the ids under a path that must be new.
 
