@@ -17,7 +17,7 @@ from cabtrace.llm.batches import SLICE_BYTES
 from cabtrace.llm.text import Texts, decoded
 
 _CALL_PIECES = 512
-_REMEMBERED_BYTES = 2**25
+_REMEMBERED_BYTES = 2**24
 _NOTHING = pa.array([], pa.large_binary())
 
 # The kinds of bytes. The library alone knows what to make of a word with an unsure one.
