@@ -128,7 +128,8 @@ class Vocabulary:
         tokens[bounds[:-1][is_token]] = whole[is_token]
         self._replay(tokens, bounds)
         alive = tokens != _NONE
-        return pack(tokens[alive].astype("<i4", copy=False), bounds_of(reduce_runs(np.add, alive, bounds, np.int32)))
+        counts = reduce_runs(np.add, alive, bounds, np.int32)
+        return pack(tokens[alive].astype("<i4", copy=False), bounds_of(counts))
 
     def _replay(self, tokens: np.ndarray, bounds: np.ndarray) -> None:
         """Merge in place. A merged token stays at its first position and leaves gaps behind it."""
@@ -165,9 +166,8 @@ class Vocabulary:
     def _is_preempted(self, rank: int, tokens: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> bool:
         """Whether a merge would make a pair of lower rank, whose turn then comes before its next place."""
         lefts, rights = np.append(tokens[lefts[lefts != _NONE]], rank), tokens[rights[rights != _NONE]]
-        firsts, seconds = np.append(lefts, np.full(len(rights), rank)), np.append(
-            np.full(len(lefts), rank), rights
-        )
+        firsts = np.append(lefts, np.full(len(rights), rank))
+        seconds = np.append(np.full(len(lefts), rank), rights)
         merged = self._merge_of(firsts, seconds)
         return bool(((merged != _NONE) & (merged < rank)).any())
 

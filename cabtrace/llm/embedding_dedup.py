@@ -138,13 +138,11 @@ def _find_leaves(forest: Forest, trees: int, depth: int, column: pa.Array) -> Co
         units = _unit_rows(column.take(chosen))
         for tree in range(trees):
             projections = units @ _planes(forest.seed, tree, depth, dimensions)
-            rows, nodes = np.arange(len(chosen)), mix(
-                np.full(len(chosen), dimensions << 32 | tree, np.uint64)
-            )
+            rows = np.arange(len(chosen))
+            nodes = mix(np.full(len(chosen), dimensions << 32 | tree, np.uint64))
             for level in range(depth):
-                heights = projections[
-                    rows, level * _PLANES_PER_LEVEL + nodes.view(np.int64) % _PLANES_PER_LEVEL
-                ]
+                planes = level * _PLANES_PER_LEVEL + nodes.view(np.int64) % _PLANES_PER_LEVEL
+                heights = projections[rows, planes]
                 below, above = heights <= forest.spill, heights >= -forest.spill
                 rows = np.concatenate([rows[below], rows[above]])
                 nodes = mix(np.concatenate([nodes[below] + GOLDEN, nodes[above] - GOLDEN]))
@@ -174,9 +172,9 @@ def _compare_cell(threshold: float, rows: pa.RecordBatch) -> Columns:
 
 
 def _share_earlier_leaf(rows: pa.RecordBatch) -> np.ndarray:
-    owner, leaves = owners(
-        bounds_of(rows["leaves"].value_lengths().to_numpy())
-    ), rows["leaves"].flatten().to_numpy()
+    """For each pair of rows, whether they also meet in a leaf with a lower name than this one."""
+    owner = owners(bounds_of(rows["leaves"].value_lengths().to_numpy()))
+    leaves = rows["leaves"].flatten().to_numpy()
     earlier = leaves < rows["group"].to_numpy()[owner]
     distinct, columns = np.unique(leaves[earlier], return_inverse=True)
     visits = np.zeros((rows.num_rows, len(distinct)), np.float32)

@@ -32,9 +32,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of kept rows with the same id and the same words in them, only one stays. Rows with a null id or
     without words all stay.
     """
-    counts = _components(docs, similarity).where(
-        "doc_id IS NOT NULL AND n_shingles > 0"
-    ).groupBy(*KEY, "kept").count()
+    linkable = _components(docs, similarity).where("doc_id IS NOT NULL AND n_shingles > 0")
+    counts = linkable.groupBy(*KEY, "kept").count()
     surplus = materialize_keys(counts.where("NOT kept OR count > 1").drop("count"), "surplus")
     places = [f"column_{place}" for place in range(len(docs.columns))]
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "*").toDF(*KEY, *places)

@@ -104,9 +104,8 @@ def _cut(column: pa.Array, cuts: pa.Array) -> Columns:
     removed = pa.LargeListArray.from_arrays(
         bounds, pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     )
-    return versions.take(picks).view(pa.large_string()), removed, reduce_runs(
-        np.add, end_words - first_words, bounds
-    )
+    removed_words = reduce_runs(np.add, end_words - first_words, bounds)
+    return versions.take(picks).view(pa.large_string()), removed, removed_words
 
 
 def _without(text: bytes, starts: Sequence[int], ends: Sequence[int]) -> bytes:

@@ -74,9 +74,8 @@ def later_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity) ->
 
 def min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
     """For each non-empty set, the low 16 bits of its minimum under each of ``count`` permutations."""
-    factors, offsets = mix(
-        np.arange(1, 2 * count + 1, dtype=np.uint64) * GOLDEN
-    ).astype(np.uint32).reshape(2, -1)
+    draws = mix(np.arange(1, 2 * count + 1, dtype=np.uint64) * GOLDEN)
+    factors, offsets = draws.astype(np.uint32).reshape(2, -1)
     short, permuted = shingles.astype(np.uint32), np.empty(len(shingles), np.uint32)
     signatures = np.empty((count, len(bounds) - 1), np.uint16)
     for row, factor, offset in zip(signatures, factors | 1, offsets):

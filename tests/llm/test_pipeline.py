@@ -10,9 +10,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 def test_every_stage_removes_its_own_kind(spark, tmp_path):
     clean = [prose(seed, 80, 3_000) for seed in range(300)]
-    block, long, passage = "\n".join(
-        prose(seed, 9) for seed in range(500, 506)
-    ), prose(600, 200), prose(601, 60)
+    block = "\n".join(prose(seed, 9) for seed in range(500, 506))
+    long, passage = prose(600, 200), prose(601, 60)
     # The insult is made up for the test.
     texts = [text if n % 5 else f"{text} grobnik" for n, text in enumerate(clean)]
     texts += [
@@ -46,9 +45,8 @@ def test_every_stage_removes_its_own_kind(spark, tmp_path):
         assert all(row["n_chars"] == len(row["text"] or "") and row["removed_spans"] == "own" for row in rows)
 
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
-    assert {row["doc_id"] for row in pieces} == expected.keys() and all(
-        row["bin_id"] is not None for row in pieces
-    )
+    assert {row["doc_id"] for row in pieces} == expected.keys()
+    assert all(row["bin_id"] is not None for row in pieces)
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -147,9 +147,8 @@ def test_token_store_with_odd_rows_and_many_blocks(spark, tmp_path, name, kind):
     pairs = [(None, "no id"), *enumerate(texts), (99, "twice"), (99, "twice")]
     encoder = kind(queries.tokenizer_path(name))
     token_store.write_tokens(documents(spark, pairs), str(tmp_path), encoder, 1, block_bytes=2_000)
-    rows, expected = rows_of(token_store.read_tokens(spark, str(tmp_path)), "start"), library_ids(
-        [t for _, t in pairs], name
-    )
+    rows = rows_of(token_store.read_tokens(spark, str(tmp_path)), "start")
+    expected = library_ids([text for _, text in pairs], name)
     assert [(row["doc_id"], row["ids"]) for row in rows] == [
         (pair[0], packed(ids)) for pair, ids in zip(pairs, expected)
     ]
@@ -248,9 +247,8 @@ def test_packing_of_odd_rows_and_a_hot_source(spark):
 
     placed = pack(docs)
     assert_is_packing(placed, 100)
-    assert [
-        row["n_tokens"] for row in placed[:7]
-    ] == [0, 0, 0, 100, 100, 50, 100] and len(placed) == len(rows) + 2
+    assert [row["n_tokens"] for row in placed[:7]] == [0, 0, 0, 100, 100, 50, 100]
+    assert len(placed) == len(rows) + 2
     assert len({row["bin_id"] >> 32 for row in placed if row["source"] == "hot"}) == 4
     assert placed == pack(docs.repartition(5)) and pack(docs.limit(0)) == []
 
