@@ -19,7 +19,7 @@ from cabtrace.sources.scratch import materialize, release
 
 
 def zone_communities(
-    trips: DataFrame, zones: DataFrame, seed: int = DEFAULT_SEED, min_gain: float = 9e-5
+    trips: DataFrame, zones: DataFrame, seed: int = DEFAULT_SEED, min_gain: float = 5e-9
 ) -> DataFrame:
     """Each zone's ``community``, named after its lowest zone, and the grouping's ``modularity``.
 
@@ -49,11 +49,8 @@ def zone_communities(
         earlier, start = groups, renamed.selectExpr("node", "strength", "joined AS community")
         groups, score, _ = _settle(edges, start, overall, seed, min_gain)
         release(earlier, merged_edges, merged)
-    return groups.select(
-        F.col("node").alias(
-            "locationid"
-        ), "strength", lowest.alias("community"), F.lit(score).alias("modularity")
-    )
+    named = groups.select(F.col("node").alias("locationid"), "strength", lowest.alias("community"))
+    return named.withColumn("modularity", F.lit(score))
 
 
 def _summed(edges: DataFrame) -> DataFrame:
@@ -94,10 +91,9 @@ def _assess(edges: DataFrame, groups: DataFrame, overall: int, min_gain: float)
     targets = groups.selectExpr("node AS other", "community AS target")
     own = groups.selectExpr("node", "community AS target", "0L AS weight")
     totals = groups.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("total"))
-    links = edges.join(
-        targets, "other"
-    ).drop("other").unionByName(own).repartition("node").groupBy("node", "target")
-    links = links.agg(F.sum("weight").alias("link")).join(totals, "target").join(groups, "node")
+    reached = edges.join(targets, "other").drop("other").unionByName(own).repartition("node")
+    links = reached.groupBy("node", "target").agg(F.sum("weight").alias("link"))
+    links = links.join(totals, "target").join(groups, "node")
 
     is_own = F.col("target") == F.col("community")
     link, strength, total = (F.col(name) / overall for name in ("link", "strength", "total"))
