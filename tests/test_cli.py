@@ -8,6 +8,7 @@ from support import assert_same_rows, box, polygon, run_sql, trip, write_table,
 from cabtrace import cli, schemas
 from cabtrace.queries import sql
 from cabtrace.queries.catalog import all_queries
+from cabtrace.sources.serving_table import ServingTable
 from cabtrace.sources.messages import KafkaTopic, MessageFolder
 
 
@@ -37,6 +38,9 @@ def test_the_other_jobs_have_commands_too(spark, tmp_path, capsys):
     def rows(folder: str) -> int:
         return spark.read.parquet(f"{out}/{folder}").count()
 
+    def served(folder: str) -> int:
+        return ServingTable(spark, f"{out}/{folder}").read().count()
+
     cli.main(["densify-daily", trips, zones, f"{out}/daily", "--redo", "2025-05-02"])
     cli.main(["densify-stream", str(tmp_path / "trips"), zones, f"{out}/streamed", f"{out}/read"])
     assert rows("daily/pings") == rows("streamed") == 90
@@ -44,9 +48,9 @@ def test_the_other_jobs_have_commands_too(spark, tmp_path, capsys):
     assert rows("minutes/*/messages") == 30
     cli.main(["export-week", f"{out}/daily/pings", "2025-06-01", f"{out}/week"])
     cli.main(["ingest", f"{out}/week", f"{out}/table", f"{out}/progress", "--dead-letters", f"{out}/dead"])
-    assert (rows("table"), rows("dead")) == (90, 0)
+    assert (served("table"), rows("dead")) == (90, 0)
     cli.main(["all-stages", trips, zones, f"{out}/all", "2025-06-06", "21"])
-    assert rows("all/positions") == 90 and "1749243600" in capsys.readouterr().out
+    assert served("all/positions") == 90 and "1749243600" in capsys.readouterr().out
 
 
 def test_a_ready_made_query_can_be_written(spark, awkward_dir, tmp_path):
