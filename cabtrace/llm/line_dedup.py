@@ -2,8 +2,11 @@
 
 A chunk ends at a line whose rolling hash is lower than that of the lines around it. Whether it does
 depends on those few lines only, so a block of lines is cut alike wherever it stands, and an edit moves
-only the boundaries next to it. Only fingerprints are shuffled for the whole corpus; the bytes of
-chunks are fetched and compared where fingerprints repeat.
+only the boundaries next to it.
+
+A short block, or the edge of a long one, shares its chunk with unrelated lines. So every *window*, the
+fewest lines in a row that may be cut, is checked as well. Only fingerprints are shuffled for the whole
+corpus; the bytes of chunks and windows are fetched and compared where fingerprints repeat.
 """
 
 import numpy as np
@@ -11,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.llm.arrays import bounds_of, owners
+from cabtrace.llm.arrays import bounds_of, owners, ranges
 from cabtrace.llm.batches import Columns, map_slices
 from cabtrace.llm.spans import SPAN, cut_spans, identified, locate, with_content
 from cabtrace.llm.text import Texts, rolling_hashes
@@ -20,7 +23,11 @@ from cabtrace.sources.scratch import materialize, materialize_keys, release
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1, min_lines: int = 2) -> DataFrame:
-    """Every row and column of ``docs``, with all but the first copy of each chunk cut from ``text``.
+    """Every row and column of ``docs``, with the later copies of runs of lines cut from ``text``.
+
+    Any ``min_lines`` lines in a row go if the same bytes stand earlier, and so does any longer chunk.
+    Lines without a word are compared, but do not count. Of a copy that overlaps the first one, only the
+    lines after that go.
 
     The first copy is the one with the lowest ``doc_id``, and then the lowest offset. The rolling hash
     spans ``window`` lines, and a boundary beats ``radius`` lines on either side, so chunks average
@@ -35,7 +42,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1, min
 
     def fingerprint(ids: pa.Array, keys: pa.Array, column: pa.Array) -> Columns:
         texts = Texts(column)
-        starts, ends = chunk_lines(texts, window, radius, min_lines)
+        runs = np.hstack([chunk_lines(texts, window, radius, min_lines), line_windows(texts, min_lines)])
+        starts, ends = np.unique(runs, axis=1)
         return *locate(ids, keys, texts, starts, ends), texts.hashes(starts, ends).view(np.int64)
 
     chunks = materialize(map_slices(identified(docs), fingerprint, f"{SPAN}, fingerprint bigint"), "chunks")
@@ -43,13 +51,15 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1, min
         chunks.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated"
     )
     suspects = look_up(chunks, repeated, ["fingerprint"], "semi", ["doc_id", "start"])
-    fetched = materialize(with_content(docs, suspects), "suspects")
+    fetched = materialize(with_content(docs, suspects.drop("fingerprint")), "suspects")
     release(chunks, repeated)
 
-    place, same_bytes = F.struct("doc_id", "start"), ["fingerprint", "content"]
-    firsts = fetched.groupBy(*same_bytes).agg(F.min(place).alias("first"))
-    compared = join_salted(fetched, firsts, same_bytes, "inner", ["doc_id", "start"])
-    result = cut_spans(docs, compared.where(place > F.col("first")))
+    place, copy = F.struct("doc_id", "start"), F.struct("doc_id", "start", "end", "text_key")
+    firsts = fetched.groupBy("content").agg(F.min(copy).alias("first"))
+    compared = join_salted(fetched, firsts, ["content"], "inner", ["doc_id", "start"])
+    later = compared.where(place > F.struct("first.doc_id", "first.start"))
+    after_first = F.expr("IF(doc_id = first.doc_id AND text_key = first.text_key, first.end + 1, 0)")
+    result = cut_spans(docs, later.withColumn("start", F.greatest("start", after_first)))
     release(fetched)
     return result
 
@@ -68,3 +78,11 @@ def chunk_lines(texts: Texts, window: int, radius: int, min_lines: int) -> tuple
     bounds = np.append(0, np.flatnonzero(closes | (below == 0)) + 1)
     is_long = np.diff(bounds_of(np.diff(texts.line_words) > 0)[bounds]) >= min_lines
     return lines.starts[bounds[:-1]][is_long], lines.ends[bounds[1:] - 1][is_long]
+
+
+def line_windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``width`` lines with a word starts and ends, the blank lines between included."""
+    worded = np.flatnonzero(np.diff(texts.line_words))
+    bounds = np.searchsorted(worded, texts.lines.bounds)
+    firsts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
+    return texts.lines.starts[worded[firsts]], texts.lines.ends[worded[firsts + width - 1]]

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -132,9 +133,9 @@ def test_chunks_tile_a_text_and_resist_shifts():
     assert len(chunks) > 80 and chunks[2:] == shifted[2 - len(chunks) :]
 
 
-def test_line_dedup_query_removes_exactly_the_later_chunks(spark, sample_dir):
+def test_line_dedup_query_removes_exactly_the_later_chunks_and_windows(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    seen, changed = set(), 0
+    seen, first_copies, changed = set(), {}, 0
     for text, row in zip(
         texts, rows_of(queries.deduplicated_lines(spark, sample_dir), "doc_id"), strict=True
     ):
@@ -143,12 +144,25 @@ def test_line_dedup_query_removes_exactly_the_later_chunks(spark, sample_dir):
             first = text.encode()[:start].count(b"\n")
             removed.update(range(first, first + chunk.count(b"\n") + 1) if chunk in seen else ())
             seen.add(chunk)
+        lines = text.split("\n")
+        for top, bottom in pairwise(n for n, line in enumerate(lines) if words_of(line)):
+            holder, end = first_copies.setdefault(tuple(lines[top : bottom + 1]), (row["doc_id"], bottom))
+            removed.update(n for n in range(top, bottom + 1) if holder < row["doc_id"] or n > end)
         assert row["text"] == "\n".join(line for n, line in enumerate(text.split("\n")) if n not in removed)
         assert row["n_removed_words"] == len(words_of(text)) - len(words_of(row["text"]))
         changed += bool(removed)
     assert changed > 50
 
 
+def test_a_short_footer_goes_under_any_body(spark):
+    bodies = ["\n".join(prose(100 * n + line, 6) for line in range(1 + n % 7)) for n in range(60)]
+    footers = ["first of two\nsecond of two", "above a gap\n\nbelow a gap"]
+    texts = [f"{body}\n{footers[n % 2]}" for n, body in enumerate(bodies)]
+    single = "own line\nsecond of two\nanother own line"
+    result = remove_repeated_lines(documents(spark, [*texts, single]))
+    assert texts_of(result) == [*texts[:2], *bodies[2:], single]
+
+
 def test_chunks_with_one_fingerprint_are_told_apart_by_their_bytes(spark):
     # These chunks are made up to collide: each one's first two hash terms are the other's, swapped.
     from_golden = (8 * 0x9E3779B97F4A7C15) % 2**64
@@ -171,15 +185,16 @@ def test_chunks_with_one_fingerprint_are_told_apart_by_their_bytes(spark):
     ] == [*raw, b""]
 
 
-@pytest.mark.parametrize("remove", [remove_repeated_lines, remove_repeated_passages])
-def test_cutting_with_odd_rows(spark, remove):
+@pytest.mark.parametrize("remove, same_lines", [(remove_repeated_lines, 2), (remove_repeated_passages, 300)])
+def test_cutting_with_odd_rows(spark, remove, same_lines):
     block = "\n".join(prose(seed, 30) for seed in range(3))
     rows = [(-2, block), (-2, block), (-1, block), (-1, "other text"), *enumerate(ODD_TEXTS), (None, block)]
     docs = with_clashes(documents(spark, rows)).withColumn("removed_spans", F.lit(7))
     result = remove(docs)
     assert result.columns == [*docs.columns, "n_removed_words"]
     found = rows_of(result, "doc_id", "text")
-    assert [row["text"] for row in found] == [block, block, "", "other text", *ODD_TEXTS, block]
+    odd = [*ODD_TEXTS[:-1], "same line\n" * same_lines]
+    assert [row["text"] for row in found] == [block, block, "", "other text", *odd, block]
     assert found[2]["removed_spans"] == [{"start": 0, "end": len(block)}]
     assert found[2]["n_removed_words"] == 90
     assert all(row[name] == name for row in found for name in CLASHING)
