@@ -2,7 +2,7 @@
 
 A chunk ends at a line whose rolling hash is lower than that of the lines around it. Whether it does
 depends on those few lines only, so a block of lines is cut alike wherever it stands, and an edit moves
-only the boundaries next to it.
+only the boundaries next to it. A run of equal lines has no lowest hash, so a tie ends a chunk too.
 
 A short block, or the edge of a long one, shares its chunk with unrelated lines. So every *window*, the
 fewest lines in a row that may be cut, is checked as well. Only fingerprints are shuffled for the whole
@@ -75,6 +75,7 @@ def chunk_lines(texts: Texts, window: int, radius: int, min_lines: int) -> tuple
     closes = (above >= radius) & (below > radius)
     for distance in range(1, radius + 1):
         closes &= (rolling < np.roll(rolling, distance)) & (rolling < np.roll(rolling, -distance))
+    closes |= rolling == np.roll(rolling, -1)
     bounds = np.append(0, np.flatnonzero(closes | (below == 0)) + 1)
     is_long = np.diff(bounds_of(np.diff(texts.line_words) > 0)[bounds]) >= min_lines
     return lines.starts[bounds[:-1]][is_long], lines.ends[bounds[1:] - 1][is_long]

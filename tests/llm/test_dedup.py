@@ -163,6 +163,16 @@ def test_a_short_footer_goes_under_any_body(spark):
     assert texts_of(result) == [*texts[:2], *bodies[2:], single]
 
 
+def test_runs_of_one_line_are_cut_at_any_length(spark):
+    def run(count):
+        return "\n".join(["again and again"] * count)
+
+    assert all(chunk.count(b"\n") < 5 for _, chunk in chunks_of(f"top\n{run(100)}\nbottom"))
+    texts = [f"top\n{run(100)}\nbottom", f"head\n{run(41)}\nfoot", run(35), run(2), run(1)]
+    result = remove_repeated_lines(documents(spark, texts))
+    assert texts_of(result) == [f"top\n{run(2)}\nbottom", "head\nfoot", "", "", run(1)]
+
+
 def test_chunks_with_one_fingerprint_are_told_apart_by_their_bytes(spark):
     # These chunks are made up to collide: each one's first two hash terms are the other's, swapped.
     from_golden = (8 * 0x9E3779B97F4A7C15) % 2**64
