@@ -3,6 +3,9 @@
 Trust is personalised PageRank: it starts at the trusted seeds and follows links, since good hosts
 link to good hosts. Distrust starts at the blocked seeds and follows links backwards, since a host
 answers for what it links to but not for who links to it.
+
+A seed's distrust is divided among all who link to it, so no fixed threshold suits it. A host's *exposure*
+is the chance that following its links at random ends at a blocked seed, however many others link there.
 """
 
 import re
@@ -28,8 +31,9 @@ _RESULTS = ("host", "path", "rule", "verdict", "trust", "distrust")
 class Propagation:
     """A seed scores up to 1, and each link passes on an equal part of ``damping`` times a score.
 
-    Spreading ends when no host receives more than ``tolerance`` in a step. A host is blocked if its
-    distrust reaches ``threshold`` and exceeds its trust.
+    Spreading ends when the trust and the distrust still moving are each at most ``tolerance`` in total,
+    and no host has more exposure than that to pass on. A host is blocked if its distrust exceeds its
+    trust, and its distrust or its exposure reaches ``threshold``.
     """
 
     damping: float = 0.85
@@ -68,7 +72,8 @@ def filter_urls(
     scores = propagate(links, _seeds(ruled, links, blocked_words), propagation)
     release(links)
     scored = look_up(ruled, scores, ["host"], "left", [*places, "path"]).fillna(0.0, ["trust", "distrust"])
-    distrusted = (F.col("distrust") >= propagation.threshold) & (F.col("distrust") > F.col("trust"))
+    suspicion = F.greatest("distrust", "exposure")
+    distrusted = (suspicion >= propagation.threshold) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(distrusted, BLOCK).otherwise(ALLOW))
     return scored.withColumn("verdict", verdict).select(*places, *_RESULTS).toDF(*carried, *_RESULTS)
 
@@ -82,34 +87,51 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
-    """``trust`` and ``distrust`` of each ``host`` that the seeds' own scores in those columns reach."""
+    """``trust``, ``distrust`` and ``exposure`` of each ``host`` that the seeds' own ``trust`` and
+    ``distrust`` reach.
+    """
     if not 0 <= settings.damping < 1 or settings.tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
-    key = ["is_trust", "host"]
+    key = ["kind", "host"]
     steps = links.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
+        "stack(3, 'trust', source, target, 'distrust', target, source, 'exposure', target, source)"
+        " AS (kind, host, next)"
+    )
+    # Trust and distrust are divided among the sender's links, exposure among the receiver's.
+    share = settings.damping / F.when(F.col("kind") == "exposure", 1).otherwise(F.count("*"))
+    shares = materialize_keys(steps.groupBy(*key).agg(share.alias("share")), "shares")
+    linkers = links.groupBy(F.col("source").alias("host")).count().join(seeds, "host", "left")
+    intakes = linkers.selectExpr(
+        "'exposure' AS kind", "host", "(1 - coalesce(distrust, 0)) / count AS intake"
     )
-    shares = materialize_keys(
-        steps.groupBy(*key).agg((settings.damping / F.count("*")).alias("share")), "shares"
+    starts = seeds.selectExpr(
+        "host", "stack(3, 'trust', trust, 'distrust', distrust, 'exposure', distrust) AS (kind, moving)"
     )
-    starts = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, moving)")
-    state = materialize_keys(starts.where("moving > 0").withColumn("score", F.col("moving")), "scores")
-    while not (sent := state.join(shares, key)).where(F.col("moving") > settings.tolerance).isEmpty():
+    starts = starts.where("moving > 0").withColumn("score", F.col("moving"))
+    defaults = {"moving": 0.0, "score": 0.0, "intake": 1.0}
+    state = materialize_keys(starts.join(intakes, key, "full").fillna(defaults), "scores")
+    while _still_moving(sent := state.where("moving > 0").join(shares, key)) > settings.tolerance:
         parts = materialize_keys(
             sent.select(*key, (F.col("moving") * F.col("share")).alias("moving")), "parts"
         )
-        arrived = look_up(steps, parts, key, "inner", ["next"]).selectExpr(
-            "is_trust", "next AS host", "moving", "moving AS score"
-        )
-        summed = arrived.unionByName(state.withColumn("moving", F.lit(0.0))).groupBy(*key)
+        arrived = look_up(steps, parts, key, "inner", ["next"]).selectExpr("kind", "next AS host", "moving")
+        both = arrived.unionByName(state.drop("moving"), allowMissingColumns=True)
+        summed = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in defaults)).fillna(defaults)
+        taken = F.col("moving") * F.col("intake")
         state = advance(
-            state, summed.agg(*(F.sum(name).alias(name) for name in ("moving", "score"))), "scores"
+            state, summed.withColumns({"moving": taken, "score": F.col("score") + taken}), "scores"
         )
         release(parts)
     release(shares)
-    trust, distrust = (F.sum(F.when(F.col("is_trust") == side, F.col("score"))) for side in (True, False))
-    scores = state.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")).fillna(0.0)
-    return advance(state, scores, "scores")
+    kinds = ("trust", "distrust", "exposure")
+    totals = (F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in kinds)
+    return advance(state, state.where("score > 0").groupBy("host").agg(*totals).fillna(0.0), "scores")
+
+
+def _still_moving(sent: DataFrame) -> float:
+    """The most that one host can receive next: all the moving trust or distrust, or the highest exposure."""
+    most = F.when(F.col("kind") == "exposure", F.max("moving")).otherwise(F.sum("moving"))
+    return sent.groupBy("kind").agg(most.alias("most")).select(F.max("most")).first()[0] or 0.0
 
 
 def _lower(host: Column) -> Column:

@@ -149,6 +149,18 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert [row["distrust"] for row in rows] == pytest.approx([0.85**2, 1, 0.85, 0.85**2, 0.85, 0, 0])
 
 
+def test_a_seed_with_thousands_of_linkers_blocks_them_and_their_hub(spark):
+    linkers = [f"linker{n}.org" for n in range(2_000)]
+    rows = [("http://hub.org/", linkers), ("http://news.org/", ["linker0.org", "a.org", "b.org"])]
+    rows += ["http://bad.test/", *((f"http://{host}/", ["bad.test"]) for host in linkers)]
+    table = pages(spark, rows)
+    seeds = rules(spark, [("bad.test", "/", "block")])
+    hub, news, *others = rows_of(url_filter.filter_urls(table, seeds), "page_id")
+    assert hub["distrust"] == pytest.approx(0.85**2, abs=1e-3) and hub["verdict"] == "block"
+    assert news["distrust"] > 0 and news["verdict"] == "allow"
+    assert [row["verdict"] for row in others] == ["block"] * 2_001
+
+
 def test_propagation_is_personalised_page_rank(spark):
     generator = np.random.default_rng(0)
     linked = (generator.random((30, 30)) < 0.15) & ~np.eye(30, dtype=bool)
@@ -168,6 +180,9 @@ def test_propagation_is_personalised_page_rank(spark):
         steps = 0.4 * edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
         found = np.bincount([int(row["host"]) for row in rows], [row[name] for row in rows], 30)
         assert found == pytest.approx(np.linalg.solve(np.eye(30) - steps.T, start), abs=1e-3)
+    walks = 0.4 * (1 - starts[1])[:, None] * linked / np.maximum(linked.sum(axis=1, keepdims=True), 1)
+    found = np.bincount([int(row["host"]) for row in rows], [row["exposure"] for row in rows], 30)
+    assert found == pytest.approx(np.linalg.solve(np.eye(30) - walks, starts[1]), abs=1e-3)
 
 
 def test_gradients_against_finite_differences():
