@@ -7,7 +7,8 @@ A passage that starts inside a paragraph, or runs over several short ones, leave
 paragraphs. An exact check follows for those, over every window of words. A window's *anchor* is the least
 hash of its phrases, so equal windows have equal anchors, and a run of windows with one anchor is a
 *block*. Only blocks are shuffled for the whole corpus. One that an earlier document has goes as a whole,
-and windows are compared one by one only where different blocks share an anchor.
+and windows are compared one by one only where different blocks share an anchor. Repeats within one text
+are found while it is read, and need no shuffle.
 """
 
 import numpy as np
@@ -36,7 +37,8 @@ def remove_repeated_passages(
 
     Two things are cut: a paragraph, that is a line, of at least ``min_words`` words whose component has
     an earlier one by ``doc_id`` and offset; and any ``min_words`` words in a row that also stand in a
-    document with a lower id. Words are compared with A to Z in lower case.
+    document with a lower id, or earlier in the same text. Of a copy that overlaps the first one, only the
+    words after that go. Words are compared with A to Z in lower case.
 
     Adds ``removed_spans`` and ``n_removed_words``, in place of columns with those names. Null and empty
     texts and rows with a null id come back unchanged, and copies at the same id and offset all stay.
@@ -86,16 +88,19 @@ def min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarr
 
 
 def later_windows(docs: DataFrame, width: int) -> DataFrame:
-    """Spans that cover exactly the windows of words that a document with a lower id has, as a table."""
+    """Spans that cover the windows of words that stand under a lower id or earlier in a text, as a table."""
 
     def list_blocks(ids: pa.Array, keys: pa.Array, column: pa.Array) -> Columns:
         texts = Texts(column, fold_case=True)
         owner, firsts, anchors = _windows(texts, width)
         runs = run_bounds(anchors + owner.view(np.uint64))
         first, words = firsts[runs[:-1]], np.diff(runs) + width - 1
-        spans = locate(ids, keys, texts, texts.words.starts[first], texts.words.ends[first + words - 1])
         hashes = anchors[runs[:-1]], rolling_hashes(texts.word_hashes, first, words)
-        return *spans, *(values.view(np.int64) for values in hashes)
+        # A text's own repeats follow the blocks, as spans without hashes.
+        starts, ends = np.hstack([(first, first + words), _own_repeats(texts, owner, firsts, width)])
+        spans = locate(ids, keys, texts, texts.words.starts[starts], texts.words.ends[ends - 1])
+        padding = pa.nulls(len(starts) - len(first), pa.int64())
+        return *spans, *(pa.concat_arrays([pa.array(values.view(np.int64)), padding]) for values in hashes)
 
     def list_windows(ids: pa.Array, keys: pa.Array, offsets: pa.Array, content: pa.Array) -> Columns:
         texts = Texts(content, fold_case=True)
@@ -107,14 +112,16 @@ def later_windows(docs: DataFrame, width: int) -> DataFrame:
         hashes = rolling_hashes(texts.word_hashes, firsts, width).view(np.int64)
         return ids.take(owner), keys.take(owner), starts, ends, hashes
 
-    blocks = materialize(
+    listed = materialize(
         map_slices(identified(docs), list_blocks, f"{SPAN}, anchor bigint, block bigint"), "blocks"
     )
+    own = materialize_keys(listed.where("anchor IS NULL").select(*_SPAN_COLUMNS), "own")
+    blocks = listed.where("anchor IS NOT NULL")
     shared = _in_several_documents(blocks, "anchor", "doc_id")
     suspects = materialize_keys(
         look_up(blocks, shared.select("anchor"), ["anchor"], "semi", _PLACE), "suspects"
     )
-    release(blocks, shared)
+    release(listed, shared)
 
     variants = materialize_keys(
         suspects.groupBy("anchor", "block").agg(F.min("doc_id").alias("first_id")), "variants"
@@ -130,8 +137,8 @@ def later_windows(docs: DataFrame, width: int) -> DataFrame:
     holders = _in_several_documents(windows, "window", "doc_id")
     found = (judged, look_up(windows, holders, ["window"], "inner", _PLACE))
     whole, partial = (rows.where("doc_id > first_id").select(*_SPAN_COLUMNS) for rows in found)
-    spans = materialize_keys(whole.union(partial), "later")
-    release(suspects, variants, contested, windows, holders)
+    spans = materialize_keys(whole.union(partial).union(own), "later")
+    release(own, suspects, variants, contested, windows, holders)
     return spans
 
 
@@ -147,6 +154,17 @@ def _windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return owners(bounds)[firsts], firsts, least[firsts]
 
 
+def _own_repeats(texts: Texts, owner: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
+    """The first and the end word of each stretch that windows repeat after a first copy in their text."""
+    hashes = rolling_hashes(texts.word_hashes, firsts, width) + mix(owner.view(np.uint64))
+    _, earliest, groups = np.unique(hashes, return_index=True, return_inverse=True)
+    originals = firsts[earliest[groups]]
+    later = np.flatnonzero(originals < firsts)
+    edges = np.maximum(firsts[later], originals[later] + width), firsts[later] + width
+    opened, closed = (np.bincount(places, minlength=len(texts.word_hashes) + 1) for places in edges)
+    return np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2).T
+
+
 def _in_several_documents(rows: DataFrame, key: str, doc_id: str) -> DataFrame:
     """A table of the values of ``key`` that more than one document has, with the ``first_id`` of those."""
     holders = rows.groupBy(key).agg(F.min(doc_id).alias("first_id"), F.max(doc_id).alias("last_id"))

@@ -195,7 +195,7 @@ def test_chunks_with_one_fingerprint_are_told_apart_by_their_bytes(spark):
     ] == [*raw, b""]
 
 
-@pytest.mark.parametrize("remove, same_lines", [(remove_repeated_lines, 2), (remove_repeated_passages, 300)])
+@pytest.mark.parametrize("remove, same_lines", [(remove_repeated_lines, 2), (remove_repeated_passages, 25)])
 def test_cutting_with_odd_rows(spark, remove, same_lines):
     block = "\n".join(prose(seed, 30) for seed in range(3))
     rows = [(-2, block), (-2, block), (-1, block), (-1, "other text"), *enumerate(ODD_TEXTS), (None, block)]
@@ -229,6 +229,19 @@ def test_passages_go_wherever_they_stand(spark):
     assert texts_of(result) == [text for _, text in cases]
 
 
+def test_a_passage_goes_where_its_own_text_repeats_it(spark):
+    passage, short, broken = prose(1, 50), prose(2, 49), prose(3, 60).replace(" ", "\n", 20)
+    own = [prose(100 + n, 70) for n in range(7)]
+    cases = [
+        (f"{own[0]} {passage} {own[1]} {passage.upper()} {own[2]}", f"{own[0]} {passage} {own[1]} {own[2]}"),
+        (f"{broken}\n{own[3]}\n{broken}", f"{broken}\n{own[3]}"),
+        (f"{own[4]} {short} {own[5]} {short} {own[6]}",) * 2,
+        (" ".join(["echo"] * 500), " ".join(["echo"] * 50)),
+    ]
+    result = remove_repeated_passages(documents(spark, [text for text, _ in cases]))
+    assert texts_of(result) == [text for _, text in cases]
+
+
 def test_passage_query_removes_exactly_the_later_paragraphs_and_windows(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     paragraphs, doomed, seen = {}, [set() for _ in texts], set()
@@ -244,6 +257,9 @@ def test_passage_query_removes_exactly_the_later_paragraphs_and_windows(spark, s
             place + k for place, window in enumerate(windows) if window in seen for k in range(50)
         )
         seen.update(windows)
+        first_places = {}
+        for place, window in enumerate(windows):
+            doomed[n].update(range(max(place, first_places.setdefault(window, place) + 50), place + 50))
     for (n, first, count), lowest in similar_components(paragraphs).items():
         doomed[n].update(range(first, first + count) if lowest != (n, first, count) else ())
     rows = rows_of(queries.deduplicated_passages(spark, sample_dir), "doc_id")
