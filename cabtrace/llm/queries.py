@@ -130,7 +130,7 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in a training sequence of 2,048 tokens."""
     docs = table(spark, data_dir, "documents")
-    return packing.pack_best_fit(packing.measure_documents(docs, word_encoder(), END_ID))
+    return packing.pack_best_fit(packing.measure_with_near_duplicates(docs, word_encoder(), END_ID))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
-from corpus import ODD_TEXTS, documents, prose
+from corpus import ODD_TEXTS, documents, edited, prose
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
@@ -225,6 +225,20 @@ def test_packing_query_places_every_token_tightly(spark, sample_dir):
     assert list(reached.values()) == list(map(len, library_ids(sample_texts(sample_dir))))
 
 
+def test_near_and_equal_copies_never_share_a_bin(spark, tmp_path):
+    base = prose(1, 100)
+    texts = [(0, base), (1, edited(base, 0, 1)), (2, edited(base, 1, 1)), (None, base), (3, prose(2, 100))]
+    texts += [(4, "one, two"), (5, "one , two"), (6, None)]
+    rows = [{"doc_id": doc_id, "text": text, "source": f"s{doc_id}"} for doc_id, text in texts]
+    frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    placed = rows_of(queries.packed_sequences(spark, str(tmp_path)), "doc_id")
+    assert_is_packing(placed, 2048)
+    assert len({row["bin_id"] for row in placed if row["doc_id"] in (0, 1, 2, None)}) == 4
+    assert [row["cluster_id"] for row in placed] == ["0", "0", "0", "3", "4", "4", None, "0"]
+
+
 def test_packing_of_odd_rows_and_a_hot_source(spark):
     odd = [
         (None, 5, None, None),
