@@ -77,7 +77,8 @@ class TipModel:
         )
         classifier = Pipeline(stages=[hasher, learner]).fit(examples)
         classifier.write().overwrite().save(f"{path}/classifier")
-        return cls(boroughs, classifier)
+        # A freshly fitted model holds the session in its summary, and tasks cannot always be sent that.
+        return cls.load(trips.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TipModel":

@@ -27,7 +27,7 @@ from cabtrace.models.destinations import DestinationModel
 from cabtrace.models.routes import DURATION, FARE, QuoteModel, RouteModel, repair_times
 from cabtrace.models.tips import TipModel
 from cabtrace.operators.trips import with_measures
-from cabtrace.queries import predictions
+from cabtrace.queries import predictions, stages
 from cabtrace.queries.folder import DataFolder
 
 TRAINING = "FROM known_history WHERE tpep_pickup_datetime < '2025-04-01'"
@@ -160,6 +160,11 @@ def test_only_unusable_drop_off_times_are_repaired(spark, town, tmp_path):
     assert seconds == pytest.approx([384] * 4, rel=0.06)
 
 
+def test_tips_are_predicted_after_a_week_was_exported_in_the_same_session(spark, awkward_dir):
+    stages.export_week(spark, awkward_dir)
+    assert predictions.predict_generous_tip(spark, awkward_dir).collect()
+
+
 def test_a_saved_tip_model_scores_strangers_without_their_tip(spark, town, strangers, tmp_path):
     TipModel.train(*town, str(tmp_path))
     scored = TipModel.load(spark, str(tmp_path)).predict(
