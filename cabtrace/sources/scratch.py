@@ -6,7 +6,7 @@ executor can reach, they survive the loss of any executor.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -40,13 +40,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows now and return them as a table, whose true size the optimizer then knows."""
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute rows now and return them as a table, whose true size the optimizer then knows.
+
+    ``options`` are those of the Parquet writer.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     # Nothing reads the shuffles of this write again, so they need not wait for garbage collection.
     with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.options(**(options or {})).parquet(f"{folder}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folders[table] = folder
     return table
@@ -79,9 +82,9 @@ def advance(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, but the table is removed when the block ends."""
-    table = materialize(rows, label)
+    table = materialize(rows, label, options)
     try:
         yield table
     finally:
