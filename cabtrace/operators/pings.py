@@ -20,6 +20,20 @@ from cabtrace.operators.ordered import in_ranges
 from cabtrace.operators.trips import MATCH, ping_count
 from cabtrace.operators.zone_map import ENDS
 
+# What `by_minute` and `to_legs` need of a matched trip that has its end points.
+RIDE = (
+    *MATCH,
+    "draw_key",
+    "vendorid",
+    "day_of_week",
+    "pickup_second",
+    "duration_seconds",
+    *(f"{end}_{axis}" for end in ENDS for axis in ("lon", "lat")),
+    "fare_amount",
+    "tip_amount",
+    "total_profit",
+)
+
 
 def by_minute(trips: DataFrame) -> DataFrame:
     """One row per trip and clock minute in which it has pings, as `split_at` describes it."""

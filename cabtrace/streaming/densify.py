@@ -27,6 +27,7 @@ def densify_arriving_trips(
     densifier = Densifier(zones, seed)
 
     def append(trips: DataFrame, batch_id: int) -> None:
-        write_clustered_pings(densifier.pings(trips), batch_folder(spark, store_path, batch_id))
+        with densifier.staged_pings(trips) as pings:
+            write_clustered_pings(pings, batch_folder(spark, store_path, batch_id))
 
     return progress.for_each_batch(stream_trips(spark, trips_path, files_per_batch), append)

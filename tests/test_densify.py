@@ -33,6 +33,7 @@ from cabtrace.operators.trips import MATCH
 from cabtrace.plans import densify
 from cabtrace.queries import stages, steps
 from cabtrace.queries.folder import DataFolder
+from cabtrace.sources.files import Location
 from cabtrace.sources.tables import read_pings, read_trips, stream_trips
 from cabtrace.sources.zone_files import read_zones
 
@@ -209,11 +210,15 @@ def test_one_endless_trip_is_shared_by_all_tasks(spark, densifier):
     assert max(sizes) < 2 * 1_000_000 / min(spark.sparkContext.defaultParallelism, 50)
 
 
-def test_points_are_drawn_per_trip_and_pings_are_never_shuffled(spark, densifier):
-    plan = physical_plan(densifier.pings(frame(spark, [trip(1)], schemas.TRIP)))
+def test_points_are_drawn_once_per_trip_and_pings_are_never_shuffled(spark, densifier):
+    trips = frame(spark, [trip(1)], schemas.TRIP)
+    with densifier.staged_pings(trips) as pings:
+        plan, (stored, *_) = physical_plan(pings), pings.inputFiles()
     per_ping = plan.partition("Generate explode(sequence(first_second")[0]
-    assert per_ping != plan and "Exchange" not in per_ping and "Join" not in per_ping
-    assert plan.count("BroadcastHashJoin") == 4 and "Python" not in plan
+    assert per_ping != plan and "Exchange" not in per_ping and "Join" not in plan
+    per_trip = physical_plan(densifier._rides(trips)[0])
+    assert per_trip.count("BroadcastHashJoin") == 4 and "Python" not in plan + per_trip
+    assert not Location(spark, stored).exists()
 
 
 def test_reading_a_minute_opens_one_folder(spark, store):
