@@ -3,7 +3,7 @@
 Fare and tip stay the same along a ride, but many rides share them, so motion has to decide:
 
 1. Within a small cell and a few minutes, positions that follow each other smoothly, second by
-   second, form a *fragment*. This takes only sorting. A crowded cell is cut into finer ones.
+   second, form a *fragment*. This takes only sorting, which is spread over tasks even in a crowd.
 2. A fragment's end is carried forward at its last velocity and linked to the fragment that starts
    where it arrives: first over a few seconds, then across lost minutes. Only ends with the same
    money that come to the same place at the same time are ever compared.
@@ -21,7 +21,8 @@ from cabtrace.functions.geo import METRES_PER_DEGREE, grid_cell, is_valid_positi
 from cabtrace.functions.numbers import floor_div, floor_to
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.expand import explode_range, tasks_for
-from cabtrace.operators.joins import join_salted, look_up
+from cabtrace.operators.joins import join_salted
+from cabtrace.operators.ordered import with_row_number
 from cabtrace.operators.proximity import CUBE, cube_of, with_cubes_around
 from cabtrace.sources.scratch import materialize
 
@@ -32,8 +33,6 @@ _MAX_SWERVE_METRES = 4.0
 
 _CELLS_PER_DEGREE = 128
 _BLOCK_SECONDS = 10 * MINUTE
-# Each refinement halves a patch in both directions and in time.
-_MAX_REFINEMENTS = 5
 _AXES = ("lat", "lon")
 _STEPS = ("step_lat", "step_lon")
 
@@ -55,12 +54,11 @@ _NEXT_SECONDS = _Search(4, 1, _MAX_METRES_A_SECOND, ("gap", "swerve"))
 _LOST_MINUTES = _Search(15 * MINUTE, 15, 250.0, ("swerve", "gap"))
 
 
-def link_positions(positions: DataFrame, patch_rows: int = 100_000) -> DataFrame:
+def link_positions(positions: DataFrame) -> DataFrame:
     """Every row with the ``ride_id`` it belongs to, which doubled rows share.
 
     It is null for a row without a valid position and for one that links to nothing, such as a
-    misdated or misplaced one. Where more than ``patch_rows`` positions with the same money share a cell
-    and ten minutes, they are sorted in smaller patches.
+    misdated or misplaced one. The result does not depend on how the rows are partitioned.
     """
     keyed = (
         positions.groupBy(*positions.columns)
@@ -71,7 +69,7 @@ def link_positions(positions: DataFrame, patch_rows: int = 100_000) -> DataFrame
     )
     keyed = materialize(keyed, "distinct-positions")
     sightings = keyed.where(is_valid_position()).select("sighting", "money", "at", *_AXES).distinct()
-    members = materialize(_with_fragments(sightings, patch_rows), "fragment-members")
+    members = materialize(_with_fragments(sightings), "fragment-members")
     fragments = materialize(_summarise(members), "fragments")
 
     near = materialize(_best_links(fragments, fragments, _NEXT_SECONDS), "near-links")
@@ -112,17 +110,18 @@ def summarise_rides(linked: DataFrame) -> DataFrame:
     )
 
 
-def _with_fragments(sightings: DataFrame, patch_rows: int) -> DataFrame:
+def _with_fragments(sightings: DataFrame) -> DataFrame:
     """Add ``fragment``, and the step into each sighting from the one before it in that fragment.
 
     Where taxis with the same money share a cell, each second's positions are dealt to lanes in
     order. When two swap lanes the steps jump, which ends both fragments.
     """
-    patch = ["money", "patch"]
-    placed = _in_patches(sightings, patch_rows).repartition(*patch)
-    lanes = placed.withColumn("lane", F.row_number().over(Window.partitionBy(*patch, "at").orderBy(*_AXES)))
+    spot = F.xxhash64("money", *grid_cell(_CELLS_PER_DEGREE))
+    placed = sightings.withColumns({"spot": spot, "place": F.struct(*_AXES)})
+    lanes = with_row_number(placed, ["spot", "at"], "place", "lane")
 
-    lane = Window.partitionBy(*patch, "lane").orderBy("at")
+    # A lane has one row a second, so no crowd makes this window longer than a block.
+    lane = Window.partitionBy("spot", "lane", floor_div("at", _BLOCK_SECONDS)).orderBy("at")
     follows = F.lag("at").over(lane) == F.col("at") - 1
     stepped = lanes.withColumns(
         {step: F.when(follows, F.col(axis) - F.lag(axis).over(lane)) for step, axis in zip(_STEPS, _AXES)}
@@ -142,20 +141,6 @@ def _with_fragments(sightings: DataFrame, patch_rows: int) -> DataFrame:
     )
 
 
-def _in_patches(sightings: DataFrame, patch_rows: int) -> DataFrame:
-    """Add ``patch``: a cell and a block of time, each cut as finely as the rows in it call for."""
-    coarse = F.xxhash64("money", *grid_cell(_CELLS_PER_DEGREE), floor_div("at", _BLOCK_SECONDS))
-    placed = sightings.withColumn("patch", coarse)
-    halvings = F.least(F.ceil(F.log2(F.col("count") / patch_rows)), F.lit(_MAX_REFINEMENTS))
-    crowded = placed.groupBy("patch").count().where(F.col("count") > patch_rows)
-    crowded = materialize(crowded.select("patch", F.pow(2.0, halvings).alias("parts")), "crowded-patches")
-    extents = (
-        F.col("lat") * _CELLS_PER_DEGREE, F.col("lon") * _CELLS_PER_DEGREE, F.col("at") / _BLOCK_SECONDS
-    )
-    finer = F.xxhash64("patch", *(F.floor(extent * F.col("parts")) for extent in extents))
-    return look_up(placed, crowded, ["patch"], "left", ["sighting"]).withColumn("patch", finer).drop("parts")
-
-
 def _summarise(members: DataFrame) -> DataFrame:
     """Each fragment's ``head`` and ``tail``: time, place and velocity in degrees a second."""
     stepped_at = F.when(F.isnotnull(_STEPS[0]), F.col("at"))

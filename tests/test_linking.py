@@ -8,9 +8,10 @@ import pytest
 from support import assert_same_rows, frame, rows_of
 
 from cabtrace import schemas
-from cabtrace.plans.linking import _in_patches, link_positions, summarise_rides
+from cabtrace.plans.linking import link_positions, summarise_rides
 from cabtrace.queries import position_reports
 from cabtrace.queries.folder import DataFolder
+from cabtrace.session import session_settings
 
 
 def ride(rng: random.Random, number: int, start: int, seconds: int, turn: float = 0.0) -> list[dict]:
@@ -72,14 +73,15 @@ def test_a_ride_is_summed_up_once(spark):
     assert summary["straight_metres"] == pytest.approx(math.hypot(north, east) * 111_195, rel=0.001)
 
 
-def test_a_crowded_patch_is_cut_up_and_its_rides_stay_whole(spark):
+def test_a_crowd_gets_the_same_rides_however_it_is_cut_up(spark):
     rng = random.Random(8)
     rows = [row for number in range(12) for row in ride(rng, number, 0, 300)]
     positions = frame(spark, rows, schemas.POSITION)
-    sightings = positions.selectExpr(
-        "0 AS money", "timestamp DIV 1000 AS at", "lat", "lon", "timestamp AS sighting"
-    )
-    sizes = [row["count"] for row in _in_patches(sightings, 200).groupBy("patch").count().collect()]
-    assert sum(sizes) == len(rows) and max(sizes) <= 200
-    rides = link_positions(positions, patch_rows=200).groupBy("total_profit", "ride_id").count().collect()
-    assert len({row.ride_id for row in rides}) == 12 and [row["count"] for row in rides] == [300] * 12
+    results = []
+    for tasks in ("1", "23"):
+        settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": "false"}
+        with session_settings(spark, settings):
+            results.append(link_positions(positions).toArrow())
+    assert_same_rows(*results)
+    rides = Counter((row["total_profit"], row["ride_id"]) for row in results[0].to_pylist())
+    assert len({ride_id for _, ride_id in rides}) == 12 and list(rides.values()) == [300] * 12
