@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 from cabtrace import schemas
 from cabtrace.functions.clock import epoch_ms
 from cabtrace.functions.draws import DEFAULT_SEED
-from cabtrace.plans import densify, end_to_end, export, reconcile
+from cabtrace.plans import densify, end_to_end, export, maintenance, reconcile
 from cabtrace.queries import catalog
 from cabtrace.session import build_session
 from cabtrace.sources import serving_table
 from cabtrace.sources.messages import KafkaTopic, MessageFolder, Transport
 from cabtrace.sources.tables import read_pings, read_table, read_trips
+from cabtrace.sources.versioned import DEFAULT_RETENTION_SECONDS
 from cabtrace.sources.zone_files import read_zones
 from cabtrace.streaming.batches import Progress
 from cabtrace.streaming.densify import densify_arriving_trips
@@ -72,9 +73,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load messages into a serving table, resuming where the last run stopped."""
     progress = Progress(args.progress, args.every)
     if args.dead_letters:
-        job = quarantine_messages(spark, args.messages, args.table, args.dead_letters, progress)
+        job = quarantine_messages(
+            spark, args.messages, args.table, args.dead_letters, progress, args.retention
+        )
     else:
-        job = ingest_events(spark, args.messages, args.table, progress)
+        job = ingest_events(spark, args.messages, args.table, progress, args.retention)
+    if args.compact_every:
+        maintenance.run_beside(job, _table(spark, args).compact, args.compact_every)
     job.awaitTermination()
 
 
@@ -85,14 +90,38 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a serving table as few files, ordered by time. No row changes."""
-    serving_table.ServingTable(spark, args.table).compact()
+    """Rewrite a serving table's new days as few files. No row changes unless a cutoff is given."""
+    if args.cutoff:
+        maintenance.compact(_table(spark, args), epoch_ms(args.cutoff)).orderBy("day_ms").show()
+    else:
+        _table(spark, args).compact()
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Put lost rows back into a serving table and take doubled ones out, and report per day."""
-    table = serving_table.ServingTable(spark, args.table)
-    reconcile.repair(args.messages.read(spark), table, epoch_ms(args.complete_from)).orderBy("day_ms").show()
+    table, complete_from_ms = _table(spark, args), epoch_ms(args.complete_from)
+    if args.progress:
+        report = reconcile.repair_consumed(spark, args.messages, args.progress, table, complete_from_ms)
+    else:
+        report = reconcile.repair(args.messages.read(spark), table, complete_from_ms)
+    report.orderBy("day_ms").show()
+
+
+def _widen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add vendor and weekday to a serving table from the messages, and count its rows by status."""
+    table = _table(spark, args)
+    maintenance.widen(args.messages.read(spark), table)
+    table.read().groupBy("status").count().orderBy("status").show()
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the paths in a serving table that have been out of use for the retention time."""
+    for path in _table(spark, args).expire():
+        print(path)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> serving_table.ServingTable:
+    return serving_table.ServingTable(spark, args.table, args.retention)
 
 
 def _all_stages(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +171,15 @@ _ARGUMENTS = {
     "complete_from": {
         "type": datetime.fromisoformat, "help": "the instant from which no message has expired"
     },
+    "--cutoff": {"type": datetime.fromisoformat, "help": "drop doubled rows and those before this instant"},
+    "--progress": {"metavar": "FOLDER", "help": "that of the table's stream; use only what it has read"},
+    "--compact-every": {"type": int, "metavar": "SECONDS", "help": "compact the table while it fills"},
+    "--retention": {
+        "type": float,
+        "default": DEFAULT_RETENTION_SECONDS,
+        "metavar": "SECONDS",
+        "help": "how long replaced files are kept for running queries",
+    },
     "--prepared-maps": {"metavar": "FOLDER", "help": "keep the prepared zone map here for the next run"},
     "--dead-letters": {"metavar": "FOLDER", "help": "keep unusable records here, with the reason"},
     "--output": {"metavar": "FOLDER", "help": "a folder that does not exist yet"},
@@ -154,10 +192,12 @@ _COMMANDS = {
     "export-minute": (_export_minute, "store messages --at"),
     "export-schedule": (_export_schedule, "runs store folder"),
     "export-week": (_export_week, "store sunday folder"),
-    "ingest": (_ingest, "messages table progress --every --dead-letters"),
+    "ingest": (_ingest, "messages table progress --every --dead-letters --compact-every --retention"),
     "sql": (_sql, "table statement"),
-    "compact": (_compact, "table"),
-    "repair": (_repair, "messages table complete_from"),
+    "compact": (_compact, "table --cutoff --retention"),
+    "repair": (_repair, "messages table complete_from --progress --retention"),
+    "widen": (_widen, "messages table --retention"),
+    "expired": (_expired, "table --retention"),
     "all-stages": (_all_stages, "trips zones folder date hours --seed"),
     "run": (_run, "query data_dir --output"),
 }

@@ -25,12 +25,26 @@ POSITIONS_PER_SECOND = """
     FROM IDENTIFIER(:view)
     GROUP BY event_second"""
 
+# Copies are counted first, so that telling the events apart takes no second pass.
+CHECK_FIGURES_BY_DAY = """
+    SELECT day_ms, sum(copies) AS positions, count(*) AS events,
+           sum((`timestamp` - day_ms) * copies) AS ms_sum
+    FROM (SELECT day_ms, `timestamp`, count(*) AS copies
+          FROM IDENTIFIER(:view)
+          GROUP BY day_ms, `timestamp`, lat, lon, fare_amount, tip_amount, total_profit)
+    GROUP BY day_ms"""
+
 
 def positions_per_second(spark: SparkSession, view: str = serving_table.VIEW_NAME) -> DataFrame:
     """Ask the registered serving table for its taxis and their fares, second by second."""
     return spark.sql(POSITIONS_PER_SECOND, args={"view": view})
 
 
+def check_figures(spark: SparkSession, view: str = serving_table.VIEW_NAME) -> DataFrame:
+    """Per day of the registered serving table: its rows, its distinct events and a checksum of its times."""
+    return spark.sql(CHECK_FIGURES_BY_DAY, args={"view": view})
+
+
 def trips_to_serving_table(
     spark: SparkSession,
     trips_path: str,

@@ -1,16 +1,14 @@
-"""Audits of the topic and upkeep of the serving table."""
+"""Audits of the topic and of the serving table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrace import schemas
 from cabtrace.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS
-from cabtrace.functions.numbers import floor_div, floor_to
+from cabtrace.functions.numbers import floor_div
 from cabtrace.operators.events import decode, valid_events
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.serving_table import DAY_FOLDER, ServingTable
 
 DEFAULT_ALLOWANCES = (0, 5, 30, 60, 120, 300, 3_600)
 
@@ -131,26 +129,5 @@ def feed_gaps(positions: DataFrame) -> DataFrame:
     )
 
 
-def compact_serving_table(positions: DataFrame, path: str, cutoff_ms: int) -> DataFrame:
-    """Rewrite positions by day and time, without doubles or rows before the cutoff; report by day.
-
-    The result is a `ServingTable`, whose readers keep the earlier rows until the new ones are whole.
-    """
-    day, is_expired = DAY_FOLDER, F.col("timestamp") < cutoff_ms
-    table = ServingTable(positions.sparkSession, path)
-    table.replace(positions.select(*schemas.POSITION.names).where(~is_expired).distinct())
-
-    before = positions.groupBy(floor_to("timestamp", DAY_MS).alias(day)).agg(
-        F.count("*").alias("rows_before"), F.count_if(is_expired).alias("expired")
-    )
-    after = table.read().groupBy(day).agg(F.count("*").alias("rows_after"))
-    duplicates = F.col("rows_before") - F.col("expired") - F.col("rows_after")
-    return (
-        before.join(after, day, "left")
-        .fillna(0, ["rows_after"])
-        .select(day, "rows_before", "expired", duplicates.alias("duplicates"), "rows_after")
-    )
-
-
 def _block() -> Column:
     return floor_div("message_offset", _OFFSETS_PER_BLOCK).alias("block")

@@ -4,7 +4,9 @@ An *event* is a combination of the table's six columns, with nulls equal. Both s
 event in one aggregation, so no join is needed and copies are combined before they are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtrace import schemas
@@ -12,8 +14,11 @@ from cabtrace.functions.clock import DAY_MS, MINUTE_MS
 from cabtrace.functions.numbers import floor_to, sum_where
 from cabtrace.operators.events import valid_events
 from cabtrace.operators.expand import explode_range, tasks_for
-from cabtrace.sources.scratch import materialize, staged
-from cabtrace.sources.serving_table import DAY_FOLDER, ServingTable
+from cabtrace.plans.maintenance import with_rows_after
+from cabtrace.sources.messages import Transport
+from cabtrace.sources.scratch import staged
+from cabtrace.sources.serving_table import DAY_FOLDER, FILLED, ServingTable, added_columns, replace_days
+from cabtrace.sources.versioned import Rewrite
 
 
 def reconcile(records: DataFrame, positions: DataFrame) -> DataFrame:
@@ -32,39 +37,64 @@ def reconcile(records: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def repair(records: DataFrame, table: ServingTable, complete_from_ms: int) -> DataFrame:
+def repair(records: DataFrame, table: ServingTable | Rewrite, complete_from_ms: int) -> DataFrame:
     """Make the table agree with the topic, and report per day what that changed.
 
     From ``complete_from_ms`` on, each event is served exactly as often as it was sent. Before that the
     topic may have expired messages, so rows are only added. The days that change are rewritten and
     published together, and the others are left alone. Repairing again changes nothing.
+
+    Batches that are appended meanwhile stay. ``records`` must not hold any that a stream has yet to
+    append, or they would be served twice; `repair_consumed` sees to that.
+    """
+    with table.rewriting() as rewrite:
+        with staged(_with_copies_due(records, rewrite.read(), complete_from_ms), "events") as events:
+            due, gain = F.col("due"), F.col("due") - F.col("served")
+            days = events.groupBy(DAY_FOLDER).agg(
+                F.sum("served").alias("rows_before"),
+                sum_where(F.col("is_short"), gain).alias("inserted"),
+                sum_where(~F.col("is_short"), -gain).alias("removed"),
+            )
+            # There are only as many of these as the table has folders.
+            changed = [row[DAY_FOLDER] for row in days.where("inserted + removed > 0").collect()]
+            mended = events.where(F.col(DAY_FOLDER).isin(changed))
+            copies = explode_range(mended, F.lit(0), due, "copy", tasks_for(mended, due))
+            replace_days(rewrite, copies, changed, "repaired")
+            return with_rows_after(days, rewrite)
+
+
+def repair_consumed(
+    spark: SparkSession, source: Transport, progress: str, table: ServingTable, complete_from_ms: int
+) -> DataFrame:
+    """`repair` beside a running stream, against just the records that the table's batches came from."""
+    with table.rewriting() as rewrite:
+        return repair(source.read_through(spark, progress, rewrite.version.batch), rewrite, complete_from_ms)
+
+
+def _with_copies_due(records: DataFrame, positions: DataFrame, complete_from_ms: int) -> DataFrame:
+    """Each distinct row of either side, with how often it is ``served`` and how often that is ``due``.
+
+    In a widened table an event may have rows with different vendors. If its count is right they all stay,
+    and else those of its messages take their place.
     """
-    sent, served, due = F.col("messages"), F.col("served"), F.col("due")
-    events = _counted(records, table.read()).withColumns(
+    added = added_columns(positions.columns)
+    lack = F.col("messages") - F.col("served")
+    if added:
+        lack = F.sum(lack).over(Window.partitionBy(*schemas.POSITION.names))
+    follows_topic = (lack > 0) | ((lack < 0) & (F.col("timestamp") >= complete_from_ms))
+    return _counted(records, positions, added).withColumns(
         {
-            "due": F.when(F.col("timestamp") >= complete_from_ms, sent).otherwise(F.greatest(sent, served)),
+            "is_short": lack > 0,
+            "due": F.when(follows_topic, F.col("messages")).otherwise(F.col("served")),
             DAY_FOLDER: floor_to("timestamp", DAY_MS),
         }
     )
-    with staged(events, "events") as counted:
-        days = counted.groupBy(DAY_FOLDER).agg(
-            F.sum(served).alias("rows_before"),
-            sum_where(due > served, due - served).alias("inserted"),
-            sum_where(due < served, served - due).alias("removed"),
-        )
-        report = materialize(days, "repairs")
-        # There are only as many of these as the table has folders.
-        changed = [row[DAY_FOLDER] for row in report.where("inserted + removed > 0").collect()]
-        if changed:
-            mended = counted.where(F.col(DAY_FOLDER).isin(changed))
-            table.replace(explode_range(mended, F.lit(0), due, "copy", tasks_for(mended, due)), changed)
-    after = table.read().groupBy(DAY_FOLDER).agg(F.count("*").alias("rows_after"))
-    return report.join(after, DAY_FOLDER, "left").fillna(0, ["rows_after"])
-
-
-def _counted(records: DataFrame, positions: DataFrame) -> DataFrame:
-    columns = schemas.POSITION.names
-    sent = valid_events(records).select(*columns, F.lit(True).alias("is_message"))
+
+
+def _counted(records: DataFrame, positions: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    columns = [*schemas.POSITION.names, *added]
+    events = valid_events(records).withColumn("status", F.lit(FILLED))
+    sent = events.select(*columns, F.lit(True).alias("is_message"))
     both = sent.union(positions.select(*columns, F.lit(False)))
     return both.groupBy(*columns).agg(
         F.count_if("is_message").alias("messages"), F.count_if(~F.col("is_message")).alias("served")

@@ -17,6 +17,10 @@ RUN_DATE = RUN_INSTANT.date()
 RUN_MINUTE = MinuteOfWeek.at(RUN_INSTANT)
 EVENING_HOURS = (21, 22)
 
+# Maintenance drops positions from before the first time, and trusts the topic from the second on.
+KEEP_POSITIONS_FROM = datetime(2025, 6, 3, tzinfo=UTC)
+TOPIC_COMPLETE_FROM = datetime(2025, 6, 6, 21, tzinfo=UTC)
+
 # Models learn from the trips before this date and are tested on the rest.
 TEST_FROM = date(2025, 4, 1)
 

@@ -1,6 +1,6 @@
 """Loading, checking and maintaining the tables."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ from cabtrace.functions.clock import epoch_ms
 from cabtrace.plans import (
     drift,
     feed_health,
+    maintenance,
     ping_upkeep,
     reconcile,
     track_archive,
@@ -15,13 +16,11 @@ from cabtrace.plans import (
     trip_quality,
     zone_upkeep,
 )
-from cabtrace.queries.folder import DataFolder
-from cabtrace.sources.serving_table import ServingTable
+from cabtrace.queries.folder import KEEP_POSITIONS_FROM, TOPIC_COMPLETE_FROM, DataFolder
+from cabtrace.sources.serving_table import DAY_FOLDER, VIEW_NAME, ServingTable
 
 FILE_MONTH = date(2025, 5, 1)
 CITY_TIME_ZONE = "America/Toronto"
-KEEP_POSITIONS_FROM = datetime(2025, 6, 3, tzinfo=UTC)
-TOPIC_COMPLETE_FROM = datetime(2025, 6, 6, 21, tzinfo=UTC)
 
 
 def load_zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +108,8 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the serving table by day without old or doubled rows, and count the changes."""
     data = DataFolder(spark, data_dir)
-    cutoff_ms = epoch_ms(KEEP_POSITIONS_FROM)
-    return feed_health.compact_serving_table(data.positions, data.output("compacted"), cutoff_ms)
+    table = ServingTable(spark, data.output("compacted"))
+    return maintenance.compact_into(data.positions, table, epoch_ms(KEEP_POSITIONS_FROM))
 
 
 def monthly_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +136,13 @@ def repair_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ServingTable(spark, data.output("repaired"))
     table.append(data.served_positions)
     return reconcile.repair(data.records, table, epoch_ms(TOPIC_COMPLETE_FROM))
+
+
+def widen_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the served rows, with each one's vendor and weekday backfilled from the topic."""
+    data = DataFolder(spark, data_dir)
+    table = ServingTable(spark, data.output("widened"))
+    table.append(data.served_positions)
+    maintenance.widen(data.records, table)
+    table.register()
+    return spark.table(VIEW_NAME).drop(DAY_FOLDER)

@@ -1,10 +1,13 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import os
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder on the Hadoop file system that Spark itself would use for it."""
@@ -18,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, URL-encoded."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -47,8 +54,19 @@ class Location:
         """The names in a folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        if not len(paths):
+            return []
+        # As in `holds_input_of`, the paths cross over as one string: "{folder/a,folder/b}".
+        joined = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{joined[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:]
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file in a folder, without the hidden ones."""
+        found = ((status.getPath().getName(), status) for status in self._system.listStatus(self._path))
+        return {name: status.getLen() for name, status in found if not name.startswith(_HIDDEN)}
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -67,13 +85,30 @@ class Location:
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> bool:
+        """Write a file that appears whole, unless its name is taken. Of several writers, one succeeds."""
+        draft = Location(self._spark, self.path.rpartition("/")[0]).draft()
+        draft.write_text(text)
+        try:
+            draft.publish_as(self)
+        except FileExistsError:
+            draft.discard()
+            if not self.exists():
+                raise
+            return False
+        return True
+
     def draft(self) -> "Location":
         """A new name in this folder that readers ignore, to write under before `publish_as`."""
         return self / f"_draft_{uuid.uuid4().hex}"
 
     def publish_as(self, target: "Location") -> None:
         """Rename to a name that must be free, which shows the content to readers in one step."""
-        if target.exists() or not self._system.rename(self._path, target._path):
+        if self._system.getUri().getScheme() == "file" and self.is_file():
+            # A local rename would replace a file that appeared a moment before, while a link refuses to.
+            os.link(*(place._path.toUri().getPath() for place in (self, target)))
+            self.discard()
+        elif target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"could not publish {target.path}; is another writer running?")
 
     def make_temporary_folder(self) -> None:

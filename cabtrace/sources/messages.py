@@ -4,15 +4,17 @@ Both publish a DataFrame's ``value`` column from the executors, without keys, an
 back records of `schemas.TOPIC_RECORD` from the earliest one on.
 """
 
+import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace import schemas
+from cabtrace.operators.joins import broadcast_if_small
 from cabtrace.sources.files import Location
-from cabtrace.sources.tables import file_stream_options
+from cabtrace.sources.tables import empty_table, file_stream_options
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,17 @@ class MessageFolder:
     def read(self, spark: SparkSession) -> DataFrame:
         return _as_records(self._configure(spark.read).load(self.path))
 
+    def read_through(self, spark: SparkSession, progress: str, batch: int) -> DataFrame:
+        """The records that the stream with this progress folder had read by the end of a batch."""
+        if batch < 0:
+            return empty_table(spark, schemas.TOPIC_RECORD)
+        last = json.loads(_end_offset(spark, progress, batch))["logOffset"]
+        seen = spark.read.schema("path string, batchId bigint").json(f"{progress}/sources/0")
+        consumed = seen.where(F.col("batchId") <= last).select(_file_name("path")).distinct()
+        files = self._configure(spark.read).load(self.path)
+        records = _as_records(files, _file_name("_metadata.file_path"))
+        return records.join(broadcast_if_small(consumed), "file", "semi").drop("file")
+
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = self._configure(spark.readStream)
         reader = reader.options(**file_stream_options(self.files_per_batch))
@@ -71,6 +84,13 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
 
+    def read_through(self, spark: SparkSession, progress: str, batch: int) -> DataFrame:
+        """The records that the stream with this progress folder had read by the end of a batch."""
+        if batch < 0:
+            return empty_table(spark, schemas.TOPIC_RECORD)
+        options = self.read_options() | {"endingOffsets": _end_offset(spark, progress, batch)}
+        return kafka_records(spark.read.format("kafka").options(**options).load())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.read_options())
         if self.records_per_batch:
@@ -91,13 +111,24 @@ def kafka_records(source: DataFrame) -> DataFrame:
     )
 
 
-def _as_records(files: DataFrame) -> DataFrame:
+def _as_records(files: DataFrame, *more: Column) -> DataFrame:
     """Lines of text have no partition or offset, and were sent when their file was written."""
     if "sent_at" in files.columns:
-        return files
+        return files.select("*", *more)
     return files.select(
         F.lit(None).cast("long").alias("partition_id"),
         F.lit(None).cast("long").alias("message_offset"),
         F.col("_metadata.file_modification_time").alias("sent_at"),
         "value",
+        *more,
     )
+
+
+def _end_offset(spark: SparkSession, progress: str, batch: int) -> str:
+    """Where a batch ended in its one source, as the JSON that the stream's checkpoint holds."""
+    return Location(spark, f"{progress}/offsets/{batch}").read_text().splitlines()[-1]
+
+
+def _file_name(uri: str) -> Column:
+    """Spark writes a scheme with one slash in some places and with three in others."""
+    return F.regexp_replace(uri, "^([^/]*)/+", "$1/").alias("file")

@@ -1,6 +1,6 @@
 """The serving table: one row per ingested message, stored by the UTC day of its event time."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,57 +9,69 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cabtrace import schemas
 from cabtrace.functions.clock import DAY_MS
 from cabtrace.functions.numbers import floor_to
-from cabtrace.sources.versioned import DEFAULT_RETENTION_SECONDS, VersionedTable, quoted
+from cabtrace.sources.versioned import APPENDED, DEFAULT_RETENTION_SECONDS, Rewrite, VersionedTable, quoted
 
 # The name under which dashboards query the table.
 VIEW_NAME = "gpsdata"
 
 DAY_FOLDER = "day_ms"
 
+# A widened table also has two more fields of each message, and a status that tells whether they are known.
+FLEET_FIELDS = ("vendor_id", "day_of_week")
+ADDED_COLUMNS = (*FLEET_FIELDS, "status")
+FILLED, AMBIGUOUS, UNMATCHED = "filled", "ambiguous", "unmatched"
+
 _STORED = StructType([*schemas.POSITION, StructField(DAY_FOLDER, LongType())])
 
 
-class ServingTable:
-    """The one way in and out for ingestion, compaction, repair and SQL. It is created if it is missing.
+class ServingTable(VersionedTable):
+    """The one way in and out for ingestion, maintenance and SQL. It is created if it is missing.
 
-    Readers get the six columns and ``day_ms``, on which a filter skips whole days; see `between`.
+    Readers get the six columns and ``day_ms``. No file spans two days, so a filter on ``timestamp`` reads
+    only the footers of other days' files, and one on ``day_ms`` does not open them; see `between`.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, retention_seconds: float = DEFAULT_RETENTION_SECONDS
     ) -> None:
-        self._spark = spark
-        self._table = VersionedTable(spark, path, DAY_FOLDER, retention_seconds)
-        self._table.create(_STORED)
-
-    @property
-    def batch(self) -> int:
-        """The last batch of a stream that the table holds, -1 before the first."""
-        return self._table.batch
-
-    def read(self) -> DataFrame:
-        """The rows committed so far."""
-        return self._table.read()
+        super().__init__(spark, path, DAY_FOLDER, retention_seconds)
+        self.create(_STORED)
 
     def register(self, name: str = VIEW_NAME) -> None:
-        """Make the table available to SQL, even while it is empty. Each query sees what is committed then."""
-        self._spark.sql(f"CREATE OR REPLACE TEMP VIEW {quoted(name)} AS {self._table.as_select()}")
+        """Make the table available to SQL, even while it is empty. Each query sees what is committed then.
 
-    def append(self, events: DataFrame, batch: int | None = None) -> None:
-        self._table.append(to_positions(events), batch)
+        The view keeps the columns that the table has now. Register again to see those added later.
+        """
+        self._spark.sql(f"CREATE OR REPLACE TEMP VIEW {quoted(name)} AS {self.as_select()}")
 
-    def replace(self, positions: DataFrame, days_ms: Collection[int] | None = None) -> None:
-        """Publish rows, ordered by time, in place of some days or of the whole table."""
-        self._table.replace(to_positions(positions), days_ms, order=("timestamp",))
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add positions or decoded messages. A widened table keeps the vendor and weekday of the latter."""
+        added = added_columns(self.latest().schema.names) if set(FLEET_FIELDS) <= set(rows.columns) else []
+        if added and "status" not in rows.columns:
+            rows = rows.withColumn("status", F.lit(FILLED))
+        super().append(to_positions(rows, added), batch)
 
     def compact(self) -> None:
-        """Rewrite the small files of many batches as few, ordered ones. No row changes."""
-        self.replace(self.read())
+        """Rewrite the days that batches were appended to as few, ordered files. No row changes."""
+        with self.rewriting() as rewrite:
+            days = [day for day, kinds in rewrite.version.kinds().items() if APPENDED in kinds]
+            replace_days(rewrite, rewrite.read(days), days, "merged")
+
+
+def replace_days(rewrite: Rewrite, positions: DataFrame, days: Collection[object] | None, kind: str) -> None:
+    """Write positions, ordered by time, in place of some days or of the whole table."""
+    if days is None or days:
+        rewrite.replace(to_positions(positions, added_columns(positions.columns)), days, ("timestamp",), kind)
+
+
+def added_columns(names: Collection[str]) -> list[str]:
+    """Those of some columns that only a widened table has."""
+    return [name for name in ADDED_COLUMNS if name in names]
 
 
-def to_positions(events: DataFrame) -> DataFrame:
-    """The table's six columns, plus the start of the event's UTC day as its folder."""
-    return events.select(*schemas.POSITION.names, floor_to("timestamp", DAY_MS).alias(DAY_FOLDER))
+def to_positions(events: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """The table's six columns and some ``added`` ones, plus the start of the event's UTC day."""
+    return events.select(*schemas.POSITION.names, *added, floor_to("timestamp", DAY_MS).alias(DAY_FOLDER))
 
 
 def between(positions: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:

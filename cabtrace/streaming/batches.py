@@ -18,7 +18,6 @@ from cabtrace.operators.events import valid_events
 from cabtrace.sources.files import Location
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
-from cabtrace.sources.serving_table import ServingTable
 from cabtrace.sources.tables import empty_table
 from cabtrace.sources.versioned import DEFAULT_RETENTION_SECONDS, VersionedTable
 
@@ -48,15 +47,7 @@ class Progress:
 
 def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether a batch is a replay of the one that the table already holds."""
-    return _is_replay(table.version, batch_id)
-
-
-def is_appended(table: ServingTable, batch_id: int) -> bool:
-    """`is_applied` for the serving table, whose versions also come from compaction and repair."""
-    return _is_replay(table.batch, batch_id)
-
-
-def _is_replay(last: int, batch_id: int) -> bool:
+    last = table.batch
     if batch_id not in (last, last + 1):
         raise RuntimeError(f"batch {batch_id} does not follow batch {last} of the table; {_SAME_JOB}")
     return batch_id == last
@@ -103,8 +94,8 @@ class LiveTable(ABC):
         if is_applied(self._table, batch_id):
             return
         summary = self.summarise(valid_events(records))
-        if not self._table.partitions():
-            self._table.replace(summary, version=batch_id)
+        if not self._table.latest().folders_of():
+            self._table.replace(summary, batch=batch_id)
             return
         with staged(summary, "batch") as fresh:
             touched = self.touched_by(fresh)
@@ -117,7 +108,7 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The result of every batch applied so far; it stays readable for the retention time."""
-        return self.report(self._table.read() if self._table.version >= 0 else self._nothing())
+        return self.report(self._table.read() if self._table.batch >= 0 else self._nothing())
 
     def _nothing(self) -> DataFrame:
         """What the table holds before its first batch."""

@@ -15,36 +15,49 @@ from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
 from cabtrace.sources.serving_table import ServingTable
 from cabtrace.sources.tables import read_if_present, replace_table
-from cabtrace.streaming.batches import Progress, batch_folder, is_appended
+from cabtrace.sources.versioned import DEFAULT_RETENTION_SECONDS
+from cabtrace.streaming.batches import Progress, batch_folder, is_applied
 
 _DEAD_LETTER = StructType([*schemas.TOPIC_RECORD, StructField("reason", StringType())])
 
 
-def ingest_events(spark: SparkSession, source: Transport, table: str, progress: Progress) -> StreamingQuery:
+def ingest_events(
+    spark: SparkSession,
+    source: Transport,
+    table: str,
+    progress: Progress,
+    retention_seconds: float = DEFAULT_RETENTION_SECONDS,
+) -> StreamingQuery:
     """Append every valid message to the serving table, exactly once and however late it is.
 
-    Invalid records are left out. The table exists from the start, and shows only whole batches.
+    Invalid records are left out. The table exists from the start, and shows only whole batches. It may be
+    repaired, compacted and widened while the stream runs.
     """
-    positions = ServingTable(spark, table)
+    positions = ServingTable(spark, table, retention_seconds)
 
     def append(records: DataFrame, batch_id: int) -> None:
-        if not is_appended(positions, batch_id):
+        if not is_applied(positions, batch_id):
             positions.append(valid_events(records), batch_id)
 
     return progress.for_each_batch(source.stream(spark), append)
 
 
 def quarantine_messages(
-    spark: SparkSession, source: Transport, table: str, dead_letters: str, progress: Progress
+    spark: SparkSession,
+    source: Transport,
+    table: str,
+    dead_letters: str,
+    progress: Progress,
+    retention_seconds: float = DEFAULT_RETENTION_SECONDS,
 ) -> StreamingQuery:
     """Append valid messages to a serving table and all other records to a dead-letter table.
 
     Each batch is decoded once and owns a folder of the dead letters, which a replay overwrites.
     """
-    positions = ServingTable(spark, table)
+    positions = ServingTable(spark, table, retention_seconds)
 
     def route(records: DataFrame, batch_id: int) -> None:
-        if is_appended(positions, batch_id):
+        if is_applied(positions, batch_id):
             return
         is_valid = F.isnull("reason")
         decoded = decode(records).withColumn("value", F.when(~is_valid, F.col("value")))

@@ -89,11 +89,11 @@ class SurgeAlerts(LiveTable):
     def apply_batch(self, records: DataFrame, batch_id: int) -> None:
         super().apply_batch(records, batch_id)
         if not is_applied(self._alerts, batch_id):
-            changed = self._table.changed_partitions()
+            changed = self._table.latest().changed
             self._alerts.replace(self._surges(self._table.read(changed)), changed, batch_id)
 
     def read(self) -> DataFrame:
-        if self._alerts.version < 0:
+        if self._alerts.batch < 0:
             return self.report(self._surges(self._nothing()))
         return self.report(self._alerts.read())
 

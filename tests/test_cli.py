@@ -1,5 +1,6 @@
 """The stages, run one at a time from the command line."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -8,8 +9,8 @@ from support import assert_same_rows, box, polygon, run_sql, trip, write_table,
 from cabtrace import cli, schemas
 from cabtrace.queries import sql
 from cabtrace.queries.catalog import all_queries
-from cabtrace.sources.serving_table import ServingTable
 from cabtrace.sources.messages import KafkaTopic, MessageFolder
+from cabtrace.sources.serving_table import ServingTable
 
 
 def test_each_stage_runs_on_the_output_of_the_one_before(spark, tmp_path, capsys):
@@ -28,6 +29,22 @@ def test_each_stage_runs_on_the_output_of_the_one_before(spark, tmp_path, capsys
     assert "|110|0|0|110|" in printed and "|110|1767387600|" in printed
 
 
+def test_the_serving_table_is_maintained_by_commands(spark, tmp_path, capsys, monkeypatch):
+    messages, table, progress = (str(tmp_path / name) for name in ("in", "table", "progress"))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.txt").write_text('{"timestamp": 5000, "vendor_id": 2}\n' * 2 + '{"timestamp": 1}\n')
+    cli.main(["ingest", messages, table, progress, "--compact-every", "60", "--retention", "0"])
+    assert ServingTable(spark, table).latest().kinds() == {"0": {"merged"}}
+    cli.main(["repair", messages, table, "1970-01-01T00:00", "--progress", progress])
+    cli.main(["compact", table, "--cutoff", "1970-01-01T00:00:01"])
+    cli.main(["widen", messages, table])
+    monkeypatch.setattr("cabtrace.sources.versioned._written", set())
+    cli.main(["expired", table, "--retention", "0"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert all(line in printed for line in ("|0|3|0|0|3|", "|0|3|1|1|1|", "|filled|1|"))
+    assert re.findall(r"/_data/write=(\w+)-", printed) == ["_columns", "compacted", "merged"]
+
+
 def test_the_other_jobs_have_commands_too(spark, tmp_path, capsys):
     trips = write_table(tmp_path / "trips" / "may.parquet", [trip(1, 90)], schemas.TRIP)
     zones = write_table(tmp_path / "zones.parquet", [zone(n, n, None) for n in (1, 2)], schemas.ZONE)

@@ -7,7 +7,7 @@ import pytest
 from support import assert_same_rows, files_in, frame, physical_plan, rows_of
 
 from cabtrace import schemas
-from cabtrace.plans import dashboards, feed_health, reconcile
+from cabtrace.plans import dashboards, maintenance, reconcile
 from cabtrace.sources.files import Location
 from cabtrace.sources.serving_table import ServingTable, between
 
@@ -35,7 +35,7 @@ def test_one_registration_follows_batches_and_compaction_while_old_queries_finis
     writer.compact()
     assert writer.batch == 2 and len(writer.read().inputFiles()) <= 6
     assert times_in(spark.table("live")) == [0, 1, 2, DAY, DAY + 1, DAY + 2]
-    feed_health.compact_serving_table(writer.read(), str(tmp_path), DAY)
+    maintenance.compact(writer, DAY)
     assert times_in(spark.table("live")) == [DAY, DAY + 1, DAY + 2]
     assert [query.count() for query in begun] == [0, 2, 4, 6]
 
@@ -46,7 +46,7 @@ def test_a_time_range_reads_only_its_days(spark, tmp_path):
     table.register("pruned")
     # The other days' files are deliberately made unreadable.
     for name in files_in(tmp_path):
-        if "write=schema" not in name and f"day_ms={DAY}/" not in name:
+        if "write=_columns" not in name and f"day_ms={DAY}/" not in name:
             (tmp_path / name).write_bytes(b"not a Parquet file")
     for rows in (table.read(), spark.table("pruned")):
         assert times_in(between(rows, DAY, 2 * DAY)) == [DAY, 2 * DAY - 1]

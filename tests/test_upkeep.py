@@ -12,11 +12,12 @@ from support import assert_same_rows, files_in, rows_of, select
 
 from cabtrace import schemas
 from cabtrace.operators.zone_map import with_shapes
-from cabtrace.plans import dashboards, feed_health, ping_upkeep, trip_archive, trip_quality, zone_upkeep
+from cabtrace.plans import dashboards, maintenance, ping_upkeep, trip_archive, trip_quality, zone_upkeep
 from cabtrace.queries.folder import DataFolder
 from cabtrace.session import session_settings
 from cabtrace.sources import scratch, versioned
 from cabtrace.sources.files import Location
+from cabtrace.sources.serving_table import ServingTable
 from cabtrace.sources.tables import read_pings, read_trips
 from cabtrace.sources.versioned import VersionedTable
 from cabtrace.sources.zone_files import read_zone_documents, read_zones
@@ -135,9 +136,8 @@ def test_tiles_are_stored_by_zoom(data, tmp_path):
 
 
 def test_compaction_is_ordered_repeatable_and_safe_to_stop(spark, data, tmp_path, monkeypatch):
-    path = str(tmp_path)
-    feed_health.compact_serving_table(data.positions, path, CUTOFF_MS)
-    table = VersionedTable(spark, path, "day_ms")
+    table = ServingTable(spark, str(tmp_path))
+    maintenance.compact_into(data.positions, table, CUTOFF_MS)
     kept = data.positions.where(F.col("timestamp") >= CUTOFF_MS).distinct()
     for name in table.read().inputFiles():
         times = spark.read.parquet(name).toArrow()["timestamp"].to_pylist()
@@ -148,10 +148,10 @@ def test_compaction_is_ordered_repeatable_and_safe_to_stop(spark, data, tmp_path
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Location, "publish_as", stop)
-        feed_health.compact_serving_table(table.read(), path, 2 * CUTOFF_MS)
+        maintenance.compact(table, 2 * CUTOFF_MS)
     assert_same_rows(table.read().drop("day_ms"), kept)
 
-    again = rows_of(feed_health.compact_serving_table(table.read(), path, CUTOFF_MS))
+    again = rows_of(maintenance.compact(table, CUTOFF_MS))
     assert all(row["rows_before"] == row["rows_after"] for row in again)
     assert_same_rows(table.read().drop("day_ms"), kept)
 
@@ -162,6 +162,8 @@ def test_a_writer_tidies_up_only_its_own_old_versions(spark, tmp_path, monkeypat
 
     write(VersionedTable(spark, str(tmp_path), "part"), 0)
     inherited = files_in(tmp_path)
+    # From here on, this is another application.
+    monkeypatch.setattr(versioned, "_written", set())
     table = VersionedTable(spark, str(tmp_path), "part", retention_seconds=100)
     readers = []
     for value in range(1, 5):
@@ -169,10 +171,10 @@ def test_a_writer_tidies_up_only_its_own_old_versions(spark, tmp_path, monkeypat
         write(table, value)
     assert [reader.first().value for reader in readers] == [0, 1, 2, 3]
 
-    later = time.monotonic() + 100
-    monkeypatch.setattr(versioned, "time", SimpleNamespace(monotonic=lambda: later))
+    later = time.time() + 100
+    monkeypatch.setattr(versioned, "time", SimpleNamespace(time=lambda: later))
     write(table, 5)
-    assert len(files_in(tmp_path)) == 3 and inherited.items() <= files_in(tmp_path).items()
+    assert len(files_in(tmp_path)) == len(inherited) + 2 and inherited.items() <= files_in(tmp_path).items()
     assert sorted(spark.read.parquet(path).first().value for path in table.outdated_folders()) == [0, 4]
 
 
