@@ -62,20 +62,31 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         map_slices(lists, _unite, "doc_id bigint, text_key bigint, cuts array<bigint>"), "cuts"
     )
 
-    # Positional names keep the caller's columns apart from those that are joined on.
-    places = [f"column_{place}" for place in range(len(docs.columns))]
-    key = F.col("doc_id").cast("long"), F.xxhash64("text")
+    key, places = (F.col("doc_id").cast("long"), F.xxhash64("text")), neutral_names(docs.columns)
     joined = docs.select(*key, "*").toDF(*KEY, *places).join(broadcast_if_small(cuts), KEY, "left")
-    names = [name.lower() for name in docs.columns]
+    return apply_cuts(joined, docs.columns)
+
+
+def apply_cuts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The result of `cut_spans`, from rows that have the documents' ``columns`` by their `neutral_names`.
+
+    ``cuts`` holds each row's separate spans in order, as the start times 2 ** 32 plus the end.
+    """
+    places, names = neutral_names(columns), [name.lower() for name in columns]
     results = ["text", "removed_spans", "n_removed_words"]
-    others = {place: name for place, name in zip(places, docs.columns) if name.lower() not in results}
+    others = {place: name for place, name in zip(places, columns) if name.lower() not in results}
     schema = "text string, removed_spans array<struct<start: int, end: int>>, n_removed_words bigint"
-    cut = annotate(joined, [F.col(places[names.index("text")]), F.col("cuts")], _cut, schema, [*others])
+    cut = annotate(rows, [F.col(places[names.index("text")]), F.col("cuts")], _cut, schema, [*others])
     order = [place if place in others else name for place, name in zip(places, names)]
     order += [name for name in results if name not in order]
     return cut.select(*order).toDF(*(others.get(name, name) for name in order))
 
 
+def neutral_names(columns: Sequence[str]) -> list[str]:
+    """Positional names, which keep the caller's columns apart from those that are added."""
+    return [f"column_{place}" for place in range(len(columns))]
+
+
 def _unite(ids: pa.Array, keys: pa.Array, lists: pa.Array) -> Columns:
     """Merge each document's sorted spans where they overlap or only one separator lies between."""
     bounds, packed = bounds_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
