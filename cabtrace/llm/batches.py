@@ -22,6 +22,14 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Working arrays for this much text stay within a core's cache.
 SLICE_BYTES = 2**20
 
+# Parquet options for rows of megabytes. Spark reads a whole row group at once, so that must stay small.
+LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.block.size": str(2**22),
+    "parquet.enable.dictionary": "false",
+}
+
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIXED_ROW_BYTES = 32
 
