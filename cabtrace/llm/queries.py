@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cabtrace.llm import (
     bpe,
+    collocations,
+    decontamination,
     embedding_dedup,
     line_dedup,
     near_dedup,
@@ -19,6 +21,7 @@ from cabtrace.llm import (
     token_store,
     toxicity,
     url_filter,
+    whitening,
 )
 from cabtrace.llm.batches import bound_transfers
 from cabtrace.llm.tokenizing import WordEncoder
@@ -29,6 +32,9 @@ BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# Embeddings are whitened as fixed-point numbers of this scale and offset, to this many components.
+FIXED_POINT_SCALE, FIXED_POINT_OFFSET, WHITENED_COMPONENTS = 1_024, 100_000, 8
+
 # The crawl's rules, as host, start of the path and verdict.
 URL_RULES = (
     ("com", "/", url_filter.ALLOW),
@@ -146,3 +152,49 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "tokens")
     token_store.write_tokens(table(spark, data_dir, "documents"), path, word_encoder(), END_ID)
     return token_store.read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in windows of the benchmark, and of which items."""
+    tables = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents")).drop("k")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and leading component, the whitened value of its fixed-point form, with checks of the fit.
+
+    ``deviation`` is the exact squared distance from the mean times n squared, or null beyond 64 bits. A
+    vector with an entry that has no 64-bit fixed-point form is left out.
+    """
+    scaled = f"{FIXED_POINT_SCALE} * CAST(c AS double)"
+    entry = f"IF(abs({scaled}) < pow(2, 63), try_add(floor({scaled}), {FIXED_POINT_OFFSET}), NULL)"
+    embeddings = table(spark, data_dir, "embeddings")
+    rows = embeddings.selectExpr("vec_id", f"transform(embedding, c -> {entry}) AS x")
+    model = whitening.fit_whitening(rows, WHITENED_COMPONENTS, "x")
+
+    n, sums = F.lit(model.n).cast("long"), F.lit(model.sums.tolist()).try_cast("array<bigint>")
+    offsets = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: F.try_add(total, square))
+    whitened = whitening.whiten(rows.withColumn("deviation", deviation), model, "x", ["vec_id", "deviation"])
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
