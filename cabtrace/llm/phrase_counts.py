@@ -17,11 +17,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.llm.arrays import pack, pack_rows, unpack
-from cabtrace.llm.batches import LARGE_ROWS, Columns, map_partitions, map_slices
+from cabtrace.llm.batches import LARGE_ROWS, Columns, annotate, map_partitions, map_slices
 from cabtrace.llm.pair_tiles import count_pairs
 from cabtrace.llm.text import Texts
 from cabtrace.operators.joins import look_up
@@ -35,8 +35,8 @@ _KINDS = bytes(_BREAK * (byte in _BREAKS) + _BLANK * (byte in _BLANKS) for byte
 
 # Ids count from 1. This stands wherever no frequent phrase starts.
 _GAP = 0
-# Big-endian, so that Spark can read an id from its hexadecimal form.
-_KEY_ID = np.dtype(">i8")
+# Little-endian, because Arrow's hash of a short key barely tells apart those that begin with zeros.
+_KEY_ID = np.dtype("<i8")
 _MAX_BROADCAST_KEY_BYTES = 64
 # An executor holds several copies of each batch that it receives from Python.
 _ROWS_PER_BATCH = 2**15
@@ -157,11 +157,10 @@ def _as_words(counted: DataFrame) -> DataFrame:
 
 
 def _as_phrases(ranked: DataFrame, shorter: DataFrame) -> DataFrame:
-    def part(number: int) -> Column:
-        digits = F.hex(F.substring("key", 1 + number * _KEY_ID.itemsize, _KEY_ID.itemsize))
-        return F.conv(digits, 16, 10).cast("long")
+    def parts(keys: pa.Array) -> Columns:
+        return unpack(keys, _KEY_ID)[0].reshape(-1, 2).T
 
-    pairs = ranked.select("id", "count", part(0).alias("left"), part(1).alias("right"))
+    pairs = annotate(ranked, [F.col("key")], parts, "left bigint, right bigint", ["id", "count"])
     fronts = shorter.selectExpr("id AS left", "lang", "phrase", "heads")
     backs = shorter.selectExpr("id AS right", "substring_index(phrase, ' ', -1) AS last_word", "tails")
     joined = look_up(look_up(pairs, fronts, ["left"], "inner", ["id"]), backs, ["right"], "inner", ["id"])
