@@ -198,14 +198,14 @@ class _Panel:
         side, directory = self._side, self._directory
         copies = self._context.parallelize(range(side), side).map(lambda n: ((n, n), _as_local(matrix)))
         diagonal = BlockMatrix(copies, *matrix.shape, *(side * extent for extent in matrix.shape))
-        product = self._matrix(lambda number: divmod(number, side), -(-self._count // side)).multiply(diagonal)
+        grid = self._matrix(lambda number: divmod(number, side), math.ceil(self._count / side))
 
         def keyed(block: tuple[tuple[int, int], DenseMatrix]) -> tuple[int, bytes]:
             (row, column), values = block
             key, height = (entries[row * side + column] for entries in directory.value)
             return int(key), values.toArray()[:height].tobytes()
 
-        projected = product.blocks.map(keyed).toDF("block bigint, projected binary")
+        projected = grid.multiply(diagonal).blocks.map(keyed).toDF("block bigint, projected binary")
         labels = self._blocks.select("block", "labels").hint("merge")
         return labels.join(projected, "block").drop("block")
 
