@@ -10,7 +10,8 @@ in toxic training documents than in clean ones. That lets a few hundred labels s
 being trained on gets the evidence of the other folds, so the network learns how far to trust it.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import cycle, pairwise
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_bounds, split_points
-from cabtrace.llm.batches import SLICE_BYTES, Columns, annotate, quoted
+from cabtrace.llm.batches import SLICE_BYTES, Columns, annotate, map_partitions, quoted
 from cabtrace.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from cabtrace.llm.text import Texts
 from cabtrace.sources.scratch import materialize_keys, release
@@ -45,7 +46,7 @@ _WINDOWS_PER_PASS = 1024
 @dataclass(frozen=True)
 class Training:
     """The sample holds, of each label, at most ``max_documents`` texts and ``max_bytes`` in all, drawn
-    by a hash of the text. It is the only data that is collected. The rest shapes the network.
+    by a hash of the text. It is all that the one training task gets. The rest shapes the network.
     """
 
     max_documents: int = 4000
@@ -177,10 +178,30 @@ def train_toxicity(
 
     wanted = F.broadcast(small_table(docs.sparkSession, "draw bigint", list(drawn)))
     sample = texts.join(wanted, "draw").groupBy("draw").agg(F.first("text").alias("text"))
-    fetched = sample.toArrow().sort_by("draw")
-    is_toxic = np.array([drawn[draw] for draw in fetched["draw"].to_pylist()], bool)
-    examples = [fetched["text"].filter(chosen).combine_chunks() for chosen in (~is_toxic, is_toxic)]
-    return fit(*examples, (totals.get(1, 0) + 0.1) / (sum(totals.values()) + 1), training)
+    toxic_draws = [draw for draw, value in drawn.items() if value]
+    toxic_share = (totals.get(1, 0) + 0.1) / (sum(totals.values()) + 1)
+    return _fit_in_a_task(sample, toxic_draws, toxic_share, training)
+
+
+def _fit_in_a_task(
+    sample: DataFrame, toxic_draws: list[int], toxic_share: float, training: Training
+) -> ToxicityModel:
+    """`fit` on an executor, so that the model reaches the driver and the sample does not."""
+
+    def train(batches: Iterable[pa.RecordBatch]) -> ToxicityModel:
+        layout = pa.schema({"draw": pa.int64(), "text": pa.string()})
+        rows = pa.Table.from_batches((batch.cast(layout) for batch in batches), layout).sort_by("draw")
+        is_toxic = np.isin(rows["draw"].to_numpy(), toxic_draws)
+        examples = [rows["text"].filter(chosen).combine_chunks() for chosen in (~is_toxic, is_toxic)]
+        del rows
+        return fit(*examples, toxic_share, training)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        yield [[pickle.dumps(train(batches))]]
+
+    found = map_partitions(sample.repartition(1), run, "model binary").collect()
+    # Spark starts no task for an empty sample.
+    return pickle.loads(found[0].model) if found else train([])
 
 
 def score_toxicity(
@@ -193,7 +214,8 @@ def score_toxicity(
     """Per row its ``carry`` columns, its ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` up.
 
     Only the text is looked at, and all of it. A null or empty text is scored as one window of padding.
-    Rows are scored alone, whatever their ids. Results replace carried columns of the same name.
+    Rows are scored alone, whatever their ids. Results replace carried columns of the same name. A very long
+    text takes memory in proportion to its words, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
