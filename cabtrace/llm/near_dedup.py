@@ -10,7 +10,7 @@ from cabtrace.llm import set_sketch
 from cabtrace.llm.batches import Columns, map_slices
 from cabtrace.llm.similarity import SKETCHED, Similarity, describe_sets, with_first_similar
 from cabtrace.llm.spans import KEY, keyed
-from cabtrace.llm.text import text_shingles
+from cabtrace.llm.text import Texts, shingle_sets
 from cabtrace.operators.joins import broadcast_if_small
 from cabtrace.sources.scratch import materialize, materialize_keys, release
 
@@ -21,7 +21,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     A text with fewer words than a shingle is one shingle. A null text, or one without words, has none
     and links with nothing. So does a row with a null id, which is kept with a null ``component_id``.
-    Rows that share an id are judged each by its own text. Other columns are ignored.
+    Rows that share an id are judged each by its own text. Other columns are ignored. A very long text is
+    compared whole, in memory that grows with it, and an empty table gives no rows.
     """
     return _components(docs, similarity).drop("text_key")
 
@@ -48,8 +49,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     registers = similarity.values
 
     def sketch(ids: pa.Array, keys: pa.Array, column: pa.Array) -> Columns:
-        shingles, bounds = text_shingles(column, similarity.shingle_words)
-        sets = describe_sets(shingles, bounds, set_sketch.sketch(shingles, bounds, registers))
+        texts = Texts(column, fold_case=True)
+        firsts, counts = texts.words.bounds[:-1], np.diff(texts.words.bounds)
+        shingles, bounds = shingle_sets(texts.word_hashes, firsts, counts, similarity.shingle_words)
+        sketches = set_sketch.sketch(shingles, bounds, registers)
+        sets = describe_sets(texts, texts.bounds[:-1], texts.bounds[1:], np.diff(bounds), sketches)
         return ids, keys, np.zeros(len(ids), np.int32), pc.binary_length(column).fill_null(0), *sets
 
     sketched = materialize(map_slices(keyed(docs), sketch, SKETCHED), "sketches")

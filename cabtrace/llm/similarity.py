@@ -1,32 +1,32 @@
 """Components of texts with similar shingle sets, found by banding their sketches.
 
-1. Equal sets are collapsed, so any number of exact copies costs as much as one.
+1. Equal texts are collapsed by a cryptographic digest, so any number of exact copies costs as much as one.
 2. Sets that agree on a whole band of their sketches share a bucket. Within buckets, sketches alone
    connect the sets that may be similar into *neighbourhoods*.
-3. The text of each set in a neighbourhood is fetched once, and exact Jaccard similarity decides.
+3. The text of each set in a neighbourhood is fetched once, and the Jaccard similarity of its words decides.
 
 No bucket or neighbourhood is capped: `linking` spreads large ones over tasks.
 """
 
+import hashlib
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.llm.arrays import GOLDEN, bounds_of, owners, pack_rows, ranges, reduce_runs, run_bounds, unpack
+from cabtrace.llm.arrays import bounds_of, owners, pack_rows, ranges, reduce_runs, run_bounds, unpack
 from cabtrace.llm.batches import Columns
 from cabtrace.llm.linking import Comparison, link_groups, with_roots
 from cabtrace.llm.spans import KEY, SPAN, with_content
-from cabtrace.llm.text import text_shingles
+from cabtrace.llm.text import Texts, numbered_shingles
 from cabtrace.operators.joins import look_up
-from cabtrace.sources.scratch import materialize_keys, release
+from cabtrace.sources.scratch import materialize, materialize_keys, release
 
 SKETCHED = f"{SPAN}, n_shingles bigint, digest binary, sketch binary"
 
@@ -80,10 +80,13 @@ class Similarity:
         return sum(tail < self.miss for tail in accumulate(chances))
 
 
-def describe_sets(shingles: np.ndarray, bounds: np.ndarray, sketches: np.ndarray) -> Columns:
-    """The last three `SKETCHED` columns, from sorted sets and one row of 16-bit values for each."""
-    digests = [xxhash.xxh3_128_digest(shingles[first:end]) for first, end in pairwise(bounds.tolist())]
-    return np.diff(bounds), digests, pack_rows(sketches.astype(_VALUE))
+def describe_sets(
+    texts: Texts, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray, sketches: np.ndarray
+) -> Columns:
+    """The last three `SKETCHED` columns of some ranges, given their sets' sizes and rows of 16-bit values."""
+    contents = (texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    digests = [hashlib.blake2b(content, digest_size=16).digest() for content in contents]
+    return sizes, digests, pack_rows(sketches.astype(_VALUE))
 
 
 def with_first_similar(
@@ -97,7 +100,7 @@ def with_first_similar(
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
     earliest = F.min(F.struct("doc_id", "start", "end", "text_key", "n_shingles", "sketch"))
     sets = linkable.groupBy("digest").agg(earliest.alias("set"), F.count("*").alias("copies"))
-    sets = materialize_keys(
+    sets = materialize(
         sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "set.*"), "sets"
     )
 
@@ -143,7 +146,7 @@ def _verified(
     spans = sets.join(with_roots(neighbourhoods), "node").select(
         *KEY, "start", "end", "node", F.col("root").alias("group")
     )
-    texts = materialize_keys(
+    texts = materialize(
         with_content(docs, spans).select("node", "group", "content").dropDuplicates(["node"]), "texts"
     )
     tiles = F.ceil(F.sum(F.length("content") + _TEXT_OVERHEAD) / similarity.tile_bytes)
@@ -174,11 +177,11 @@ def _compare_sketches(
 
 
 def _compare_sets(similarity: Similarity, rows: pa.RecordBatch) -> Comparison:
-    shingles, bounds = text_shingles(rows["content"], similarity.shingle_words)
+    shingles, bounds = numbered_shingles(rows["content"], similarity.shingle_words)
     sizes = np.diff(bounds)
     # Shingles are numbered cell by cell, so that one array can mark a row of every cell at once.
-    cells = np.repeat(owners(run_bounds(rows["cell"].to_numpy())), sizes).view(np.uint64)
-    numbers = np.unique(shingles + cells * GOLDEN, return_inverse=True)[1]
+    cells = np.repeat(owners(run_bounds(rows["cell"].to_numpy())), sizes)
+    numbers = np.unique(cells << 32 | shingles, return_inverse=True)[1]
     marked = np.zeros(len(numbers), bool)
 
     def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:

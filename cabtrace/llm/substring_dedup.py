@@ -4,7 +4,7 @@ Each long paragraph gets a MinHash signature. Paragraphs that collide in a band
 Jaccard similarity and clustered into components, and only the first of each component stays.
 
 A passage that starts inside a paragraph, or runs over several short ones, leaves no two similar
-paragraphs. An exact check follows for those, over every window of words. A window's *anchor* is the least
+paragraphs. So every window of words is then compared by a 64-bit hash. A window's *anchor* is the least
 hash of its phrases, so equal windows have equal anchors, and a run of windows with one anchor is a
 *block*. Only blocks are shuffled for the whole corpus. One that an earlier document has goes as a whole,
 and windows are compared one by one only where different blocks share an anchor. Repeats within one text
@@ -42,7 +42,8 @@ def remove_repeated_passages(
 
     Adds ``removed_spans`` and ``n_removed_words``, in place of columns with those names. Null and empty
     texts and rows with a null id come back unchanged, and copies at the same id and offset all stay.
-    A document that is wholly a repeat comes back with an empty text.
+    A document that is wholly a repeat comes back with an empty text. A very long text is read whole, in
+    memory that grows with it, and an empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
@@ -64,8 +65,9 @@ def later_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity) ->
         shingles, bounds = shingle_sets(
             texts.word_hashes, texts.line_words[long], counts[long], similarity.shingle_words
         )
-        spans = locate(ids, keys, texts, texts.lines.starts[long], texts.lines.ends[long])
-        return *spans, *describe_sets(shingles, bounds, min_hashes(shingles, bounds, values))
+        edges = texts.lines.starts[long], texts.lines.ends[long]
+        sets = describe_sets(texts, *edges, np.diff(bounds), min_hashes(shingles, bounds, values))
+        return *locate(ids, keys, texts, *edges), *sets
 
     signed = materialize(map_slices(identified(docs), sign, SKETCHED), "paragraphs")
     later = with_first_similar(docs, signed, similarity).where(F.struct(*_PLACE) > F.col("first"))

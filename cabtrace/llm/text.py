@@ -1,14 +1,16 @@
 """Words, lines and their hashes for a whole batch of texts at once."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from cabtrace.llm.arrays import GOLDEN, bounds_of, mix, owners, pack, ranges, reduce_runs, unpack
+from cabtrace.llm.arrays import GOLDEN, bounds_of, mix, owners, pack, pack_rows, ranges, reduce_runs, unpack
 
 # A word, as a regular expression for Spark and for Python.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,7 +64,14 @@ class Texts:
 
     @cached_property
     def word_hashes(self) -> np.ndarray:
-        return self.hashes(self.words.starts, self.words.ends)
+        """XXH3 of each word of eight bytes or more. A shorter one and its length are scrambled one to one."""
+        starts, ends = self.words.starts, self.words.ends
+        lengths = ends - starts
+        hashes = mix(self.read(starts, lengths) | lengths.view(np.uint64) << np.uint64(56))
+        longer = np.flatnonzero(lengths >= 8)
+        words = self.values(self._spans(starts[longer], ends[longer])).to_numpy(zero_copy_only=False)
+        hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(longer))
+        return hashes
 
     def values(self, spans: Spans) -> pa.Array:
         """The bytes of each span."""
@@ -76,7 +85,7 @@ class Texts:
         return everywhere[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes of each range."""
+        """A quick 64-bit fingerprint of each range. Collisions can be constructed, so it proves nothing."""
         lengths = ends - starts
         sums = mix(self.read(starts, lengths))
         longer = np.flatnonzero(lengths > 8)
@@ -107,9 +116,16 @@ def shingle_sets(
 
     A run of fewer than ``width`` words is one shingle, and a run of none has an empty set.
     """
+    return _sets_of(partial(rolling_hashes, word_hashes), firsts, counts, width)
+
+
+def _sets_of(
+    name: Callable[[np.ndarray, np.ndarray], np.ndarray], firsts: np.ndarray, counts: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`shingle_sets`, where ``name`` turns the first word and the length of each shingle into an integer."""
     sizes = np.maximum(counts - width + 1, counts > 0)
     bounds = bounds_of(sizes)
-    shingles = rolling_hashes(word_hashes, ranges(firsts, sizes), np.repeat(np.minimum(counts, width), sizes))
+    shingles = name(ranges(firsts, sizes), np.repeat(np.minimum(counts, width), sizes))
     for first, end in pairwise(bounds.tolist()):
         shingles[first:end].sort()
     owner = owners(bounds)
@@ -118,11 +134,19 @@ def shingle_sets(
     return shingles[fresh], bounds_of(fresh)[bounds]
 
 
-def text_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """`shingle_sets` of whole texts, with A to Z in lower case."""
+def numbered_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """`shingle_sets` of whole texts, with A to Z in lower case, and with numbers in place of hashes.
+
+    Two shingles of the batch have the same number only if they have the same words.
+    """
     texts = Texts(column, fold_case=True)
-    bounds = texts.words.bounds
-    return shingle_sets(texts.word_hashes, bounds[:-1], np.diff(bounds), width)
+    codes, bounds = texts.values(texts.words).dictionary_encode().indices.to_numpy(), texts.words.bounds
+
+    def number(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        words = [(codes.take(starts + place, mode="clip") + 1) * (place < lengths) for place in range(width)]
+        return pack_rows(np.column_stack(words)).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    return _sets_of(number, bounds[:-1], np.diff(bounds), width)
 
 
 def decoded(column: pa.Array) -> list[str]:
