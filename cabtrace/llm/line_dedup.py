@@ -4,9 +4,9 @@ A chunk ends at a line whose rolling hash is lower than that of the lines around
 depends on those few lines only, so a block of lines is cut alike wherever it stands, and an edit moves
 only the boundaries next to it. A run of equal lines has no lowest hash, so a tie ends a chunk too.
 
-A short block, or the edge of a long one, shares its chunk with unrelated lines. So every *window*, the
-fewest lines in a row that may be cut, is checked as well. Only fingerprints are shuffled for the whole
-corpus; the bytes of chunks and windows are fetched and compared where fingerprints repeat.
+Repeated chunks go first. A short block, or the edge of a long one, shares its chunk with unrelated lines,
+so what is left is then checked by *windows*, the fewest lines in a row that may be cut. Only fingerprints
+are shuffled for the whole corpus; bytes are fetched and compared where fingerprints repeat.
 """
 
 import numpy as np
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from cabtrace.llm.arrays import bounds_of, owners, ranges
 from cabtrace.llm.batches import Columns, map_slices
-from cabtrace.llm.spans import SPAN, cut_spans, identified, locate, with_content
+from cabtrace.llm.spans import KEY, SPAN, cut_spans, identified, locate, with_content
 from cabtrace.llm.text import Texts, rolling_hashes
-from cabtrace.operators.joins import join_salted, look_up
+from cabtrace.operators.joins import broadcast_if_small, join_salted, look_up
 from cabtrace.sources.scratch import materialize, materialize_keys, release
 
 
@@ -35,33 +35,50 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1, min
 
     Adds ``removed_spans`` and ``n_removed_words``, in place of columns with those names. Null and empty
     texts and rows with a null id come back unchanged, and copies at the same id and offset all stay.
-    A document that is wholly a repeat comes back with an empty text.
+    A document that is wholly a repeat comes back with an empty text. A very long text is read whole, in
+    memory that grows with it, and an empty table gives no rows.
     """
     if min(window, radius, min_lines) < 1:
         raise ValueError("window, radius and min_lines must be positive")
 
     def fingerprint(ids: pa.Array, keys: pa.Array, column: pa.Array) -> Columns:
         texts = Texts(column)
-        runs = np.hstack([chunk_lines(texts, window, radius, min_lines), line_windows(texts, min_lines)])
-        starts, ends = np.unique(runs, axis=1)
-        return *locate(ids, keys, texts, starts, ends), texts.hashes(starts, ends).view(np.int64)
-
-    chunks = materialize(map_slices(identified(docs), fingerprint, f"{SPAN}, fingerprint bigint"), "chunks")
-    repeated = materialize_keys(
-        chunks.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated"
-    )
-    suspects = look_up(chunks, repeated, ["fingerprint"], "semi", ["doc_id", "start"])
-    fetched = materialize(with_content(docs, suspects.drop("fingerprint")), "suspects")
-    release(chunks, repeated)
+        chunk_starts, chunk_ends = chunk_lines(texts, window, radius, min_lines)
+        starts, ends = np.hstack([(chunk_starts, chunk_ends), line_windows(texts, min_lines)])
+        around = np.searchsorted(chunk_starts, starts, "right")
+        outer_start, outer_end = np.append(0, chunk_starts)[around], np.append(0, chunk_ends)[around]
+        inset = pa.array(starts - outer_start, mask=ends > outer_end)
+        is_chunk, fingerprints = np.arange(len(starts)) < len(chunk_starts), texts.hashes(starts, ends)
+        return *locate(ids, keys, texts, starts, ends), fingerprints.view(np.int64), is_chunk, inset
+
+    # A run's inset is its offset in the chunk that holds all of it, if there is one.
+    schema = f"{SPAN}, fingerprint bigint, is_chunk boolean, inset int"
+    runs = materialize(map_slices(identified(docs), fingerprint, schema), "runs")
+    chunks = _later_copies(docs, runs.where("is_chunk"))
+    removed = broadcast_if_small(chunks.select(*KEY, F.col("start").alias("chunk")))
+    left = runs.where("NOT is_chunk").withColumn("chunk", F.col("start") - F.col("inset"))
+    windows = _later_copies(docs, left.join(removed, [*KEY, "chunk"], "anti"))
+    result = cut_spans(docs, chunks.union(windows))
+    release(runs, chunks, windows)
+    return result
+
+
+def _later_copies(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """A table of the spans of those fingerprinted runs whose bytes an earlier one has."""
+    counted = runs.groupBy("fingerprint").count()
+    repeated = materialize_keys(counted.where("count > 1").drop("count"), "repeated")
+    suspects = look_up(runs, repeated, ["fingerprint"], "semi", ["doc_id", "start"])
+    fetched = materialize(with_content(docs, suspects.select(*KEY, "start", "end")), "suspects")
 
     place, copy = F.struct("doc_id", "start"), F.struct("doc_id", "start", "end", "text_key")
     firsts = fetched.groupBy("content").agg(F.min(copy).alias("first"))
     compared = join_salted(fetched, firsts, ["content"], "inner", ["doc_id", "start"])
     later = compared.where(place > F.struct("first.doc_id", "first.start"))
     after_first = F.expr("IF(doc_id = first.doc_id AND text_key = first.text_key, first.end + 1, 0)")
-    result = cut_spans(docs, later.withColumn("start", F.greatest("start", after_first)))
-    release(fetched)
-    return result
+    start = F.greatest("start", after_first).alias("start")
+    spans = materialize_keys(later.select(*KEY, start, "end"), "later")
+    release(repeated, fetched)
+    return spans
 
 
 def chunk_lines(texts: Texts, window: int, radius: int, min_lines: int) -> tuple[np.ndarray, np.ndarray]:
