@@ -24,7 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
-_RESULTS = ("host", "path", "rule", "verdict", "trust", "distrust")
+_SCORES = ("trust", "distrust", "exposure")
+_RESULTS = ("host", "path", "rule", "verdict", *_SCORES)
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,10 @@ def filter_urls(
     blocked_words: Sequence[str] = (),
     propagation: Propagation = Propagation(),
     carry: Sequence[str] = ("page_id",),
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Per page its ``carry`` columns, ``host``, ``path``, ``rule`` and ``verdict``, and the host's
-    ``trust`` and ``distrust``. The results replace carried columns of the same name.
+    ``trust``, ``distrust`` and ``exposure``. The results replace carried columns of the same name.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     page's path starts with its own. The longest decides, and on a tie a block does. A page without a
@@ -57,10 +59,12 @@ def filter_urls(
 
     A host is a trusted seed by the share of its pages that rules allow and a blocked seed by the share
     that they block. One whose name has any of ``blocked_words`` is wholly a blocked seed, also if it is
-    only linked to. Links are the anchors in ``html`` that name another host; repeats count once.
+    only linked to. A table of ``seeds``, with a ``trust`` and a ``distrust`` from 0 to 1 for each ``host``,
+    overrules both; of a host's repeated rows the highest values count. Links are the anchors in ``html``
+    that name another host, however long it is; repeats count once.
 
     A null URL, or one without ``://``, has an empty host and path, takes no part in the graph and is
-    allowed. Null ``html`` has no links. Every row is judged, whatever its id.
+    allowed. Null ``html`` has no links. Every row is judged, whatever its id, and no pages give no rows.
     """
     carried = [name for name in carry if name.lower() not in _RESULTS]
     places = [f"carried_{place}" for place in range(len(carried))]
@@ -69,9 +73,10 @@ def filter_urls(
     ruled = materialize(_apply_rules(urls, rules), "ruled")
 
     links = host_links(pages.select(_lower(host).alias("host"), "html"))
-    scores = propagate(links, _seeds(ruled, links, blocked_words), propagation)
+    derived = _seeds(ruled, links, blocked_words)
+    scores = propagate(links, derived if seeds is None else _overruled(derived, seeds), propagation)
     release(links)
-    scored = look_up(ruled, scores, ["host"], "left", [*places, "path"]).fillna(0.0, ["trust", "distrust"])
+    scored = look_up(ruled, scores, ["host"], "left", [*places, "path"]).fillna(0.0, _SCORES)
     suspicion = F.greatest("distrust", "exposure")
     distrusted = (suspicion >= propagation.threshold) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(distrusted, BLOCK).otherwise(ALLOW))
@@ -123,8 +128,7 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propag
         )
         release(parts)
     release(shares)
-    kinds = ("trust", "distrust", "exposure")
-    totals = (F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in kinds)
+    totals = (F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in _SCORES)
     return advance(state, state.where("score > 0").groupBy("host").agg(*totals).fillna(0.0), "scores")
 
 
@@ -171,3 +175,9 @@ def _seeds(ruled: DataFrame, links: DataFrame, blocked_words: Sequence[str]) ->
             F.when(suspect, 1.0).otherwise(blocked).alias("distrust"),
         )
     )
+
+
+def _overruled(derived: DataFrame, seeds: DataFrame) -> DataFrame:
+    highest = (F.max(name).cast("double").alias(name) for name in ("trust", "distrust"))
+    given = seeds.where("host != ''").groupBy(_lower(F.col("host")).alias("host")).agg(*highest)
+    return derived.join(given, "host", "anti").unionByName(given)
