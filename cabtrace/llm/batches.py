@@ -3,7 +3,7 @@
 import ctypes
 import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,10 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# Whether Python workers keep freed memory within a task. That changes their allocator for good, so a
+# session whose workers also run other code may set this to false.
+REUSE_MEMORY_SETTING = "spark.cabtrace.reuseWorkerMemory"
+
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIXED_ROW_BYTES = 32
 
@@ -38,11 +42,11 @@ _MALLOC_OPTIONS = {-1: 2**28, -3: 2**25}
 
 
 def bound_transfers(spark: SparkSession) -> None:
-    """Have the session send Python workers a slice at a time, however large the rows.
+    """Have the session send Python workers a slice at a time, unless it already names a limit.
 
     An executor holds several copies of each batch in transit, all of them outside its heap.
     """
-    spark.conf.set(_TRANSFER_SETTING, str(SLICE_BYTES))
+    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, str(SLICE_BYTES)))
 
 
 def quoted(name: str) -> Column:
@@ -58,9 +62,10 @@ def map_partitions(
     """Run a function from a partition's batches to any number of sets of result columns."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
+    reuse = rows.sparkSession.conf.get(REUSE_MEMORY_SETTING, "true").lower() == "true"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _reusing_memory():
+        with _reusing_memory() if reuse else nullcontext():
             for columns in compute(batch for batch in batches if batch.num_rows):
                 typed = [_as_arrow(values, field.type) for values, field in zip(columns, layout, strict=True)]
                 if len(typed[0]):
