@@ -48,7 +48,8 @@ def encode(
 
     Each match of ``pattern``, which must have no capturing groups, is encoded on its own, and there are no
     special tokens. A null or empty text has no ids. Rows are independent, so repeated rows and null ids
-    are encoded like any other. Results replace carried columns of the same name.
+    are encoded like any other. Results replace carried columns of the same name. A very long text is
+    encoded whole, in memory that grows with it, and an empty table gives no rows.
     ``with_decoded`` adds what `decode` makes of the ids, in the same pass, to check a round trip.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))

@@ -62,7 +62,7 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing.
     Nor do vectors of different lengths, or rows with a null id, which are kept with a null
-    ``component_id``. Repeated rows link with each other. Other columns are ignored.
+    ``component_id``. Repeated rows link with each other. Other columns are ignored, and no rows give none.
     """
     if not (0 < threshold <= 1 and 0 < forest.recall < 1):
         raise ValueError("threshold and recall must be between 0 and 1")

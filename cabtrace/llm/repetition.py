@@ -56,7 +56,8 @@ def judge_repetition(
     - ``kept``: not that, and neither the covered share nor the longest repeat is over its limit.
 
     A null text has no words, so all is 0 and it fails. Rows are judged alone, whatever their ids.
-    Results replace carried columns of the same name.
+    Results replace carried columns of the same name. A very long text gets one suffix array, in memory that
+    grows with it, and an empty table gives no rows.
     """
     carried = [name for name in carry if name.lower() not in ("base_failed", "kept")]
     measured = annotate(

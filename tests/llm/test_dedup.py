@@ -21,8 +21,8 @@ from corpus import (
 from pyspark.sql import functions as F
 from support import frame, rows_of
 
-from cabtrace.llm import queries, set_sketch
-from cabtrace.llm.arrays import mix
+from cabtrace.llm import queries, set_sketch, similarity
+from cabtrace.llm.arrays import GOLDEN, mix
 from cabtrace.llm.embedding_dedup import Forest, near_duplicate_vectors
 from cabtrace.llm.line_dedup import chunk_lines, remove_repeated_lines
 from cabtrace.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -94,6 +94,16 @@ def test_the_threshold_is_exact_and_odd_texts_link_with_nothing(spark):
     assert [row["component_id"] for row in rows_of(result, "doc_id")[:4]] == [0, 0, 2, 3]
 
 
+def test_links_rest_on_the_words_even_if_all_their_hashes_collide(monkeypatch):
+    monkeypatch.setattr(Texts, "word_hashes", property(lambda own: np.ones(len(own.words.starts), np.uint64)))
+    column = pa.array([prose(1, 60), prose(2, 60), prose(1, 60).upper()])
+    similar = similarity._compare_sets(Similarity(), pa.record_batch({"cell": [0] * 3, "content": column}))
+    assert similar(np.array([0, 0]), np.array([1, 2])).tolist() == [False, True]
+    texts = Texts(column, fold_case=True)
+    _, digests, _ = similarity.describe_sets(texts, texts.bounds[:-1], texts.bounds[1:], *np.ones((2, 3, 1)))
+    assert digests[0] == digests[2] != digests[1]
+
+
 def test_groups_larger_than_a_tile_lose_no_link_without_broadcasts(spark):
     base, chain = prose(1, 120), prose(2, 400).split()
     texts = [edited(base, seed, 1 + seed % 5) for seed in range(120)] + [base.upper()] * 50
@@ -133,6 +143,20 @@ def test_chunks_tile_a_text_and_resist_shifts():
     assert len(chunks) > 80 and chunks[2:] == shifted[2 - len(chunks) :]
 
 
+def test_chunks_end_where_a_plain_rolling_hash_says():
+    generator = random.Random(5)
+    lines = [generator.choice(["", "same", "same", prose(n, 3)]) for n in range(400)]
+    apart = Texts(pa.array(lines))
+    own = apart.hashes(apart.bounds[:-1], apart.bounds[1:] - 1).tolist()
+    sums = [own[0], *((above + int(GOLDEN) * line) % 2**64 for above, line in pairwise(own))]
+    rolling = mix(np.array(sums, np.uint64)).tolist()
+    lowest = {n + 1 for n in range(1, len(lines) - 2) if rolling[n - 1] > rolling[n] < rolling[n + 1]}
+    tied = {n + 1 for n in range(len(lines) - 1) if rolling[n] == rolling[n + 1]}
+    parts = (lines[first:end] for first, end in pairwise(sorted({0, len(lines)} | lowest | tied)))
+    expected = ["\n".join(part).encode() for part in parts if sum(map(bool, part)) >= 2]
+    assert [chunk for _, chunk in chunks_of("\n".join(lines))] == expected
+
+
 def test_line_dedup_query_removes_exactly_the_later_chunks_and_windows(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     seen, first_copies, changed = set(), {}, 0
@@ -332,9 +356,15 @@ def test_odd_vectors(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
-def test_embedding_query(spark, sample_dir):
-    matrix = np.array(
+def test_embedding_query_with_planted_copies(spark, sample_dir, tmp_path):
+    given = np.array(
         pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
     )
-    rows = rows_of(queries.near_duplicate_embeddings(spark, sample_dir), "vec_id")
-    assert [row["n_links"] for row in rows] == cosine_links(matrix).sum(axis=1).tolist()
+    noise = np.random.default_rng(2).normal(scale=0.2 * given.std(), size=given[:60].shape)
+    matrix = np.vstack([given, given[np.arange(60) % 25] + noise])
+    vectors(spark, enumerate(matrix.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = rows_of(queries.near_duplicate_embeddings(spark, str(tmp_path)), "vec_id")
+    links = cosine_links(matrix)
+    lowest = lowest_reachable(range(len(matrix)), np.argwhere(links).tolist())
+    assert links.any() and [row["n_links"] for row in rows] == links.sum(axis=1).tolist()
+    assert [row["component_id"] for row in rows] == list(lowest.values())

@@ -64,7 +64,7 @@ def test_repetition_limits_and_odd_rows(spark):
     texts = [
         repeating(15, 70), repeating(15, 69), repeating(200, 2_000), repeating(201, 2_000), repeating(9, 32)
     ]
-    texts += [*ODD_TEXTS, prose(3, 200_000, vocabulary=50)]
+    texts += [*ODD_TEXTS, prose(3, 200_000, vocabulary=50), texts[0]]
     docs = documents(spark, texts).withColumns({"kept": F.lit("x"), "n_words": F.lit("y")})
     rows = rows_of(repetition.judge_repetition(docs, carry=["doc_id", "kept", "n_words"]), "doc_id")
     assert measured(rows) == list(map(base_measures, texts))
@@ -185,6 +185,34 @@ def test_propagation_is_personalised_page_rank(spark):
     assert found == pytest.approx(np.linalg.solve(np.eye(30) - walks, starts[1]), abs=1e-3)
 
 
+def test_the_query_on_linked_pages_agrees_with_a_dense_solve(spark, tmp_path):
+    generator, tiers = np.random.default_rng(4), np.arange(40) // 10
+    linked = (generator.random((40, 40)) < 0.15) & (tiers[:, None] + 1 == tiers)
+    is_trusted, is_blocked = np.arange(40) < 3, np.arange(40) >= 34
+    hosts = [f"h{n}.{'com' if is_trusted[n] else 'net' if is_blocked[n] else 'org'}" for n in range(40)]
+    rows = [(f"http://{host}/fr/", [*np.compress(row, hosts)] or None) for host, row in zip(hosts, linked)]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = rows_of(queries.url_verdicts(spark, str(tmp_path)), "page_id")
+
+    along, against = (0.85 * own / np.maximum(own.sum(axis=1), 1)[:, None] for own in (linked, linked.T))
+    systems = (along.T, is_trusted), (against.T, is_blocked), (along * ~is_blocked[:, None], is_blocked)
+    trust, distrust, exposure = scores = [np.linalg.solve(np.eye(40) - step, seed) for step, seed in systems]
+    for name, expected in zip(("trust", "distrust", "exposure"), scores):
+        assert [row[name] for row in found] == pytest.approx(expected, abs=1e-3)
+    by_links = (np.maximum(distrust, exposure) >= 0.5) & (distrust > trust) & ~is_trusted & ~is_blocked
+    assert by_links.sum() > 3 and [row["verdict"] == "block" for row in found] == [*(is_blocked | by_links)]
+
+
+def test_given_seeds_tied_rules_and_a_link_at_the_end_of_a_long_page(spark):
+    table = pages(spark, [("http://fan.org/", ["listed.org"]), "http://casino.org/", "http://tie.org/"])
+    table = table.withColumn("html", F.concat(F.repeat(F.lit("<p>filler</p>"), 200_000), "html"))
+    given = [{"host": "LISTED.org", "distrust": 1.0}, {"host": "casino.org", "trust": 1.0}, {"trust": 1.0}]
+    seeds = frame(spark, given * 2, "host string, trust double, distrust double")
+    tied = rules(spark, [("tie.org", "/", "allow"), ("tie.org", "/", "block")])
+    rows = rows_of(url_filter.filter_urls(table, tied, ["casino"], seeds=seeds), "page_id")
+    assert [row["verdict"] for row in rows] == ["block", "allow", "block"] and rows[0]["exposure"] == 0.85
+
+
 def test_gradients_against_finite_differences():
     generator = np.random.default_rng(0)
     weights = {
@@ -235,6 +263,38 @@ def test_one_insult_is_found_anywhere_in_a_long_text_and_with_a_new_ending(model
     assert (model.scores(pa.array(texts)) >= 0.3).tolist() == [False, True, True, True, True]
 
 
+def plain_logit(weights, window: list[np.ndarray]) -> float:
+    """The network on one window, a word at a time."""
+    halves = []
+    for direction, order in (("forward", 1), ("backward", -1)):
+        states = [np.zeros(len(weights["query"]))]
+        for word in window[::order]:
+            fed = np.split(weights[f"{direction}_input"] @ word, 3)
+            recalled = np.split(weights[f"{direction}_state"] @ states[-1], 3)
+            update, reset = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            states.append((1 - update) * states[-1] + update * np.tanh(fed[2] + reset * recalled[2]))
+        halves.append(states[1:][::order])
+    states = np.hstack(halves)
+    attention = np.exp(np.tanh(states @ weights["attention"].T) @ weights["query"])
+    return np.average(states, axis=0, weights=attention) @ weights["output"] + weights["bias"][0]
+
+
+def test_scores_equal_those_of_a_plain_reader_of_every_window(model):
+    def features(word: str) -> np.ndarray:
+        return model.vectors(toxicity._Words.of(pa.array([word])), model.evidence)[:, 0].astype(float)
+
+    texts = [None, *(prose(size, size, 500) for size in (1, 32, 33, 56)), insulting(prose(9, 130, 500), 0)]
+    expected = []
+    for text in texts:
+        words = [*map(features, words_of(text)), *[features("")] * (32 - len(words_of(text)))]
+        starts = {*range(0, len(words) - 32, 24), len(words) - 32}
+        logits = np.array([plain_logit(model.weights, words[start : start + 32]) for start in starts])
+        mass = np.sum((1 + np.exp(-logits)) ** -4)
+        summary = [logits.max(), np.log1p(mass), np.sqrt(mass / len(logits)), 1]
+        expected.append(1 / (1 + np.exp(-model.head @ summary)))
+    assert model.scores(pa.array(texts * 2)) == pytest.approx(expected * 2, rel=1e-3)
+
+
 def test_scores_of_odd_rows(spark, model):
     docs = documents(spark, [*ODD_TEXTS, (None, "grobnik")]).withColumns(
         {"score": F.lit("x"), "predicted": F.lit(1)}

@@ -1,6 +1,8 @@
 """The stages in a row: each one's decisions take effect, and what is clean comes through."""
 
-from corpus import ODD_TEXTS, edited, prose
+from collections import Counter
+
+from corpus import ODD_TEXTS, documents, edited, prose
 from support import frame, rows_of
 
 import corpus_pipeline
@@ -49,6 +51,23 @@ def test_every_stage_removes_its_own_kind(spark, tmp_path):
     assert all(row["bin_id"] is not None for row in pieces)
 
 
+def test_long_texts_repeated_rows_and_null_ids_without_a_source(spark, tmp_path):
+    long = "\n".join(prose(seed, 400) for seed in range(420))
+    lines = f"{prose(1_000, 60)}\n{prose(1_001, 60)}"
+    rows = [(1, long), (2, long.replace("\n", " ")), (3, lines), (3, lines), (None, lines), (4, None)]
+    docs = documents(spark, [*rows, (5, long)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    distinct = [rows[0], *rows[3:]]
+    for (name, stage), kept in zip(corpus_pipeline.STAGES, [[*rows, (5, long)], rows, distinct, distinct]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        assert Counter(hash(tuple(row)) for row in docs.collect()) == Counter(map(hash, kept)), name
+    pieces = Counter(row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, "").collect())
+    assert pieces.pop(1) > 100 and pieces == {3: 1, 4: 1, None: 1}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -70,7 +70,7 @@ def test_bpe_query_matches_the_library(spark, sample_dir, ranks):
 
 def test_bpe_of_odd_rows(spark, ranks):
     every_character = "".join(f"{chr(point)}a{chr(point)} {chr(point)}1" for point in range(0x500))
-    texts = [*ODD_TEXTS, every_character, "one"]
+    texts = [*ODD_TEXTS, every_character, "one", "internationalisation " * 420_000]
     docs = documents(spark, [*texts, (None, "no id")]).withColumns({"ids": F.lit(0), "c0": F.col("text")})
     encoded = bpe.encode(docs, ranks, carry=["c0", "ids"])
     assert encoded.columns == ["c0", "ids"]
@@ -173,6 +173,13 @@ def test_every_latin_character_beside_each_kind_of_neighbour(encoder, tokenizer)
         assert own.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_a_text_longer_than_a_slice_is_stored_whole(spark, tmp_path, encoder):
+    phrase, repeats = f"{prose(1, 50)} ", 4_000
+    token_store.write_tokens(documents(spark, [phrase * repeats]), str(tmp_path), encoder, 1)
+    (row,) = rows_of(token_store.read_tokens(spark, str(tmp_path)))
+    assert row["ids"] == packed(library_ids([phrase])[0][:-1] * repeats + [1])
+
+
 def test_an_empty_store(spark, tmp_path):
     token_store.write_tokens(documents(spark, []), str(tmp_path), queries.word_encoder(), 1)
     assert token_store.read_tokens(spark, str(tmp_path)).count() == 0
@@ -197,7 +204,7 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
         bins[number].append((size, source, cluster))
 
 
-def assert_is_packing(rows, capacity):
+def assert_is_packing(rows, capacity, free_sources=()):
     bins = defaultdict(list)
     for row in rows:
         bins[row["bin_id"]].append(row)
@@ -210,7 +217,7 @@ def assert_is_packing(rows, capacity):
         ]
         assert total <= capacity
         for name in ("source", "cluster_id"):
-            labels = [row[name] for row in held if row[name] is not None]
+            labels = [row[name] for row in held if row[name] not in (None, *free_sources)]
             assert len(labels) == len(set(labels))
     return sum(row["n_tokens"] for row in rows) / (capacity * len(bins))
 
@@ -223,6 +230,31 @@ def test_packing_query_places_every_token_tightly(spark, sample_dir):
         assert row["token_start"] == reached[row["doc_id"]]
         reached[row["doc_id"]] += row["n_tokens"]
     assert list(reached.values()) == list(map(len, library_ids(sample_texts(sample_dir))))
+    assert len({row["bin_id"] for row in rows}) == pytest.approx(plain_best_fit(rows, 2048), abs=1)
+
+
+def plain_best_fit(pieces: list[dict], capacity: int) -> int:
+    """The bins that trying every bin for every piece takes. It may break ties in another way."""
+    bins = []
+    for piece in sorted(pieces, key=lambda row: -row["n_tokens"]):
+        labels = {(name, piece[name]) for name in ("source", "cluster_id") if piece[name] is not None}
+        fitting = [own for own in bins if own[0] >= piece["n_tokens"] and not own[1] & labels]
+        if not fitting:
+            bins.append([capacity, set()])
+        chosen = min(fitting, key=lambda own: own[0], default=bins[-1])
+        chosen[:] = chosen[0] - piece["n_tokens"], chosen[1] | labels
+    return len(bins)
+
+
+def test_a_dominant_source_does_not_leave_bins_empty(spark):
+    docs = spark.range(4_000).selectExpr(
+        "id AS doc_id",
+        "20 + pmod(hash(id), 560) AS n_tokens",
+        "IF(id % 10 > 0, 'crawl', concat('s', id % 70)) AS source",
+        "id DIV 4 AS cluster_id",
+    )
+    assert assert_is_packing(rows_of(packing.pack_best_fit(docs)), 2048, ["crawl"]) > 0.95
+    assert assert_is_packing(rows_of(packing.pack_best_fit(docs, free_sources=[])), 2048) < 0.2
 
 
 def test_near_and_equal_copies_never_share_a_bin(spark, tmp_path):
