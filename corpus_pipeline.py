@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the
-last return the columns they were given, with ``n_chars`` following the text where that was cut.
+last return the columns they were given, with ``n_chars`` following the text where that was cut. Every
+stage reads whole texts however long they are, leaves other columns alone whatever their names, and makes
+an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +16,51 @@ from cabtrace.sources.scratch import materialize, release
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on the folder's labels does not reject."""
+    """Keep the documents that a model trained on the folder's labels does not reject.
+
+    A null text is scored as an empty one, and a score right at the threshold is rejected. Ids play no
+    part, so repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of runs of lines, and drop the documents that this leaves without a word."""
+    """Cut later copies of runs of lines, and drop the documents that this leaves without a word.
+
+    The copy with the lowest id stays, and repeated rows tie and all stay. Null and empty texts and rows
+    with a null id pass unchanged.
+    """
     bound_transfers(spark)
     return _what_remains(line_dedup.remove_repeated_lines, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    A similarity right at the threshold links, and of repeated rows one stays. Texts that are null or have
+    no word, and rows with a null id, all stay.
+    """
     bound_transfers(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of long passages, and drop the documents that this leaves without a word."""
+    """Cut later copies of long passages, and drop the documents that this leaves without a word.
+
+    The copy with the lowest id stays, and repeated rows tie and all stay. Null and empty texts and rows
+    with a null id pass unchanged.
+    """
     bound_transfers(spark)
     return _what_remains(substring_dedup.remove_repeated_passages, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    A long text is cut into pieces, and a null or empty one is the end id alone. Repeated rows are all
+    packed, in different sequences. A null or missing source conflicts with nothing, and among equally
+    tight sequences the choice is fixed.
+    """
     bound_transfers(spark)
     return packing.pack_best_fit(packing.measure_documents(docs, queries.word_encoder(), queries.END_ID))
 
