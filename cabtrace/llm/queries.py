@@ -25,7 +25,7 @@ from cabtrace.llm import (
 )
 from cabtrace.llm.batches import bound_transfers
 from cabtrace.llm.tokenizing import WordEncoder
-from cabtrace.sources.scratch import scratch_folder
+from cabtrace.sources.scratch import materialize, release, scratch_folder
 from cabtrace.sources.tables import small_table
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -181,7 +181,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = f"{FIXED_POINT_SCALE} * CAST(c AS double)"
     entry = f"IF(abs({scaled}) < pow(2, 63), try_add(floor({scaled}), {FIXED_POINT_OFFSET}), NULL)"
     embeddings = table(spark, data_dir, "embeddings")
-    rows = embeddings.selectExpr("vec_id", f"transform(embedding, c -> {entry}) AS x")
+    rows = materialize(embeddings.selectExpr("vec_id", f"transform(embedding, c -> {entry}) AS x"), "fixed")
     model = whitening.fit_whitening(rows, WHITENED_COMPONENTS, "x")
 
     n, sums = F.lit(model.n).cast("long"), F.lit(model.sums.tolist()).try_cast("array<bigint>")
@@ -189,6 +189,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
     deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: F.try_add(total, square))
     whitened = whitening.whiten(rows.withColumn("deviation", deviation), model, "x", ["vec_id", "deviation"])
+    release(rows)
     return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),

@@ -10,35 +10,39 @@ also keeps a product's block numbers on the driver, so each product takes a boun
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix
+from py4j.java_gateway import JavaObject
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from cabtrace.llm.arrays import unpack
-from cabtrace.llm.batches import LARGE_ROWS, Columns, map_slices, quoted
+from cabtrace.llm.batches import LARGE_ROWS, Columns, map_partitions, map_slices, quoted
 from cabtrace.llm.spans import neutral_names
 from cabtrace.sources.scratch import materialize, staged
-from cabtrace.sources.tables import empty_table
+from cabtrace.sources.tables import empty_table, small_table
 
 # A component whose variance is below this share of the largest holds only rounding errors.
 _NEGLIGIBLE = 1e-12
 
+# The fields in which MLlib stores a local matrix, and the type code of a dense one.
+_MATRIX, _DENSE = MatrixUDT.sqlType().toNullable(), 1
+
 
 @dataclass(frozen=True)
 class Blocking:
     """The bytes of rows in a block, and the files of blocks in a panel. Neither changes the result."""
 
     block_bytes: int = 2**21
-    panel_files: int = 4_096
+    panel_files: int = 2_048
 
 
 @dataclass(frozen=True)
@@ -108,18 +112,9 @@ def whiten(
     unstored = _centred_blocks(rows, vector, carried, model.mean, blocking)
     labels = unstored.schema["labels"].dataType.elementType
     schema = StructType([StructField("label", labels), *StructType.fromDDL("whitened array<double>")])
-    width = len(model.variances)
-
-    def to_rows(block_labels: pa.Array, projected: pa.Array) -> Columns:
-        values = unpack(projected, np.float64)[0]
-        offsets = np.arange(0, len(values) + 1, width)
-        return block_labels.flatten(), pa.LargeListArray.from_arrays(offsets, values)
 
     with staged(unstored, "blocks", LARGE_ROWS) as blocks:
-        parts = [
-            materialize(map_slices(panel.times(model.matrix), to_rows, schema), "whitened")
-            for panel in _panels(blocks, len(model.sums), blocking)
-        ]
+        parts = [panel.times(model.matrix, schema) for panel in _panels(blocks, len(model.sums), blocking)]
     parts = parts or [empty_table(rows.sparkSession, schema)]
     columns = [*(f"label.{name}" for name in neutral_names(carried)), "whitened"]
     return reduce(lambda one, other: one.union(other), parts).select(*columns).toDF(*carried, "whitened")
@@ -133,7 +128,7 @@ def identity_error(whitened: DataFrame, blocking: Blocking = Blocking()) -> floa
 
 def _moments(rows: DataFrame, vector: str, blocking: Blocking) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of usable vectors, their sum and their covariance."""
-    vectors = rows.select(_usable(vector).alias("vector")).where("vector IS NOT NULL")
+    vectors = _usable(rows, vector)
     lengths = vectors.groupBy(F.size("vector").alias("size")).count()
     n, size = lengths.select(F.max(F.struct("count", "size"))).first()[0] or (0, 0)
     if not n:
@@ -144,26 +139,27 @@ def _moments(rows: DataFrame, vector: str, blocking: Blocking) -> tuple[int, np.
         return n, sums, sum(panel.scatter() for panel in _panels(blocks, size, blocking)) / n
 
 
-def _usable(vector: str) -> Column:
-    """The vector as doubles, or null unless it has entries and all are finite."""
-    doubles = quoted(vector).cast("array<double>")
-    return F.when(F.forall(doubles, lambda entry: F.abs(entry) < math.inf) & (F.size(doubles) > 0), doubles)
+def _usable(rows: DataFrame, vector: str, *others: Column) -> DataFrame:
+    """Some other columns and the ``vector``, as doubles, where that has entries and all are finite."""
+    # These functions are compiled, unlike lambdas. A search that meets a null entry gives null.
+    is_bounded = (F.array_min("vector") > -math.inf) & (F.array_max("vector") < math.inf)
+    doubles = rows.select(*others, quoted(vector).cast("array<double>").alias("vector"))
+    return doubles.where(is_bounded & ~F.array_contains("vector", math.nan))
 
 
 def _centred_blocks(
     rows: DataFrame, vector: str, carry: Sequence[str], mean: np.ndarray, blocking: Blocking
 ) -> DataFrame:
-    """Each ``block`` has ``height`` centred rows as ``values``, and their carried columns as ``labels``."""
+    """Each ``block`` has a ``matrix`` of centred rows, and their carried columns as ``labels``."""
     fields = (quoted(name).alias(neutral) for name, neutral in zip(carry, neutral_names(carry)))
-    label = F.struct(F.lit(True).alias("present"), *fields)
-    usable = rows.select(label.alias("label"), _usable(vector).alias("vector"))
+    usable = _usable(rows, vector, F.struct(F.lit(True).alias("present"), *fields).alias("label"))
     labels = StructField("labels", ArrayType(usable.schema.toNullable()["label"].dataType))
 
     def to_block(own_labels: pa.Array, vectors: pa.Array) -> Columns:
         centred = vectors.flatten().to_numpy().reshape(len(vectors), -1) - mean
-        return pa.ListArray.from_arrays([0, len(vectors)], own_labels), [len(vectors)], [centred.tobytes()]
+        return pa.ListArray.from_arrays([0, len(vectors)], own_labels), [_fields_of(centred)]
 
-    schema = StructType([labels, *StructType.fromDDL("height int, values binary")])
+    schema = StructType([labels, StructField("matrix", _MATRIX)])
     blocks = map_slices(usable.where(F.size("vector") == len(mean)), to_block, schema, blocking.block_bytes)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
@@ -171,54 +167,75 @@ def _centred_blocks(
 def _panels(blocks: DataFrame, size: int, blocking: Blocking) -> Iterator["_Panel"]:
     for files in batched(sorted(blocks.inputFiles()), blocking.panel_files):
         part = blocks.sparkSession.read.schema(blocks.schema).parquet(*files)
-        heights = part.select("block", "height").toArrow().sort_by("block")
-        if len(heights):
-            yield _Panel(part, *(column.to_numpy() for column in heights.columns), size)
+        keys, heights = (column.to_numpy() for column in part.select("block", "matrix.numRows").toArrow())
+        if len(keys):
+            yield _Panel(part, keys, (int(heights.max()), size), math.ceil(math.sqrt(len(files))))
 
 
 class _Panel:
-    """Stored blocks, numbered in the order of their ``keys``. Zero rows fill them up to one height."""
-
-    def __init__(self, blocks: DataFrame, keys: np.ndarray, heights: np.ndarray, size: int) -> None:
-        self._blocks, self._context = blocks, blocks.sparkSession.sparkContext
-        self._values = blocks.select("block", "values").rdd
-        self._directory = self._context.broadcast((keys, heights))
-        self._count, self._shape = len(keys), (int(heights.max()), size)
-        self._side = math.ceil(math.sqrt(self._values.getNumPartitions()))
-
-    def scatter(self) -> np.ndarray:
-        side = self._side
-        left = self._matrix(lambda number: (number, number % side), self._count)
-        right = self._matrix(lambda number: (number, number // side % side), self._count)
-        partial_sums = left.transpose().multiply(right).blocks
-        return partial_sums.map(lambda block: block[1].toArray()).treeReduce(np.add)
-
-    def times(self, matrix: np.ndarray) -> DataFrame:
-        """The ``labels`` of each block, and its rows times the matrix."""
-        side, directory = self._side, self._directory
-        copies = self._context.parallelize(range(side), side).map(lambda n: ((n, n), _as_local(matrix)))
-        diagonal = BlockMatrix(copies, *matrix.shape, *(side * extent for extent in matrix.shape))
-        grid = self._matrix(lambda number: divmod(number, side), math.ceil(self._count / side))
+    """Stored blocks of at most a ``shape``, numbered by their ``keys``, for a grid of ``side`` columns.
 
-        def keyed(block: tuple[tuple[int, int], DenseMatrix]) -> tuple[int, bytes]:
-            (row, column), values = block
-            key, height = (entries[row * side + column] for entries in directory.value)
-            return int(key), values.toArray()[:height].tobytes()
-
-        projected = grid.multiply(diagonal).blocks.map(keyed).toDF("block bigint, projected binary")
-        labels = self._blocks.select("block", "labels").hint("merge")
-        return labels.join(projected, "block").drop("block")
-
-    def _matrix(self, place_of: Callable[[int], tuple[int, int]], block_rows: int) -> BlockMatrix:
-        directory, (height, size) = self._directory, self._shape
+    A block may have fewer rows. No product pairs it with the rows of another, so it needs no padding.
+    """
 
-        def placed(row: tuple[int, bytes]) -> tuple[tuple[int, int], DenseMatrix]:
-            key, values = row
-            filled = np.frombuffer(values.ljust(8 * height * size, b"\0")).reshape(height, size)
-            return place_of(int(directory.value[0].searchsorted(key))), _as_local(filled)
+    def __init__(self, blocks: DataFrame, keys: np.ndarray, shape: tuple[int, int], side: int) -> None:
+        numbers = small_table(blocks.sparkSession, "block bigint, number bigint", keys, np.arange(len(keys)))
+        self._blocks = _with_local_matrices(blocks).join(F.broadcast(numbers), "block")
+        self._count, self._shape, self._side = len(keys), shape, side
 
-        return BlockMatrix(self._values.map(placed), height, size, block_rows * height, self._side * size)
+    def scatter(self) -> np.ndarray:
+        side, size = self._side, self._shape[1]
+        left, right = (
+            _block_matrix(self._blocks, f"number, {column} % {side}", self._shape, (self._count, side))
+            for column in ("number", f"(number DIV {side})")
+        )
+        partial_sums = _blocks_of(left.transpose().multiply(right)).select(F.posexplode("matrix.values"))
+        totals = partial_sums.groupBy("pos").agg(F.sum("col").alias("total")).toArrow().sort_by("pos")
+        return totals["total"].to_numpy().reshape(size, size)
+
+    def times(self, matrix: np.ndarray, schema: StructType) -> DataFrame:
+        """A table of each row's label and its product with the matrix."""
+        side, spark = self._side, self._blocks.sparkSession
+        rows = _block_matrix(
+            self._blocks, f"number DIV {side}, number % {side}", self._shape, (-(-self._count // side), side)
+        )
+        single = pa.table({"matrix": pa.array([_fields_of(matrix)], to_arrow_type(_MATRIX))})
+        with staged(spark.createDataFrame(single), "factor") as factor:
+            copies = _with_local_matrices(factor).selectExpr("*", f"explode(sequence(0L, {side - 1})) AS n")
+            product = _blocks_of(rows.multiply(_block_matrix(copies, "n, n", matrix.shape, (side, side))))
+            projected = product.selectExpr(f"row * {side} + column AS number", "matrix")
+            labelled = self._blocks.select("number", "labels").hint("merge").join(projected, "number")
+            return materialize(map_partitions(labelled, _to_rows, schema), "whitened")
+
+
+def _to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        for labels, matrix in zip(batch["labels"], batch["matrix"]):
+            order = "C" if matrix["isTransposed"].as_py() else "F"
+            rows = matrix["values"].values.to_numpy().reshape(len(labels), -1, order=order)
+            yield labels.values, pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1])
+
+
+def _fields_of(matrix: np.ndarray) -> dict:
+    shape = dict(zip(("numRows", "numCols"), matrix.shape))
+    return {"type": _DENSE, **shape, "values": matrix.ravel(), "isTransposed": True}
+
+
+def _with_local_matrices(table: DataFrame) -> DataFrame:
+    """A stored table, read so that the fields of its ``matrix`` are one of MLlib's."""
+    fields = [StructField("matrix", MatrixUDT()) if own.name == "matrix" else own for own in table.schema]
+    return table.sparkSession.read.schema(StructType(fields)).parquet(*table.inputFiles())
+
+
+def _block_matrix(blocks: DataFrame, place: str, shape: tuple[int, int], grid: tuple[int, int]) -> JavaObject:
+    """The BlockMatrix that has each ``matrix`` at the block row and column that ``place`` computes.
+
+    PySpark's wrapper class makes this same call, but first pickles every single entry through Python.
+    """
+    placed = blocks.selectExpr(f"struct({place})", "matrix")
+    return callMLlibFunc("createBlockMatrix", placed, *shape, shape[0] * grid[0], shape[1] * grid[1])
 
 
-def _as_local(matrix: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*matrix.shape, matrix.ravel("F"))
+def _blocks_of(block_matrix: JavaObject) -> DataFrame:
+    blocks = callMLlibFunc("getMatrixBlocks", block_matrix).toDF("place", "matrix")
+    return blocks.select("place.*", F.unwrap_udt("matrix")).toDF("row", "column", "matrix")
