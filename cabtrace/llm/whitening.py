@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -165,7 +166,7 @@ def _centred_blocks(
 
 
 def _panels(blocks: DataFrame, size: int, blocking: Blocking) -> Iterator["_Panel"]:
-    for files in batched(sorted(blocks.inputFiles()), blocking.panel_files):
+    for files in batched(_files_of(blocks), blocking.panel_files):
         part = blocks.sparkSession.read.schema(blocks.schema).parquet(*files)
         keys, heights = (column.to_numpy() for column in part.select("block", "matrix.numRows").toArrow())
         if len(keys):
@@ -224,7 +225,11 @@ def _fields_of(matrix: np.ndarray) -> dict:
 def _with_local_matrices(table: DataFrame) -> DataFrame:
     """A stored table, read so that the fields of its ``matrix`` are one of MLlib's."""
     fields = [StructField("matrix", MatrixUDT()) if own.name == "matrix" else own for own in table.schema]
-    return table.sparkSession.read.schema(StructType(fields)).parquet(*table.inputFiles())
+    return table.sparkSession.read.schema(StructType(fields)).parquet(*_files_of(table))
+
+
+def _files_of(table: DataFrame) -> list[str]:
+    return sorted(map(unquote, table.inputFiles()))
 
 
 def _block_matrix(blocks: DataFrame, place: str, shape: tuple[int, int], grid: tuple[int, int]) -> JavaObject:
