@@ -27,7 +27,7 @@ from cabtrace.sources.serving_table import (
     replace_days,
     to_positions,
 )
-from cabtrace.sources.versioned import OverlappingRewrite, Rewrite
+from cabtrace.sources.versioned import Rewrite
 
 log = logging.getLogger(__name__)
 
@@ -89,15 +89,17 @@ def run_beside(stream: StreamingQuery, job: Callable[[], object], every_seconds:
     """Run a maintenance job at intervals until the stream ends, and once more then.
 
     In the stream's own application, the small files of its batches are removed once they are replaced and
-    the retention time has passed. A run that another one overtakes is left to the next.
+    the retention time has passed. A run that fails is logged, and the stream goes on.
     """
     ended = False
     while not ended:
         ended = stream.awaitTermination(every_seconds)
         try:
             job()
-        except OverlappingRewrite as overlap:
-            log.warning("Maintenance was skipped: %s", overlap)
+        except Exception:
+            if ended:
+                raise
+            log.exception("Maintenance failed, and will be tried again in %d seconds", every_seconds)
 
 
 def with_rows_after(days: DataFrame, rewrite: Rewrite) -> DataFrame:

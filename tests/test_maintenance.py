@@ -104,7 +104,7 @@ def test_of_two_overlapping_rewrites_the_later_changes_nothing(spark, tmp_path):
     assert times_in(table.read()) == [7] and not table.outdated_folders()
 
 
-def test_ingesting_compacting_and_repairing_at_once_gives_the_batch_result(spark, awkward_dir, tmp_path):
+def test_ingesting_beside_repair_and_compaction_gives_the_batch_result(spark, awkward_dir, tmp_path, caplog):
     (tmp_path / "in box").mkdir()
     inbox, path = MessageFolder(str(tmp_path / "in box"), "parquet"), str(tmp_path / "the table")
     progress, table = Progress(str(tmp_path / "progress"), every_seconds=0), ServingTable(spark, path)
@@ -127,10 +127,18 @@ def test_ingesting_compacting_and_repairing_at_once_gives_the_batch_result(spark
         finally:
             stream.stop()
         upkeep.result()
+    assert "Maintenance failed" not in caplog.text
     expected = run_sql(awkward_dir, sql.statement("ingest_events"))
     assert_same_rows(spark.table("busy").drop("day_ms"), expected)
 
 
+def test_a_failed_maintenance_run_is_logged_and_tried_again(caplog):
+    ended, divisors = iter([False, False, True]), [1, 1, 0]
+    stream = SimpleNamespace(awaitTermination=lambda _: next(ended))
+    maintenance.run_beside(stream, lambda: 1 / divisors.pop(), 1)
+    assert not divisors and caplog.text.count("Maintenance failed") == 1
+
+
 def test_a_repair_leaves_unread_records_to_the_stream(spark, tmp_path):
     inbox, path = MessageFolder(str(tmp_path / "in")), str(tmp_path / "table")
     progress, table = Progress(str(tmp_path / "progress")), ServingTable(spark, path)
