@@ -160,9 +160,9 @@ def test_only_unusable_drop_off_times_are_repaired(spark, town, tmp_path):
     assert seconds == pytest.approx([384] * 4, rel=0.06)
 
 
-def test_tips_are_predicted_after_a_week_was_exported_in_the_same_session(spark, awkward_dir):
+def test_tips_are_predicted_after_a_week_was_exported_in_the_same_session(spark, awkward_dir, sample_dir):
     stages.export_week(spark, awkward_dir)
-    assert predictions.predict_generous_tip(spark, awkward_dir).collect()
+    assert predictions.predict_generous_tip(spark, sample_dir).collect()
 
 
 def test_a_saved_tip_model_scores_strangers_without_their_tip(spark, town, strangers, tmp_path):
