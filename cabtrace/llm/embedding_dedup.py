@@ -1,57 +1,29 @@
 """Near-duplicate embeddings, by a forest of random-projection trees with spill.
 
 Every node of a tree splits its vectors by a random hyperplane, and a vector close to the plane goes
-both ways. The planes depend on the seed alone, so nothing is fitted and a vector finds all its leaves
-in one pass. Leaves are compared by exact cosine. A pair that shares several leaves counts in the first
-of them only, so links are counted exactly without ever being listed.
+both ways. The trees are fitted on a bounded sample, and every vector is routed through all of them.
+Leaves are compared by exact cosine. A pair that shares several leaves counts in the first of them only,
+so links are counted exactly without ever being listed.
 """
 
 import math
-from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.llm.arrays import GOLDEN, bounds_of, mix, owners, run_bounds
+from cabtrace.llm.arrays import bounds_of, run_bounds
 from cabtrace.llm.batches import Columns, annotate, map_cells, quoted
 from cabtrace.llm.linking import meet_tiles, spanning_forest, tile_of
+from cabtrace.llm.projection_trees import PATH_BITS, Forest, Trees
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.joins import look_up
 from cabtrace.sources.scratch import materialize, materialize_keys, release
 
 _DIGEST = ["digest_1", "digest_2"]
-# The nodes of one level share this many planes, so all projections are one matrix product.
-_PLANES_PER_LEVEL = 8
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Trees are grown to leaves of about ``leaf_size`` vectors before spill, which is ``spill`` standard
-    deviations of a projection to either side. There are so many that a pair right at the threshold
-    shares a leaf with probability ``recall``. A leaf above ``tile_size`` is compared tile by tile.
-    """
-
-    leaf_size: int = 256
-    spill: float = 0.1
-    recall: float = 0.999
-    tile_size: int = 1024
-    seed: int = 0
-
-    def shape(self, vectors: int, threshold: float) -> tuple[int, int]:
-        """The number of trees and their depth."""
-        depth = max(1, math.ceil(math.log2(max(1, vectors) / self.leaf_size)))
-        # The pair's projections are standard normal with the cosine as their correlation.
-        step = 0.005
-        points = self.spill + step * (np.arange(1200) + 0.5)
-        spread = max(1e-9, math.sqrt(2 * (1 - threshold**2)))
-        beyond = [math.erfc((self.spill + threshold * point) / spread) for point in points]
-        parted = step * np.dot(np.exp(-(points**2) / 2), beyond) / math.sqrt(2 * math.pi)
-        missed = max(1e-12, 1 - (1 - parted) ** depth)
-        return math.ceil(math.log(1 - self.recall) / math.log(missed)), depth
 
 
 def near_duplicate_vectors(
@@ -78,7 +50,12 @@ def near_duplicate_vectors(
     )
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
-    found = _compare_leaves(points, threshold, forest)
+    trees = _fit(points, threshold, forest)
+    passes = [
+        _compare_leaves(points, threshold, trees, numbers, forest.tile_size)
+        for numbers in batched(range(trees.count), forest.trees_per_pass)
+    ]
+    found = reduce(DataFrame.union, passes)
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("lowest").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = points.join(counts, "node", "left").join(roots, "node", "left").where("links > 0 OR copies > 1")
@@ -91,7 +68,7 @@ def near_duplicate_vectors(
     )
     leaders = materialize_keys(linked.groupBy("root").agg(F.min("first_id").alias("leader")), "leaders")
     verdicts = materialize_keys(look_up(linked, leaders, ["root"], "inner", _DIGEST), "verdicts")
-    release(points, found, roots, linked, leaders)
+    release(points, *passes, roots, linked, leaders)
 
     component = F.coalesce("leader", "vec_id")
     return look_up(rows.drop("vector"), verdicts, _DIGEST, "left", ["vec_id"]).select(
@@ -102,18 +79,33 @@ def near_duplicate_vectors(
     )
 
 
-def _compare_leaves(points: DataFrame, threshold: float, forest: Forest) -> DataFrame:
+def _fit(points: DataFrame, threshold: float, forest: Forest) -> Trees:
+    """Fit the trees on a sample of the distinct vectors, drawn by digest, and of its commonest length."""
+    count = points.count()
+    if not count:
+        return forest.fit(np.ones((1, 1)), 1, threshold)
+    drawn = points.where(F.pmod(_DIGEST[0], F.lit(max(1, count // forest.sample_size))) == 0)
+    sample = drawn.orderBy(_DIGEST[1]).limit(forest.sample_size).toArrow()["vector"].combine_chunks()
+    lengths = sample.value_lengths().to_numpy()
+    return forest.fit(_unit_rows(sample.filter(lengths == np.bincount(lengths).argmax())), count, threshold)
+
+
+def _compare_leaves(
+    points: DataFrame, threshold: float, trees: Trees, numbers: tuple[int, ...], tile_size: int
+) -> DataFrame:
     """A table with, per cell and linked ``node``, its ``links`` there and the ``lowest`` node they reach."""
-    route = partial(_find_leaves, forest, *forest.shape(points.count(), threshold))
+    route = partial(_find_leaves, trees, numbers)
     routed = annotate(points, [F.col("vector")], route, "leaves array<bigint>", ["node", "copies", "vector"])
     routed = materialize(routed, "routed")
-    members = routed.withColumn("group", F.explode("leaves"))
-    tiles = F.ceil(F.count("*") / forest.tile_size).alias("tiles")
+    members = routed.withColumn("leaf", F.explode("leaves")).drop("leaves")
+    members = members.withColumn("group", F.xxhash64("leaf", F.size("vector")))
+    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
     crowded = materialize_keys(members.groupBy("group").agg(tiles).where("tiles > 1"), "crowded")
     members = look_up(members, crowded, ["group"], "left", ["node"]).fillna(1, ["tiles"])
-    cells = meet_tiles(members, tile_of(F.col("tiles")), F.col("tiles")).drop("tiles", "tile", "other")
-    found = map_cells(cells, partial(_compare_cells, threshold), "node bigint, links bigint, lowest bigint")
-    found = materialize(found, "found")
+    cells = meet_tiles(members, tile_of(F.col("tiles")), F.col("tiles"))
+    cells = cells.select("cell", "side", "leaf", "node", "copies", "vector")
+    compare = partial(_compare_cells, threshold, trees)
+    found = materialize(map_cells(cells, compare, "node bigint, links bigint, lowest bigint"), "found")
     release(routed, crowded)
     return found
 
@@ -125,58 +117,61 @@ def _unit_rows(column: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-@lru_cache(maxsize=64)
-def _planes(seed: int, tree: int, depth: int, dimensions: int) -> np.ndarray:
-    return np.random.default_rng([seed, tree]).standard_normal((dimensions, depth * _PLANES_PER_LEVEL))
-
-
-def _find_leaves(forest: Forest, trees: int, depth: int, column: pa.Array) -> Columns:
-    """Each vector's leaves. A node is named by a hash of its tree, its path and the vectors' length."""
+def _find_leaves(trees: Trees, numbers: tuple[int, ...], column: pa.Array) -> Columns:
+    """Each vector's leaves in the trees with these numbers."""
     lengths, found = column.value_lengths().to_numpy(), []
-    for dimensions in np.unique(lengths).tolist():
+    for dimensions in np.unique(lengths):
         chosen = np.flatnonzero(lengths == dimensions)
         units = _unit_rows(column.take(chosen))
-        for tree in range(trees):
-            projections = units @ _planes(forest.seed, tree, depth, dimensions)
-            rows = np.arange(len(chosen))
-            nodes = mix(np.full(len(chosen), dimensions << 32 | tree, np.uint64))
-            for level in range(depth):
-                planes = level * _PLANES_PER_LEVEL + nodes.view(np.int64) % _PLANES_PER_LEVEL
-                heights = projections[rows, planes]
-                below, above = heights <= forest.spill, heights >= -forest.spill
-                rows = np.concatenate([rows[below], rows[above]])
-                nodes = mix(np.concatenate([nodes[below] + GOLDEN, nodes[above] - GOLDEN]))
-            found.append((chosen[rows], nodes.view(np.int64)))
+        for tree in numbers:
+            rows, leaves = trees.leaves(units, tree)
+            found.append((chosen[rows], leaves))
     rows, leaves = map(np.concatenate, zip(*found))
     return [pa.LargeListArray.from_arrays(bounds_of(np.bincount(rows)), leaves[np.argsort(rows)])]
 
 
-def _compare_cells(threshold: float, rows: pa.RecordBatch) -> Columns:
-    cells = pairwise(run_bounds(rows["cell"].to_numpy()))
-    return [*map(np.concatenate, zip(*(_compare_cell(threshold, rows[first:end]) for first, end in cells)))]
+def _compare_cells(threshold: float, trees: Trees, rows: pa.RecordBatch) -> Columns:
+    cells = (rows[first:end] for first, end in pairwise(run_bounds(rows["cell"].to_numpy())))
+    return [*map(np.concatenate, zip(*(_compare_cell(threshold, trees, cell) for cell in cells)))]
 
 
-def _compare_cell(threshold: float, rows: pa.RecordBatch) -> Columns:
+def _compare_cell(threshold: float, trees: Trees, rows: pa.RecordBatch) -> Columns:
     units, sides = _unit_rows(rows["vector"]), rows["side"].to_numpy()
-    linked = np.triu(units @ units.T >= threshold, 1)
     if sides.any():
-        linked &= sides[:, None] < sides
-    involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-    rows, linked = rows.take(involved), linked[np.ix_(involved, involved)]
-    linked &= ~_share_earlier_leaf(rows)
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        first = np.searchsorted(sides, 1)
+        linked = np.zeros((len(units), len(units)), bool)
+        linked[:first, first:] = units[:first] @ units[first:].T >= threshold
+    else:
+        linked = np.triu(units @ units.T >= threshold, 1)
+    involved, linked = _first_met_here(trees, rows["leaf"][0].as_py(), units, linked)
+    nodes, copies = rows["node"].to_numpy()[involved], rows["copies"].to_numpy()[involved]
+    if not len(nodes):
+        return nodes, nodes, nodes
     cell = np.zeros(len(nodes), np.int64)
     lowest = spanning_forest(cell, sides[involved], nodes, lambda left, right: linked[left, right])
-    links = (linked | linked.T) @ copies
-    return nodes[links > 0], links[links > 0], lowest[links > 0]
-
-
-def _share_earlier_leaf(rows: pa.RecordBatch) -> np.ndarray:
-    """For each pair of rows, whether they also meet in a leaf with a lower name than this one."""
-    owner = owners(bounds_of(rows["leaves"].value_lengths().to_numpy()))
-    leaves = rows["leaves"].flatten().to_numpy()
-    earlier = leaves < rows["group"].to_numpy()[owner]
-    distinct, columns = np.unique(leaves[earlier], return_inverse=True)
-    visits = np.zeros((rows.num_rows, len(distinct)), np.float32)
-    visits[owner[earlier], columns] = 1
-    return visits @ visits.T > 0
+    return nodes, (linked | linked.T) @ copies, lowest
+
+
+def _first_met_here(
+    trees: Trees, leaf: int, units: np.ndarray, linked: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows with links that no leaf of a lower name holds, and those links.
+
+    The linked rows are routed again, tree by tree until no link is left, which spares every shuffled
+    copy of a vector the list of all its leaves.
+    """
+    involved, linked = _with_links(np.arange(len(units)), linked)
+    for tree in range((leaf >> PATH_BITS) + 1):
+        if not len(involved):
+            break
+        rows, leaves = trees.leaves(units[involved], tree)
+        earlier, columns = np.unique(leaves[leaves < leaf], return_inverse=True)
+        visits = np.zeros((len(involved), len(earlier)), np.float32)
+        visits[rows[leaves < leaf], columns] = 1
+        involved, linked = _with_links(involved, linked & (visits @ visits.T == 0))
+    return involved, linked
+
+
+def _with_links(rows: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    has_link = linked.any(axis=0) | linked.any(axis=1)
+    return rows[has_link], linked[has_link][:, has_link]

@@ -23,9 +23,10 @@ from support import frame, rows_of
 
 from cabtrace.llm import queries, set_sketch, similarity
 from cabtrace.llm.arrays import GOLDEN, mix
-from cabtrace.llm.embedding_dedup import Forest, near_duplicate_vectors
+from cabtrace.llm.embedding_dedup import near_duplicate_vectors
 from cabtrace.llm.line_dedup import chunk_lines, remove_repeated_lines
 from cabtrace.llm.near_dedup import drop_near_duplicates, near_duplicates
+from cabtrace.llm.projection_trees import Forest
 from cabtrace.llm.similarity import Similarity
 from cabtrace.llm.substring_dedup import remove_repeated_passages
 from cabtrace.llm.text import Texts
@@ -332,6 +333,59 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert (found <= truth).all() and sum(found) >= 0.99 * truth.sum()
 
 
+def cone_with_pairs(pairs, cosine=0.9001):
+    """Unit vectors with a mean cosine of 0.7. Each of the first half has a partner in the second."""
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(pairs, 63, 2)))[0]
+    own = (cosine - 0.7) / 0.3
+    rests = np.vstack([axes[..., 0], axes @ [own, math.sqrt(1 - own**2)]])
+    return np.column_stack([np.full(len(rests), math.sqrt(0.7)), math.sqrt(0.3) * rests])
+
+
+def test_trees_split_vectors_that_share_a_direction():
+    shares = []
+    for count in (20_000, 80_000):
+        units = cone_with_pairs(count // 2)
+        trees = Forest().fit(units[:2048], count, 0.9)
+        leaves = (trees.leaves(units, tree)[1] for tree in range(trees.count))
+        sizes = np.concatenate([np.unique(own, return_counts=True)[1] for own in leaves])
+        shares.append(sizes @ (sizes - 1) / (count * (count - 1)))
+        assert sizes.max() < count / 20
+    assert shares[1] < 0.7 * shares[0] and shares[1] < 0.5
+
+
+def test_recall_among_vectors_that_share_a_direction_is_the_same_in_any_number_of_passes(spark):
+    matrix = cone_with_pairs(1_500)
+    table = vectors(spark, enumerate(matrix.tolist()))
+    together, apart = (
+        rows_of(near_duplicate_vectors(table, forest=Forest(sample_size=500, trees_per_pass=n)), "vec_id")
+        for n in (1_000, 4)
+    )
+    found, truth = [row["n_links"] for row in together], cosine_links(matrix).sum(axis=1)
+    assert together == apart and (found <= truth).all() and sum(found) >= 0.99 * truth.sum()
+
+
+def test_fitted_trees_keep_their_recall_around_a_shifted_centre():
+    units = cone_with_pairs(2_000)
+    trees, met = Forest().fit(units[:2048], 200_000, 0.9), set()
+    for tree in range(trees.count):
+        left, right = (set(zip(*trees.leaves(half, tree))) for half in np.split(units, 2))
+        met.update(row for row, _ in left & right)
+    assert trees.centre[0] > 0.8 and len(met) >= 0.99 * 2_000
+
+
+def test_planes_keep_away_from_a_dominant_group_of_near_copies():
+    sample = 1 + np.random.default_rng(4).normal(scale=1e-3, size=(500, 16))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    trees = Forest().fit(sample, 100_000, 0.9)
+    assert trees.count < 30 and not trees.centre.any()
+
+
+def test_a_cosine_right_at_the_threshold_links(spark):
+    rows = [[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1 - 1e-12, -1.0, -1.0, -1.0]]
+    found = rows_of(near_duplicate_vectors(vectors(spark, enumerate(rows)), 0.5), "vec_id")
+    assert [(row["n_links"], row["component_id"]) for row in found] == [(1, 0), (1, 0), (0, 2)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [
