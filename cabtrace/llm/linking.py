@@ -4,6 +4,9 @@ A group is cut into tiles that fit a task. First each tile is linked on its own,
 anchors that all its sibling tiles share. That joins a large group of copies in linear time. Then the
 *strays*, the members outside their group's main component, meet every tile of the group. So every
 pair of a group is either compared or already connected, and only a spanning forest is ever written.
+
+A chain of members that are only nearly similar consists of strays. Where the caller knows *buckets* that
+hold all pairs worth comparing, such strays meet within those, in time that grows with the chain's length.
 """
 
 from collections.abc import Callable
@@ -23,15 +26,23 @@ from cabtrace.sources.scratch import materialize_keys, release
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _ANCHORS = 8
+# Tiles of small members are cut to this many, so that a large group of copies is spread over many tasks.
+_TILE_ROWS = 256
+# Shuffling and preparing one copy of a member takes about as long as this many comparisons.
+_COPY_COST = 32
 
 
 def link_groups(
-    members: DataFrame, payloads: DataFrame, prepare: Callable[[pa.RecordBatch], Comparison]
+    members: DataFrame,
+    payloads: DataFrame,
+    prepare: Callable[[pa.RecordBatch], Comparison],
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``node`` with the ``root`` of its component, where roots have no row of their own.
 
     ``members`` has ``node``, ``group``, and that group's ``size`` and number of ``tiles``. ``payloads``
-    has for each ``node`` the columns that ``prepare`` needs to compare the rows of a batch.
+    has for each ``node`` the columns that ``prepare`` needs to compare the rows of a batch. With
+    ``buckets``, rows of ``node`` and ``group``, only the pairs that share one are sure to be compared.
     """
 
     def link(rows: pa.RecordBatch) -> Columns:
@@ -43,6 +54,8 @@ def link_groups(
         loaded = cells.select("cell", "side", "node", "label").join(payloads, "node")
         return map_cells(loaded, link, "a bigint, b bigint")
 
+    members = members.withColumn("weight", F.col("tiles") / F.col("size"))
+    members = members.withColumn("tiles", F.greatest("tiles", F.ceil(F.col("size") / _TILE_ROWS)))
     own_tile = tile_of(F.col("tiles"))
     is_anchor = F.pmod(F.xxhash64("group", "node"), "size") < _ANCHORS
     visited = F.when(is_anchor, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own_tile))
@@ -55,9 +68,15 @@ def link_groups(
     if large.isEmpty():
         return roots
     labelled = large.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    labelled = materialize_keys(labelled.drop("root"), "labelled")
-    bridges = materialize_keys(edges_in(_stray_cells(labelled)), "bridges")
-    release(labelled)
+    labelled = materialize_keys(labelled.select("node", "label", "group", "weight"), "labelled")
+    plans = materialize_keys(_plan_meetings(labelled, ["group"]), "plans")
+    if plans.isEmpty():
+        release(labelled, plans)
+        return roots
+    if buckets is not None and not plans.where(f"strays > {_TILE_ROWS} OR stray_tiles > 1").isEmpty():
+        labelled, plans = _prefer_buckets(labelled, plans, buckets)
+    bridges = materialize_keys(edges_in(_stray_cells(labelled, plans)), "bridges")
+    release(labelled, plans)
     if bridges.isEmpty():
         return roots
     merged = connected_components(bridges.union(roots))
@@ -84,17 +103,61 @@ def meet_tiles(members: DataFrame, tile: Column, partners: Column) -> DataFrame:
     return met.withColumns({"cell": cell, "side": (F.col("tile") > F.col("other")).cast("int")})
 
 
-def _stray_cells(labelled: DataFrame) -> DataFrame:
-    """Cells in which the strays of each group meet each other and its main component."""
-    shares = labelled.groupBy("group", "label").count().groupBy("group")
-    main = F.max(F.struct("count", "label"))
-    mains = shares.agg(main["label"].alias("main"), (F.sum("count") - main["count"]).alias("strays"))
-    mains = materialize_keys(mains.where("strays > 0"), "mains")
-    members = look_up(labelled, mains, ["group"], "inner", ["node"])
-    is_stray, tiles = F.col("label") != F.col("main"), F.col("tiles")
-    stray_tiles = F.ceil(tiles * F.col("strays") / F.col("size"))
-    tile = F.when(is_stray, tile_of(stray_tiles)).otherwise(stray_tiles + tile_of(tiles))
-    return meet_tiles(members, tile, stray_tiles + F.when(is_stray, tiles).otherwise(0))
+def _plan_meetings(labelled: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group with strays: its ``main`` label, how many tiles each side gets, and the ``work`` of it all.
+
+    A member's ``weight`` is the share of a tile that it fills. A group that fits one tile has no main label.
+    Groups with the same members have the same ``roster``.
+    """
+    shares = labelled.groupBy(*keys, "weight", "label").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("roster")
+    )
+    mixed = shares.groupBy(*keys, "weight").agg(
+        F.max(F.struct("count", "label")).alias("top"),
+        F.sum("count").alias("size"),
+        F.bit_xor("roster").alias("roster"),
+    )
+    weight, size = F.col("weight"), F.col("size")
+    is_large = (size > _TILE_ROWS) | (size * weight > 1)
+    joined = F.when(is_large, F.col("top.count")).otherwise(0)
+    strays = size - joined
+    stray_tiles = F.ceil(strays * weight)
+    # Every main tile gets all the strays, so it is not cut smaller than they are.
+    main_tiles = F.ceil(joined * F.greatest(weight, 1 / F.greatest(strays, F.lit(_TILE_ROWS))))
+    copies = size.cast("double") * stray_tiles + strays.cast("double") * main_tiles
+    return mixed.where("top.count < size").select(
+        *keys,
+        "roster",
+        F.when(is_large, F.col("top.label")).alias("main"),
+        strays.alias("strays"),
+        stray_tiles.alias("stray_tiles"),
+        main_tiles.alias("main_tiles"),
+        (copies * _COPY_COST + strays * (joined + strays / 2)).alias("work"),
+    )
+
+
+def _prefer_buckets(labelled: DataFrame, plans: DataFrame, buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace both tables by ones in which a group gives way to its buckets if that is less work."""
+    parts = labelled.withColumnRenamed("group", "whole").join(buckets.select("node", "group"), "node")
+    parts = materialize_keys(parts.withColumn("group", F.xxhash64("whole", "group")), "parts")
+    part_plans = _plan_meetings(parts, ["whole", "group"]).dropDuplicates(["whole", "roster"])
+    part_plans = materialize_keys(part_plans, "plans")
+    totals = part_plans.groupBy(F.col("whole").alias("group")).agg(F.sum("work").alias("part_work"))
+    intact = materialize_keys(plans.join(totals, "group").where("work <= part_work"), "intact")
+    chosen = look_up(part_plans, intact.selectExpr("group AS whole"), ["whole"], "left_anti", ["group"])
+    members = materialize_keys(labelled.unionByName(parts.drop("whole")), "labelled")
+    mixed = materialize_keys(intact.drop("part_work").unionByName(chosen.drop("whole")), "plans")
+    release(labelled, plans, parts, part_plans, intact)
+    return members, mixed
+
+
+def _stray_cells(labelled: DataFrame, plans: DataFrame) -> DataFrame:
+    """Cells in which the strays of each planned group meet each other and its main component."""
+    members = look_up(labelled, plans.drop("roster", "strays", "work"), ["group"], "inner", ["node"])
+    is_stray = ~F.col("label").eqNullSafe(F.col("main"))
+    stray_tiles, main_tiles = F.col("stray_tiles"), F.col("main_tiles")
+    tile = F.when(is_stray, tile_of(stray_tiles)).otherwise(stray_tiles + tile_of(main_tiles))
+    return meet_tiles(members, tile, stray_tiles + F.when(is_stray, main_tiles).otherwise(0))
 
 
 def spanning_forest(

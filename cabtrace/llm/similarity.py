@@ -5,7 +5,8 @@
    connect the sets that may be similar into *neighbourhoods*.
 3. The text of each set in a neighbourhood is fetched once, and the Jaccard similarity of its words decides.
 
-No bucket or neighbourhood is capped: `linking` spreads large ones over tasks.
+No bucket or neighbourhood is capped: `linking` spreads large ones over tasks. Templated pages just below
+the threshold chain into one large neighbourhood, which is then verified bucket by bucket.
 """
 
 import hashlib
@@ -104,8 +105,10 @@ def with_first_similar(
         sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "set.*"), "sets"
     )
 
-    neighbourhoods = _neighbourhoods(sets, similarity, test)
-    roots = _verified(docs, sets, neighbourhoods, similarity)
+    buckets = _buckets(sets, similarity)
+    compare = partial(_compare_sketches, similarity.percent, similarity.least_agreement, test)
+    neighbourhoods = link_groups(buckets, sets.select("node", "n_shingles", "sketch"), compare)
+    roots = _verified(docs, sets, neighbourhoods, buckets, similarity)
     grouped = sets.join(with_roots(roots), "node", "left").where("root IS NOT NULL OR copies > 1")
     grouped = materialize_keys(
         grouped.select("digest", F.coalesce("root", "node").alias("root"), "doc_id", "start"), "grouped"
@@ -114,14 +117,15 @@ def with_first_similar(
     firsts = materialize_keys(
         look_up(grouped, leaders, ["root"], "inner", ["digest"]).select("digest", "first"), "firsts"
     )
-    release(sets, neighbourhoods, roots, grouped, leaders)
+    release(sets, buckets, neighbourhoods, roots, grouped, leaders)
 
     joined = look_up(sketched.drop("sketch"), firsts, ["digest"], "left", ["doc_id", "start"])
     first = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("first")), place)
     return joined.withColumn("first", first).drop("digest")
 
 
-def _neighbourhoods(sets: DataFrame, similarity: Similarity, test: SketchTest | None) -> DataFrame:
+def _buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A table of the members of all buckets that have more than one."""
     bands, rows = similarity.banding
     width = rows * _VALUE.itemsize
     keys = sets.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
@@ -134,14 +138,12 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity, test: SketchTest |
     members = materialize_keys(
         members.withColumn("tiles", F.ceil(F.col("size") / similarity.tile_sketches)), "members"
     )
-    compare = partial(_compare_sketches, similarity.percent, similarity.least_agreement, test)
-    roots = link_groups(members, sets.select("node", "n_shingles", "sketch"), compare)
-    release(sizes, members)
-    return roots
+    release(sizes)
+    return members
 
 
 def _verified(
-    docs: DataFrame, sets: DataFrame, neighbourhoods: DataFrame, similarity: Similarity
+    docs: DataFrame, sets: DataFrame, neighbourhoods: DataFrame, buckets: DataFrame, similarity: Similarity
 ) -> DataFrame:
     spans = sets.join(with_roots(neighbourhoods), "node").select(
         *KEY, "start", "end", "node", F.col("root").alias("group")
@@ -154,7 +156,7 @@ def _verified(
         texts.groupBy("group").agg(F.count("*").alias("size"), tiles.alias("tiles")), "sizes"
     )
     members = look_up(texts.drop("content"), sizes, ["group"], "inner", ["node"])
-    roots = link_groups(members, texts.drop("group"), partial(_compare_sets, similarity))
+    roots = link_groups(members, texts.drop("group"), partial(_compare_sets, similarity), buckets)
     release(texts, sizes)
     return roots
 

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from corpus import (
 from pyspark.sql import functions as F
 from support import frame, rows_of
 
-from cabtrace.llm import queries, set_sketch, similarity
+from cabtrace.llm import linking, queries, set_sketch, similarity
 from cabtrace.llm.arrays import GOLDEN, mix
 from cabtrace.llm.embedding_dedup import near_duplicate_vectors
 from cabtrace.llm.line_dedup import chunk_lines, remove_repeated_lines
@@ -116,6 +116,26 @@ def test_groups_larger_than_a_tile_lose_no_link_without_broadcasts(spark):
     assert_matches_all_pairs(result, texts)
 
 
+def test_chained_pages_and_many_copies_meet_in_small_cells(spark, monkeypatch):
+    # A shift of 16 words gives a similarity of 0.72, and one of 14 words gives 0.754.
+    starts = accumulate(random.Random(1).choices([16, 14], [3, 1], k=3_000))
+    texts = [" ".join(f"w{n}" for n in range(start, start + 104)) for start in starts]
+    base = prose(1, 200)
+    texts += [f"{base} {n}" for n in range(1_000)] + [edited(base, 0, 7)]
+    sizes, map_cells = [], linking.map_cells
+
+    def measured(cells, *rest):
+        if "content" in cells.columns:
+            sizes.extend(row["count"] for row in cells.groupBy("cell").count().collect())
+        return map_cells(cells, *rest)
+
+    monkeypatch.setattr(linking, "map_cells", measured)
+    found = [row["component_id"] for row in rows_of(near_duplicates(documents(spark, texts)), "doc_id")]
+    lowest = similar_components({n: shingles_of(texts[n]) for n in (*range(3_001), 4_000)})
+    assert found == [lowest.get(n, 3_000) for n in range(len(texts))]
+    assert max(sizes) < 400 and sum(size * size for size in sizes) < 400 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b = prose(1, 80), prose(2, 80)
     rows = [(5, a), (5, a), (7, edited(a, 0, 1)), (7, b), (None, a), (8, None), (9, None)]
