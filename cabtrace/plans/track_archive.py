@@ -1,30 +1,41 @@
 """Archiving the ping store as the few points from which every track can be redrawn.
 
 Pings are grouped by vendor, weekday, fare and tip. A *track* is a run of seconds in each of which the
-group has exactly one distinct position. Runs are found block by block, so a common fare is no hot key,
-and a track reaches its task as one row. Its length is bounded by time: 86,400 points a day.
+group has exactly one distinct position. Runs are found block by block, so a common fare is no hot key.
+
+A *stretch* is a track or a part of one. Whether its ends suffice is decided by an aggregation, however
+long it is. Only a stretch that bends reaches Python, and a long one is first cut into blocks.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrace.functions.clock import HOUR, SECOND_US
 from cabtrace.functions.geo import METRES_PER_DEGREE, interpolate, is_valid_position, metres_between
 from cabtrace.functions.numbers import floor_div
-from cabtrace.operators.expand import explode_range
+from cabtrace.operators.expand import explode_range, split_at
 from cabtrace.operators.joins import join_null_safe, look_up
 from cabtrace.operators.ordered import merge_runs
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize, release, staged
 from cabtrace.sources.tables import overwrite
 from cabtrace.workers import supply_package
 
 GROUP = ["vendor_id", "day_of_week", "fare_amount", "tip_amount"]
 
+_TRACK = [*GROUP, "track"]
+_STRETCH = [*_TRACK, "first", "last"]
+# A track that is thinned in blocks keeps at most this many times the fewest points that would do.
+_MAX_EXCESS = 3
+_BLOCK_GROWTH = 8
+
 # The allowed circle is replaced by the polygon inside it with this many sides, under 1% narrower.
 _SIDES = 32
 _FIRST_REACH = 32
@@ -34,13 +45,18 @@ class ArchiveTooCoarse(RuntimeError):
     """A track redrawn from the archive misses one of its points."""
 
 
-def archive_tracks(pings: DataFrame, path: str, metres: float = 5.0) -> DataFrame:
+def archive_tracks(pings: DataFrame, path: str, metres: float = 5.0, block: int = HOUR) -> DataFrame:
     """Write the archive, check it against the pings, and return its rows as stored.
 
     A track keeps its ends and the fewest points between from which the others, interpolated by time,
     are within ``metres``. ``dropped_after`` counts the points up to the next kept one. Positions that
     share their second with another belong to no track and are all kept.
+
+    A track that bends and lasts over ``block`` seconds is thinned in blocks of that length, and keeps at
+    most three times the fewest points. Where its blocks cannot prove that, it is redone with longer ones.
     """
+    if metres <= 0 or block < 2:
+        raise ValueError("metres must be positive, and block at least 2")
     second = floor_div(F.unix_micros("timestamp"), SECOND_US).alias("second")
     points = materialize(
         pings.where(is_valid_position()).select(*GROUP, second, "lat", "lon").distinct(), "points"
@@ -53,19 +69,12 @@ def archive_tracks(pings: DataFrame, path: str, metres: float = 5.0) -> DataFram
     loose = look_up(points, crowded, [*GROUP, "second"], "left_semi", ["lat", "lon"])
 
     supply_package(pings.sparkSession)
-    tracks = _tracks(alone)
-    thinned = tracks.mapInArrow(partial(_thin, metres), tracks.withColumn("kept", F.array(F.lit(0))).schema)
-    place = F.col("place")
-    kept = thinned.select("*", F.posexplode("kept").alias("nth", "place")).select(
-        *GROUP,
-        (F.col("first") + place).alias("second"),
-        F.col("lats")[place].alias("lat"),
-        F.col("lons")[place].alias("lon"),
-        F.coalesce(F.get("kept", F.col("nth") + 1) - place - 1, F.lit(0)).cast("long").alias("dropped_after"),
-    )
-    rows = kept.unionByName(loose.withColumn("dropped_after", F.lit(0).cast("long")))
-    timestamp = F.timestamp_seconds("second").alias("timestamp")
-    archive = overwrite(rows.select(*GROUP, timestamp, "lat", "lon", "dropped_after"), path)
+    tracks = merge_runs(alone.selectExpr(*GROUP, "second AS first", "second AS last"), GROUP, 1, HOUR, {})
+    with ExitStack() as scratch:
+        stretches = _Thinner(alone, metres, scratch).thin(tracks.withColumn("track", F.col("first")), block)
+        rows = _kept_points(stretches).unionByName(loose.withColumn("dropped_after", F.lit(0).cast("long")))
+        timestamp = F.timestamp_seconds("second").alias("timestamp")
+        archive = overwrite(rows.select(*GROUP, timestamp, "lat", "lon", "dropped_after"), path)
 
     drawn = redraw(archive).withColumnsRenamed({"lat": "drawn_lat", "lon": "drawn_lon"})
     compared = join_null_safe(alone, drawn, [*GROUP, "second"], "left")
@@ -90,50 +99,157 @@ def redraw(archive: DataFrame) -> DataFrame:
     return kept.select(*GROUP, "second", "lat", "lon").union(dropped)
 
 
-def _tracks(points: DataFrame) -> DataFrame:
-    """One row per track: its group, its ``first`` second, and its ``lats`` and ``lons`` in order."""
-    runs = merge_runs(points.selectExpr(*GROUP, "second AS first", "second AS last"), GROUP, 1, HOUR, {})
-    starts = explode_range(runs, "first", F.col("last") + 1, "second").drop("last")
-    ordered = F.sort_array(F.collect_list(F.struct("second", "lat", "lon"))).alias("points")
-    tracks = join_null_safe(points, starts, [*GROUP, "second"], "inner").groupBy(*GROUP, "first").agg(ordered)
-    return tracks.selectExpr(*GROUP, "first", "points.lat AS lats", "points.lon AS lons")
+@dataclass(frozen=True)
+class _Thinner:
+    """Chooses among ``points``. A stretch is named by its group, the first second of its ``track``, and
+    its own ``first`` and ``last`` second. Intermediate tables last until ``scratch`` is closed.
+    """
+
+    points: DataFrame
+    metres: float
+    scratch: ExitStack
+
+    def thin(self, tracks: DataFrame, block: int) -> DataFrame:
+        """Stretches that cover the tracks end to end, each with the points that are ``kept`` of it."""
+        settled = self._settle(tracks, block)
+        long = settled.where("kept IS NULL")
+        if long.isEmpty():
+            return settled
+        parts = self._in_blocks(long, block)
+        fewest = 2 + F.greatest(F.sum("needed"), F.lit(1))
+        excess = (1 + F.sum(F.size("kept") - 1)) / fewest
+        totals = parts.groupBy(*_TRACK).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), excess.alias("excess")
+        )
+        unproven = self._store(totals.where(F.col("excess") > _MAX_EXCESS))
+        proven = join_null_safe(parts, unproven.select(*_TRACK), _TRACK, "left_anti")
+        done = settled.where("kept IS NOT NULL").unionByName(proven)
+        return done if unproven.isEmpty() else done.unionByName(self.thin(unproven, _BLOCK_GROWTH * block))
+
+    def _in_blocks(self, tracks: DataFrame, block: int) -> DataFrame:
+        """Keep what each block needs inside it, then settle the gaps, which span the blocks' borders."""
+        blocks = split_at(tracks.select(*_STRETCH), "first", "last", block)
+        blocks = blocks.selectExpr(*_TRACK, "part_start AS first", "part_stop AS last")
+        cores = self._settle(blocks, block, with_bounds=True).where("size(kept) > 2")
+        cores = cores.withColumn("kept", F.expr("slice(kept, 2, size(kept) - 2)"))
+        fixed = tracks.selectExpr(*_TRACK, "stack(2, first, first, last, last) AS (first, last)").union(
+            cores.select(*_TRACK, F.array_min("kept.second"), F.array_max("kept.second"))
+        )
+        since = F.lag("last").over(Window.partitionBy(*_TRACK).orderBy("first")).alias("since")
+        gaps = fixed.select(*_TRACK, since, "first").where("since IS NOT NULL").toDF(*_STRETCH)
+
+        # A cut at the farthest point finds a corner, and one at the middle border bounds the passes.
+        cuts = cycle(["farthest", f"floor((first + last + {block}) / {2 * block}) * {block}"])
+        parts = [cores]
+        while not gaps.isEmpty():
+            settled, cut = self._settle(gaps, block), next(cuts)
+            parts.append(settled.where("kept IS NOT NULL"))
+            halves = f"stack(2, first, {cut}, {cut}, last) AS (first, last)"
+            gaps = settled.where("kept IS NULL").selectExpr(*_TRACK, halves)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _settle(self, stretches: DataFrame, block: int, with_bounds: bool = False) -> DataFrame:
+        """A table of the stretches with their ``kept`` points, null for one that bends and exceeds a block.
+
+        ``needed`` is a lower bound on the points that any archive of the whole track has inside it.
+        """
+        measured = self._store(self._measure(stretches.select(*_STRETCH)))
+        is_searched = F.isnull("kept") & (F.col("last") - F.col("first") <= block)
+        others = measured.where(~is_searched).withColumn("needed", F.lit(0))
+        if measured.where(is_searched).isEmpty():
+            return others
+        ordered = F.sort_array(F.collect_list(F.struct("second", "lat", "lon"))).alias("points")
+        bent = self._points_of(measured.where(is_searched)).groupBy(*_STRETCH, "farthest").agg(ordered)
+        schema = bent.withColumns({"places": F.array(F.lit(0)), "needed": F.lit(0)}).schema
+        searched = bent.mapInArrow(partial(_search, self.metres, with_bounds), schema)
+        searched = searched.withColumn("kept", F.transform("places", lambda place: F.col("points")[place]))
+        return others.unionByName(self._store(searched.drop("points", "places")))
+
+    def _measure(self, stretches: DataFrame) -> DataFrame:
+        """Add the two ends as ``kept`` if they suffice, else the second ``farthest`` from their line."""
+        for edge, name in (("first", "head"), ("last", "tail")):
+            ends = self.points.selectExpr(*GROUP, f"second AS {edge}", "lat", "lon")
+            point = F.struct(F.col(edge).alias("second"), "lat", "lon")
+            stretches = join_null_safe(stretches, ends, [*GROUP, edge], "inner")
+            stretches = stretches.withColumn(name, point).drop("lat", "lon")
+        fraction = F.expr("(second - first) / greatest(last - first, 1)")
+        drawn = (interpolate(f"head.{axis}", f"tail.{axis}", fraction) for axis in ("lat", "lon"))
+        offset = F.when(F.expr("first < second AND second < last"), metres_between("lat", "lon", *drawn))
+        worst = self._points_of(stretches).withColumn("offset", offset).groupBy(*_STRETCH, "head", "tail")
+        farthest = F.when(F.max("offset") > self.metres, F.max_by("second", "offset"))
+        kept = F.when(F.isnull("farthest"), F.array("head", "tail"))
+        return worst.agg(farthest.alias("farthest")).select(*_STRETCH, "farthest", kept.alias("kept"))
+
+    def _points_of(self, stretches: DataFrame) -> DataFrame:
+        seconds = explode_range(stretches, "first", F.col("last") + 1, "second")
+        # The optimizer takes the few stretches for a small table, though they expand to all the points.
+        return join_null_safe(self.points, seconds.hint("merge"), [*GROUP, "second"], "inner")
 
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return self.scratch.enter_context(staged(rows, "stretches"))
 
-def _thin(metres: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _kept_points(stretches: DataFrame) -> DataFrame:
+    """Each kept point once, also where it ends one stretch and starts the next."""
+    listed = stretches.select(*GROUP, "kept", F.posexplode("kept").alias("nth", "point"))
+    gap = F.get("kept", F.col("nth") + 1)["second"] - F.col("point.second") - 1
+    points = listed.select(*GROUP, "point.*", F.greatest(gap, F.lit(0)).alias("gap"))
+    return points.groupBy(*GROUP, "second", "lat", "lon").agg(F.max("gap").alias("dropped_after"))
+
+
+def _search(metres: float, with_bounds: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tracks = zip(batch["lats"], batch["lons"])
-        kept = [
-            fewest_points(lats.values.to_numpy(), lons.values.to_numpy(), metres) for lats, lons in tracks
-        ]
-        yield batch.append_column("kept", pa.array(kept, pa.list_(pa.int32())))
+        lines = [[own.values.field(axis).to_numpy() for axis in ("lat", "lon")] for own in batch["points"]]
+        places = pa.array([fewest_points(*line, metres) for line in lines], pa.list_(pa.int32()))
+        needed = pa.array([points_needed(*line, metres) if with_bounds else 0 for line in lines], pa.int32())
+        yield batch.append_column("places", places).append_column("needed", needed)
 
 
 def fewest_points(lats: np.ndarray, lons: np.ndarray, metres: float) -> list[int]:
-    """The places of the points to keep, by breadth-first search over the stretches that may be skipped."""
-    last = len(lats) - 1
-    if last < 2 or _worst_offset(lats, lons) <= metres * (1 - 1e-9):
-        return sorted({0, last})
+    """The places of the points to keep, the first and the last among them."""
     # Taking a degree of longitude at its widest never makes a distance look shorter than it is.
-    widest = np.cos(np.radians(np.clip(0, lats.min(), lats.max())))
-    angles = np.linspace(0, 2 * np.pi, _SIDES, endpoint=False)
-    along = METRES_PER_DEGREE * (np.outer(lats, np.sin(angles)) + np.outer(lons * widest, np.cos(angles)))
-    slack = metres * np.cos(np.pi / _SIDES) * (1 - 1e-6)
+    along = _along_sides(lats, lons, np.clip(0, lats.min(), lats.max()))
+    return _shortest_chain(along, metres * np.cos(np.pi / _SIDES) * (1 - 1e-6), [0], len(lats) - 1)
+
+
+def points_needed(lats: np.ndarray, lons: np.ndarray, metres: float) -> int:
+    """A number of points that must be kept between the ends of a stretch, whatever lies beyond them.
+
+    Points that one line passes within ``metres`` are within twice that of the line between the outer
+    two. So where that first fails, from either end, a point has been kept, and a chain joins those two.
+    """
+    along, slack = _along_sides(lats, lons, np.abs(lats).max()), metres * (1 + 1e-3)
+    later = np.arange(1, len(lats))
+    head, tail = (np.setdiff1d(later, _reachable(way, 0, 2 * slack)) for way in (along, along[::-1]))
+    if not (len(head) and len(tail)):
+        return min(1, len(head) + len(tail))
+    return len(_shortest_chain(along, slack, list(range(1, head[0])), len(lats) - tail[0]))
+
+
+def _along_sides(lats: np.ndarray, lons: np.ndarray, scale_lat: float) -> np.ndarray:
+    """Each point's metres towards each side of the polygon, with longitude scaled as at one latitude."""
+    angles, width = np.linspace(0, 2 * np.pi, _SIDES, endpoint=False), np.cos(np.radians(scale_lat))
+    return METRES_PER_DEGREE * (np.outer(lats, np.sin(angles)) + np.outer(lons * width, np.cos(angles)))
 
-    reached_from, frontier = np.full(last + 1, -1), [0]
-    while reached_from[last] < 0:
+
+def _shortest_chain(along: np.ndarray, slack: float, starts: list[int], goal: int) -> list[int]:
+    """The fewest points from any of ``starts`` to ``goal`` or beyond, by breadth-first search."""
+    reached_from, frontier = np.full(len(along), -1), starts
+    reached_from[starts] = starts
+    while max(frontier) < goal:
         found = []
         for start in sorted(frontier, reverse=True):
             ends = _reachable(along, start, slack)
             fresh = ends[reached_from[ends] < 0]
             reached_from[fresh] = start
             found += fresh.tolist()
-            if reached_from[last] >= 0:
+            if ends[-1] >= goal:
                 break
         frontier = found
-    kept = [last]
-    while kept[-1]:
-        kept.append(int(reached_from[kept[-1]]))
-    return kept[::-1]
+    chain = [max(frontier)]
+    while reached_from[chain[-1]] != chain[-1]:
+        chain.append(int(reached_from[chain[-1]]))
+    return chain[::-1]
 
 
 def _reachable(along: np.ndarray, start: int, slack: float) -> np.ndarray:
@@ -149,12 +265,3 @@ def _reachable(along: np.ndarray, start: int, slack: float) -> np.ndarray:
         if len(moved) < reach or (bounds[-1] + np.roll(bounds[-1], _SIDES // 2) < 0).any():
             return start + 1 + np.flatnonzero((moved / elapsed <= bounds).all(axis=1))
         reach *= 4
-
-
-def _worst_offset(lats: np.ndarray, lons: np.ndarray) -> float:
-    """The greatest great-circle distance of a point from its place on the line between the ends."""
-    lat, lon = np.radians(lats), np.radians(lons)
-    drawn_lat, drawn_lon = (np.linspace(axis[0], axis[-1], len(axis)) for axis in (lat, lon))
-    north, east = np.sin((lat - drawn_lat) / 2) ** 2, np.sin((lon - drawn_lon) / 2) ** 2
-    haversine = north + np.cos(lat) * np.cos(drawn_lat) * east
-    return 2 * np.degrees(np.arcsin(np.sqrt(min(haversine.max(), 1)))) * METRES_PER_DEGREE

@@ -127,6 +127,49 @@ def test_tracks_keep_the_fewest_points(steps):
     )
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9)), min_size=12, max_size=60), st.data())
+def test_no_archive_has_fewer_points_in_a_block_than_it_is_said_to_need(steps, data):
+    degrees = np.cumsum(steps, axis=0) / METRES_PER_DEGREE
+    first, last = data.draw(st.integers(0, 5)), len(steps) - data.draw(st.integers(1, 5))
+    inside = [place for place in track_archive.fewest_points(*degrees.T, 5.0) if first < place < last]
+    assert track_archive.points_needed(*degrees[first : last + 1].T, 5.0) <= len(inside)
+
+
+def test_long_tracks_are_thinned_in_blocks_within_three_times_the_fewest_points(spark, tmp_path, monkeypatch):
+    time, generator = np.arange(1_000.0), np.random.default_rng(0)
+    # The last is a parked taxi whose jitter only a line between its two quiet seconds can ignore.
+    jitter = np.where(np.isin(time, (3, 996)), 0, 4.8 * (-1) ** time)
+    shapes = [
+        (3 * time, 4 * time),
+        (9 * np.minimum(time, 437), 9 * np.maximum(time, 437)),
+        (9 * np.minimum(time, 400), 9 * np.maximum(time, 400)),
+        (5 * time, (time / 130) ** 2),
+        generator.normal(size=(2, 1_000)).cumsum(axis=1).cumsum(axis=1),
+        generator.normal(scale=3, size=(2, 1_000)),
+        (jitter, 0 * time),
+    ]
+    tracks, start = np.array(shapes) / METRES_PER_DEGREE, datetime(2025, 5, 2, tzinfo=UTC)
+    rows = [
+        {"vendor_id": vendor, "timestamp": start + timedelta(seconds=second), "lat": lat, "lon": lon}
+        for vendor, track in enumerate(tracks)
+        for second, (lat, lon) in enumerate(track.T.tolist())
+    ]
+    thin, attempts = track_archive._Thinner.thin, {}
+
+    def recorded(thinner, given, block):
+        attempts[block] = {row["vendor_id"] for row in given.collect()}
+        return thin(thinner, given, block)
+
+    monkeypatch.setattr(track_archive._Thinner, "thin", recorded)
+    kept = rows_of(track_archive.archive_tracks(frame(spark, rows, schemas.PING), str(tmp_path), block=100))
+    counts = Counter(row["vendor_id"] for row in kept)
+    assert [counts[vendor] for vendor in range(3)] == [2, 3, 3] and attempts[800] == {6}
+    assert sum(1 + row["dropped_after"] for row in kept) == len(rows)
+    for vendor, track in enumerate(tracks):
+        assert counts[vendor] <= 3 * len(track_archive.fewest_points(*track, 5.0))
+
+
 def test_the_archive_keeps_corners_ends_and_shared_seconds(spark, tmp_path, monkeypatch):
     start = datetime(2025, 5, 2, 23, tzinfo=UTC)
     places = [(second, min(second, 5_000) / 10**4, max(second - 5_000, 0) / 10**4) for second in range(9_000)]
