@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cabtrace.llm.arrays import bounds_of, owners, ranges, run_bounds
 from cabtrace.llm.batches import Columns, map_cells
 from cabtrace.operators.components import connected_components
-from cabtrace.operators.joins import look_up
+from cabtrace.operators.joins import broadcast_if_small, look_up
 from cabtrace.sources.scratch import materialize_keys, release
 
 # Tells, for two equally long lists of row numbers, which of the pairs are similar.
@@ -50,8 +50,8 @@ def link_groups(
         lowest = spanning_forest(rows["cell"].to_numpy(), rows["side"].to_numpy(), labels, prepare(rows))
         return np.unique(np.column_stack([labels, lowest])[labels != lowest], axis=0).T
 
-    def edges_in(cells: DataFrame) -> DataFrame:
-        loaded = cells.select("cell", "side", "node", "label").join(payloads, "node")
+    def edges_in(cells: DataFrame, loads: DataFrame) -> DataFrame:
+        loaded = cells.select("cell", "side", "node", "label").join(loads, "node")
         return map_cells(loaded, link, "a bigint, b bigint")
 
     members = members.withColumn("weight", F.col("tiles") / F.col("size"))
@@ -62,7 +62,7 @@ def link_groups(
     tiles = members.withColumn("tile", F.explode(visited)).withColumns(
         {"cell": F.xxhash64("group", "tile"), "side": F.lit(0), "label": F.col("node")}
     )
-    roots = connected_components(edges_in(tiles))
+    roots = connected_components(edges_in(tiles, payloads))
 
     large = members.where("tiles > 1")
     if large.isEmpty():
@@ -75,8 +75,10 @@ def link_groups(
         return roots
     if buckets is not None and not plans.where(f"strays > {_TILE_ROWS} OR stray_tiles > 1").isEmpty():
         labelled, plans = _prefer_buckets(labelled, plans, buckets)
-    bridges = materialize_keys(edges_in(_stray_cells(labelled, plans)), "bridges")
-    release(labelled, plans)
+    nodes = materialize_keys(labelled.select("node").distinct(), "nodes")
+    needed = payloads.join(broadcast_if_small(nodes), "node", "semi")
+    bridges = materialize_keys(edges_in(_stray_cells(labelled, plans), needed), "bridges")
+    release(labelled, plans, nodes)
     if bridges.isEmpty():
         return roots
     merged = connected_components(bridges.union(roots))
