@@ -21,6 +21,9 @@ FLEET_FIELDS = ("vendor_id", "day_of_week")
 ADDED_COLUMNS = (*FLEET_FIELDS, "status")
 FILLED, AMBIGUOUS, UNMATCHED = "filled", "ambiguous", "unmatched"
 
+# A merged run of fewer bytes than this is too small to be worth a file of its own.
+SMALL_RUN_BYTES = 128 * 2**20
+
 _STORED = StructType([*schemas.POSITION, StructField(DAY_FOLDER, LongType())])
 
 
@@ -51,11 +54,30 @@ class ServingTable(VersionedTable):
             rows = rows.withColumn("status", F.lit(FILLED))
         super().append(to_positions(rows, added), batch)
 
-    def compact(self) -> None:
-        """Rewrite the days that batches were appended to as few, ordered files. No row changes."""
+    def compact(self, small_run_bytes: int = SMALL_RUN_BYTES) -> None:
+        """Merge each day's new batches into one *run* of few files, ordered by time. No row changes.
+
+        The day's large runs are neither read nor rewritten until the rest has caught up with them, so the
+        cost follows what was appended and not the size of the day; see `folders_to_merge`.
+        """
         with self.rewriting() as rewrite:
-            days = [day for day, kinds in rewrite.version.kinds().items() if APPENDED in kinds]
-            replace_days(rewrite, rewrite.read(days), days, "merged")
+            days = (day for day, kinds in rewrite.version.kinds().items() if APPENDED in kinds)
+            by_day = (folders_to_merge(rewrite.version.sizes(day), small_run_bytes) for day in days)
+            due = [folder for folders in by_day for folder in folders]
+            replace_days(rewrite, rewrite.read(due), due, "merged")
+
+
+def folders_to_merge(sizes: Sequence[tuple[int, str, str]], small_run_bytes: int) -> list[str]:
+    """Of a day's `Version.sizes`, the batches and each run that is small or at most twice what is taken.
+
+    A large run then grows by half whenever it is rewritten, and the runs that stay more than double from
+    one to the next. Both a row's rewrites and a day's runs are logarithmic in the size of the day.
+    """
+    taken = {folder: size for size, kind, folder in sizes if kind == APPENDED}
+    for size, kind, folder in sizes:
+        if kind != APPENDED and (size < small_run_bytes or size <= 2 * sum(taken.values())):
+            taken[folder] = size
+    return list(taken)
 
 
 def replace_days(rewrite: Rewrite, positions: DataFrame, days: Collection[object] | None, kind: str) -> None:
