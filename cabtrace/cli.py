@@ -9,9 +9,9 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 
 from cabtrace import schemas
-from cabtrace.functions.clock import epoch_ms
+from cabtrace.functions.clock import MinuteOfWeek, epoch_ms
 from cabtrace.functions.draws import DEFAULT_SEED
-from cabtrace.plans import densify, end_to_end, export, maintenance, reconcile
+from cabtrace.plans import densify, end_to_end, export, maintenance, reconcile, tracks
 from cabtrace.queries import catalog
 from cabtrace.session import build_session
 from cabtrace.sources import serving_table
@@ -44,7 +44,8 @@ def _densify_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Densify the pickup dates that a daily ping store has not finished."""
     store = densify.DailyPingStore(spark, args.store)
     store.reopen(args.redo)
-    store.build(read_trips(spark, args.trips), densify.Densifier(read_zones(spark, args.zones), args.seed))
+    densifier = densify.Densifier(read_zones(spark, args.zones), args.seed, args.prepared_maps)
+    store.build(read_trips(spark, args.trips), densifier)
 
 
 def _densify_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,6 +54,19 @@ def _densify_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     densify_arriving_trips(spark, args.trips, zones, args.store, progress, args.seed).awaitTermination()
 
 
+def _locate_minute(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the pings of the current minute of the week, or of a given instant's, straight from trips."""
+    trips, zones = read_trips(spark, args.trips), read_zones(spark, args.zones)
+    minute = MinuteOfWeek.at(args.at or datetime.now(UTC))
+    densify.locate_at_minute(trips, zones, minute, args.seed, args.prepared_maps).write.parquet(args.folder)
+
+
+def _assign_zones(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every ping of a store with the zone and borough that it lies in."""
+    pings, zones = read_pings(spark, args.store), read_zones(spark, args.zones)
+    tracks.assign_zones(pings, zones, args.prepared_maps).write.parquet(args.folder)
+
+
 def _export_minute(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the current minute of the week, or that of a given instant, as events."""
     export.export_minute(read_pings(spark, args.store), args.at or datetime.now(UTC), args.messages)
@@ -187,8 +201,10 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     "densify": (_densify, "trips zones store --seed --prepared-maps"),
-    "densify-daily": (_densify_daily, "trips zones store --redo --seed"),
+    "densify-daily": (_densify_daily, "trips zones store --redo --seed --prepared-maps"),
     "densify-stream": (_densify_stream, "trips zones store progress --every --seed"),
+    "locate-minute": (_locate_minute, "trips zones folder --at --seed --prepared-maps"),
+    "assign-zones": (_assign_zones, "store zones folder --prepared-maps"),
     "export-minute": (_export_minute, "store messages --at"),
     "export-schedule": (_export_schedule, "runs store folder"),
     "export-week": (_export_week, "store sunday folder"),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -54,7 +54,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def join_salted(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """A null-safe shuffle join in which no task gets all the ``rows`` of a hot key.
+    """A null-safe shuffle join in which no task gets all the ``rows`` of a hot key; see `with_salt`."""
+    return join_null_safe(*with_salt(rows, other, keys, spread_by), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_salt(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str | Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with a further key ``_salt`` that splits the hot keys of ``rows``.
 
     Rows of hot keys are dealt out by a hash of ``spread_by``, and the few rows that ``other`` has
     for those keys are copied to every task. The sample only chooses which keys are treated so;
@@ -67,8 +74,7 @@ def join_salted(
     is_hot = key.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
     salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt), other.withColumn("_salt", copies)
-    return join_null_safe(*salted, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt), other.withColumn("_salt", copies)
 
 
 def look_up(

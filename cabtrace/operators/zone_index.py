@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import pack_cell
 from cabtrace.operators import trapezoids
-from cabtrace.operators.joins import broadcast_if_small
-from cabtrace.operators.zone_map import zone_shapes
-from cabtrace.sources.scratch import materialize
+from cabtrace.operators.joins import fits_broadcast, with_salt
+from cabtrace.operators.zone_map import prepared, zone_shapes
 
 # A grid cell is about this many average trapezoids wide and high.
 _CELL_SCALE = 1.5
@@ -21,10 +20,13 @@ class ZoneIndex:
     """The map's trapezoids, listed under the grid cells they touch.
 
     Build it once and use it for any number of tables or micro-batches. Points are not shuffled
-    as long as the index is small enough to broadcast, so a crowded place costs nothing extra.
+    as long as the index is small enough to broadcast, so a crowded place costs nothing extra. With a
+    larger index they are shuffled once, and those of a crowded cell are dealt over many tasks.
+
+    ``prepared_maps`` is a folder in which the trapezoids are kept from one job to the next.
     """
 
-    def __init__(self, zones: DataFrame) -> None:
+    def __init__(self, zones: DataFrame, prepared_maps: str | None = None) -> None:
         in_feature = Window.partitionBy("feature_id").orderBy("polygon", *trapezoids.CORNERS)
         pieces = trapezoids.trapezoids(zone_shapes(zones)).select(
             "locationid",
@@ -32,15 +34,16 @@ class ZoneIndex:
             F.row_number().over(in_feature).alias("piece"),
             *trapezoids.CORNERS,
         )
-        pieces = materialize(pieces, "zone-index")
+        pieces = prepared(pieces, zones, "index", prepared_maps)
         self._width, self._height = _cell_size(pieces)
         columns = F.sequence(self._column(F.expr(_WEST)), self._column(F.expr(_EAST)))
         rows = F.sequence(self._row(F.col("bottom")), self._row(F.col("top")))
-        self._entries = broadcast_if_small(
+        self._entries = (
             pieces.withColumn("x", F.explode(columns))
             .withColumn("y", F.explode(rows))
-            .select(pack_cell("x", "y").alias("cell"), *pieces.columns)
+            .select(pack_cell("x", "y").alias("_cell"), *pieces.columns)
         )
+        self._is_small = fits_broadcast(self._entries)
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the ``locationid`` and ``feature_id`` at each row's ``lat`` and ``lon``.
@@ -49,19 +52,30 @@ class ZoneIndex:
         shapes overlap, the lowest zone id wins, then the lowest feature id.
         """
         cell = pack_cell(self._column(F.col("lon")), self._row(F.col("lat")))
-        holds = (F.col("cell") == F.col("_cell")) & trapezoids.contains(F.col("lon"), F.col("lat"))
+        probes, entries, meet = self._join_sides(points.withColumn("_cell", cell))
+        holds = meet & trapezoids.contains(F.col("lon"), F.col("lat"))
         found = {name: f"_{name}" for name in ("locationid", "feature_id", "piece")}
 
-        probes = points.withColumn("_cell", cell)
-        matches = probes.join(self._entries, holds, "left").withColumnsRenamed(found)
+        matches = probes.join(entries, holds, "left").withColumnsRenamed(found)
         # Dropping every match that another one precedes leaves one per row, with no grouping.
         best = matches.select(*probes.columns, *found.values()).join(
-            self._entries, holds & (F.struct(*found) < F.struct(*found.values())), "left_anti"
+            entries, holds & (F.struct(*found) < F.struct(*found.values())), "left_anti"
         )
         return best.select(
             *points.columns, *(F.col(found[name]).alias(name) for name in ("locationid", "feature_id"))
         )
 
+    def _join_sides(self, probes: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+        """The points and the entries, ready to be joined, and the condition under which two of them meet."""
+        same_cell = F.col("_cell") == F.col("_entry_cell")
+        renamed = {"_cell": "_entry_cell", "_salt": "_entry_salt"}
+        if self._is_small:
+            return probes, F.broadcast(self._entries.withColumnsRenamed(renamed)), same_cell
+        # Points at the very same place differ only in the task that reads them.
+        probes, entries = with_salt(probes, self._entries, ["_cell"], ["lat", "lon", F.spark_partition_id()])
+        same_salt = F.col("_salt") == F.col("_entry_salt")
+        return probes, entries.withColumnsRenamed(renamed), same_cell & same_salt
+
     def _column(self, lon: Column) -> Column:
         return F.floor(lon / self._width)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabtrace.functions import geojson
 from cabtrace.operators.expand import evaluate_once
 from cabtrace.operators.joins import broadcast_if_small
+from cabtrace.sources.files import Location
 from cabtrace.sources.scratch import materialize
 
 # The column prefixes of a trip's two ends.
@@ -33,6 +34,30 @@ def zone_shapes(zones: DataFrame) -> DataFrame:
     return with_shapes(zones.where(F.isnotnull("locationid"))).where("has_shape")
 
 
+def prepared(rows: DataFrame, zones: DataFrame, kind: str, prepared_maps: str | None) -> DataFrame:
+    """As a table, some ``rows`` that depend on nothing but the ids and geometries of a map.
+
+    In a folder of ``prepared_maps`` they are kept under their ``kind`` and a digest of the map, so that
+    later jobs on the same map only read them. A table appears there whole, and jobs may share the folder.
+    One that lacks its success marker, as after a broken copy, is left alone and not used.
+    """
+    if not prepared_maps:
+        return materialize(rows, f"zone-{kind}")
+    digest = F.sum(F.xxhash64("feature_id", "locationid", "geometry").cast("decimal(20)"))
+    folder = Location(zones.sparkSession, prepared_maps)
+    table = folder / f"{kind}={zones.select(digest).first()[0]}"
+    if not table.exists():
+        draft = folder.draft()
+        rows.write.parquet(draft.path)
+        try:
+            draft.publish_as(table)
+        except FileExistsError:
+            draft.discard()
+    if not table.is_complete():
+        return prepared(rows, zones, kind, None)
+    return zones.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
 def zone_boxes(zones: DataFrame) -> DataFrame:
     """Per zone id, the box around all its shapes, and ``lon`` and ``lat`` of its middle."""
     features = zone_shapes(zones).withColumns(geojson.bounding_box("multipolygon"))

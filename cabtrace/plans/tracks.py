@@ -21,11 +21,14 @@ RIDE_KEY = ("vendor_id", "day_of_week", "fare_amount", "tip_amount")
 _KMH_PER_METRE_A_SECOND = 3.6
 
 
-def assign_zones(pings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each ping with the id and names of the feature it lies in, null where there is none."""
+def assign_zones(pings: DataFrame, zones: DataFrame, prepared_maps: str | None = None) -> DataFrame:
+    """Each ping with the id and names of the feature it lies in, null where there is none.
+
+    ``prepared_maps`` is a folder in which the prepared zone map is kept from one job to the next.
+    """
     points = pings.select("vendor_id", "timestamp", "microsecond", "lat", "lon")
     names = broadcast_if_small(zones.select("feature_id", "borough", "zone"))
-    named = ZoneIndex(zones).locate(points).join(names, "feature_id", "left")
+    named = ZoneIndex(zones, prepared_maps).locate(points).join(names, "feature_id", "left")
     return named.select(*points.columns, "locationid", "borough", "zone")
 
 
