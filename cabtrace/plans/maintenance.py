@@ -24,6 +24,7 @@ from cabtrace.sources.serving_table import (
     UNMATCHED,
     ServingTable,
     added_columns,
+    days_of,
     replace_days,
     to_positions,
 )
@@ -44,7 +45,7 @@ def compact(table: ServingTable | Rewrite, cutoff_ms: int) -> DataFrame:
     with table.rewriting() as rewrite:
         before = _counted_by_day(rewrite.read(), cutoff_ms)
         days = {int(day) for day, kinds in rewrite.version.kinds().items() if kinds != {_COMPACTED}}
-        days |= set(_days_of(before.where("expired > 0")))
+        days |= set(days_of(before.where("expired > 0")))
         replace_days(rewrite, _once_each(rewrite.read(days), cutoff_ms), days, _COMPACTED)
         return _compaction_report(before, rewrite)
 
@@ -70,7 +71,7 @@ def widen(records: DataFrame, table: ServingTable | Rewrite) -> None:
     """
     with table.rewriting() as rewrite:
         is_wide = "status" in rewrite.version.schema.names
-        days = _days_of(rewrite.read().where("status IS NULL")) if is_wide else None
+        days = days_of(rewrite.read().where("status IS NULL")) if is_wide else None
         if days == []:
             return
         rows, messages = rewrite.read(days), to_positions(valid_events(records), FLEET_FIELDS)
@@ -145,8 +146,3 @@ def _backfilled(positions: DataFrame, fleets: DataFrame) -> DataFrame:
     # Copies of one event differ in nothing else than the task that reads them, so that spreads them.
     rows = positions.select(*_EVENT, F.spark_partition_id().alias("task"))
     return look_up(rows, fleets, _EVENT, "left", ["task"]).drop("task").fillna(UNMATCHED, ["status"])
-
-
-def _days_of(rows: DataFrame) -> list[int]:
-    """There are only as many of these as the table has folders."""
-    return [row[0] for row in rows.select(DAY_FOLDER).distinct().collect()]

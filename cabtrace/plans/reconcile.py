@@ -17,7 +17,15 @@ from cabtrace.operators.expand import explode_range, tasks_for
 from cabtrace.plans.maintenance import with_rows_after
 from cabtrace.sources.messages import Transport
 from cabtrace.sources.scratch import staged
-from cabtrace.sources.serving_table import DAY_FOLDER, FILLED, ServingTable, added_columns, replace_days
+from cabtrace.sources.serving_table import (
+    DAY_FOLDER,
+    FILLED,
+    ServingTable,
+    added_columns,
+    days_of,
+    replace_days,
+    to_positions,
+)
 from cabtrace.sources.versioned import Rewrite
 
 
@@ -26,8 +34,8 @@ def reconcile(records: DataFrame, positions: DataFrame) -> DataFrame:
     ``unmatched`` by any message. A message that was sent twice and is served twice is no fault.
     """
     sent, served = F.col("messages"), F.col("served")
-    minutes = _counted(records, positions).groupBy(floor_to("timestamp", MINUTE_MS).alias("minute_ms"))
-    return minutes.agg(
+    events = _counted(_as_served(records), positions)
+    return events.groupBy(floor_to("timestamp", MINUTE_MS).alias("minute_ms")).agg(
         F.sum(sent).alias("messages"),
         F.sum(served).alias("served"),
         sum_where(sent > served, sent - served).alias("lost"),
@@ -44,23 +52,21 @@ def repair(records: DataFrame, table: ServingTable | Rewrite, complete_from_ms:
     topic may have expired messages, so rows are only added. The days that change are rewritten and
     published together, and the others are left alone. Repairing again changes nothing.
 
+    An earlier day without a message cannot change, so it is only counted. The shuffle thus grows with
+    the days that the topic covers, and not with the table's history.
+
     Batches that are appended meanwhile stay. ``records`` must not hold any that a stream has yet to
     append, or they would be served twice; `repair_consumed` sees to that.
     """
     with table.rewriting() as rewrite:
-        with staged(_with_copies_due(records, rewrite.read(), complete_from_ms), "events") as events:
-            due, gain = F.col("due"), F.col("due") - F.col("served")
-            days = events.groupBy(DAY_FOLDER).agg(
-                F.sum("served").alias("rows_before"),
-                sum_where(F.col("is_short"), gain).alias("inserted"),
-                sum_where(~F.col("is_short"), -gain).alias("removed"),
-            )
-            # There are only as many of these as the table has folders.
-            changed = [row[DAY_FOLDER] for row in days.where("inserted + removed > 0").collect()]
-            mended = events.where(F.col(DAY_FOLDER).isin(changed))
-            copies = explode_range(mended, F.lit(0), due, "copy", tasks_for(mended, due))
-            replace_days(rewrite, copies, changed, "repaired")
-            return with_rows_after(days, rewrite)
+        positions, day = rewrite.read(), F.col(DAY_FOLDER)
+        with staged(_as_served(records, added_columns(positions.columns)), "messages") as messages:
+            may_change = ((day > complete_from_ms - DAY_MS) | day.isin(days_of(messages))).eqNullSafe(True)
+            compared = _with_copies_due(messages, positions.where(may_change), complete_from_ms)
+            with staged(compared, "events") as events:
+                mended = _mend(rewrite, events)
+                history = positions.where(~may_change).groupBy(DAY_FOLDER).count()
+                return with_rows_after(mended.union(history.selectExpr("*", "0L", "0L")), rewrite)
 
 
 def repair_consumed(
@@ -71,7 +77,27 @@ def repair_consumed(
         return repair(source.read_through(spark, progress, rewrite.version.batch), rewrite, complete_from_ms)
 
 
-def _with_copies_due(records: DataFrame, positions: DataFrame, complete_from_ms: int) -> DataFrame:
+def _mend(rewrite: Rewrite, events: DataFrame) -> DataFrame:
+    """Rewrite the days on which an event is not served as often as is due, and count the changes per day."""
+    due, gain = F.col("due"), F.col("due") - F.col("served")
+    days = events.groupBy(DAY_FOLDER).agg(
+        F.sum("served").alias("rows_before"),
+        sum_where(F.col("is_short"), gain).alias("inserted"),
+        sum_where(~F.col("is_short"), -gain).alias("removed"),
+    )
+    changed = days_of(days.where("inserted + removed > 0"))
+    mended = events.where(F.col(DAY_FOLDER).isin(changed))
+    copies = explode_range(mended, F.lit(0), due, "copy", tasks_for(mended, due))
+    replace_days(rewrite, copies, changed, "repaired")
+    return days
+
+
+def _as_served(records: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """The rows that ingestion makes of some records, in a table with these ``added`` columns."""
+    return to_positions(valid_events(records).withColumn("status", F.lit(FILLED)), added)
+
+
+def _with_copies_due(messages: DataFrame, positions: DataFrame, complete_from_ms: int) -> DataFrame:
     """Each distinct row of either side, with how often it is ``served`` and how often that is ``due``.
 
     In a widened table an event may have rows with different vendors. If its count is right they all stay,
@@ -82,7 +108,7 @@ def _with_copies_due(records: DataFrame, positions: DataFrame, complete_from_ms:
     if added:
         lack = F.sum(lack).over(Window.partitionBy(*schemas.POSITION.names))
     follows_topic = (lack > 0) | ((lack < 0) & (F.col("timestamp") >= complete_from_ms))
-    return _counted(records, positions, added).withColumns(
+    return _counted(messages, positions, added).withColumns(
         {
             "is_short": lack > 0,
             "due": F.when(follows_topic, F.col("messages")).otherwise(F.col("served")),
@@ -91,10 +117,9 @@ def _with_copies_due(records: DataFrame, positions: DataFrame, complete_from_ms:
     )
 
 
-def _counted(records: DataFrame, positions: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+def _counted(messages: DataFrame, positions: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     columns = [*schemas.POSITION.names, *added]
-    events = valid_events(records).withColumn("status", F.lit(FILLED))
-    sent = events.select(*columns, F.lit(True).alias("is_message"))
+    sent = messages.select(*columns, F.lit(True).alias("is_message"))
     both = sent.union(positions.select(*columns, F.lit(False)))
     return both.groupBy(*columns).agg(
         F.count_if("is_message").alias("messages"), F.count_if(~F.col("is_message")).alias("served")

@@ -96,6 +96,11 @@ def to_positions(events: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     return events.select(*schemas.POSITION.names, *added, floor_to("timestamp", DAY_MS).alias(DAY_FOLDER))
 
 
+def days_of(positions: DataFrame) -> list[int]:
+    """The distinct days of some rows, of which the calendar has only so many."""
+    return [row[0] for row in positions.select(DAY_FOLDER).distinct().collect()]
+
+
 def between(positions: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:
     """The rows from one time to below another. Of a serving table, only those days are read."""
     if DAY_FOLDER in positions.columns:

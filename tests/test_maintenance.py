@@ -150,6 +150,26 @@ def test_a_repair_leaves_unread_records_to_the_stream(spark, tmp_path):
     assert times_in(table.read()) == [1, 2]
 
 
+def test_a_repair_compares_only_the_days_that_can_change(spark, tmp_path, monkeypatch):
+    table, compared, count = ServingTable(spark, str(tmp_path)), [], reconcile._counted
+    table.append(positions(spark, 1, 1, DAY, 2 * DAY, 3 * DAY, 4 * DAY - 1))
+
+    def noting(sent, served, added):
+        compared.extend(times_in(served))
+        return count(sent, served, added)
+
+    monkeypatch.setattr(reconcile, "_counted", noting)
+    report = reconcile.repair(records(spark, DAY + 5), table, complete_from_ms=4 * DAY - 1)
+    assert compared == [DAY, 3 * DAY, 4 * DAY - 1]
+    assert times_in(table.read()) == [1, 1, DAY, DAY + 5, 2 * DAY, 3 * DAY]
+    assert [tuple(row.values()) for row in rows_of(report, "day_ms")] == [
+        (0, 2, 0, 0, 2),
+        (DAY, 1, 1, 0, 2),
+        (2 * DAY, 1, 0, 0, 1),
+        (3 * DAY, 2, 0, 1, 1),
+    ]
+
+
 def test_the_view_lists_only_live_files_and_replaced_ones_expire(spark, tmp_path, monkeypatch):
     def writer() -> ServingTable:
         return ServingTable(spark, str(tmp_path), retention_seconds=1_000)
