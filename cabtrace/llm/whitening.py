@@ -21,7 +21,7 @@ import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import MatrixUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from cabtrace.llm.batches import LARGE_ROWS, Columns, map_partitions, map_slices, quoted
 from cabtrace.llm.spans import neutral_names
 from cabtrace.sources.scratch import materialize, staged
-from cabtrace.sources.tables import empty_table, small_table
+from cabtrace.sources.tables import empty_table, read_table, small_table
 
 # A component whose variance is below this share of the largest holds only rounding errors.
 _NEGLIGIBLE = 1e-12
@@ -37,6 +37,10 @@ _NEGLIGIBLE = 1e-12
 # The fields in which MLlib stores a local matrix, and the type code of a dense one.
 _MATRIX, _DENSE = MatrixUDT.sqlType().toNullable(), 1
 
+_SAVED = (
+    "n bigint, sums array<double>, components array<double>, variances array<double>, total_variance double"
+)
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -74,6 +78,18 @@ class Whitening:
         """Takes a centred row to its whitened form. A component without variance gives 0."""
         return self.components / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later jobs can `whiten` into the same space."""
+        fields = self.n, self.sums, self.components.ravel(), self.variances, self.total_variance
+        small_table(spark, _SAVED, *([field] for field in fields)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that `save` wrote, bit for bit."""
+        saved = read_table(spark, path, StructType.fromDDL(_SAVED)).toArrow()
+        n, sums, components, variances, total = (column.to_numpy()[0] for column in saved)
+        return cls(int(n), sums, components.reshape(len(sums), len(variances)), variances, float(total))
+
 
 def fit_whitening(
     rows: DataFrame, components: int | None = None, vector: str = "embedding", blocking: Blocking = Blocking()

@@ -7,7 +7,7 @@ import pytest
 from support import frame, rows_of
 
 from cabtrace.llm import queries
-from cabtrace.llm.whitening import Blocking, fit_whitening, identity_error, whiten
+from cabtrace.llm.whitening import Blocking, Whitening, fit_whitening, identity_error, whiten
 
 SCHEMA = "vec_id bigint, embedding array<double>, whitened string, `block.key` string"
 UNUSABLE = [None, [], [1.0], [math.nan] * 5, [0.0] * 4 + [-math.inf], [None] + [1.0] * 4]
@@ -50,6 +50,19 @@ def test_tied_and_vanishing_variances_with_null_ids(spark):
     assert len(found) == 12 and identity_error(result) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("size, components", [(5, 3), (0, 0)])
+def test_a_saved_model_whitens_later_rows_alike(spark, tmp_path, size, components):
+    random = np.random.default_rng(1)
+    axes, variances = random.normal(size=(components, size)).T, random.uniform(1, 2, components)
+    model = Whitening(size, random.normal(size=size), axes, variances, float(variances.sum()))
+    model.save(spark, f"{tmp_path}/model")
+    loaded, later = Whitening.load(spark, f"{tmp_path}/model"), random.normal(size=(4, 5))
+    np.testing.assert_equal(vars(loaded), vars(model))
+    found = rows_of(whiten(embeddings(spark, later.tolist()), loaded), "vec_id")
+    expected = (later - model.mean) @ model.matrix if size else []
+    np.testing.assert_allclose([row["whitened"] for row in found], expected)
+
+
 @pytest.mark.parametrize("vectors", [[], [None, [math.inf], [1e30]]])
 def test_no_usable_vector_gives_no_rows(spark, tmp_path, vectors):
     embeddings(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
