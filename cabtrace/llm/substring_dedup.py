@@ -54,6 +54,22 @@ def remove_repeated_passages(
     return result
 
 
+def find_repeated_passages(
+    docs: DataFrame, min_words: int = 50, similarity: Similarity = PARAGRAPH_SIMILARITY
+) -> DataFrame:
+    """The byte ranges that `remove_repeated_passages` cuts, each with the pass that it was ``found_by``.
+
+    That is ``paragraph`` or ``window``. Ranges may overlap, and a passage that both passes find is listed
+    for each. A range names its row by ``doc_id`` and ``text_key``, once however often the row repeats.
+    Rows that would come back unchanged have no range, and no other column is read.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    paragraphs = later_paragraphs(docs, min_words, similarity).withColumn("found_by", F.lit("paragraph"))
+    windows = later_windows(docs, min_words).withColumn("found_by", F.lit("window"))
+    return paragraphs.union(windows).distinct()
+
+
 def later_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
     """The spans of the long paragraphs that are not the first of their component, as a table."""
     values = similarity.values

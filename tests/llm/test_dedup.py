@@ -28,7 +28,7 @@ from cabtrace.llm.line_dedup import chunk_lines, remove_repeated_lines
 from cabtrace.llm.near_dedup import drop_near_duplicates, near_duplicates
 from cabtrace.llm.projection_trees import Forest
 from cabtrace.llm.similarity import Similarity
-from cabtrace.llm.substring_dedup import remove_repeated_passages
+from cabtrace.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from cabtrace.llm.text import Texts
 from cabtrace.operators.joins import BROADCAST_LIMIT_SETTING
 from cabtrace.session import session_settings
@@ -442,3 +442,17 @@ def test_embedding_query_with_planted_copies(spark, sample_dir, tmp_path):
     lowest = lowest_reachable(range(len(matrix)), np.argwhere(links).tolist())
     assert links.any() and [row["n_links"] for row in rows] == links.sum(axis=1).tolist()
     assert [row["component_id"] for row in rows] == list(lowest.values())
+
+
+def test_each_repeated_passage_names_the_pass_that_found_it(spark):
+    paragraph, quote = prose(1, 90), prose(2, 60)
+    reworded, lead = paragraph.replace(paragraph.split()[45], "changed"), prose(3, 100) + " "
+    texts = [paragraph, reworded, f"{quote} {prose(4, 100)}", lead + quote, None, prose(5, 80)]
+    covered = {}
+    for span in rows_of(find_repeated_passages(with_clashes(documents(spark, texts)))):
+        own = covered.setdefault((span["doc_id"], span["found_by"]), set())
+        own.update(range(span["start"], span["end"]))
+    assert covered == {
+        (1, "paragraph"): set(range(len(reworded))),
+        (3, "window"): set(range(len(lead), len(lead + quote))),
+    }
