@@ -4,7 +4,7 @@ import hashlib
 import random
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -257,6 +257,24 @@ def test_a_dominant_source_does_not_leave_bins_empty(spark):
     assert assert_is_packing(rows_of(packing.pack_best_fit(docs, free_sources=[])), 2048) < 0.2
 
 
+@pytest.mark.parametrize(
+    "size, source, shard_pieces",
+    [("50", "NULL", 20), ("1 + pmod(hash(id), 45)", "IF(id % 2 = 0, 'a', 'b')", 40)],
+)
+def test_no_two_bins_could_be_joined_across_shards(spark, size, source, shard_pieces):
+    docs = spark.range(200).selectExpr(
+        "id AS doc_id", f"{size} AS n_tokens", f"{source} AS source", "id DIV 3 AS cluster_id"
+    )
+    rows = rows_of(packing.pack_best_fit(docs, 100, shard_pieces=shard_pieces, free_sources=[]), "doc_id")
+    assert [row["doc_id"] for row in rows] == list(range(200))
+    assert_is_packing(rows, 100)
+    labels = defaultdict(set)
+    for row in rows:
+        labels[row["bin_id"], row["bin_tokens"]] |= {row["source"], row["cluster_id"]} - {None}
+    for one, other in combinations(labels, 2):
+        assert one[1] + other[1] > 100 or labels[one] & labels[other]
+
+
 def test_near_and_equal_copies_never_share_a_bin(spark, tmp_path):
     base = prose(1, 100)
     texts = [(0, base), (1, edited(base, 0, 1)), (2, edited(base, 1, 1)), (None, base), (3, prose(2, 100))]
