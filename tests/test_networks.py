@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from support import FRIDAY_EVENING, frame, rows_of, select, trip, zone
 
 from cabtrace import schemas
+from cabtrace.operators import components
 from cabtrace.operators.components import connected_components
 from cabtrace.plans import capacity, districts, network
 from cabtrace.queries import trip_reports
@@ -138,6 +139,20 @@ def test_two_cliques_that_cut_across_boroughs_are_found(spark):
     assert [row["community"] for row in rows_of(result, "locationid")] == [0, 0, 0, 3, 3, 3]
 
 
+def test_a_slow_component_does_not_drag_finished_ones_through_its_passes(spark, monkeypatch):
+    sizes = []
+
+    def counting(step):
+        return lambda links, *others: sizes.append(links.count()) or step(links, *others)
+
+    for name in ("_small_star", "_large_star"):
+        monkeypatch.setattr(components, name, counting(getattr(components, name)))
+    edges = spark.range(1, 1_000).selectExpr("id AS a", "IF(id < 8, id - 1, 7 + id % 2) AS b")
+    expected = [(n, 0 if n < 8 or n % 2 == 0 else 8) for n in range(1, 1_000) if n != 8]
+    assert sorted(map(tuple, connected_components(edges.where("a != 8")).collect())) == expected
+    assert len(sizes) > 2 and sum(sizes) < 1_100
+
+
 def test_components_of_long_paths_and_a_hub(spark):
     nodes = random.Random(1).sample(range(-5_000, 5_000), 900)
     paths, hub = (nodes[:500], nodes[500:502], nodes[502:700]), nodes[700:]
