@@ -57,9 +57,9 @@ def trips_to_serving_table(
     """Densify, publish some hours on ``day``, ingest them and query the serving table.
 
     ``folder`` receives ``pings``, ``messages``, ``positions`` and ``progress``. Messages are
-    appended, so running the same hours into the same folder again doubles them.
+    compressed and appended, so running the same hours into the same folder again doubles them.
     """
-    store, messages = f"{folder}/pings", MessageFolder(f"{folder}/messages")
+    store, messages = f"{folder}/pings", MessageFolder(f"{folder}/messages", compressed=True)
     densify_trips(spark, trips_path, zones_path, store, seed)
     export_hours(read_pings(spark, store), day, hours, messages)
     progress = Progress(f"{folder}/progress")

@@ -16,6 +16,9 @@ from cabtrace.operators.joins import broadcast_if_small
 from cabtrace.sources.files import Location
 from cabtrace.sources.tables import empty_table, file_stream_options
 
+# One task reads a whole gzip file, so each holds about as many messages as a split of plain text.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "500000"}
+
 
 @dataclass(frozen=True)
 class MessageFolder:
@@ -23,18 +26,22 @@ class MessageFolder:
 
     The ``text`` format holds one UTF-8 message per line. The ``parquet`` format holds a ``value``
     column and, in a dump of a topic, each record's partition, offset and sending time.
+
+    A ``compressed`` folder is written with gzip. Readers need not know, and a folder may hold both kinds.
     """
 
     path: str
     format: str = "text"
     files_per_batch: int | None = None
+    compressed: bool = False
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages. No file appears unless every task succeeds.
 
         Each call has a subfolder of its own, so exports that overlap in time cannot disturb each other.
         """
-        messages.select("value").write.format(self.format).save(f"{self.path}/{uuid.uuid4().hex}")
+        writer = messages.select("value").write.options(**(_GZIP_OPTIONS if self.compressed else {}))
+        writer.format(self.format).save(f"{self.path}/{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return _as_records(self._configure(spark.read).load(self.path))

@@ -7,7 +7,7 @@ import pytest
 from support import FRIDAY_EVENING, box, files_in, polygon, trip, write_table, zone
 
 from cabtrace import schemas
-from cabtrace.plans import densify
+from cabtrace.plans import densify, end_to_end
 from cabtrace.queries.folder import DataFolder
 
 # Made-up rides of five durations between two city blocks, all within one hour.
@@ -38,3 +38,11 @@ def test_a_stored_ping_takes_little_more_than_its_random_bits(spark, data, tmp_p
     stored = densify.densify_trips(spark, data.path("trips"), data.path("zones"), str(tmp_path))
     assert stored.count() == PINGS
     assert bytes_per_ping(tmp_path) < 17
+
+
+def test_messages_between_the_stages_are_compressed(spark, data, tmp_path):
+    served = end_to_end.trips_to_serving_table(
+        spark, data.path("trips"), data.path("zones"), str(tmp_path), FRIDAY_EVENING.date(), [21]
+    )
+    assert served.groupBy().sum("positions").first()[0] == PINGS
+    assert bytes_per_ping(tmp_path / "messages") < 40
