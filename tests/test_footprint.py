@@ -8,6 +8,7 @@ from support import FRIDAY_EVENING, box, files_in, polygon, trip, write_table, z
 
 from cabtrace import schemas
 from cabtrace.plans import densify, end_to_end
+from cabtrace.queries import steps
 from cabtrace.queries.folder import DataFolder
 
 # Made-up rides of five durations between two city blocks, all within one hour.
@@ -46,3 +47,10 @@ def test_messages_between_the_stages_are_compressed(spark, data, tmp_path):
     )
     assert served.groupBy().sum("positions").first()[0] == PINGS
     assert bytes_per_ping(tmp_path / "messages") < 40
+
+
+def test_rides_of_one_duration_share_their_fractions_on_disk(spark, data, tmp_path):
+    made = steps.interpolate_position(spark, str(Path(data.path("trips")).parent))
+    made.select("fraction").write.mode("overwrite").parquet(str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == PINGS
+    assert bytes_per_ping(tmp_path) < 1
