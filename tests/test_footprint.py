@@ -10,6 +10,8 @@ from cabtrace import schemas
 from cabtrace.plans import densify, end_to_end
 from cabtrace.queries import steps
 from cabtrace.queries.folder import DataFolder
+from cabtrace.streaming.batches import Progress
+from cabtrace.streaming.densify import densify_arriving_trips
 
 # Made-up rides of five durations between two city blocks, all within one hour.
 TRIPS = [
@@ -54,3 +56,10 @@ def test_rides_of_one_duration_share_their_fractions_on_disk(spark, data, tmp_pa
     made.select("fraction").write.mode("overwrite").parquet(str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).count() == PINGS
     assert bytes_per_ping(tmp_path) < 1
+
+
+def test_a_streamed_store_is_as_compact(spark, data, tmp_path):
+    store, progress = tmp_path / "pings", Progress(str(tmp_path / "progress"))
+    densify_arriving_trips(spark, data.path("trips"), data.zones, str(store), progress).awaitTermination()
+    assert spark.read.parquet(str(store)).count() == PINGS
+    assert bytes_per_ping(store) < 17
