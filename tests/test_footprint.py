@@ -63,3 +63,10 @@ def test_a_streamed_store_is_as_compact(spark, data, tmp_path):
     densify_arriving_trips(spark, data.path("trips"), data.zones, str(store), progress).awaitTermination()
     assert spark.read.parquet(str(store)).count() == PINGS
     assert bytes_per_ping(store) < 17
+
+
+def test_a_daily_store_is_as_compact(spark, data, tmp_path):
+    store = densify.DailyPingStore(spark, str(tmp_path))
+    store.build(data.trips, densify.Densifier(data.zones))
+    assert store.read().count() == PINGS
+    assert bytes_per_ping(tmp_path / "pings") < 17
