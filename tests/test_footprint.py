@@ -1,8 +1,10 @@
 """How much room pings and messages take on disk."""
 
 from datetime import timedelta
+from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from support import FRIDAY_EVENING, box, files_in, polygon, trip, write_table, zone
 
@@ -37,6 +39,12 @@ def bytes_per_ping(folder: Path) -> float:
     return sum((folder / name).stat().st_size for name in files_in(folder)) / PINGS
 
 
+def runs_in(folder: Path, column: str) -> list[list]:
+    """Per file, the values of a column as they are stored, each run of equal ones given once."""
+    files = (pq.ParquetFile(folder / name).read([column])[column].to_pylist() for name in files_in(folder))
+    return [[value for value, _ in groupby(values)] for values in files]
+
+
 def test_a_stored_ping_takes_little_more_than_its_random_bits(spark, data, tmp_path):
     stored = densify.densify_trips(spark, data.path("trips"), data.path("zones"), str(tmp_path))
     assert stored.count() == PINGS
@@ -70,3 +78,14 @@ def test_a_daily_store_is_as_compact(spark, data, tmp_path):
     store.build(data.trips, densify.Densifier(data.zones))
     assert store.read().count() == PINGS
     assert bytes_per_ping(tmp_path / "pings") < 17
+
+
+def test_a_streamed_store_keeps_five_minutes_of_a_ride_together(spark, data, tmp_path):
+    store, progress = tmp_path / "pings", Progress(str(tmp_path / "progress"))
+    densify_arriving_trips(spark, data.path("trips"), data.zones, str(store), progress).awaitTermination()
+    assert spark.read.parquet(str(store)).count() == PINGS
+    # No ride is long enough to touch more than four stretches.
+    assert sum(map(len, runs_in(store, "trip_id"))) <= 4 * len(TRIPS)
+    for minutes in runs_in(store, "minute"):
+        stretches = [minute // 5 for minute in minutes]
+        assert stretches == sorted(stretches)
