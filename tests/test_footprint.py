@@ -89,3 +89,12 @@ def test_a_streamed_store_keeps_five_minutes_of_a_ride_together(spark, data, tmp
     for minutes in runs_in(store, "minute"):
         stretches = [minute // 5 for minute in minutes]
         assert stretches == sorted(stretches)
+
+
+def test_a_daily_store_keeps_whole_rides_together(spark, data, tmp_path):
+    store = densify.DailyPingStore(spark, str(tmp_path))
+    store.build(data.trips, densify.Densifier(data.zones))
+    assert store.read().count() == PINGS
+    files = runs_in(tmp_path / "pings", "trip_id")
+    assert all(rides == sorted(set(rides)) for rides in files)
+    assert sum(map(len, files)) < len(TRIPS) + len(files)
