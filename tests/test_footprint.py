@@ -98,3 +98,13 @@ def test_a_daily_store_keeps_whole_rides_together(spark, data, tmp_path):
     files = runs_in(tmp_path / "pings", "trip_id")
     assert all(rides == sorted(set(rides)) for rides in files)
     assert sum(map(len, files)) < len(TRIPS) + len(files)
+
+
+def test_pings_of_different_weeks_are_not_interleaved(spark, tmp_path):
+    # Made-up rides in the same five minutes of four Fridays.
+    trips = [trip(n, 200, FRIDAY_EVENING + timedelta(weeks=n % 4), fare_amount=n % 4) for n in range(80)]
+    write_table(tmp_path / "trips.parquet", trips, schemas.TRIP)
+    write_table(tmp_path / "zones.parquet", ZONES, schemas.ZONE)
+    steps.project_pings(spark, str(tmp_path)).write.parquet(str(tmp_path / "pings"))
+    assert spark.read.parquet(str(tmp_path / "pings")).count() == 80 * 200
+    assert runs_in(tmp_path / "pings", "fare_amount") == [[0, 1, 2, 3]]
